@@ -12,6 +12,11 @@ MATCH = ["league", "home_team", "fixture_seq"]
 SCORES = ("goals_home", "goals_away", "xgoals_home", "xgoals_away")
 
 
+def typed_scores() -> dict[str, Column]:
+    readers = (whole_number, whole_number, number, number)
+    return {name: read(name) for name, read in zip(SCORES, readers)}
+
+
 def played_matches(fixtures: DataFrame) -> Screened:
     """One row per sound home listing of a played match; the away listing is never consulted.
 
@@ -22,7 +27,7 @@ def played_matches(fixtures: DataFrame) -> Screened:
     teams = fixtures.select("league", F.col("team").alias("away_team")).distinct()
     found = lookup(listings, teams.withColumn("known", F.lit(True)), teams.columns, "left")
 
-    scores = {name: (number if name.startswith("x") else whole_number)(name) for name in SCORES}
+    scores = typed_scores()
     reason = F.when(kickoff_time("kickoff").isNull(), "bad_kickoff")
     for name, value in scores.items():
         reason = reason.when(F.coalesce(value < 0, F.lit(True)), f"bad_{name}")

@@ -24,7 +24,8 @@ ROSTER_FORM_MATCHES = 5
 
 MATCH_FIGURES = ("minutes_played", "xg", "xa", "goals", "assists", "key_passes", "shots")
 
-_FORM_KEYS = [*PLAYER, "player_name", "team", "number_of_matches"]
+# What a shortlist says about a player that the match log doesn't.
+IDENTITY = [*PLAYER, "player_name", "team"]
 
 
 def regular_players(players: DataFrame, games: int = REGULAR_GAMES) -> DataFrame:
@@ -62,7 +63,8 @@ def roster_totals(rosters: DataFrame) -> Screened:
 
 def roster_shortlist(rosters: DataFrame, total: float = ROSTER_SHORTLIST_TOTAL) -> DataFrame:
     """The typed roster rows whose season ``xtotal`` is strictly above ``total``."""
-    return TEAM_ROSTERS.distinct(rosters.where(on_roster_shortlist(total)), "player_name", "xtotal")
+    productive = rosters.where(on_roster_shortlist(total))
+    return TEAM_ROSTERS.distinct(productive, "player_name", "xg", "xa", "xtotal", "goals", "assists")
 
 
 def newest_entries(logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
@@ -92,7 +94,7 @@ def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
 
 def recent_matches(shortlist: DataFrame, logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     entries = newest_entries(prefilter(logs, shortlist.select("player_id")), matches)
-    return as_recent_matches(shortlist.join(entries, "player_id"), matches)
+    return as_recent_matches(shortlist.select(IDENTITY).join(entries, "player_id"), matches)
 
 
 def player_totals(recent: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def player_totals(recent: DataFrame) -> DataFrame:
     summed = ("xg", "xa", "key_passes", "shots", "goals", "assists")
     return (
         recent.where(F.col("player_name").isNotNull() & F.col("team").isNotNull())
-        .groupBy(_FORM_KEYS)
+        .groupBy(*IDENTITY, "number_of_matches")
         .agg(
             strict_sum("minutes_played").alias("total_minutes_played"),
             F.avg("minutes_played").alias("avg_minutes_played"),

@@ -63,16 +63,20 @@ def schedule_totals(fixtures: DataFrame, form: DataFrame, ahead: int = FIXTURES_
     )
 
 
-def upcoming_fixtures(fixtures: DataFrame, as_of: Moment) -> DataFrame:
-    """The fixtures not known to be played that start after ``as_of``, with venue and opponent."""
-    unplayed = ~F.col("is_result").eqNullSafe(True)
+def venue_and_opponent() -> list[Column]:
+    """Told from the teams' names, where ``fixture_opponent`` goes by ``side``."""
     at_home = F.col("home_team") == F.col("team")
-    return TEAM_MATCH_DATA.distinct(
-        fixtures.where(unplayed & (kickoff_time("kickoff") > moment(as_of))),
-        "kickoff",
+    return [
         F.when(at_home, "Home").otherwise("Away").alias("venue"),
         F.when(at_home, F.col("away_team")).otherwise(F.col("home_team")).alias("opponent"),
-    )
+    ]
+
+
+def upcoming_fixtures(fixtures: DataFrame, as_of: Moment) -> DataFrame:
+    """The fixtures not known to be played that start after ``as_of``, with venue and opponent."""
+    unplayed = ~F.col("is_result").eqNullSafe(True)
+    upcoming = fixtures.where(unplayed & (kickoff_time("kickoff") > moment(as_of)))
+    return TEAM_MATCH_DATA.distinct(upcoming, "kickoff", *venue_and_opponent())
 
 
 def next_upcoming_fixtures(

@@ -25,3 +25,8 @@ def add_up(terms: Iterable[Column]) -> Column:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` computed once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def fenced(value: ColumnOrName) -> Column:
+    """The value as a column that no filter is pushed below, where it would be computed again."""
+    return F.explode(F.array(value))

@@ -17,11 +17,10 @@ _SCRIPT = rf"(?is)<(?:{_COMMENT}|{_OPENING_TAG}(?:(>{_BODY})<{_CLOSING_TAG}|.*+)
 
 _STRAY_BACKSLASH = r"""\\(?!x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|['"nrt])"""
 
-# In valid JSON a quote after a word character always closes a string.
-_BARE_NUMBER = (
-    r'(:\s*+)(?<=\w"\s{0,8}:\s{0,8})'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}])"
-)
+# Each match starts where the last one ended and steps over whole strings, so it is never in one.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_BARE_NUMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+[-0-9]))*+:\s*+)({_JSON_NUMBER})'
 
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT_JSON = {
@@ -65,7 +64,7 @@ def unescape(literal: Column) -> Column:
 
 def quote_numbers(json: Column) -> Column:
     """Put quotes around the bare numbers of objects, so they are read exactly as spelt."""
-    return F.regexp_replace(json, _BARE_NUMBER, '$1"$2"')
+    return F.regexp_replace(json, _NEXT_BARE_NUMBER, '$1"$2"')
 
 
 def parse_json(json: Column, shape: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.form.players import as_recent_matches
+from touchline.form.players import IDENTITY, as_recent_matches
 from touchline.functions.football import expected_total
 from touchline.ingest.pages import current_pages
 from touchline.ingest.payloads import (
@@ -86,7 +86,7 @@ class Crawl:
     def recent_matches(self, shortlist: DataFrame) -> Screened:
         """The matches of the shortlisted players, as many as ``MATCH_LOG.first`` asked for."""
         log = self._payloads[MATCH_LOG.name]
-        pages = self._pages_of(shortlist, self.site.player_url("player_id"), log)
+        pages = self._pages_of(shortlist.select(IDENTITY), self.site.player_url("player_id"), log)
         rows = sound_records(pages.rows, log).withColumnRenamed("seq", "match_seq")
         return Screened(as_recent_matches(rows, log.records_taken), pages.rejects)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, as_column
+from touchline.functions.columns import ColumnOrName, as_column, fenced
 from touchline.session import group_rows
 from touchline.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ from touchline.sources.scratch import materialize
 MAX_CUTS = 16_383
 
 _PROBES_PER_SLICE = 16
-_SLICE = "_slice"
+_SLICE, _IS_CUT = "_slice", "_is_cut"
 
 
 class GroupOrder:
@@ -67,7 +67,7 @@ class GroupOrder:
         earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         slice_id = F.struct(*self._keys, _SLICE)
         carried = (
-            sliced.where(F.col(_SLICE).isNotNull())
+            sliced.where(_IS_CUT)
             .groupBy(*self._keys, _SLICE)
             .agg(*(F.sum(value).alias(name) for name, value in {**running, **overall}.items()))
             .select(
@@ -84,7 +84,7 @@ class GroupOrder:
             .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
             .withColumns({n: F.col(n) + F.coalesce(carry[n], F.lit(0)) for n in running})
             .withColumns({n: F.coalesce(carry[n], F.col(n)) for n in overall})
-            .drop(_SLICE, "_slice_id", "_carried")
+            .drop(_SLICE, _IS_CUT, "_slice_id", "_carried")
         )
 
     def with_neighbours(
@@ -97,18 +97,18 @@ class GroupOrder:
         def near_a_cut(distance: int) -> Column:
             behind = F.lag(_SLICE, distance).over(self._within_slice)
             ahead = F.lead(_SLICE, distance).over(self._within_slice)
-            return F.col(_SLICE).isNotNull() & (behind.isNull() | ahead.isNull())
+            return F.col(_IS_CUT) & (behind.isNull() | ahead.isNull())
 
         marked = self._sliced(rows).withColumns(
             {"_on_seam": near_a_cut(reach), "_seen_from_seam": near_a_cut(2 * reach)}
         )
         inner = marked.withColumns(columns(self._within_slice)).where(~F.col("_on_seam"))
         seams = (
-            marked.where(F.col(_SLICE).isNotNull() & F.col("_seen_from_seam"))
+            marked.where(F.col(_IS_CUT) & F.col("_seen_from_seam"))
             .withColumns(columns(self._whole))
             .where("_on_seam")
         )
-        return inner.unionByName(seams).drop(_SLICE, "_on_seam", "_seen_from_seam")
+        return inner.unionByName(seams).drop(_SLICE, _IS_CUT, "_on_seam", "_seen_from_seam")
 
     def _position(self) -> Column:
         return F.struct(*(term.alias(f"term{index}") for index, term in enumerate(self._order)))
@@ -144,17 +144,16 @@ class GroupOrder:
         return materialize(cuts), most_cuts
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Find each row's slice by binary search; it is null in groups that aren't cut."""
+        """Find each row's slice by binary search; a group that isn't cut is all slice 0."""
         sliced = rows.join(
             F.broadcast(self._cuts), F.struct(*self._keys) == F.col("_group"), "left"
-        ).withColumns(
-            {"_position": self._position(), _SLICE: F.when(F.col("_cuts").isNotNull(), 0)}
-        )
+        ).withColumns({"_position": self._position(), _IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0)})
         for power in reversed(range(self._most_cuts.bit_length())):
             further = F.col(_SLICE) + 2**power
             passed = F.get("_cuts", further - 1) <= F.col("_position")
             sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return sliced.drop("_group", "_cuts", "_position")
+        # A filter on the slice would triple in size with every step that it was pushed through.
+        return sliced.drop("_group", "_cuts", "_position").withColumn(_SLICE, fenced(_SLICE))
 
 
 def with_place(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from touchline.form import players, schedule, teams
 from touchline.form.jobs import SCHEDULE_TABLE
 from touchline.ingest.crawl import Crawl, distinct_teams
-from touchline.ingest.jobs import report_shortlist
+from touchline.ingest.frontier import report_shortlist
 from touchline.ingest.payloads import FIXTURES, MATCH_LOG, PLAYERS, ROSTER, TEAM_HISTORY
 from touchline.plans.run import Run
 from touchline.reports import leaders, picks

@@ -11,8 +11,9 @@ SECONDS_PER_PAGE = 3
 
 def watch_list(season_shortlist: DataFrame, roster_shortlist: DataFrame) -> DataFrame:
     """Both lists appended by column name. A player on both appears twice."""
-    season = season_shortlist.select(F.lit("season").alias("origin"), "*")
-    roster = roster_shortlist.select(F.lit("roster").alias("origin"), "*")
+    who = [*PLAYER, "player_name", "team"]
+    season = season_shortlist.select(F.lit("season").alias("origin"), *who, "games")
+    roster = roster_shortlist.select(F.lit("roster").alias("origin"), *who, "xtotal")
     return season.unionByName(roster, allowMissingColumns=True)
 
 
