@@ -43,7 +43,8 @@ def deliver(data_dir: Path, table: RawTable, rows: Iterable[Mapping[str, Any]])
     """Add one more file to a table that is a folder."""
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), folder / f"{uuid4().hex}.parquet")
+    pq.write_table(as_arrow(table, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def read_rows(data_dir: str, table: RawTable) -> list[dict[str, Any]]:

@@ -40,7 +40,7 @@ from touchline.sources.tables import (
 DELIVERED = ("minutes_played", "goals", "assists", "xtotal")
 
 _PLAYER_WEEK = [*PLAYER, "week_start"]
-_TEAM_WEEK = [*TEAM, "week_start"]
+_FIGURES = ("minutes_played", "goals", "assists", "xg", "xa")
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,8 @@ class Weeks:
 def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
     """One row per league, week and report: the number of picks and their totals in that week."""
     weeks = Weeks.completed(season_start, season.as_of.date())
-    entries = PLAYER_MATCHES.distinct(
-        season.logs(),
-        "league",
-        day_of("match_date").alias("day"),
-        *("minutes_played", "goals", "assists", "xg", "xa"),
-    ).withColumn("xtotal", expected_total())
+    day = day_of("match_date").alias("day")
+    entries = PLAYER_MATCHES.distinct(season.logs(), "league", day, *_FIGURES)
     entries, history, fixtures = concurrently(
         season.spark,
         lambda: materialize(entries),
@@ -84,7 +80,8 @@ def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
     weekly = (
         entries.where(F.col("day") >= season_start)
         .groupBy(*PLAYER, week_start("day").alias("week_start"))
-        .agg(F.count("*").alias("games"), *(sum_or_zero(n).alias(n) for n in (*DELIVERED, "xg", "xa")))
+        .agg(F.count("*").alias("games"), *(sum_or_zero(name).alias(name) for name in _FIGURES))
+        .withColumn("xtotal", expected_total())
     )
     plain = schedule.schedule_totals(fixtures, teams.team_form(history))
     by_venue = schedule.venue_totals(fixtures, teams.weighted_team_form(history), _week())
@@ -165,7 +162,7 @@ def _fixtures_by_week(fixtures: DataFrame, weeks: Weeks) -> DataFrame:
     listed = TEAM_MATCH_DATA.distinct(
         fixtures.where(day.isNotNull() | ~F.col("is_result")),
         *("kickoff", "side", "home_team", "away_team"),
-        F.when(F.col("is_result"), day).alias("played_on"),
+        F.when(~F.col("is_result").eqNullSafe(False), day).alias("played_on"),
         day.alias("day"),
     )
 
@@ -204,7 +201,7 @@ def _standing_by_week(entries: DataFrame, weekly: DataFrame, weeks: Weeks) -> Da
 
     def recent(window: WindowSpec) -> dict[str, Column]:
         return {
-            "recent_xtotal": strict_sum("xtotal", window.rowsBetween(1 - reach, 0)),
+            "recent_xtotal": strict_sum(expected_total(), window.rowsBetween(1 - reach, 0)),
             "next_day": F.lead("day").over(window),
         }
 

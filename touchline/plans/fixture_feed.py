@@ -46,7 +46,7 @@ def apply_updates(table: KeyedTable, updates: DataFrame) -> None:
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The fixtures after a merge, each marked ``inserted``, ``updated`` or ``kept``."""
-    earlier = before.select(*FIXTURE, F.struct("update_id").alias("earlier"))
+    earlier = as_versions(before).select(*FIXTURE, F.struct("update_id").alias("earlier"))
     action = (
         F.when(F.isnull("earlier"), "inserted")
         .when(F.col("earlier.update_id").eqNullSafe(F.col("update_id")), "kept")

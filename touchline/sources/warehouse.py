@@ -140,8 +140,7 @@ class KeyedTable(StoredTable):
         """Replace the buckets that ``changes`` fall in with ``merge`` of their stored rows."""
         buckets = self._buckets_of(changes)
         if buckets != []:
-            stored = self.read(buckets)
-            self._write(merge(stored).select(stored.columns), buckets, label)
+            self._write(merge(self.read(buckets)), buckets, label)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``groups``.
@@ -149,10 +148,12 @@ class KeyedTable(StoredTable):
         ``groups`` has the table's keys and may narrow them by further columns. Every row of
         ``rows`` must belong to one of them; a group without new rows is left empty.
         """
-        stale = groups.distinct()
-        self.rewrite(
-            groups, lambda stored: stored.join(stale, stale.columns, "left_anti").unionByName(rows)
-        )
+
+        def merge(stored: DataFrame) -> DataFrame:
+            kept = stored.join(groups.distinct(), groups.columns, "left_anti")
+            return kept.select(stored.columns).unionByName(rows)
+
+        self.rewrite(groups, merge)
 
     def upsert(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows with the same keys."""
