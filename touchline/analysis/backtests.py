@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from touchline.form import teams
 from touchline.form.players import FORM_MATCHES, REGULAR_GAMES
+from touchline.form.rolling import over_team_history
 from touchline.functions.dates import day_of, week_start
 from touchline.functions.football import expected_total
 from touchline.functions.ordering import highest_first
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import distinct_in_order
 from touchline.operators.top import top_n
 from touchline.reports.leaders import FORM_LEADERS
 from touchline.reports.picks import ACTIVE_DAYS
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import PLAYER, PLAYER_MATCHES, TEAM, TEAM_PAST_MATCHES
+from touchline.sources.tables import PLAYER, PLAYER_MATCHES
 
 TRIED_SPANS = (4, 6, 8, 10)
 TRIED_WEIGHTS = (1.0, teams.VENUE_WEIGHT)
@@ -48,8 +49,7 @@ def form_settings_errors(
             F.avg(F.when(is_case, defence)).alias("defence_error"),
         )
 
-    played = teams.venue_split(TEAM_PAST_MATCHES.distinct(history, "h_a", "xg", "xga"))
-    cases = GroupOrder(played, TEAM, ["match_seq"]).with_neighbours(played, max(spans), earlier_form)
+    cases = over_team_history(history, max(spans), earlier_form)
     settings = F.array(*(errors(span, weight) for span in spans for weight in weights))
     return cases.agg(settings.alias("settings")).select(F.inline("settings"))
 
@@ -76,20 +76,20 @@ def form_leader_returns(
         }
 
     output, returns = expected_total(), F.col("goals") + F.col("assists")
-    entries = PLAYER_MATCHES.distinct(
+    entries = PLAYER_MATCHES.narrow(
         logs.where(output.isNotNull() & returns.isNotNull()),
         "league",
         day_of("match_date").alias("day"),
         output.alias("output"),
         returns.alias("returns"),
     )
+    entries, by_date = distinct_in_order(entries, PLAYER, date_order())
     monday = F.col("week_start")
     next_monday = F.next_day("day", "Mon")
     while_active = F.array(*(F.date_add(next_monday, days) for days in range(0, ACTIVE_DAYS - 1, 7)))
     # An entry speaks for the Mondays on which it is the player's latest and is still recent.
     candidates = (
-        GroupOrder(entries, PLAYER, date_order())
-        .with_neighbours(entries, FORM_MATCHES, form)
+        by_date.with_neighbours(entries, FORM_MATCHES, form)
         .where(F.col("games") > REGULAR_GAMES)
         .withColumn("week_start", F.explode(while_active))
         .where(F.col("next_day").isNull() | (monday <= F.col("next_day")))

@@ -7,7 +7,7 @@ from touchline.functions.aggregates import sum_or_zero
 from touchline.functions.dates import season_of
 from touchline.functions.football import expected_total, per_90, player_role
 from touchline.functions.ordering import comparable, highest_first
-from touchline.operators.joins import lookup
+from touchline.operators.copies import distinct_by_group
 from touchline.operators.ordered import GroupOrder
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER, PLAYER_MATCHES, SEASON_PLAYERS, TEAM, TEAM_ROSTERS
@@ -68,8 +68,9 @@ def defence_leaks(season_logs: DataFrame, players: DataFrame) -> DataFrame:
     role = F.coalesce(player_role(), F.lit("unknown")).alias("player_role")
     at_home, away = F.col("team_title") == F.col("h_team"), F.col("team_title") == F.col("a_team")
     defending_team = F.when(at_home, F.col("a_team")).otherwise(F.col("h_team"))
+    entries = PLAYER_MATCHES.narrow(season_logs, "league", "h_team", "a_team", *figures)
     conceded = (
-        PLAYER_MATCHES.distinct(season_logs, "league", "h_team", "a_team", *figures)
+        distinct_by_group(entries, PLAYER)
         .join(SEASON_PLAYERS.distinct(players, "team_title", role), PLAYER)
         .where(at_home != away)
         .groupBy("league", defending_team.alias("team"), "player_role")
@@ -85,8 +86,9 @@ def defence_leaks(season_logs: DataFrame, players: DataFrame) -> DataFrame:
 def finishing_by_season(logs: DataFrame) -> DataFrame:
     """Goals over expected goals: in each season, in the one before, and in the career so far."""
     complete = logs.where(F.col("goals").isNotNull() & F.col("xg").isNotNull())
+    season = season_of("match_date").alias("season")
     seasons = (
-        PLAYER_MATCHES.distinct(complete, season_of("match_date").alias("season"), "goals", "xg")
+        distinct_by_group(PLAYER_MATCHES.narrow(complete, season, "goals", "xg"), ["player_id"])
         .groupBy("player_id", "season")
         .agg(F.count("*").alias("matches"), F.sum("goals").alias("goals"), F.sum("xg").alias("xg"))
         .withColumn("finishing", F.try_divide("goals", "xg"))

@@ -88,8 +88,8 @@ def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
     weekly, plain, by_venue = concurrently(
         season.spark,
         lambda: materialize(weekly),
-        lambda: materialize(schedule.screen_schedules(plain).rows),
-        lambda: materialize(schedule.screen_schedules(by_venue).rows),
+        lambda: _scores(plain, "overall_opponent_defending_rating"),
+        lambda: _scores(by_venue, "sum_of_defence_against"),
     )
     standing = materialize(_standing_by_week(entries, weekly, weeks))
 
@@ -124,6 +124,10 @@ def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
     return _delivered(picked.distinct(), weekly)
 
 
+def _scores(totals: DataFrame, score: str) -> DataFrame:
+    return materialize(schedule.screen_schedules(totals).rows.select(*TEAM, score))
+
+
 def _delivered(picked: DataFrame, weekly: DataFrame) -> DataFrame:
     totals = (
         picked.join(weekly, _PLAYER_WEEK, "left")

@@ -8,7 +8,7 @@ from touchline.functions.dates import month_start
 from touchline.functions.ordering import highest_first
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import GroupOrder, distinct_in_order
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import TEAM, TEAM_PAST_MATCHES
 
@@ -48,11 +48,10 @@ def result_streaks(history: DataFrame) -> DataFrame:
         "clean_sheets": F.col("missed") == 0,
     }
     passed = (F.when(test, 1).otherwise(0).alias(name) for name, test in tests.items())
-    matches = TEAM_PAST_MATCHES.distinct(history, *passed)
+    matches = TEAM_PAST_MATCHES.narrow(history, *passed)
+    matches, oldest_first = distinct_in_order(matches, TEAM, ["match_seq"])
     # The matches of one run have the same number of failures before them.
-    numbered = GroupOrder(matches, TEAM, ["match_seq"]).with_sums(
-        matches, {f"{name}_run": 1 - F.col(name) for name in tests}
-    )
+    numbered = oldest_first.with_sums(matches, {f"{name}_run": 1 - F.col(name) for name in tests})
     each_test = (
         F.struct(F.lit(name).alias("test"), F.col(f"{name}_run").alias("run"), F.col(name).alias("hit"))
         for name in tests

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.aggregates import list_in_order, strict_sum
 from touchline.functions.columns import any_of
-from touchline.functions.dates import Moment, days_since, moment
+from touchline.functions.dates import Moment, day_of, days_since, moment
 from touchline.functions.football import expected_total, match_opponent, per_game
 from touchline.functions.text import number
-from touchline.operators.joins import prefilter
-from touchline.operators.top import top_n
+from touchline.operators.copies import top_n_distinct
 from touchline.sources.screened import Screened
 from touchline.sources.tables import PLAYER, PLAYER_MATCHES, SEASON_PLAYERS, TEAM_ROSTERS
 
@@ -69,8 +68,8 @@ def roster_shortlist(rosters: DataFrame, total: float = ROSTER_SHORTLIST_TOTAL)
 
 def newest_entries(logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     """The head of each player's log, whatever the leagues and dates in it."""
-    entries = PLAYER_MATCHES.distinct(logs, "match_date", "h_team", "a_team", *MATCH_FIGURES)
-    return top_n(entries, ["player_id"], ["match_seq"], matches)
+    entries = PLAYER_MATCHES.narrow(logs, "match_date", "h_team", "a_team", *MATCH_FIGURES)
+    return top_n_distinct(entries, PLAYER_MATCHES.key, ["player_id"], ["match_seq"], matches)
 
 
 def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
@@ -93,7 +92,7 @@ def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
 
 
 def recent_matches(shortlist: DataFrame, logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
-    entries = newest_entries(prefilter(logs, shortlist.select("player_id")), matches)
+    entries = newest_entries(logs, matches)
     return as_recent_matches(shortlist.select(IDENTITY).join(entries, "player_id"), matches)
 
 
@@ -109,8 +108,8 @@ def player_totals(recent: DataFrame) -> DataFrame:
             *(strict_sum(name).alias(name) for name in summed),
             list_in_order("team_played_against", "match_seq").alias("team_played_against"),
             F.sort_array(F.collect_list("match_date"), asc=False).alias("date_played"),
-            F.min("match_date").alias("oldest_match"),
-            moment(F.max("match_date")).alias("latest_match"),
+            F.min(day_of("match_date")).cast("string").alias("oldest_match"),
+            moment(F.max(day_of("match_date"))).alias("latest_match"),
         )
     )
 

@@ -1,5 +1,7 @@
 """Form as it stood at every point in the past."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -8,10 +10,19 @@ from touchline.form.matches import MATCH, appearances, with_both_sides
 from touchline.functions.aggregates import strict_sum
 from touchline.functions.dates import day_of
 from touchline.functions.football import expected_total
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import GroupOrder, distinct_in_order
 from touchline.sources.tables import PLAYER_MATCHES, TEAM, TEAM_PAST_MATCHES
 
 
+def over_team_history(
+    history: DataFrame, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+) -> DataFrame:
+    """Add window columns to each team's distinct matches, split by venue and oldest first."""
+    played = TEAM_PAST_MATCHES.narrow(history, "h_a", "xg", "xga")
+    played, oldest_first = distinct_in_order(played, TEAM, ["match_seq"])
+    return oldest_first.with_neighbours(teams.venue_split(played), reach, columns)
+
+
 def rolling_team_form(history: DataFrame, matches: int = teams.FORM_MATCHES) -> DataFrame:
     """Each team's ratings after every match, over that match and those just before it."""
 
@@ -19,8 +30,7 @@ def rolling_team_form(history: DataFrame, matches: int = teams.FORM_MATCHES) ->
         span = window.rowsBetween(1 - matches, 0)
         return {"span_matches": F.count("*").over(span), **teams.ratings(teams.averages_over(span))}
 
-    played = teams.venue_split(TEAM_PAST_MATCHES.distinct(history, "h_a", "xg", "xga"))
-    traced = GroupOrder(played, TEAM, ["match_seq"]).with_neighbours(played, matches, form)
+    traced = over_team_history(history, matches, form)
     return traced.select(*TEAM, "match_seq", "span_matches", "attacking_rating", "defending_rating")
 
 
@@ -36,22 +46,17 @@ def rolling_player_form(logs: DataFrame, matches: int = players.FORM_MATCHES) ->
             "rest_days": F.datediff("match_date", F.lead("match_date").over(window)),
         }
 
-    entries = PLAYER_MATCHES.distinct(
+    entries = PLAYER_MATCHES.narrow(
         logs,
         "league",
         day_of("match_date").alias("match_date"),
         "minutes_played",
         expected_total().alias("output"),
     )
-    newest_first = GroupOrder(entries, ["player_id"], ["match_seq"])
+    entries, newest_first = distinct_in_order(entries, ["player_id"], ["match_seq"])
     return newest_first.with_neighbours(entries, matches, form).drop("minutes_played", "output")
 
 
-def playing_order(sides: DataFrame) -> GroupOrder:
-    """Each team's appearances by kickoff, then by the home team's list position and name."""
-    return GroupOrder(sides, TEAM, ["kickoff_at", F.struct("fixture_seq", "home_team")])
-
-
 def prematch_form(played: DataFrame, matches: int = teams.FORM_MATCHES) -> DataFrame:
     """Both teams' mean expected goals over their latest matches strictly before each kickoff."""
 
@@ -67,7 +72,7 @@ def prematch_form(played: DataFrame, matches: int = teams.FORM_MATCHES) -> DataF
     sides = appearances(played)
     # Of a team's matches at one kickoff only the first has nothing simultaneous in its span.
     standing = (
-        playing_order(sides)
+        GroupOrder(sides, TEAM, ["kickoff_at", F.struct("fixture_seq", "home_team")])
         .with_neighbours(sides, matches, form)
         .where("first_at_kickoff")
         .select(*TEAM, "kickoff_at", "matches", "mean_for", "mean_against")

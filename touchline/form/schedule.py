@@ -12,8 +12,8 @@ from touchline.functions.aggregates import list_in_order, strict_sum
 from touchline.functions.dates import Moment, moment
 from touchline.functions.football import fixture_opponent
 from touchline.functions.text import kickoff_time
+from touchline.operators.copies import top_n_distinct
 from touchline.operators.joins import lookup
-from touchline.operators.top import top_n
 from touchline.sources.screened import Screened
 from touchline.sources.tables import TEAM, TEAM_MATCH_DATA
 
@@ -26,14 +26,15 @@ def kickoff_order() -> list[Column]:
 
 
 def unplayed_fixtures(fixtures: DataFrame) -> DataFrame:
-    """The fixtures known to be unplayed, each with its ``opponent``."""
+    """The fixtures known to be unplayed, copies included, each with its ``opponent``."""
     unplayed = fixtures.where(~F.col("is_result"))
     opponent = fixture_opponent().alias("opponent")
-    return TEAM_MATCH_DATA.distinct(unplayed, "kickoff", "side", opponent)
+    return TEAM_MATCH_DATA.narrow(unplayed, "kickoff", "side", opponent)
 
 
 def next_fixtures(fixtures: DataFrame, ahead: int = FIXTURES_AHEAD) -> DataFrame:
-    return top_n(unplayed_fixtures(fixtures), TEAM, kickoff_order(), ahead, "fixture_no")
+    unplayed = unplayed_fixtures(fixtures)
+    return top_n_distinct(unplayed, TEAM_MATCH_DATA.key, TEAM, kickoff_order(), ahead, "fixture_no")
 
 
 def with_opponent_ratings(fixtures: DataFrame, form: DataFrame) -> DataFrame:
@@ -73,16 +74,17 @@ def venue_and_opponent() -> list[Column]:
 
 
 def upcoming_fixtures(fixtures: DataFrame, as_of: Moment) -> DataFrame:
-    """The fixtures not known to be played that start after ``as_of``, with venue and opponent."""
+    """The fixtures not known to be played that start after ``as_of``, copies included."""
     unplayed = ~F.col("is_result").eqNullSafe(True)
     upcoming = fixtures.where(unplayed & (kickoff_time("kickoff") > moment(as_of)))
-    return TEAM_MATCH_DATA.distinct(upcoming, "kickoff", *venue_and_opponent())
+    return TEAM_MATCH_DATA.narrow(upcoming, "kickoff", *venue_and_opponent())
 
 
 def next_upcoming_fixtures(
     fixtures: DataFrame, as_of: Moment, ahead: int = FIXTURES_AHEAD
 ) -> DataFrame:
-    return top_n(upcoming_fixtures(fixtures, as_of), TEAM, ["fixture_seq"], ahead)
+    upcoming = upcoming_fixtures(fixtures, as_of)
+    return top_n_distinct(upcoming, TEAM_MATCH_DATA.key, TEAM, ["fixture_seq"], ahead)
 
 
 def with_venue_ratings(fixtures: DataFrame, form: DataFrame) -> DataFrame:

@@ -72,13 +72,13 @@ def fixture_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unplayed_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All unplayed fixtures, overdue ones included."""
-    return schedule.unplayed_fixtures(Season(spark, data_dir).fixtures())
+    return schedule.unplayed_fixtures(Season(spark, data_dir).fixtures()).distinct()
 
 
 def upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fixtures that are still in the future."""
     season = Season(spark, data_dir)
-    return schedule.upcoming_fixtures(season.fixtures(), season.as_of)
+    return schedule.upcoming_fixtures(season.fixtures(), season.as_of).distinct()
 
 
 def next_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:

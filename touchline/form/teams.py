@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.aggregates import strict_sum
-from touchline.operators.top import top_n
+from touchline.operators.copies import top_n_distinct
 from touchline.sources.tables import TEAM, TEAM_PAST_MATCHES
 
 # Plain form covers six matches. Weighted form covers eight, and counts chances conceded at home
@@ -30,8 +30,8 @@ Figures = Mapping[str, Column] | DataFrame
 
 
 def last_matches(history: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
-    played = TEAM_PAST_MATCHES.distinct(history, "h_a", "xg", "xga", "xpts")
-    return top_n(played, TEAM, [F.desc("match_seq")], matches)
+    played = TEAM_PAST_MATCHES.narrow(history, "h_a", "xg", "xga", "xpts")
+    return top_n_distinct(played, TEAM_PAST_MATCHES.key, TEAM, [F.desc("match_seq")], matches)
 
 
 def venue_split(history: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """From HTML to the JSON that its scripts carry as escaped string literals."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, bind
+from touchline.functions.columns import ColumnOrName, any_of, bind
 
 LITERAL_OPEN, LITERAL_CLOSE = "('", "')"
 
@@ -12,15 +14,18 @@ LITERAL_OPEN, LITERAL_CLOSE = "('", "')"
 _COMMENT = r"!--.*?(?:-->|\z)"
 _OPENING_TAG = r"""script(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _CLOSING_TAG = r"/script(?:[\s/][^>]*+)?+>"
-_BODY = rf"[^<]*+(?:<(?!{_CLOSING_TAG})[^<]*+)*+"
+_BODY = rf"(?>[^<]*)(?:<(?!{_CLOSING_TAG})(?>[^<]*))*+"
 _SCRIPT = rf"(?is)<(?:{_COMMENT}|{_OPENING_TAG}(?:(>{_BODY})<{_CLOSING_TAG}|.*+))"
 
+# The escapes that a JSON reader would accept but misread, each with the character it would give.
+_MISREAD = {r"\\x": "\\", r"\b": "\b", r"\f": "\f", r"\/": "/"}
 _STRAY_BACKSLASH = r"""\\(?!x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|['"nrt])"""
 
 # Each match starts where the last one ended and steps over whole strings, so it is never in one.
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_STRING = r'"(?:(?>[^"\\]+)|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_NEXT_BARE_NUMBER = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+[-0-9]))*+:\s*+)({_JSON_NUMBER})'
+_NEXT_BARE_NUMBER = rf'\G((?:{_JSON_STRING}|(?>[^":]+)|:(?!\s*+[-0-9]))*+:\s*+)({_JSON_NUMBER})'
+_MAYBE_A_BARE_NUMBER = r":\s*+[-0-9]"
 
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT_JSON = {
@@ -53,18 +58,36 @@ def unescape(literal: Column) -> Column:
     Other backslashes and raw non-ASCII text stay. The literal is respelt as a JSON string, so
     that Spark's JSON reader does the decoding.
     """
+
+    def corrected(text: Column, first_try: Column) -> Column:
+        # Respelling takes five passes and is seldom needed. A rare character is quicker to look
+        # for than an escape, in a text where every sixth character is a backslash.
+        misread = (first_try.contains(c) & text.contains(escape) for escape, c in _MISREAD.items())
+        trusted = F.when(~text.contains('"') & ~any_of(misread), first_try)
+        return F.coalesce(trusted, _read_as_json_string(_respelt(text)))
+
+    return bind(literal, lambda text: bind(_read_as_json_string(text), partial(corrected, text)))
+
+
+def _respelt(literal: Column) -> Column:
+    """Escape what JSON would read differently, or not at all."""
     text = F.replace(literal, F.lit("\\\\"), F.lit("\\u005C"))
     text = F.regexp_replace(text, _STRAY_BACKSLASH, r"\\u005C")
-    for escape, in_json in ((r"\'", "'"), (r"\"", '"'), ('"', r"\""), (r"\x", r"\u00")):
+    for escape, in_json in ((r"\'", "'"), (r"\"", '"'), ('"', r"\"")):
         text = F.replace(text, F.lit(escape), F.lit(in_json))
-    quoted = F.concat(F.lit('["'), text, F.lit('"]'))
+    return text
+
+
+def _read_as_json_string(literal: Column) -> Column:
+    quoted = F.concat(F.lit('["'), F.replace(literal, F.lit(r"\x"), F.lit(r"\u00")), F.lit('"]'))
     options = {"allowUnquotedControlChars": "true", **_ANY_LENGTH}
     return F.get(F.from_json(quoted, "array<string>", options), 0)
 
 
 def quote_numbers(json: Column) -> Column:
     """Put quotes around the bare numbers of objects, so they are read exactly as spelt."""
-    return F.regexp_replace(json, _NEXT_BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(json, _NEXT_BARE_NUMBER, '$1"$2"')
+    return F.when(json.rlike(_MAYBE_A_BARE_NUMBER), quoted).otherwise(json)
 
 
 def parse_json(json: Column, shape: str) -> Column:

@@ -16,7 +16,6 @@ from touchline.ingest.payloads import (
     TEAM_HISTORY,
     Payload,
     check_payloads,
-    first_record_keys,
     sound_records,
 )
 from touchline.sources.scratch import materialize
@@ -62,7 +61,7 @@ class Crawl:
     def team_history(self) -> Screened:
         checked = self._of(TEAM_HISTORY).withColumn("league", self.site.league())
         rows = sound_records(checked, TEAM_HISTORY).withColumnsRenamed(
-            {"title": "team", "seq": "match_seq"}
+            {"listed_under": "team", "seq": "match_seq"}
         )
         return Screened(rows.select(TEAM_PAST_MATCHES.columns), rejected_payloads(checked))
 
@@ -78,9 +77,7 @@ class Crawl:
     def rosters(self, teams: DataFrame) -> Screened:
         """The map ``fields`` keeps every field that the roster's first record has."""
         pages = self._pages_of(teams, self.site.team_url("team"), ROSTER)
-        records = sound_records(pages.rows.withColumn("keys", first_record_keys()), ROSTER)
-        fields = F.map_filter("values", lambda key, _: F.array_contains("keys", key))
-        rows = records.withColumns({"xtotal": expected_total(), "fields": fields})
+        rows = sound_records(pages.rows, ROSTER).withColumn("xtotal", expected_total())
         return Screened(rows.select(*ROSTER_COLUMNS, "fields"), pages.rejects)
 
     def recent_matches(self, shortlist: DataFrame) -> Screened:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.payloads import ROSTER, first_record_keys, sound_records
+from touchline.ingest.payloads import ROSTER, sound_records
 
 UNDECLARED_ROSTER = replace(ROSTER, fields=())
 
@@ -18,11 +18,8 @@ _FIXED_COLUMNS = ("url", "record_seq", "other_fields")
 
 def dynamic_records(checked: DataFrame) -> DataFrame:
     """One row per record, with a map ``fields`` in the order of the page's first record."""
-    records = sound_records(checked.withColumn("keys", first_record_keys()), UNDECLARED_ROSTER)
-    values = F.transform("keys", lambda key: F.col("values")[key])
-    return records.select(
-        "url", F.col("seq").alias("record_seq"), F.map_from_arrays("keys", values).alias("fields")
-    )
+    records = sound_records(checked, UNDECLARED_ROSTER)
+    return records.select("url", F.col("seq").alias("record_seq"), "fields")
 
 
 def one_row_per_field(records: DataFrame) -> DataFrame:

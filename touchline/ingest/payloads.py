@@ -1,8 +1,8 @@
 """What the site's five payloads should hold, and the check of a page against that.
 
-Every payload is read into the same shape, an array of ``(seq, team, values)`` where ``values``
-maps a record's keys to their text. A map can tell a missing key from a null, which a struct
-can't, and one shape lets a single pass over the archive decode all kinds of page.
+A payload is first parsed into an array of ``(seq, team, values)``, where ``values`` maps a record's
+keys to their text: a map can tell a missing key from a null, which a struct can't. The records are
+then typed and judged in the same expression, so no page is decoded twice.
 """
 
 from collections.abc import Callable, Sequence
@@ -120,50 +120,49 @@ class Payload:
         """The same payload, of which only the leading records are checked and loaded."""
         return replace(self, records_taken=records)
 
-    def columns(self) -> dict[str, Column]:
-        """The typed columns of a row that has one record's ``values``."""
-        return {field.column: field.value(F.col("values")) for field in self.fields}
-
-    def verdict(self, script: Column) -> Column:
-        """The script's records, and the first reason to reject them if there is one."""
-
-        def judged(json: Column) -> Column:
-            records = self.parse(json)
-            if self.records_taken is not None:
-                records = F.slice(records, 1, self.records_taken)
-            return bind(
-                records,
-                lambda found: F.struct(
-                    F.lit(self.name).alias("payload_name"),
-                    F.lit(self.script_index).alias("script_index"),
-                    self._reason(json, found).alias("reason"),
-                    found.alias("records"),
-                ),
-            )
-
-        return bind(script_payload(script), judged)
-
-    def _reason(self, json: Column, records: Column) -> Column:
-        required = F.lit(self.keys).cast("array<string>")
+    def verdict(self, json: Column) -> Column:
+        """The typed ``rows``, and the first ``reason`` to reject them if there is one."""
+
+        def judged(records: Column) -> Column:
+            first_keys = F.map_keys(F.get(records, 0)["values"])
+            required = F.lit(self.keys).cast("array<string>")
+            if self.first_record_sets_keys:
+                required = F.concat(required, first_keys)
+
+            def lacks_a_key(record: Column) -> Column:
+                return F.size(F.array_except(required, F.map_keys(record["values"]))) > 0
+
+            def with_reason(rows: Column) -> Column:
+                bad_values = F.zip_with(records, rows, self._has_a_bad_value)
+                reason = (
+                    F.when(json.isNull(), "no_payload")
+                    .when(records.isNull(), "bad_json")
+                    .when(F.exists(records, lacks_a_key), "missing_field")
+                    .when(F.array_contains(bad_values, True), "bad_value")
+                )
+                return F.struct(reason.alias("reason"), rows.alias("rows"))
+
+            return bind(F.transform(records, lambda each: self._typed(each, first_keys)), with_reason)
+
+        parsed = self.parse(json)
+        taken = parsed if self.records_taken is None else F.slice(parsed, 1, self.records_taken)
+        return bind(taken, judged)
+
+    def _typed(self, record: Column, first_keys: Column) -> Column:
+        values = record["values"]
+        columns = {field.column: field.value(values) for field in self.fields}
         if self.first_record_sets_keys:
-            required = F.concat(required, F.map_keys(F.get(records, 0)["values"]))
-
-        def lacks_a_key(record: Column) -> Column:
-            return F.size(F.array_except(required, F.map_keys(record["values"]))) > 0
+            texts = F.transform(first_keys, lambda key: values[key])
+            columns["fields"] = F.map_from_arrays(first_keys, texts)
+        columns |= {"seq": record["seq"], "listed_under": record["team"]}
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
 
-        def has_a_bad_value(record: Column) -> Column:
-            return any_of(self._is_bad(f, record["values"]) for f in self.fields if f.reader)
+    def _has_a_bad_value(self, record: Column, row: Column) -> Column:
+        def is_bad(field: Field) -> Column:
+            null = row[field.column].isNull()
+            return null & record["values"][field.key].isNotNull() if self.allows_null_figures else null
 
-        return (
-            F.when(json.isNull(), "no_payload")
-            .when(records.isNull(), "bad_json")
-            .when(F.exists(records, lacks_a_key), "missing_field")
-            .when(F.exists(records, has_a_bad_value), "bad_value")
-        )
-
-    def _is_bad(self, field: Field, values: Column) -> Column:
-        unreadable = field.value(values).isNull()
-        return unreadable & values[field.key].isNotNull() if self.allows_null_figures else unreadable
+        return any_of(is_bad(field) for field in self.fields if field.reader)
 
 
 # The site's payloads: their script positions and keys, and the columns those are stored in.
@@ -265,35 +264,40 @@ def check_payloads(
     site: Site = DEFAULT_SITE,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per page and payload of its kind, with its ``records`` and a ``reason`` if unsound.
+    """One row per page and payload of its kind, with a ``reason`` if the payload is unsound.
 
-    No shuffle is involved, so ``pages`` may be a stream. ``keep`` names page columns to carry on.
+    The typed records are in the column named after the payload. No shuffle is involved, so
+    ``pages`` may be a stream. ``keep`` names further page columns to carry along.
     """
 
-    def verdicts(page_scripts: Column) -> Column:
-        each = (
-            F.when(site.is_kind(p.kind), p.verdict(F.get(page_scripts, p.script_index)))
-            for p in payloads
-        )
+    def expected_scripts(page_scripts: Column) -> Column:
+        def script_of(payload: Payload) -> Column:
+            return F.struct(
+                F.lit(payload.name).alias("payload_name"),
+                F.lit(payload.script_index).alias("script_index"),
+                F.get(page_scripts, payload.script_index).alias("script"),
+            )
+
+        each = (F.when(site.is_kind(payload.kind), script_of(payload)) for payload in payloads)
         return F.filter(F.array(*each), F.isnotnull)
 
+    page = ["url", "fetch_id", "fetched_at", *keep]
     kinds = sorted({payload.kind for payload in payloads})
-    return pages.where(any_of(map(site.is_kind, kinds))).select(
-        "url", "fetch_id", "fetched_at", *keep, F.inline(bind(scripts("html"), verdicts))
+    verdicts = (
+        F.when(F.col("payload_name") == payload.name, payload.verdict(F.col("json"))).alias(payload.name)
+        for payload in payloads
     )
-
-
-def sound_records(checked: DataFrame, payload: Payload) -> DataFrame:
-    """One row per record of the payloads that passed, with ``seq`` and the typed columns."""
-    record = F.col("record")
     return (
-        checked.where(F.col("reason").isNull())
-        .withColumn("record", F.explode("records"))
-        .withColumns({"seq": record["seq"], "title": record["team"], "values": record["values"]})
-        .withColumns({**payload.columns(), "updated_at": F.col("fetched_at")})
-        .drop("records", "record")
+        pages.where(any_of(map(site.is_kind, kinds)))
+        .select(*page, F.inline(bind(scripts("html"), expected_scripts)))
+        .withColumn("json", script_payload(F.col("script")))
+        .select(*page, "payload_name", "script_index", F.inline(F.array(F.struct(*verdicts))))
+        .withColumn("reason", F.coalesce(*(f"{payload.name}.reason" for payload in payloads)))
+        .withColumns({payload.name: F.col(payload.name)["rows"] for payload in payloads})
     )
 
 
-def first_record_keys() -> Column:
-    return F.map_keys(F.get("records", 0)["values"])
+def sound_records(checked: DataFrame, payload: Payload) -> DataFrame:
+    """One row per record of the payloads that passed, with ``seq`` and the typed columns."""
+    sound = checked.where(F.isnull("reason")).withColumn("updated_at", F.col("fetched_at"))
+    return sound.select("*", F.inline(payload.name)).drop(payload.name)

@@ -46,8 +46,8 @@ def entity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested fixtures of every sound team page, linked or not, as flat rows."""
     checked = check_payloads(pages.current_pages(SITE_PAGES.read(spark, data_dir)), [FIXTURES])
-    position = F.col("seq").alias("fixture_seq")
-    return sound_records(checked, FIXTURES).select("url", position, *FIXTURES.columns())
+    records = sound_records(checked, FIXTURES).withColumnRenamed("seq", "fixture_seq")
+    return records.select("url", "fixture_seq", *(field.column for field in FIXTURES.fields))
 
 
 def cast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

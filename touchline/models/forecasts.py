@@ -14,7 +14,7 @@ from touchline.form.players import FORM_MATCHES
 from touchline.functions.dates import day_of
 from touchline.functions.football import expected_total
 from touchline.models.training import fit_and_save, report_loss, with_features
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import distinct_in_order
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER_MATCHES
 from touchline.sources.warehouse import Warehouse
@@ -89,7 +89,7 @@ def forecast_playing_time(logs: DataFrame, holdout_start: date, warehouse: Wareh
 
 
 def _labelled(logs: DataFrame, label: Column) -> DataFrame:
-    return PLAYER_MATCHES.distinct(
+    return PLAYER_MATCHES.narrow(
         logs.where(label.isNotNull()),
         day_of("match_date").alias("day"),
         "minutes_played",
@@ -111,7 +111,7 @@ def _with_past(
     def looking_back(window: WindowSpec) -> dict[str, Column]:
         return {**recent(window), "first_of_day": F.lag("day").over(window) < F.col("day")}
 
-    career = GroupOrder(entries, ["player_id"], date_order())
+    entries, career = distinct_in_order(entries, ["player_id"], date_order())
     summed = career.with_sums(entries, {"matches": F.lit(1), "total": F.col("label")})
     # Only a day's first entry has nothing of that day behind it; the others take its values.
     past = (
@@ -125,7 +125,7 @@ def _with_past(
             *recent_names,
         )
     )
-    return entries.drop("minutes_played").join(past, ["player_id", "day"])
+    return entries.drop("minutes_played").join(past.hint("merge"), ["player_id", "day"])
 
 
 def _split(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:

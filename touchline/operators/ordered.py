@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, as_column, fenced
+from touchline.operators.copies import PROBES_PER_TASK, has_oversized_group
 from touchline.session import group_rows
 from touchline.sources.scratch import materialize
 
 # Bounds both tables that are broadcast below. On larger data the slices grow instead.
 MAX_CUTS = 16_383
 
-_PROBES_PER_SLICE = 16
 _SLICE, _IS_CUT = "_slice", "_is_cut"
 
 
@@ -29,12 +29,18 @@ class GroupOrder:
     ``rows`` is evaluated more than once, so materialize it first if it is costly.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        known_to_fit: bool = False,
+    ):
         self._keys = list(keys)
         self._order = [as_column(term) for term in order]
         self._whole = Window.partitionBy(*keys).orderBy(*order)
         self._within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-        self._cuts, self._most_cuts = self._find_cuts(rows)
+        self._cuts, self._most_cuts = (None, 0) if known_to_fit else self._find_cuts(rows)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -121,7 +127,7 @@ class GroupOrder:
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cut positions of each oversized group, and a bound on their number."""
         slice_rows = group_rows(rows.sparkSession)
-        stride = min(_PROBES_PER_SLICE, slice_rows)
+        stride = min(PROBES_PER_TASK, slice_rows)
         share = stride / slice_rows
         sizes = self._probes(rows, share).groupBy(*self._keys).count()
         oversized_probes = sizes.where(F.col("count") > stride).agg(F.sum("count")).first()[0]
@@ -156,6 +162,15 @@ class GroupOrder:
         return sliced.drop("_group", "_cuts", "_position").withColumn(_SLICE, fenced(_SLICE))
 
 
+def distinct_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, GroupOrder]:
+    """The distinct rows and their order. Unless a group is oversized, both share one shuffle."""
+    fits = not has_oversized_group(rows, keys)
+    distinct = (rows.repartition(*keys) if fits else rows).distinct()
+    return distinct, GroupOrder(distinct, keys, order, known_to_fit=fits)
+
+
 def with_place(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "place"
 ) -> DataFrame:

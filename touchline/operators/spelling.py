@@ -16,9 +16,10 @@ def near_spellings(
     sides and the Levenshtein ``distance``.
     """
     others = _shortened(known, max_edits).withColumnRenamed("spelling", "known_spelling")
+    # The planner doesn't know that a row became hundreds, and would broadcast them.
     return (
         _shortened(names, max_edits)
-        .join(others, [*keys, "shortened"])
+        .join(others.hint("merge"), [*keys, "shortened"])
         .withColumn("distance", F.levenshtein("spelling", "known_spelling"))
         .where(F.col("distance") <= max_edits)
         .drop("shortened", "spelling", "known_spelling")

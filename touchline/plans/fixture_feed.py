@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.form.jobs import SCHEDULE_TABLE
 from touchline.form.matches import SCORES
 from touchline.form.schedule import schedule_totals, screen_schedules
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import distinct_in_order
 from touchline.operators.top import top_n
 from touchline.session import concurrently
 from touchline.sources.scratch import staged
@@ -65,8 +65,8 @@ def version_history(fixtures: DataFrame, updates: DataFrame) -> DataFrame:
         return {"changed": ~F.lag(state).over(window).eqNullSafe(state)}
 
     versions = as_versions(fixtures).unionByName(as_versions(updates))
-    versions = versions.select(*FIXTURE, *_TRACKED, "updated_at", "update_id").distinct()
-    history = GroupOrder(versions, FIXTURE, version_order())
+    versions = versions.select(*FIXTURE, *_TRACKED, "updated_at", "update_id")
+    versions, history = distinct_in_order(versions, FIXTURE, version_order())
     changes = history.with_neighbours(versions, 1, changed).where("changed")
     periods = history.with_neighbours(
         changes, 1, lambda window: {"valid_to": F.lead("updated_at").over(window)}

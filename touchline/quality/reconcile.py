@@ -7,6 +7,7 @@ from touchline.functions.aggregates import sum_or_zero
 from touchline.functions.columns import any_of
 from touchline.functions.football import by_side
 from touchline.functions.text import whole_number
+from touchline.operators.copies import distinct_by_group
 from touchline.operators.spelling import near_spellings
 from touchline.operators.top import top_n
 from touchline.sources.tables import (
@@ -79,7 +80,7 @@ def team_results(history: DataFrame, fixtures: DataFrame) -> DataFrame:
 def player_total_problems(players: DataFrame, season_logs: DataFrame) -> DataFrame:
     """The players whose season totals aren't the sum of that season's log entries."""
     logged = (
-        PLAYER_MATCHES.distinct(season_logs, "league", "goals", "xg")
+        distinct_by_group(PLAYER_MATCHES.narrow(season_logs, "league", "goals", "xg"), PLAYER)
         .groupBy(PLAYER)
         .agg(
             F.count("*").alias("log_games"),

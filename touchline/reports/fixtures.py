@@ -12,16 +12,17 @@ from touchline.form.schedule import (
 from touchline.functions.dates import Moment, day_of, moment, week_start
 from touchline.functions.football import by_side
 from touchline.functions.text import kickoff_time
+from touchline.operators.copies import distinct_by_group
 from touchline.operators.joins import lookup, prefilter
-from touchline.operators.ordered import with_place
+from touchline.operators.ordered import distinct_in_order
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER, PLAYER_MATCHES, SEASON_PLAYERS, TEAM
 
 
 def fixture_ticker(fixtures: DataFrame, form: DataFrame, as_of: Moment) -> DataFrame:
     """Every unplayed fixture in order, with the opponent's ratings and whether it is overdue."""
-    numbered = with_place(unplayed_fixtures(fixtures), TEAM, kickoff_order(), "fixture_no")
-    return with_opponent_ratings(numbered, form).select(
+    unplayed, by_kickoff = distinct_in_order(unplayed_fixtures(fixtures), TEAM, kickoff_order())
+    return with_opponent_ratings(by_kickoff.numbered(unplayed, "fixture_no"), form).select(
         *TEAM,
         "fixture_seq",
         "fixture_no",
@@ -40,6 +41,7 @@ def blank_and_double_weeks(fixtures: DataFrame, as_of: Moment) -> DataFrame:
     per_week = (
         unplayed_fixtures(fixtures)
         .where(kickoff_time("kickoff") > moment(as_of))
+        .distinct()
         .groupBy(*TEAM, week_start(kickoff_time("kickoff")).alias("week_start"))
         .agg(F.count("*").alias("fixtures"))
     )
@@ -66,8 +68,9 @@ def record_against_next_opponent(
     next_up = next_fixtures(fixtures, 1).select(*TEAM, "opponent")
     next_up = materialize(_with_pairing(next_up, "team", "opponent"))
     meetings = prefilter(_with_pairing(logs, "h_team", "a_team"), next_up.select(pairing))
+    meetings = PLAYER_MATCHES.narrow(meetings, *pairing, day_of("match_date").alias("day"), *figures)
     records = (
-        PLAYER_MATCHES.distinct(meetings, *pairing, day_of("match_date").alias("day"), *figures)
+        distinct_by_group(meetings, [*pairing, "player_id"])
         .groupBy(*pairing, "player_id")
         .agg(
             F.count("*").alias("meetings"),

@@ -59,13 +59,13 @@ class RawTable:
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)
 
-    def distinct(self, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
-        """Each row once, cut to the key and the given columns (all, if none are given).
+    def narrow(self, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+        """The key and the given columns (all, if none are given), so that only copies are equal."""
+        return rows.select(*((*self.key, *columns) if columns else self.columns))
 
-        Copies are merged before the shuffle, and the shuffle is on the whole key, so neither a
-        much repeated row nor a very large league, team or player ends up in one task.
-        """
-        return rows.select(*((*self.key, *columns) if columns else self.columns)).distinct()
+    def distinct(self, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+        """The same with each row once."""
+        return self.narrow(rows, *columns).distinct()
 
 
 _FIXTURE_SCHEMA = """

@@ -40,7 +40,7 @@ def follow_players(fetches: DataFrame, sink: Sink, site: Site = DEFAULT_SITE) ->
     def load_newer(sound: DataFrame) -> None:
         offers = sound.unionByName(loads.read_groups(sound), allowMissingColumns=True)
         winners = top_n(offers, ["league"], newest_fetch_first(), 1)
-        with staged(winners.where(F.isnotnull("records"))) as newer:
+        with staged(winners.where(F.isnotnull(PLAYERS.name))) as newer:
             # A load is recorded last, so one that is cut short still counts as new on the replay.
             players.replace_groups(newer.select("league"), players_of(newer))
             loads.upsert(newer.select(load))

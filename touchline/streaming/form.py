@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.form import players, teams
 from touchline.functions.aggregates import strict_sum
 from touchline.functions.dates import day_of
-from touchline.operators.top import top_n
+from touchline.operators.copies import top_n_distinct
 from touchline.sources.tables import PLAYER_MATCHES, TEAM, TEAM_PAST_MATCHES
 from touchline.streaming.sink import Sink
 
@@ -65,9 +65,11 @@ def _follow_latest(
     summary = sink.warehouse.keyed_table(name, keys).start_empty(summarise(latest.read()).schema)
 
     def apply(batch: DataFrame, _: str) -> None:
-        latest.rewrite(
-            batch, lambda stored: top_n(stored.unionByName(batch).distinct(), keys, order, matches)
-        )
+        def merged(stored: DataFrame) -> DataFrame:
+            known = stored.unionByName(batch)
+            return top_n_distinct(known, [*keys, "match_seq"], keys, order, matches)
+
+        latest.rewrite(batch, merged)
         summary.replace_groups(batch.select(*keys), summarise(latest.read_groups(batch)))
 
     return sink.for_each_batch(arrivals, name, apply)
