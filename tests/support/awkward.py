@@ -17,8 +17,10 @@ from touchline.defaults import CRAWL_AS_OF, TABLES_AS_OF
 from touchline.sources import tables
 
 LEAGUES = {
-    "Big": ["Alpha City", "Bêta", "Miners' Club", "Ωmega", "alpha", "𝔄 FC", "Ｚ", "A & B", "St. Ode"],
-    "Small League": ["Alpha City", "Delta", "Echo Town", "Fox"],
+    "Big": [
+        "Alpha City", "Bêta", "Miners' Club", "Ωmega", "alpha", "𝔄 FC", "Ｚ", "A & B", "St. Ode"
+    ],
+    "Small League": ["Alpha City", "Delta", "Echo/Town", "Fox"],
     "Zoë's": ["Golf", "Hotel"],
 }
 BUSY_PLAYER = "1"
@@ -71,7 +73,10 @@ class AwkwardSeason:
                 "games": self.random.choice([0, 3, 4, 5, 5, 10, 10, 20]),
                 "minutes_played": self.random.choice([0, 449, 450, 900, 900, 1800]),
                 **{name: self.figure(2) for name in ("xg", "xa", "xg_chain")},
-                **{n: self.random.randint(0, 9) for n in ("goals", "assists", "shots", "key_passes")},
+                **{
+                    n: self.random.randint(0, 9)
+                    for n in ("goals", "assists", "shots", "key_passes")
+                },
                 **{n: self.usually("0") for n in ("yellow_cards", "red_cards", "xg_buildup")},
                 "positions": self.usually(self.random.choice(_POSITIONS)),
                 "team_title": self.usually(team, None, f"{team},Fox"),
@@ -89,7 +94,10 @@ class AwkwardSeason:
                 "team": team,
                 "player_id": player,
                 "player_name": self.usually(f"Player {player}"),
-                **{n: self.usually(str(self.figure(5)), *_ODD_FIGURES, odds=0.1) for n in ("xg", "xa")},
+                **{
+                    n: self.usually(str(self.figure(5)), *_ODD_FIGURES, odds=0.1)
+                    for n in ("xg", "xa")
+                },
                 **{
                     name: self.usually("7", "9" * 19, *_ODD_FIGURES, odds=0.1)
                     for name in ("games", "minutes_played", "goals", "assists")
@@ -115,7 +123,9 @@ class AwkwardSeason:
                         "match_date": str(day - timedelta(days=self.usually(0, 20, 800))),
                         "h_team": self.usually(sides[0], None, "Old Club"),
                         "a_team": self.usually(sides[1]),
-                        "minutes_played": self.usually(self.random.choice([10.0, 59.0, 60.0, 90.0])),
+                        "minutes_played": self.usually(
+                            self.random.choice([10.0, 59.0, 60.0, 90.0])
+                        ),
                         **{name: self.usually(self.figure(1), odds=0.02) for name in ("xg", "xa")},
                         **{
                             name: self.usually(float(self.random.randint(0, 2)), odds=0.02)
@@ -170,9 +180,12 @@ class AwkwardSeason:
                     listing = match | names | {"side": self.usually(side, None, "H")}
                     lists[league, team].append(listing | self.usually({}, self.result(True)))
         return [
-            listing | {"league": league, "team": team, "fixture_seq": seq, "updated_at": TABLES_AS_OF}
+            listing
+            | {"league": league, "team": team, "fixture_seq": seq, "updated_at": TABLES_AS_OF}
             for (league, team), listings in lists.items()
-            for seq, listing in enumerate(sorted(listings, key=lambda m: self.usually(m["kickoff"]) or ""))
+            for seq, listing in enumerate(
+                sorted(listings, key=lambda m: self.usually(m["kickoff"]) or "")
+            )
             if self.usually(True)
         ]
 
@@ -183,7 +196,9 @@ class AwkwardSeason:
         rows = []
         for update_id, fixture in enumerate(self.random.sample(changed, len(changed))):
             made = TABLES_AS_OF + timedelta(minutes=30 * self.random.randint(-1, 8))
-            change = self.random.choice([{}, self.result(True), self.result(True), self.result(False)])
+            change = self.random.choice(
+                [{}, self.result(True), self.result(True), self.result(False)]
+            )
             rows.append(
                 fixture
                 | change
@@ -194,7 +209,9 @@ class AwkwardSeason:
 
     def fetches(self, stored_players: list[dict]) -> list[dict]:
         pages = [(f"{SITE}/", "<p>Scores</p>"), (f"{SITE}/player/1?tab=all", page(matches=[]))]
-        pages += [(f"{SITE}/league/Empty/", page(history={}, players=[])), (f"{SITE}/league/No/", "")]
+        pages += [
+            (f"{SITE}/league/Empty/", page(history={}, players=[])), (f"{SITE}/league/No/", "")
+        ]
         for crawl in range(6):
             totals = [self.usually(*both, odds=0.3) for both in zip(stored_players, self.players())]
             history = self.history()
@@ -208,7 +225,12 @@ class AwkwardSeason:
 
         start = TABLES_AS_OF + timedelta(days=1)
         rows = [
-            {"url": url, "http_status": 200, "html": html, "fetched_at": start + timedelta(hours=n // 7)}
+            {
+                "url": url,
+                "http_status": 200,
+                "html": html,
+                "fetched_at": start + timedelta(hours=n // 7),
+            }
             for n, (url, html) in enumerate(pages)
         ]
         for url, _ in self.random.choices(pages, k=60) + pages[:1] * 80 + [(team_url("Fox"), "")]:
@@ -234,14 +256,20 @@ class AwkwardSeason:
     def league_payloads(self, league: str, totals: list[dict], history: list[dict]) -> dict:
         entry = "h_a xG xGA npxG npxGA scored missed xpts result=outcome"
         player = (
-            "id=player_id player_name games time=minutes_played goals xG assists xA shots key_passes "
-            "yellow_cards red_cards position=positions team_title xGChain=xg_chain xGBuildup=xg_buildup"
+            "id=player_id player_name games time=minutes_played goals xG assists xA shots "
+            "key_passes yellow_cards red_cards position=positions team_title xGChain=xg_chain "
+            "xGBuildup=xg_buildup"
         )
         ours = [row for row in history if row["league"] == league]
         return {
-            "players": [self.record(r, player) for r in totals if r["league"] == league and self.usually(1)],
+            "players": [
+                self.record(r, player) for r in totals if r["league"] == league and self.usually(1)
+            ],
             "history": {
-                str(n): {"title": team, "history": [self.record(r, entry) for r in ours if r["team"] == team]}
+                str(n): {
+                    "title": team,
+                    "history": [self.record(r, entry) for r in ours if r["team"] == team],
+                }
                 for n, team in enumerate(LEAGUES[league])
             },
         }
@@ -270,13 +298,18 @@ class AwkwardSeason:
         return pages
 
     def player_pages(self) -> list[tuple[str, str | None]]:
-        entry = "time=minutes_played xG xA goals assists key_passes shots h_team a_team date=match_date"
+        entry = (
+            "time=minutes_played xG xA goals assists key_passes shots h_team a_team date=match_date"
+        )
         logs: dict[str, list[dict]] = {}
         for row in self.logs(CRAWL_AS_OF):
             logs.setdefault(row["player_id"], []).append(self.record(row, entry))
         pages = {player: page(matches=self.damaged(log, 0.35)) for player, log in logs.items()}
         return [
-            (f"{SITE}/player/{player}", self.usually(html, None, html[:-40], html.replace("script", "SCRIPT")))
+            (
+                f"{SITE}/player/{player}",
+                self.usually(html, None, html[:-40], html.replace("script", "SCRIPT")),
+            )
             for player, html in pages.items()
         ]
 
@@ -291,11 +324,15 @@ class AwkwardSeason:
         key = self.random.choice(list(record))
         fault = self.random.choice(["text", "text", "element", "key", "value", "value"])
         if fault == "text":
-            return self.random.choice([text[:-1], text + "]", text.replace('"', "'"), "{}", "[]", "null"])
+            return self.random.choice(
+                [text[:-1], text + "]", text.replace('"', "'"), "{}", "[]", "null"]
+            )
         if fault == "element":
             records.append(self.random.choice([None, 1, "", []]))
         elif fault == "key":
             record[key.swapcase()] = record.pop(key)
         else:
-            record[key if key not in ("id", "date") else "xG"] = self.random.choice(["true", *_ODD_FIGURES])
+            record[key if key not in ("id", "date") else "xG"] = self.random.choice(
+                ["true", *_ODD_FIGURES]
+            )
         return copy

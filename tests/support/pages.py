@@ -8,7 +8,9 @@ from typing import Any
 
 SITE = "https://stats.example"
 
-_KINDS = {"league": r"/league/([^/?]+)/", "team": r"/team/([^/?]+)/24", "player": r"/player/([^/?]+)"}
+_KINDS = {
+    "league": r"/league/([^/?]+)/", "team": r"/team/([^/?]+)/24", "player": r"/player/([^/?]+)"
+}
 
 # Each payload's kind of page and script position.
 PLACES = {
@@ -26,7 +28,8 @@ def page(**payloads: Any) -> str:
     for name, value in payloads.items():
         text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
         literal = re.sub(r"""[\[\]{}"'\\<>:é]""", lambda found: f"\\x{ord(found[0]):02X}", text)
-        scripts[PLACES[name][1]] = f"<script>var data = JSON.parse('{literal}'); show('data');</script>"
+        _, index = PLACES[name]
+        scripts[index] = f"<script>var data = JSON.parse('{literal}'); show('data');</script>"
     return "<html><!-- <script>old('x');</script> -->" + "\n".join(scripts) + "</html>"
 
 
@@ -64,7 +67,9 @@ class _Scripts(HTMLParser):
 def unescape(literal: str) -> str:
     def character(found: re.Match) -> str:
         code = found[1]
-        return chr(int(code[1:], 16)) if code[1:] else {"n": "\n", "r": "\r", "t": "\t"}.get(code, code)
+        return chr(int(code[1:], 16)) if code[1:] else {
+            "n": "\n", "r": "\r", "t": "\t"
+        }.get(code, code)
 
     return re.sub(r"""\\(x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|[\\'"nrt])""", character, literal)
 
@@ -102,7 +107,9 @@ def raw_records(fetch: dict, name: str) -> list[tuple[str | None, int, dict]]:
         lists = [(team["title"], team.get("history", [{}])) for team in value.values()]
     else:
         raise Rejected("bad_json")
-    if not all(isinstance(each, list) and all(isinstance(r, dict) for r in each) for _, each in lists):
+    if not all(
+        isinstance(each, list) and all(isinstance(r, dict) for r in each) for _, each in lists
+    ):
         raise Rejected("bad_json")
     return [(team, seq, record) for team, each in lists for seq, record in enumerate(each)]
 
@@ -190,6 +197,10 @@ def _at(value: Any, path: str) -> Any:
     return value
 
 
+def _opponent(match: dict, team: str | None) -> str | None:
+    return match["a_team"] if match["h_team"] == team else match["h_team"]
+
+
 def fetch_order(fetch: dict) -> tuple:
     return fetch["fetched_at"], fetch["fetch_id"]
 
@@ -259,11 +270,8 @@ class PlainCrawl:
         return [
             without(row, "seq", "updated_at")
             | {name: player[name] for name in ("league", "player_id", "player_name", "team")}
-            | {
-                "match_seq": row["seq"],
-                "number_of_matches": matches,
-                "team_played_against": row["a_team" if row["h_team"] == player["team"] else "h_team"],
-            }
+            | {"match_seq": row["seq"], "number_of_matches": matches}
+            | {"team_played_against": _opponent(row, player["team"])}
             for player in shortlist
             for row in self.load(f"{SITE}/player/{player['player_id']}", "matches", matches)
         ]

@@ -29,7 +29,9 @@ def as_arrow(table: RawTable, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def frame(spark: SparkSession, table: RawTable, names: str, *rows: tuple, **shared: Any) -> DataFrame:
+def frame(
+    spark: SparkSession, table: RawTable, names: str, *rows: tuple, **shared: Any
+) -> DataFrame:
     """Rows given as tuples of the named columns, in one league unless ``shared`` says otherwise."""
     full = [{"league": "North", **shared, **dict(zip(names.split(), row))} for row in rows]
     return spark.createDataFrame(as_arrow(table, full), table.schema)

@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, duckdb_over, rows_of
 from tests.support.plain import edit_distance
 from tests.support.tables import read_rows
 from touchline.analysis import jobs, sketches
-from touchline.analysis.replay import Weeks
+from touchline.functions.dates import Weeks
 from touchline.quality import jobs as quality
 from touchline.sources.tables import PLAYER_MATCHES, TEAM_MATCH_DATA, TEAM_PAST_MATCHES
 from touchline.sql_definitions import definition
@@ -34,10 +34,12 @@ CREATE OR REPLACE VIEW log_then AS
     )
     FROM (SELECT DISTINCT * FROM player_matches WHERE match_date < '{monday}');
 CREATE OR REPLACE VIEW so_far AS
-    SELECT league, player_id, count(*) AS games, coalesce(sum(xg), 0) AS xg, coalesce(sum(xa), 0) AS xa
+    SELECT league, player_id, count(*) AS games,
+        coalesce(sum(xg), 0) AS xg, coalesce(sum(xa), 0) AS xa
     FROM log_then WHERE match_date >= '2024-06-01' GROUP BY ALL;
 CREATE OR REPLACE VIEW totals_then AS
-    SELECT DISTINCT s.*, player_name, team_title FROM so_far s JOIN season_players USING (league, player_id);
+    SELECT DISTINCT s.*, player_name, team_title
+    FROM so_far s JOIN season_players USING (league, player_id);
 CREATE OR REPLACE VIEW roster_then AS
     SELECT DISTINCT league, player_id, player_name, team
     FROM so_far s JOIN team_rosters USING (league, player_id) WHERE s.xg + s.xa > 4;
@@ -58,8 +60,12 @@ GROUP BY p.league
 
 
 def test_completed_weeks():
-    assert Weeks.completed(date(2024, 6, 1), date(2025, 1, 18)) == Weeks(date(2024, 6, 3), date(2025, 1, 6))
-    assert Weeks.completed(date(2024, 6, 3), date(2025, 1, 13)) == Weeks(date(2024, 6, 3), date(2025, 1, 6))
+    assert Weeks.completed(date(2024, 6, 1), date(2025, 1, 18)) == Weeks(
+        date(2024, 6, 3), date(2025, 1, 6)
+    )
+    assert Weeks.completed(date(2024, 6, 3), date(2025, 1, 13)) == Weeks(
+        date(2024, 6, 3), date(2025, 1, 6)
+    )
 
 
 def test_the_replay_equals_running_the_reports_week_by_week(spark, larger_sample_dir):
@@ -74,10 +80,14 @@ def test_the_replay_equals_running_the_reports_week_by_week(spark, larger_sample
         "roster_shortlist": "roster_then",
     }
     for monday in mondays:
-        connection.execute(TABLES_THEN.format(monday=monday, kickoffs=definition("match_timestamps")))
+        connection.execute(
+            TABLES_THEN.format(monday=monday, kickoffs=definition("match_timestamps"))
+        )
         for report in ("fixture_picks", "squad_picks", "squad_picks_best"):
             picks = definition(report, **stand_ins)
-            expected += rows_of(connection.sql(DELIVERED.format(monday=monday, report=report, picks=picks)))
+            expected += rows_of(
+                connection.sql(DELIVERED.format(monday=monday, report=report, picks=picks))
+            )
     assert len({row["report"] for row in expected}) == 3
     replayed = jobs.fixture_picks_backtest(spark, larger_sample_dir)
     assert_same_rows(replayed.where(F.col("week_start").isin(mondays)), expected)
@@ -90,11 +100,15 @@ def test_quantiles_are_close_in_rank(spark, request, data):
         if None not in (row["xg"], row["xa"]):
             values[row["league"]][row["player_id"], row["match_seq"]] = row["xg"] + row["xa"]
     estimated = jobs.approx_output_quantiles(spark, data_dir).collect()
-    assert {row.league: row.appearances for row in estimated} == {k: len(v) for k, v in values.items()}
+    assert {row.league: row.appearances for row in estimated} == {
+        k: len(v) for k, v in values.items()
+    }
     for row in estimated:
         exact = np.array(list(values[row.league].values()))
         for name, share in sketches.QUANTILES.items():
-            assert (exact < row[name]).mean() - 0.001 <= share <= (exact <= row[name]).mean() + 0.001
+            assert (exact < row[name]).mean() - 0.001 <= share <= (
+                exact <= row[name]
+            ).mean() + 0.001
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "larger_sample_dir"])
@@ -104,8 +118,12 @@ def test_active_players_are_close_in_number(spark, request, data):
         league, month = row["league"], row["match_date"][:7]
         for scope in (("month", league, month), ("league", league, "all"), ("all", "all", "all")):
             players[scope].add(row["player_id"])
-    estimated = {row[:3]: row.players for row in jobs.approx_active_players(spark, data_dir).collect()}
-    assert estimated == pytest.approx({scope: len(each) for scope, each in players.items()}, rel=0.03)
+    estimated = {
+        row[:3]: row.players for row in jobs.approx_active_players(spark, data_dir).collect()
+    }
+    assert estimated == pytest.approx(
+        {scope: len(each) for scope, each in players.items()}, rel=0.03
+    )
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "larger_sample_dir"])
@@ -121,7 +139,9 @@ def test_unknown_team_names(spark, request, data):
     )
     expected = []
     for (league, name), count in unknown.items():
-        distances = ((edit_distance(name.strip(" ").lower(), t.strip(" ").lower()), t) for t in known[league])
+        distances = (
+            (edit_distance(name.strip(" ").lower(), t.strip(" ").lower()), t) for t in known[league]
+        )
         distance, team = min((each for each in distances if each[0] <= 2), default=(None, None))
         expected.append(
             {"league": league, "unknown_name": name, "fixtures": count}
@@ -136,6 +156,9 @@ def test_faulty_roster_rows_are_set_aside_with_their_text(spark, awkward_dir, wa
     assert_same_rows(warehouse.table("typed_rosters").read(), typed.where(sound).drop("bad_fields"))
     faulty = f"""
         SELECT DISTINCT r.*, bad_fields
-        FROM team_rosters r JOIN ({definition("cast_roster_metrics")}) USING (league, team, player_id)
+        FROM team_rosters r
+        JOIN ({definition("cast_roster_metrics")}) USING (league, team, player_id)
         WHERE bad_fields <> []"""
-    assert_same_rows(warehouse.table("typed_rosters_rejects").read(), duckdb_over(awkward_dir).sql(faulty))
+    assert_same_rows(
+        warehouse.table("typed_rosters_rejects").read(), duckdb_over(awkward_dir).sql(faulty)
+    )

@@ -7,7 +7,9 @@ from touchline.sources.database import Database
 
 
 def test_options_follow_from_a_job_s_parameters():
-    arguments = ["squad_picks", "in", "--teams", "5", "--pick", "highest", "--as-of", "2025-03-01 09:30"]
+    arguments = [
+        "squad_picks", "in", "--teams", "5", "--pick", "highest", "--as-of", "2025-03-01 09:30"
+    ]
     options = cli.build_parser().parse_args(arguments)
     assert (options.teams, options.pick, options.days) == (5, "highest", 15)
     assert options.as_of == datetime(2025, 3, 1, 9, 30)

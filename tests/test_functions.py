@@ -29,7 +29,9 @@ def test_whole_numbers(spark):
 
 def test_numbers(spark):
     good = {"7": 7.0, " -1.25 ": -1.25, "125e-4": 0.0125, "+1.5E+2": 150.0, "1e-999": 0.0}
-    bad = [None, "", "n/a", "-", "1,25", ".5", "5.", "NaN", "Infinity", "1d", "0x10", "1e999", "1\n"]
+    bad = [
+        None, "", "n/a", "-", "1,25", ".5", "5.", "NaN", "Infinity", "1d", "0x10", "1e999", "1\n"
+    ]
     assert_maps(spark, text.number, good | dict.fromkeys(bad))
 
 
@@ -42,7 +44,9 @@ def test_kickoffs(spark):
 
 
 def test_calendar(spark):
-    assert_maps(spark, dates.season_of, {"2024-05-31": 2023, "2024-06-01": 2024, "2025-01-01": 2024})
+    assert_maps(
+        spark, dates.season_of, {"2024-05-31": 2023, "2024-06-01": 2024, "2025-01-01": 2024}
+    )
     mondays = {"2024-12-30": date(2024, 12, 30), "2025-01-05": date(2024, 12, 30)}
     assert_maps(spark, dates.week_start, mondays)
     hours = {datetime(2024, 10, 6, 2, 15, 1, 5): datetime(2024, 10, 6, 2)}
@@ -51,7 +55,13 @@ def test_calendar(spark):
 
 def test_aggregates_and_nulls(spark):
     rows = spark.createDataFrame(
-        [("whole", 2, 1.0), ("whole", 1, 2.0), ("gap", 1, None), ("gap", 0, 1.0), ("none", 0, None)],
+        [
+            ("whole", 2, 1.0),
+            ("whole", 1, 2.0),
+            ("gap", 1, None),
+            ("gap", 0, 1.0),
+            ("none", 0, None),
+        ],
         "name string, position int, value double",
     )
     summed = rows.groupBy("name").agg(
@@ -73,7 +83,9 @@ def test_aggregates_and_nulls(spark):
     ],
 )
 def test_scores_that_differ_only_by_rounding_tie(spark, key, expected):
-    scores = spark.createDataFrame(zip("abcde", [0.3, 0.1 + 0.2, None, 1.0, 0.0]), ["name", "score"])
+    scores = spark.createDataFrame(
+        zip("abcde", [0.3, 0.1 + 0.2, None, 1.0, 0.0]), ["name", "score"]
+    )
     assert "".join(row.name for row in scores.orderBy(key("score"), "name").collect()) == expected
 
 
@@ -84,7 +96,9 @@ def test_site_addresses(spark):
         "https://a.example/team/A%20&%20B/2021": "team",
         "https://a.example/player/7": "player",
     }
-    others = ["league/x", "league//", "team/x/24", "player/7?tab=all", "player/7/", "league/x/\n", ""]
+    others = [
+        "league/x", "league//", "team/x/24", "player/7?tab=all", "player/7/", "league/x/\n", ""
+    ]
     kinds |= {f"https://a.example/{path}": "other" for path in others}
     assert_maps(spark, lambda _: site.kind(), kinds | {"https://axexample/player/7": "other"})
     assert_maps(spark, site.team_url, {"A & Bé+c": "https://a.example/team/A%20&%20Bé+c/2021"})
@@ -134,7 +148,9 @@ def test_json_must_be_whole_and_of_the_right_shape(spark):
     bad += ['[{"a":01}]', '[{"a":1.}]', '[{"a":1},]', '[{"a":1}', "", "null"]
     good = {
         " [] ": [],
-        '[{"a": 1.50, "b.": -0, "c":1e-4, "d": null}]': [{"a": "1.50", "b.": "-0", "c": "1e-4", "d": None}],
+        '[{"a": 1.50, "b.": -0, "c":1e-4, "d": null}]': [
+            {"a": "1.50", "b.": "-0", "c": "1e-4", "d": None}
+        ],
         r'[{"a": "x\":1,", "b\\":2, "c": ":3}"}]': [{"a": 'x":1,', "b\\": "2", "c": ":3}"}],
     }
 

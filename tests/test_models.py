@@ -76,11 +76,21 @@ def test_opponent_adjusted_ratings(played, leagues, either_route):
             total = {team: sum(side[figure] for side in own) for team, own in sides.items()}
             rated.append({team: (total[team] / mean + 1) / (faced[team] + 1) for team in sides})
         expected += [
-            {"league": league, "team": t, "matches": n, "attack": rated[-2][t], "defence": rated[-1][t]}
+            {
+                "league": league,
+                "team": t,
+                "matches": n,
+                "attack": rated[-2][t],
+                "defence": rated[-1][t],
+            }
             for t, n in match_counts(matches).items()
         ]
     chanceless = played.withColumns(
-        {"league": F.concat("league", F.lit(" 0")), "xgoals_home": F.lit(0.0), "xgoals_away": F.lit(0.0)}
+        {
+            "league": F.concat("league", F.lit(" 0")),
+            "xgoals_home": F.lit(0.0),
+            "xgoals_away": F.lit(0.0),
+        }
     )
     assert_same_rows(adjusted.adjusted_ratings(played.union(chanceless)), expected)
 
@@ -95,8 +105,11 @@ def assert_at_the_maximum(matches, factors) -> None:
         slopes[league, team, "defence"] = -math.log(row.defence_factor)
     for m in matches:
         home, away = fitted[m.league, m.home_team], fitted[m.league, m.away_team]
-        for own, other, scored, at_home in ((home, away, m.goals_home, 1), (away, home, m.goals_away, 0)):
-            mean = own.base_rate * own.home_factor**at_home * own.attack_factor * other.defence_factor
+        for own, other, scored, at_home in (
+            (home, away, m.goals_home, 1), (away, home, m.goals_away, 0)
+        ):
+            level = own.base_rate * own.home_factor**at_home
+            mean = level * own.attack_factor * other.defence_factor
             slopes[m.league, "base"] += scored - mean
             slopes[m.league, "home"] += (scored - mean) * at_home
             slopes[m.league, own.team, "attack"] += scored - mean
@@ -141,8 +154,14 @@ def test_best_squad_is_optimal(spark):
         for number in range(players):
             team = number % teams
             value = draw.randint(0, 12) + 6.0 * (team < 4)
-            rows.append((league, str(number), f"T{team}", draw.choice("GK D D M M F".split()), value))
-    unfit = [("large", "x", "T0,T1", "F", 99.0), ("large", "y", None, "F", 99.0), ("large", "z", "T8", "S", 99.0)]
+            rows.append(
+                (league, str(number), f"T{team}", draw.choice("GK D D M M F".split()), value)
+            )
+    unfit = [
+        ("large", "x", "T0,T1", "F", 99.0),
+        ("large", "y", None, "F", 99.0),
+        ("large", "z", "T8", "S", 99.0),
+    ]
     names = "league player_id team_title positions xg"
     players = frame(spark, SEASON_PLAYERS, names, *rows, *rows[:30], *unfit, games=4, xa=0.0)
 
@@ -161,7 +180,9 @@ def test_best_squad_is_optimal(spark):
             assert max(Counter(row[2] for row in chosen).values()) <= 3
 
 
-def test_match_results_are_forecast_better_than_by_their_shares(spark, larger_sample_dir, warehouse):
+def test_match_results_are_forecast_better_than_by_their_shares(
+    spark, larger_sample_dir, warehouse
+):
     scored = jobs.match_result_model(spark, larger_sample_dir, warehouse.root).collect()
     matches = rows_of(duckdb_over(larger_sample_dir).sql(definition("played_matches")))
     training = Counter(m["winner"] for m in matches if m["kickoff_at"].date() < HOLDOUT_START)
@@ -182,9 +203,14 @@ def test_match_features_know_nothing_of_their_own_time_or_later(played):
     kickoff = sorted(row.kickoff_at for row in played.collect())[60].isoformat()
     kickoff = F.lit(kickoff).cast("timestamp_ntz")
     altered = played.withColumns(
-        {n: F.col(n) + (F.col("kickoff_at") >= kickoff).cast("int") for n in ("goals_home", "xgoals_away")}
+        {
+            n: F.col(n) + (F.col("kickoff_at") >= kickoff).cast("int")
+            for n in ("goals_home", "xgoals_away")
+        }
+    )
+    before, after = (
+        results.match_features(m).where(F.col("kickoff_at") <= kickoff) for m in (played, altered)
     )
-    before, after = (results.match_features(m).where(F.col("kickoff_at") <= kickoff) for m in (played, altered))
     assert_same_rows(before, after)
 
 
@@ -193,13 +219,17 @@ def test_player_features_know_nothing_of_their_own_day_or_later(spark, awkward_d
     logs, day = Season(spark, awkward_dir).logs(), "2025-01-04"
     shift = 50 * (F.col("match_date") >= day).cast("int")
     altered = logs.withColumns({name: F.col(name) + shift for name in ("xg", "minutes_played")})
-    before, after = (examples(each).where(F.col("day") <= day).drop("label") for each in (logs, altered))
+    before, after = (
+        examples(each).where(F.col("day") <= day).drop("label") for each in (logs, altered)
+    )
     assert_same_rows(before, after)
 
 
 def held_out_examples(data_dir: str, label: str, least: int) -> list[dict]:
     query = f"""
-        WITH entries AS (SELECT DISTINCT *, {label} AS label FROM player_matches WHERE label NOT NULL)
+        WITH entries AS (
+            SELECT DISTINCT *, {label} AS label FROM player_matches WHERE label NOT NULL
+        )
         SELECT e.player_id, e.match_seq, e.label,
             list_avg(list(p.label::DOUBLE ORDER BY p.match_date DESC, p.match_seq)[:6]) AS baseline
         FROM entries e JOIN entries p ON p.player_id = e.player_id AND p.match_date < e.match_date
@@ -229,7 +259,9 @@ def test_playing_time_is_forecast_better_than_by_its_share(spark, larger_sample_
     scored = jobs.playing_time_model(spark, larger_sample_dir, warehouse.root).toPandas()
     loss = ((scored.probability - scored.played_60) ** 2).mean()
     assert scored.probability.between(0, 1).all() and loss < 0.95 * scored.played_60.var(ddof=0)
-    assert warehouse.table("playing_time_model_metrics").read().first().model_loss == pytest.approx(loss)
+    assert warehouse.table(
+        "playing_time_model_metrics"
+    ).read().first().model_loss == pytest.approx(loss)
 
 
 @pytest.mark.parametrize(
@@ -241,7 +273,8 @@ def test_models_score_even_without_anything_to_learn_from(spark, awkward_dir, jo
 
 
 def standardised_profiles(data_dir: str) -> tuple[list[tuple], np.ndarray]:
-    query = """SELECT DISTINCT league, player_id, minutes_played, xg, xa, shots, key_passes, xg_chain
+    query = """
+        SELECT DISTINCT league, player_id, minutes_played, xg, xa, shots, key_passes, xg_chain
         FROM season_players WHERE minutes_played >= 450"""
     rows = duckdb_over(data_dir).sql(query).fetchall()
     rates = np.array([[figure / row[2] for figure in row[3:]] for row in rows])

@@ -16,8 +16,12 @@ from touchline.operators.spelling import near_spellings
 from touchline.session import GROUP_ROWS_SETTING
 
 
-@pytest.mark.parametrize(("group_rows", "max_cuts"), [(10_000, 100), (1, 10_000), (40, 100), (2, 6)])
-def test_window_results_do_not_depend_on_the_cuts(spark, tiny_tasks, monkeypatch, group_rows, max_cuts):
+@pytest.mark.parametrize(
+    ("group_rows", "max_cuts"), [(10_000, 100), (1, 10_000), (40, 100), (2, 6)]
+)
+def test_window_results_do_not_depend_on_the_cuts(
+    spark, tiny_tasks, monkeypatch, group_rows, max_cuts
+):
     spark.conf.set(GROUP_ROWS_SETTING, group_rows)
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
     draw = random.Random(group_rows)
@@ -36,14 +40,22 @@ def test_window_results_do_not_depend_on_the_cuts(spark, tiny_tasks, monkeypatch
     result = order.with_neighbours(
         order.numbered(result, "place"),
         3,
-        lambda w: {"trailing": F.sum("value").over(w.rowsBetween(-3, 0)), "next": F.lead("name").over(w)},
+        lambda w: {
+            "trailing": F.sum("value").over(w.rowsBetween(-3, 0)), "next": F.lead("name").over(w)
+        },
     )
 
     expected = []
     for key, group in groups.items():
         _, names, values = zip(*group)
         expected += [
-            {"key": key, "name": names[at], "place": at + 1, "running": running, "total": sum(values)}
+            {
+                "key": key,
+                "name": names[at],
+                "place": at + 1,
+                "running": running,
+                "total": sum(values),
+            }
             | {"trailing": sum(values[max(0, at - 3) : at + 1]), "next": (*names, None)[at + 1]}
             for at, running in enumerate(accumulate(values))
         ]
@@ -78,9 +90,20 @@ def test_connected_components(spark):
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
 
 
-def test_near_spellings_finds_every_close_pair(spark):
-    draw = random.Random(0)
-    words = sorted({"".join(draw.choices("abé😀", k=draw.randint(0, 6))) for _ in range(160)})
+@pytest.mark.parametrize("length", [2, 6, 13, 40])
+def test_near_spellings_finds_every_close_pair(spark, length):
+    draw, letters = random.Random(length), "abé😀"
+
+    def mistyped(word: list[str]) -> str:
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randint(0, len(word))
+            word = word[:at] + draw.choices(
+                letters, k=draw.randint(0, 1)
+            ) + word[at + draw.randint(0, 1) :]
+        return "".join(word)
+
+    stem = draw.choices(letters, k=length)
+    words = sorted({mistyped(stem) for _ in range(500)})
     names, known = (
         spark.createDataFrame([("x", word, word) for word in part], ["key", name, "spelling"])
         for name, part in (("name", words[::2]), ("known", words[::3]))
@@ -90,10 +113,12 @@ def test_near_spellings_finds_every_close_pair(spark):
         for one, other in product(words[::2], words[::3])
         if edit_distance(one, other) <= 2
     )
-    assert_same_rows(near_spellings(names, known, ["key"], 2), expected)
+    assert_same_rows(near_spellings(names, known, ["key"]), expected)
 
 
-@pytest.mark.parametrize(("count", "group_rows"), [(4, 100), (1500, 100_000), (1500, 300), (200, 3)])
+@pytest.mark.parametrize(
+    ("count", "group_rows"), [(4, 100), (1500, 100_000), (1500, 300), (200, 3)]
+)
 def test_nearest_neighbours_are_exact(spark, tiny_tasks, count, group_rows):
     spark.conf.set(GROUP_ROWS_SETTING, group_rows)
     vectors = np.random.default_rng(0).lognormal(size=(count, 3))
@@ -101,7 +126,8 @@ def test_nearest_neighbours_are_exact(spark, tiny_tasks, count, group_rows):
     vectors[1::7, 0] = 1.0
     owners = np.arange(count) // 2
     points = spark.createDataFrame(
-        zip(range(count), map(str, owners), vectors.tolist()), "id int, owner string, vector array<double>"
+        zip(range(count), map(str, owners), vectors.tolist()),
+        "id int, owner string, vector array<double>",
     )
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     distances[owners[:, None] == owners] = np.inf

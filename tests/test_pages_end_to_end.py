@@ -33,7 +33,7 @@ def stored_rejects(warehouse, name: str) -> list[tuple]:
 
 
 def rejects_of(plain: PlainCrawl, kind: str) -> list[tuple]:
-    return sorted(reject for reject in plain.rejects if kind_and_name(reject[0])[0] == kind)
+    return sorted(reject for reject in plain.rejects if reject[0].startswith(f"{SITE}/{kind}/"))
 
 
 def report_from(data_dir: str, name: str, **inputs: list[dict]) -> list[dict]:
@@ -107,7 +107,9 @@ def test_ingest_dynamic_records(spark, data_dir, plain, warehouse):
     wide = warehouse.table("roster_records").read().drop("url", "record_seq", "other_fields")
     assert len(wide.columns) == len({row["field_name"] for row in expected})
     cells = Counter(value for row in wide.collect() for value in row if value is not None)
-    assert cells == Counter(row["field_value"] for row in expected if row["field_value"] is not None)
+    assert cells == Counter(
+        row["field_value"] for row in expected if row["field_value"] is not None
+    )
 
 
 def test_flatten_nested(spark, data_dir, plain):
@@ -128,7 +130,13 @@ def test_page_frontier(spark, data_dir, plain, warehouse):
     attempts = Counter(fetch["url"] for fetch in plain.fetches)
     expected = [
         {"league": league, "kind": kind, "entity": entity, "url": url, "attempts": attempts[url]}
-        | {"fetch_state": "fetched" if url in plain.current else "failed" if attempts[url] else "new"}
+        | {
+            "fetch_state": "fetched"
+            if url in plain.current
+            else "failed"
+            if attempts[url]
+            else "new"
+        }
         | {name: plain.current.get(url, {}).get(name) for name in ("fetch_id", "fetched_at")}
         for league, kind, entity, url in needed
     ]
@@ -161,7 +169,9 @@ def test_payload_field_drift(spark, data_dir, plain):
     for fetch in plain.successful:
         for name, (kind, _) in pages.PLACES.items():
             try:
-                records = pages.raw_records(fetch, name) if kind == kind_and_name(fetch["url"])[0] else []
+                records = pages.raw_records(fetch, name) if kind == kind_and_name(
+                    fetch["url"]
+                )[0] else []
             except pages.Rejected:
                 continue
             for _, _, record in records:
@@ -169,7 +179,11 @@ def test_payload_field_drift(spark, data_dir, plain):
                     seen[name, key, types.get(type(value), "null")].append(pages.fetch_order(fetch))
     expected = (
         {"payload_name": name, "field_name": key, "json_type": kind, "records": len(fetches)}
-        | {"fetches": len(set(fetches)), "first_seen": min(fetches)[0], "last_seen": max(fetches)[0]}
+        | {
+            "fetches": len(set(fetches)),
+            "first_seen": min(fetches)[0],
+            "last_seen": max(fetches)[0],
+        }
         for (name, key, kind), fetches in seen.items()
     )
     assert_same_rows(quality.payload_field_drift(spark, data_dir), expected)
@@ -234,14 +248,18 @@ def test_merge_crawled_players(spark, data_dir, plain, warehouse):
         elif row["updated_at"] > stored[key]["updated_at"]:
             same = without(row, "updated_at") == without(stored[key], "updated_at")
             expected[key] = row | {"merge_action": "confirmed" if same else "updated"}
-    assert_same_rows(plans.merge_crawled_players(spark, data_dir, warehouse.root), expected.values())
+    assert_same_rows(
+        plans.merge_crawled_players(spark, data_dir, warehouse.root), expected.values()
+    )
 
     again = plans.merge_crawled_players(spark, data_dir, warehouse.root)
     assert_same_rows(again, (row | {"merge_action": "kept"} for row in expected.values()))
 
 
 def test_replace_crawled_history(spark, data_dir, plain, warehouse):
-    stored = list({tuple(row.items()): row for row in read_rows(data_dir, TEAM_PAST_MATCHES)}.values())
+    stored = list(
+        {tuple(row.items()): row for row in read_rows(data_dir, TEAM_PAST_MATCHES)}.values()
+    )
     crawled_at = {row["league"]: row["updated_at"] for row in plain.history()}
     fresher = {
         league
@@ -258,7 +276,9 @@ def test_player_total_changes(spark, data_dir, plain):
     figures = ("games", "minutes_played", "goals", "assists", "xg", "xa")
     expected = []
     for league, snapshots in plain.snapshots().items():
-        totals = [{p["player_id"]: {f: p[f] for f in figures} for p in rows} for _, rows in snapshots]
+        totals = [
+            {p["player_id"]: {f: p[f] for f in figures} for p in rows} for _, rows in snapshots
+        ]
         for (fetch, _), earlier, later in zip(snapshots[1:], totals, totals[1:]):
             for player in earlier.keys() | later.keys():
                 before, after = earlier.get(player, {}), later.get(player, {})

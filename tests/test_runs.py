@@ -10,7 +10,7 @@ from tests.support.pages import SITE, page
 from tests.support.stops import Stopped, stop_before_storing
 from tests.support.tables import RAW_TABLES, read_rows, write_table
 from touchline.defaults import CRAWL_AS_OF
-from touchline.form.jobs import SCHEDULE_TABLE
+from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.plans import archive, jobs
 from touchline.plans.run import RejectedInput
 from touchline.sources.site import Site
@@ -49,7 +49,9 @@ def test_strict_transformation_fails_on_an_unknown_opponent(spark, awkward_dir,
     with pytest.raises(RejectedInput, match="unknown opponent"):
         jobs.run_transformation(spark, awkward_dir, warehouse.root, strict=True)
     assert not warehouse.table(SCHEDULE_TABLE).exists()
-    rejected = duckdb_over(awkward_dir).sql(definition("opponent_totals")).filter("unknown_names <> []")
+    rejected = duckdb_over(awkward_dir).sql(definition("opponent_totals")).filter(
+        "unknown_names <> []"
+    )
     stored = warehouse.table(f"{SCHEDULE_TABLE}_rejects").read()
     assert_same_rows(stored, rejected.select("league, team, unknown_names"))
 
@@ -59,7 +61,9 @@ def test_raw_tables_are_checked_before_anything_is_written(spark, tmp_path, ware
         write_table(tmp_path, table, [])
     path = TEAM_PAST_MATCHES.path(str(tmp_path))
     pq.write_table(pq.read_table(path).drop_columns("xg").rename_columns({"scored": "xg"}), path)
-    with pytest.raises(SchemaMismatch, match="xg should be double but is bigint; scored .* missing"):
+    with pytest.raises(
+        SchemaMismatch, match="xg should be double but is bigint; scored .* missing"
+    ):
         jobs.run_transformation(spark, str(tmp_path), warehouse.root)
     assert not Path(warehouse.root).exists()
 
@@ -69,17 +73,29 @@ def test_site_and_season_are_parameters(spark, tmp_path):
     sides, title = {"h": None, "a": None}, {"title": None}
     fixture = {"datetime": None, "isResult": None, "side": None, "h": title, "a": title}
     pages = {
-        "http://mirror.example/league/X/": page(history={"1": {"title": "A B", "history": [entry]}}),
-        "http://mirror.example/team/A%20B/2021": page(fixtures=[fixture | {"goals": sides, "xG": sides}]),
+        "http://mirror.example/league/X/": page(
+            history={"1": {"title": "A B", "history": [entry]}}
+        ),
+        "http://mirror.example/team/A%20B/2021": page(
+            fixtures=[fixture | {"goals": sides, "xG": sides}]
+        ),
         f"{SITE}/league/Y/": page(history={"1": {"title": "C", "history": [entry]}}),
     }
     fetches = (
-        {"fetch_id": number, "url": url, "html": html, "http_status": 200, "fetched_at": CRAWL_AS_OF}
+        {
+            "fetch_id": number,
+            "url": url,
+            "html": html,
+            "http_status": 200,
+            "fetched_at": CRAWL_AS_OF,
+        }
         for number, (url, html) in enumerate(pages.items())
     )
     write_table(tmp_path, SITE_PAGES, fetches)
     summary = jobs.run_ingestion(spark, str(tmp_path), site=Site("http://mirror.example", "2021"))
-    assert sorted(summary.collect()) == [("team_match_data", "X", 1, 1), ("team_past_matches", "X", 1, 1)]
+    assert sorted(summary.collect()) == [
+        ("team_match_data", "X", 1, 1), ("team_past_matches", "X", 1, 1)
+    ]
 
 
 def test_merging_a_feed_again_changes_nothing(spark, awkward_dir, warehouse):

@@ -1,3 +1,5 @@
+import os
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.pages import SITE, page
+from touchline.ingest import jobs as ingest
 from touchline.sources import scratch
 from touchline.sources.database import Database, IncompleteExport
 from touchline.sources.files import Location
-from touchline.sources.saved_pages import read_saved_pages, write_saved_pages
+from touchline.sources.saved_pages import read_crawl_log, write_crawl_log
 from touchline.sources.tables import SITE_PAGES
 
 
@@ -70,30 +74,63 @@ def test_a_table_that_was_stored_whole_can_be_updated_by_key(spark, warehouse):
 
 def test_a_parameter_is_a_value_and_never_query_text(spark, warehouse):
     attack = "x' OR '1' = '1"
-    warehouse.table("people").replace(spark.createDataFrame([(1, "y"), (2, attack)], ["id", "name"]))
+    warehouse.table("people").replace(
+        spark.createDataFrame([(1, "y"), (2, attack)], ["id", "name"])
+    )
     assert ids(warehouse.sql("SELECT id FROM {people} WHERE name = :name", name=attack)) == [2]
 
 
 def test_saved_pages_come_back_unchanged(spark, awkward_dir, tmp_path):
     fetches, folder = SITE_PAGES.read(spark, awkward_dir), tmp_path / "pages"
-    write_saved_pages(fetches, str(folder))
-    assert_same_rows(read_saved_pages(spark, str(folder)), fetches)
+    write_crawl_log(fetches, str(folder))
+    assert_same_rows(read_crawl_log(spark, str(folder)), fetches)
 
     # A made-up file that was cut off in the middle of a line.
     (folder / "cut.json").write_text('{"fetch_id": 1, "url": "ht')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read_saved_pages(spark, str(folder)).collect()
+        read_crawl_log(spark, str(folder)).collect()
+
+
+def test_a_mirror_can_be_imported_and_then_ingested(spark, tmp_path, warehouse):
+    entry = dict.fromkeys("h_a xG xGA npxG npxGA scored missed xpts result".split(), "1")
+    files = {
+        "league/Süd/index.html": page(history={"1": {"title": "A Bé", "history": [entry]}}),
+        "team/A Bé/24.html": "",
+        "player/7.html": "one\r\ntwo",
+    }
+    for name, html in files.items():
+        file = tmp_path / "mirror" / name
+        file.parent.mkdir(parents=True)
+        file.write_bytes(f"<p>{html}".encode())
+        os.utime(file, (86_400, 86_400))
+
+    digests = ingest.import_saved_pages(
+        spark, str(tmp_path / "mirror"), warehouse.root, mirror=True
+    )
+    urls = [f"{SITE}/league/Süd/", f"{SITE}/team/A%20Bé/24", f"{SITE}/player/7"]
+    assert {row.url: (row.html_bytes, row.fetched_at) for row in digests.collect()} == {
+        url: (len(html.encode()) + 3, datetime(1970, 1, 2))
+        for url, html in zip(urls, files.values())
+    }
+    history = ingest.ingest_team_history(spark, warehouse.root, warehouse.root)
+    assert history.select("league", "team").collect() == [("Süd", "A Bé")]
 
 
 def test_database_round_trip(spark):
     database = Database.embedded(spark)
     rows = spark.createDataFrame(
-        [("Miners' Club", ["Ωmega", None, "a,\"b\"", "Ωmega"], 0.1 + 0.2), (None, [], None), ("", None, -9.0)],
+        [
+            ("Miners' Club", ["Ωmega", None, "a,\"b\"", "Ωmega"], 0.1 + 0.2),
+            (None, [], None),
+            ("", None, -9.0),
+        ],
         "team string, opponents array<string>, rating double",
     )
     database.replace("schedules", spark.range(50))
     database.replace("schedules", rows)
-    assert_same_rows(database.read(spark, "schedules", rows.schema, "rating", (0, 4)), rows, tolerance=0)
+    assert_same_rows(
+        database.read(spark, "schedules", rows.schema, "rating", (0, 4)), rows, tolerance=0
+    )
 
 
 def test_an_export_with_the_wrong_row_count_fails(spark, monkeypatch):

@@ -48,7 +48,7 @@ def expected_rows(name: str, data_dir: str) -> list[dict]:
 
 
 def in_thirds(source: str, target: Path, streamed: RawTable) -> Callable[[int], None]:
-    """Copy the tables that stand still, and return a function that delivers a third of the other."""
+    """Copy the tables that stand still; the function returned delivers a third of the other."""
     for table in RAW_TABLES:
         if table is not streamed:
             shutil.copy(table.path(source), target)
@@ -75,7 +75,9 @@ def test_stopping_and_resuming(spark, awkward_dir, tmp_path, warehouse, name):
     catch_up()
     arrive(1)
     if last_table:
-        with stop_before_storing(last_table), pytest.raises(StreamingQueryException, match="stopped"):
+        with stop_before_storing(last_table), pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             catch_up()
     catch_up()
     forget_last_commit(warehouse.root)
@@ -86,14 +88,20 @@ def test_stopping_and_resuming(spark, awkward_dir, tmp_path, warehouse, name):
 def test_a_late_failure_joins_two_outages_while_the_stream_runs(spark, tmp_path, warehouse):
     def fail_at(*minutes: int) -> None:
         times = {minute: NOON + timedelta(minutes=minute) for minute in minutes}
-        deliver(tmp_path, SITE_PAGES, ({"fetch_id": n, "url": SITE, "fetched_at": t} for n, t in times.items()))
+        deliver(
+            tmp_path,
+            SITE_PAGES,
+            ({"fetch_id": n, "url": SITE, "fetched_at": t} for n, t in times.items()),
+        )
 
     def outage_sizes() -> list[int]:
         query.processAllAvailable()
         return sorted(row.failures for row in warehouse.table(crawl.CRAWL_OUTAGES).read().collect())
 
     fail_at(0, 60, 91)
-    query = crawl.follow_outages(SITE_PAGES.stream(spark, str(tmp_path)), Sink(warehouse, "50 milliseconds"))
+    query = crawl.follow_outages(
+        SITE_PAGES.stream(spark, str(tmp_path)), Sink(warehouse, "50 milliseconds")
+    )
     try:
         assert outage_sizes() == [1, 1, 1]
         fail_at(30)
@@ -108,7 +116,11 @@ def test_only_a_newer_sound_page_replaces_a_league(spark, tmp_path, warehouse):
 
     def players_after(hour: int, payload) -> list[str]:
         fetch = {"fetch_id": hour, "url": f"{SITE}/league/X/", "http_status": 200}
-        deliver(tmp_path, SITE_PAGES, [fetch | {"html": page(players=payload), "fetched_at": NOON.replace(hour=hour)}])
+        deliver(
+            tmp_path,
+            SITE_PAGES,
+            [fetch | {"html": page(players=payload), "fetched_at": NOON.replace(hour=hour)}],
+        )
         stored = jobs.stream_page_ingest(spark, str(tmp_path), warehouse.root)
         return [row.player_id for row in stored.collect()]
 

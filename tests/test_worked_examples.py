@@ -84,7 +84,9 @@ def test_weighted_form_takes_eight(history):
 
 
 def test_schedules_count_overdue_fixtures_and_inherit_null_ratings(history, fixtures):
-    schedules = schedule.screen_schedules(schedule.schedule_totals(fixtures, teams.team_form(history)))
+    schedules = schedule.screen_schedules(
+        schedule.schedule_totals(fixtures, teams.team_form(history))
+    )
     assert_rows(
         schedules.rows,
         "team opponents overall_opponent_defending_rating overall_opponent_attacking_rating",
@@ -120,7 +122,9 @@ def test_shortlist_thresholds_are_strict(spark):
     totals = frame(spark, SEASON_PLAYERS, "player_id games xg xa", *rows, ("5", 0, 0.0, 0.0))
     assert_rows(players.season_shortlist(totals), "player_id", ("1",), ("4",))
     best = leaders.attacking_leaders(totals, 3)
-    assert_rows(best, "place player_id attacking_rating", (1, "1", 5.1), (2, "2", 4.6), (3, "3", 1.1))
+    assert_rows(
+        best, "place player_id attacking_rating", (1, "1", 5.1), (2, "2", 4.6), (3, "3", 1.1)
+    )
 
     texts = [("1", "3", " 1.5 "), ("2", "3", "1"), ("3", "9", "n/a"), ("4", "9", None)]
     typed = players.roster_totals(frame(spark, TEAM_ROSTERS, "player_id xg xa", *texts, team=BETA))
@@ -174,7 +178,13 @@ def test_played_matches_say_why_a_listing_is_rejected(spark):
         (2, ALPHA, BETA, kickoff, "-1"),
         (3, ALPHA, "beta", kickoff, "2"),
         (4, ALPHA, ALPHA, kickoff, "2"),
-        **{"side": "h", "is_result": True, "goals_away": "1", "xgoals_home": "1", "xgoals_away": "0"},
+        **{
+            "side": "h",
+            "is_result": True,
+            "goals_away": "1",
+            "xgoals_home": "1",
+            "xgoals_away": "0",
+        },
     )
     matches = played_matches(listings)
     assert_rows(matches.rows, "home_team goals_home winner", (BETA, 2, "h"))

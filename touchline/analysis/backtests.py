@@ -1,15 +1,14 @@
 """How well recent form foretells what comes next."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.form import teams
-from touchline.form.players import FORM_MATCHES, REGULAR_GAMES
+from touchline.form.players import FORM_MATCHES, REGULAR_GAMES, date_order
 from touchline.form.rolling import over_team_history
-from touchline.functions.dates import day_of, week_start
+from touchline.functions.dates import Weeks, day_of, week_start
 from touchline.functions.football import expected_total
 from touchline.functions.ordering import highest_first
 from touchline.operators.ordered import distinct_in_order
@@ -33,7 +32,9 @@ def form_settings_errors(
         for span in spans:
             earlier = window.rowsBetween(-span, -1)
             averages = (value.alias(name) for name, value in teams.averages_over(earlier).items())
-            columns[f"last_{span}"] = F.when(F.count("*").over(earlier) == span, F.struct(*averages))
+            columns[f"last_{span}"] = F.when(
+                F.count("*").over(earlier) == span, F.struct(*averages)
+            )
         return columns
 
     def errors(span: int, weight: float) -> Column:
@@ -54,14 +55,7 @@ def form_settings_errors(
     return cases.agg(settings.alias("settings")).select(F.inline("settings"))
 
 
-def date_order() -> list[Column]:
-    """A player's entries from the oldest ``day``; within a day, the lower position is the later."""
-    return [F.col("day"), -F.col("match_seq")]
-
-
-def form_leader_returns(
-    logs: DataFrame, first_week: date, last_week: date, leaders: int = FORM_LEADERS
-) -> DataFrame:
+def form_leader_returns(logs: DataFrame, weeks: Weeks, leaders: int = FORM_LEADERS) -> DataFrame:
     """Per league and Monday, that week's goals and assists of the form leaders and of the rest.
 
     Candidates are the regular, recently active players, judged only by earlier matches.
@@ -84,17 +78,14 @@ def form_leader_returns(
         returns.alias("returns"),
     )
     entries, by_date = distinct_in_order(entries, PLAYER, date_order())
-    monday = F.col("week_start")
-    next_monday = F.next_day("day", "Mon")
-    while_active = F.array(*(F.date_add(next_monday, days) for days in range(0, ACTIVE_DAYS - 1, 7)))
     # An entry speaks for the Mondays on which it is the player's latest and is still recent.
+    mondays = weeks.each(
+        after="day", through=F.least("next_day", F.date_add("day", ACTIVE_DAYS - 1))
+    )
     candidates = (
         by_date.with_neighbours(entries, FORM_MATCHES, form)
         .where(F.col("games") > REGULAR_GAMES)
-        .withColumn("week_start", F.explode(while_active))
-        .where(F.col("next_day").isNull() | (monday <= F.col("next_day")))
-        .where(monday.between(first_week, last_week) & (F.datediff(monday, "day") < ACTIVE_DAYS))
-        .select(*PLAYER, "week_start", "form")
+        .select(*PLAYER, mondays.alias("week_start"), "form")
     )
     delivered = (
         entries.where(F.col("returns") != 0)
@@ -111,6 +102,8 @@ def form_leader_returns(
     picked = picks.groupBy(week).agg(
         F.count("*").alias("picks"), F.sum("returns").alias("pick_returns")
     )
-    rest = F.when(F.col("candidates") > F.col("picks"), F.col("all_returns") - F.col("pick_returns"))
+    rest = F.when(
+        F.col("candidates") > F.col("picks"), F.col("all_returns") - F.col("pick_returns")
+    )
     compared = everyone.join(picked, week).withColumn("other_returns", rest.otherwise(0.0))
     return compared.drop("all_returns")

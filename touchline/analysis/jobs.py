@@ -8,6 +8,7 @@ from touchline.analysis import backtests, players, replay, sketches, teams
 from touchline.defaults import SEASON_START, TABLES_AS_OF
 from touchline.form.players import roster_totals
 from touchline.form.season import Season
+from touchline.functions.dates import Weeks
 from touchline.sources.warehouse import Warehouse
 
 
@@ -82,8 +83,8 @@ def form_picks_backtest(
     as_of: datetime = TABLES_AS_OF,
 ) -> DataFrame:
     """Replay the season week by week to see whether the form leaders outscored the rest."""
-    weeks = replay.Weeks.completed(season_start, as_of.date())
-    return backtests.form_leader_returns(Season(spark, data_dir).logs(), weeks.first, weeks.last)
+    weeks = Weeks.completed(season_start, as_of.date())
+    return backtests.form_leader_returns(Season(spark, data_dir).logs(), weeks)
 
 
 def fixture_picks_backtest(

@@ -8,23 +8,22 @@ Results and figures are used only once they were known. Two things can't be woun
 the tables keep no history of them: a player's current team, and a fixture's final kickoff.
 """
 
-from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.analysis.backtests import date_order
 from touchline.form import players, schedule, teams
 from touchline.form.season import Season
 from touchline.functions.aggregates import strict_sum, sum_or_zero
-from touchline.functions.dates import day_of, days_since, week_start
+from touchline.functions.dates import Weeks, day_of, days_since, week_start
 from touchline.functions.football import expected_total
 from touchline.functions.text import kickoff_time
-from touchline.operators.ordered import GroupOrder, with_place
+from touchline.operators.joins import lookup
+from touchline.operators.ordered import GroupOrder, distinct_in_order
 from touchline.reports import picks
-from touchline.reports import teams as team_reports
+from touchline.reports.teams import BEST_SQUAD_TEAMS, easiest_schedules, weakest_defences_ahead
 from touchline.session import concurrently
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import (
@@ -39,188 +38,166 @@ from touchline.sources.tables import (
 
 DELIVERED = ("minutes_played", "goals", "assists", "xtotal")
 
-_PLAYER_WEEK = [*PLAYER, "week_start"]
 _FIGURES = ("minutes_played", "goals", "assists", "xg", "xa")
-
-
-@dataclass(frozen=True)
-class Weeks:
-    """The Mondays from ``first`` to ``last``."""
-
-    first: date
-    last: date
-
-    @classmethod
-    def completed(cls, season_start: date, today: date) -> "Weeks":
-        return cls(
-            season_start + timedelta(days=-season_start.weekday() % 7),
-            today - timedelta(days=today.weekday() + 7),
-        )
-
-    def each(self, after: Column | None, through: Column) -> Column:
-        """One row per Monday in the range; a null or absent end leaves it open."""
-        start = F.lit(self.first)
-        if after is not None:
-            start = F.greatest(start, F.next_day(after, "Mon"))
-        end = F.least(F.lit(self.last), through)
-        return F.explode(F.when(start <= end, F.sequence(start, end, F.expr("interval 7 days"))))
+_PLAYER_WEEK = [*PLAYER, "week_start"]
 
 
 def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
     """One row per league, week and report: the number of picks and their totals in that week."""
     weeks = Weeks.completed(season_start, season.as_of.date())
-    day = day_of("match_date").alias("day")
-    entries = PLAYER_MATCHES.distinct(season.logs(), "league", day, *_FIGURES)
-    entries, history, fixtures = concurrently(
+    (weekly, standing), (plain, by_venue) = concurrently(
         season.spark,
-        lambda: materialize(entries),
-        lambda: materialize(_history_by_week(season.history(), season.fixtures(), weeks)),
-        lambda: materialize(_fixtures_by_week(season.fixtures(), weeks)),
+        lambda: _players_by_week(season.logs(), season_start, weeks),
+        lambda: _schedules_by_week(season.history(), season.fixtures(), weeks),
     )
-    weekly = (
-        entries.where(F.col("day") >= season_start)
-        .groupBy(*PLAYER, week_start("day").alias("week_start"))
-        .agg(F.count("*").alias("games"), *(sum_or_zero(name).alias(name) for name in _FIGURES))
-        .withColumn("xtotal", expected_total())
-    )
-    plain = schedule.schedule_totals(fixtures, teams.team_form(history))
-    by_venue = schedule.venue_totals(fixtures, teams.weighted_team_form(history), _week())
-    weekly, plain, by_venue = concurrently(
-        season.spark,
-        lambda: materialize(weekly),
-        lambda: _scores(plain, "overall_opponent_defending_rating"),
-        lambda: _scores(by_venue, "sum_of_defence_against"),
-    )
-    standing = materialize(_standing_by_week(entries, weekly, weeks))
-
-    named = F.col("player_name").isNotNull()
-    season_teams = SEASON_PLAYERS.distinct(season.season_players().where(named), F.col("team_title").alias("team"))
-    roster_teams = TEAM_ROSTERS.distinct(season.rosters().where(named), "player_name")
-    in_form = _folded(standing.where(players.on_season_shortlist()).join(season_teams, PLAYER))
-    on_roster = picks.recently_active(
-        _folded(standing.where(players.on_roster_shortlist()).join(roster_teams, PLAYER))
-    ).withColumn("xtotal", F.col("recent_xtotal"))
-
-    def of_teams(candidates: DataFrame, selected: DataFrame) -> DataFrame:
-        return candidates.join(selected.select(TEAM), TEAM)
-
-    chosen = {
-        "fixture_picks": of_teams(in_form, team_reports.easiest_schedules(plain)),
-        "squad_picks": of_teams(
-            picks.pick_per_team(on_roster), team_reports.weakest_defences_ahead(by_venue)
-        ),
-        "squad_picks_best": of_teams(
-            picks.pick_per_team(on_roster, pick="highest"),
-            team_reports.weakest_defences_ahead(by_venue, team_reports.BEST_SQUAD_TEAMS),
+
+    named, team = F.isnotnull("player_name"), F.col("team_title").alias("team")
+    season_teams = SEASON_PLAYERS.distinct(season.season_players().where(named), team)
+    roster_teams = season.rosters().where(named).select(*TEAM_ROSTERS.key).distinct()
+    in_form = _folded(lookup(standing.where(players.on_season_shortlist()), season_teams, PLAYER))
+    on_roster = _folded(standing.where(players.on_roster_shortlist()).join(roster_teams, PLAYER))
+    active = picks.recently_active(on_roster).withColumn("xtotal", F.col("recent_xtotal"))
+
+    reports = {
+        "fixture_picks": (in_form, easiest_schedules(plain)),
+        "squad_picks": (picks.pick_per_team(active), weakest_defences_ahead(by_venue)),
+        "squad_picks_best": (
+            picks.pick_per_team(active, pick="highest"),
+            weakest_defences_ahead(by_venue, BEST_SQUAD_TEAMS),
         ),
     }
-    picked = reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(_league().alias("league"), "player_id", "week_start", F.lit(name).alias("report"))
-            for name, rows in chosen.items()
-        ),
+    picked = (
+        candidates.join(selected.select(TEAM), TEAM).select(
+            _league().alias("league"), "player_id", "week_start", F.lit(name).alias("report")
+        )
+        for name, (candidates, selected) in reports.items()
     )
-    return _delivered(picked.distinct(), weekly)
-
-
-def _scores(totals: DataFrame, score: str) -> DataFrame:
-    return materialize(schedule.screen_schedules(totals).rows.select(*TEAM, score))
+    return _delivered(reduce(DataFrame.union, picked).distinct(), weekly)
 
 
 def _delivered(picked: DataFrame, weekly: DataFrame) -> DataFrame:
-    totals = (
+    returns = sum_or_zero("goals") + sum_or_zero("assists")
+    return (
         picked.join(weekly, _PLAYER_WEEK, "left")
         .groupBy("league", "week_start", "report")
         .agg(
             F.count("*").alias("picks"),
             F.count("games").alias("picks_who_played"),
             *(sum_or_zero(name).alias(name) for name in DELIVERED),
+            (returns / F.count("*")).alias("returns_per_pick"),
         )
     )
-    return totals.withColumn("returns_per_pick", (F.col("goals") + F.col("assists")) / F.col("picks"))
+
+
+def _players_by_week(
+    logs: DataFrame, season_start: date, weeks: Weeks
+) -> tuple[DataFrame, DataFrame]:
+    """Every player's totals per week, and each Monday's standing of those then on a shortlist."""
+    reach = players.ROSTER_FORM_MATCHES
+
+    def recent(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "recent_xtotal": strict_sum(expected_total(), window.rowsBetween(1 - reach, 0)),
+            "next_day": F.lead("day").over(window),
+        }
+
+    entries = PLAYER_MATCHES.narrow(logs, "league", day_of("match_date").alias("day"), *_FIGURES)
+    entries, by_date = distinct_in_order(entries, ["player_id"], players.date_order())
+    weekly = materialize(
+        entries.where(F.col("day") >= season_start)
+        .groupBy(*PLAYER, week_start("day").alias("week_start"))
+        .agg(F.count("*").alias("games"), *(sum_or_zero(name).alias(name) for name in _FIGURES))
+        .withColumn("xtotal", expected_total())
+    )
+    # With one row per week, a player's partition is bounded by the calendar.
+    so_far = Window.partitionBy(PLAYER).orderBy("week_start")
+    season_totals = (
+        weekly.select(
+            *_PLAYER_WEEK,
+            F.lead("week_start").over(so_far).alias("next_week"),
+            *(F.sum(name).over(so_far).alias(name) for name in ("games", "xg", "xa", "xtotal")),
+        )
+        .where(players.on_season_shortlist() | players.on_roster_shortlist())
+        .withColumn("week_start", weeks.each(after="week_start", through="next_week"))
+    )
+    form = (
+        by_date.with_neighbours(entries, reach, recent)
+        .withColumn("week_start", weeks.each(after="day", through="next_day"))
+        .withColumn("days_since_last_match", days_since("day", F.col("week_start")))
+        .select("player_id", "week_start", "recent_xtotal", "days_since_last_match")
+    )
+    return weekly, materialize(season_totals.join(form.hint("merge"), ["player_id", "week_start"]))
+
+
+def _schedules_by_week(history: DataFrame, fixtures: DataFrame, weeks: Weeks) -> list[DataFrame]:
+    """Each Monday's plain and venue schedules, with just the scores that teams are picked by."""
+    played, unplayed = concurrently(
+        history.sparkSession,
+        lambda: materialize(_folded(_history_by_week(history, fixtures, weeks))),
+        lambda: materialize(_folded(_fixtures_by_week(fixtures, weeks))),
+    )
+
+    def scores(totals: DataFrame, name: str) -> DataFrame:
+        return materialize(schedule.screen_schedules(totals).rows.select(*TEAM, name))
+
+    plain = schedule.schedule_totals(unplayed, teams.team_form(played))
+    by_venue = schedule.venue_totals(unplayed, teams.weighted_team_form(played), _week())
+    return concurrently(
+        history.sparkSession,
+        lambda: scores(plain, "overall_opponent_defending_rating"),
+        lambda: scores(by_venue, "sum_of_defence_against"),
+    )
 
 
 def _history_by_week(history: DataFrame, fixtures: DataFrame, weeks: Weeks) -> DataFrame:
     """The history holds no dates, so a team's nth match takes that of its nth played fixture."""
     reach = teams.WEIGHTED_FORM_MATCHES
-    results = TEAM_MATCH_DATA.distinct(
-        fixtures.where("is_result"), day_of(kickoff_time("kickoff")).alias("day")
-    ).dropna()
-    dates = with_place(results, TEAM, ["day", "fixture_seq"]).select(
-        *TEAM, (F.col("place") - 1).alias("match_seq"), "day"
-    )
+    results = TEAM_MATCH_DATA.narrow(fixtures.where("is_result"), _kickoff_day()).dropna()
+    results, by_day = distinct_in_order(results, TEAM, ["day", "fixture_seq"])
+    days = by_day.numbered(results, "nth").withColumn("match_seq", F.col("nth") - 1)
+
     played = TEAM_PAST_MATCHES.distinct(history, "h_a", "xg", "xga", "xpts")
     dated = GroupOrder(played, TEAM, ["match_seq"]).with_neighbours(
-        played.join(dates, [*TEAM, "match_seq"]),
+        played.join(days, [*TEAM, "match_seq"]),
         reach,
         lambda window: {"displaced_on": F.lead("day", reach).over(window)},
     )
-    return _folded(dated.withColumn("week_start", weeks.each(F.col("day"), F.col("displaced_on"))))
+    return dated.select(
+        *played.columns, weeks.each(after="day", through="displaced_on").alias("week_start")
+    )
 
 
 def _fixtures_by_week(fixtures: DataFrame, weeks: Weeks) -> DataFrame:
-    """Each fixture as unplayed, on the Mondays on which it could be among a team's next few."""
-    ahead = schedule.FIXTURES_AHEAD
-    day = day_of(kickoff_time("kickoff"))
-    listed = TEAM_MATCH_DATA.distinct(
-        fixtures.where(day.isNotNull() | ~F.col("is_result")),
-        *("kickoff", "side", "home_team", "away_team"),
-        F.when(~F.col("is_result").eqNullSafe(False), day).alias("played_on"),
-        day.alias("day"),
-    )
-
-    def hidden_until(name: str):
-        """The first day of the fixtures just before; until then those fill all the places."""
+    """Each fixture as unplayed, on the Mondays on which it could be among a team's next few.
 
-        def column(window: WindowSpec) -> dict[str, Column]:
-            before = window.rowsBetween(-ahead, -1)
-            return {name: F.when(F.count("day").over(before) == ahead, F.min("day").over(before))}
+    It can't before the league has a result to rate it by, nor while all of the few fixtures just
+    before it, by time and in the list alike, are still to come.
+    """
+    ahead, listed = schedule.FIXTURES_AHEAD, ("kickoff", "side", "home_team", "away_team")
 
-        return column
+    def hidden_before(name: str, window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(-ahead, -1)
+        return {name: F.when(F.count("day").over(earlier) == ahead, F.min("day").over(earlier))}
 
-    marked = listed
+    dated = TEAM_MATCH_DATA.narrow(fixtures, *listed, "is_result", _kickoff_day())
+    openings = dated.where("is_result").groupBy("league").agg(F.min("day").alias("first_result"))
+    marked = distinct = dated.where(F.isnotnull("day") | ~F.col("is_result")).distinct()
     for name, order in (("by_time", schedule.kickoff_order()), ("by_list", ["fixture_seq"])):
-        marked = GroupOrder(listed, TEAM, order).with_neighbours(marked, ahead, hidden_until(name))
-    both = F.col("by_time").isNotNull() & F.col("by_list").isNotNull()
-    after = F.when(both, F.date_sub(F.least("by_time", "by_list"), 1))
-    open_then = marked.withColumn("week_start", weeks.each(after, F.col("played_on")))
-    return _folded(open_then.withColumn("is_result", F.lit(False)))
+        in_order = GroupOrder(distinct, TEAM, order)
+        marked = in_order.with_neighbours(marked, ahead, partial(hidden_before, name))
 
-
-def _standing_by_week(entries: DataFrame, weekly: DataFrame, weeks: Weeks) -> DataFrame:
-    """The season totals and recent form, on each Monday, of the players then on a shortlist."""
-    reach = players.ROSTER_FORM_MATCHES
-    # One row per week, so a player's partition is bounded by the calendar.
-    so_far = Window.partitionBy(PLAYER).orderBy("week_start")
-    totals = (
-        weekly.select(
-            *_PLAYER_WEEK,
-            F.lead("week_start").over(so_far).alias("next_week"),
-            *(F.sum(name).over(so_far).alias(name) for name in ("games", "xg", "xa", "xtotal")),
-        )
-        .where(players.on_season_shortlist() | players.on_roster_shortlist())
-        .withColumn("week_start", weeks.each(F.col("week_start"), F.col("next_week")))
+    hidden = F.when(F.isnotnull("by_time") & F.isnotnull("by_list"), F.least("by_time", "by_list"))
+    mondays = weeks.each(
+        after=F.greatest("first_result", F.date_sub(hidden, 1)),
+        through=F.when(~F.col("is_result").eqNullSafe(False), F.col("day")),
+    )
+    return lookup(marked, openings, ["league"]).select(
+        *TEAM_MATCH_DATA.key, *listed, F.lit(False).alias("is_result"), mondays.alias("week_start")
     )
 
-    def recent(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "recent_xtotal": strict_sum(expected_total(), window.rowsBetween(1 - reach, 0)),
-            "next_day": F.lead("day").over(window),
-        }
 
-    form = (
-        GroupOrder(entries, ["player_id"], date_order())
-        .with_neighbours(entries, reach, recent)
-        .withColumn("week_start", weeks.each(F.col("day"), F.col("next_day")))
-        .select(
-            "player_id",
-            "week_start",
-            "recent_xtotal",
-            days_since("day", F.col("week_start")).alias("days_since_last_match"),
-        )
-    )
-    return totals.drop("next_week").join(form, ["player_id", "week_start"])
+def _kickoff_day() -> Column:
+    return day_of(kickoff_time("kickoff")).alias("day")
 
 
 def _folded(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ WITH totals AS (
 )
 SELECT *,
     row_number() OVER (
-        PARTITION BY league ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, team
+        PARTITION BY league
+        ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, team
     )::INT AS place,
     row_number() OVER (PARTITION BY league ORDER BY round(xpts, 9) DESC, team)::INT AS xpts_place
 FROM totals

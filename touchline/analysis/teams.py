@@ -8,7 +8,7 @@ from touchline.functions.dates import month_start
 from touchline.functions.ordering import highest_first
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
-from touchline.operators.ordered import GroupOrder, distinct_in_order
+from touchline.operators.ordered import distinct_in_order, with_places
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import TEAM, TEAM_PAST_MATCHES
 
@@ -35,9 +35,11 @@ def league_table(history: DataFrame) -> DataFrame:
         )
     )
     deficit = F.col("goals_against") - F.col("goals_for")
-    by_points = GroupOrder(totals, ["league"], [-F.col("points"), deficit, -F.col("goals_for"), "team"])
-    by_expected_points = GroupOrder(totals, ["league"], [highest_first("xpts"), "team"])
-    return by_expected_points.numbered(by_points.numbered(totals, "place"), "xpts_place")
+    orders = {
+        "place": [-F.col("points"), deficit, -F.col("goals_for"), "team"],
+        "xpts_place": [highest_first("xpts"), "team"],
+    }
+    return with_places(totals, ["league"], orders)
 
 
 def result_streaks(history: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def result_streaks(history: DataFrame) -> DataFrame:
     # The matches of one run have the same number of failures before them.
     numbered = oldest_first.with_sums(matches, {f"{name}_run": 1 - F.col(name) for name in tests})
     each_test = (
-        F.struct(F.lit(name).alias("test"), F.col(f"{name}_run").alias("run"), F.col(name).alias("hit"))
+        F.struct(
+            F.lit(name).alias("test"), F.col(f"{name}_run").alias("run"), F.col(name).alias("hit")
+        )
         for name in tests
     )
     runs = (
@@ -71,7 +75,11 @@ def result_streaks(history: DataFrame) -> DataFrame:
 
 def home_advantage(played: DataFrame) -> DataFrame:
     """Home and away expected goals per league and month, per league, and over everything."""
-    grain = F.lit(["month", "league", None, "all"])[F.grouping_id().cast("int")]
+    grain = (
+        F.when(F.grouping("league") == 1, "all")
+        .when(F.grouping("month_start") == 1, "league")
+        .otherwise("month")
+    )
     rolled_up = (
         played.withColumn("month_start", month_start("kickoff_at"))
         .rollup("league", "month_start")

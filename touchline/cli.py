@@ -53,6 +53,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "output": {"required": True, "help": "the folder that holds the job's tables"},
     "run_id": {"help": "repeat a stopped run's id to skip the tables it finished"},
     "strict": {"action": "store_true", "help": "fail instead of leaving rejected input out"},
+    "mirror": {"action": "store_true", "help": "the folder holds one HTML file per page"},
     "seasons": {"type": int, "nargs": "+", "help": "rewrite only these seasons"},
     "database": {"type": _database, "required": True, "help": "a file of JDBC options, key=value"},
 }
@@ -81,7 +82,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, **_OPTIONS[parameter.name])
     else:
         read = kind.fromisoformat if kind in (date, datetime) else kind
-        command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+        command.add_argument(
+            flag, type=read, default=parameter.default, help="default: %(default)s"
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

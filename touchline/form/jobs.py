@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.defaults import TABLES_AS_OF
 from touchline.form import matches as match_table
 from touchline.form import players, rolling, schedule, teams
+from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.form.season import Season
 from touchline.sources.scratch import materialize, staged
 from touchline.sources.warehouse import Warehouse
 
-SCHEDULE_TABLE = "team_future_opponents_ratings"
-
 
 def team_form(
     spark: SparkSession,
@@ -58,7 +57,7 @@ def venue_schedule_strength(
     as_of: datetime = TABLES_AS_OF,
     ahead: int = schedule.FIXTURES_AHEAD,
 ) -> DataFrame:
-    """Rate each team's next future fixtures by venue; store the schedules and the teams rejected."""
+    """Rate each team's coming fixtures by venue; store the schedules and the teams rejected."""
     season = Season(spark, data_dir)
     rated = schedule.venue_totals(season.fixtures(), season.weighted_team_form(), as_of, ahead)
     with staged(rated) as totals:

@@ -51,7 +51,7 @@ def season_shortlist(
 
 
 def roster_totals(rosters: DataFrame) -> Screened:
-    """Read the text ``xg`` and ``xa`` of rosters and add them; list rows where they are malformed."""
+    """Read the text ``xg`` and ``xa`` of rosters and add them; list the malformed rows."""
     figures = {name: number(name) for name in ("xg", "xa")}
     malformed = any_of(F.col(name).isNotNull() & value.isNull() for name, value in figures.items())
     typed = rosters.withColumns(figures).withColumn("xtotal", expected_total())
@@ -63,7 +63,14 @@ def roster_totals(rosters: DataFrame) -> Screened:
 def roster_shortlist(rosters: DataFrame, total: float = ROSTER_SHORTLIST_TOTAL) -> DataFrame:
     """The typed roster rows whose season ``xtotal`` is strictly above ``total``."""
     productive = rosters.where(on_roster_shortlist(total))
-    return TEAM_ROSTERS.distinct(productive, "player_name", "xg", "xa", "xtotal", "goals", "assists")
+    return TEAM_ROSTERS.distinct(
+        productive, "player_name", "xg", "xa", "xtotal", "goals", "assists"
+    )
+
+
+def date_order() -> list[Column]:
+    """A log from its oldest ``day``; within a day, the lower position is the later entry."""
+    return [F.col("day"), -F.col("match_seq")]
 
 
 def newest_entries(logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:

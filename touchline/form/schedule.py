@@ -17,6 +17,8 @@ from touchline.operators.joins import lookup
 from touchline.sources.screened import Screened
 from touchline.sources.tables import TEAM, TEAM_MATCH_DATA
 
+SCHEDULE_TABLE = "team_future_opponents_ratings"
+
 FIXTURES_AHEAD = 6
 
 
@@ -92,7 +94,8 @@ def with_venue_ratings(fixtures: DataFrame, form: DataFrame) -> DataFrame:
     by_venue = F.struct(
         *(
             F.struct(
-                F.col(f"avg_{venue}_def").alias("defence"), F.col(f"avg_{venue}_att").alias("attack")
+                F.col(f"avg_{venue}_def").alias("defence"),
+                F.col(f"avg_{venue}_att").alias("attack"),
             ).alias(venue)
             for venue in ("home", "away")
         )

@@ -13,7 +13,7 @@ from touchline.sources import tables
 
 @dataclass(frozen=True)
 class Season:
-    """Nothing is stored here; each method returns a plan over the raw tables."""
+    """``data_dir`` holds the raw tables, or the output of an ingestion. Nothing is stored here."""
 
     spark: SparkSession
     data_dir: str

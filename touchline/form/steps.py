@@ -124,7 +124,9 @@ def expected_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season totals of the players with more than three games."""
-    return SEASON_PLAYERS.distinct(players.regular_players(Season(spark, data_dir).season_players()))
+    return SEASON_PLAYERS.distinct(
+        players.regular_players(Season(spark, data_dir).season_players())
+    )
 
 
 def player_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

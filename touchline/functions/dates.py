@@ -1,6 +1,7 @@
 """Calendar arithmetic that doesn't depend on the session's time zone."""
 
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,3 +45,26 @@ def season_of(value: ColumnOrName) -> Column:
     """The year in which the season of the given day began."""
     day = day_of(value)
     return F.year(day) - (F.month(day) < SEASON_FIRST_MONTH).cast("int")
+
+
+@dataclass(frozen=True)
+class Weeks:
+    """The Mondays from ``first`` to ``last``."""
+
+    first: date
+    last: date
+
+    @classmethod
+    def completed(cls, season_start: date, today: date) -> "Weeks":
+        """The weeks of the season that ended before today."""
+        return cls(
+            season_start + timedelta(days=-season_start.weekday() % 7),
+            today - timedelta(days=today.weekday() + 7),
+        )
+
+    def each(self, after: ColumnOrName, through: ColumnOrName) -> Column:
+        """One row for each of the Mondays between two days; a null day sets no limit."""
+        start = F.greatest(F.lit(self.first), F.next_day(after, "Mon"))
+        end = F.least(F.lit(self.last), through)
+        days = F.when(start <= end, F.sequence(F.unix_date(start), F.unix_date(end), F.lit(7)))
+        return F.explode(F.transform(days, lambda day: F.date_from_unix_date(day)))

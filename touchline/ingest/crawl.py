@@ -50,8 +50,8 @@ class Crawl:
     def __init__(self, fetches: DataFrame, payloads: Sequence[Payload], site: Site = DEFAULT_SITE):
         self.site = site
         self._payloads = {payload.name: payload for payload in payloads}
-        checked = check_payloads(current_pages(fetches), payloads, site)
-        self._checked = materialize(checked, "payload_name")
+        checked = check_payloads(current_pages(fetches), payloads, site.with_any_team_name())
+        self._checked = materialize(checked)
 
     def players(self) -> Screened:
         checked = self._of(PLAYERS)

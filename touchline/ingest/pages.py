@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.embedded import script_payload, scripts
 from touchline.operators.top import top_n
-from touchline.sources.site import DEFAULT_SITE, Site
-
-HTTP_OK = 200
-HTTP_THROTTLED = 429
+from touchline.sources.site import DEFAULT_SITE, HTTP_OK, Site
 
 
 def succeeded() -> Column:

@@ -7,6 +7,7 @@ then typed and judged in the same expression, so no page is decoded twice.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,29 +126,31 @@ class Payload:
 
         def judged(records: Column) -> Column:
             first_keys = F.map_keys(F.get(records, 0)["values"])
-            required = F.lit(self.keys).cast("array<string>")
-            if self.first_record_sets_keys:
-                required = F.concat(required, first_keys)
-
-            def lacks_a_key(record: Column) -> Column:
-                return F.size(F.array_except(required, F.map_keys(record["values"]))) > 0
+            keys_missing = F.exists(records, lambda each: self._lacks_a_key(each, first_keys))
 
             def with_reason(rows: Column) -> Column:
                 bad_values = F.zip_with(records, rows, self._has_a_bad_value)
                 reason = (
                     F.when(json.isNull(), "no_payload")
                     .when(records.isNull(), "bad_json")
-                    .when(F.exists(records, lacks_a_key), "missing_field")
+                    .when(keys_missing, "missing_field")
                     .when(F.array_contains(bad_values, True), "bad_value")
                 )
                 return F.struct(reason.alias("reason"), rows.alias("rows"))
 
-            return bind(F.transform(records, lambda each: self._typed(each, first_keys)), with_reason)
+            typed = F.transform(records, lambda each: self._typed(each, first_keys))
+            return bind(typed, with_reason)
 
         parsed = self.parse(json)
         taken = parsed if self.records_taken is None else F.slice(parsed, 1, self.records_taken)
         return bind(taken, judged)
 
+    def _lacks_a_key(self, record: Column, first_keys: Column) -> Column:
+        required = F.lit(self.keys).cast("array<string>")
+        if self.first_record_sets_keys:
+            required = F.concat(required, first_keys)
+        return F.size(F.array_except(required, F.map_keys(record["values"]))) > 0
+
     def _typed(self, record: Column, first_keys: Column) -> Column:
         values = record["values"]
         columns = {field.column: field.value(values) for field in self.fields}
@@ -159,8 +162,8 @@ class Payload:
 
     def _has_a_bad_value(self, record: Column, row: Column) -> Column:
         def is_bad(field: Field) -> Column:
-            null = row[field.column].isNull()
-            return null & record["values"][field.key].isNotNull() if self.allows_null_figures else null
+            unread, given = row[field.column].isNull(), record["values"][field.key].isNotNull()
+            return unread & given if self.allows_null_figures else unread
 
         return any_of(is_bad(field) for field in self.fields if field.reader)
 
@@ -258,6 +261,13 @@ MATCH_LOG = Payload(
 )
 
 
+@cache
+def _verdict_column(payload: Payload) -> Column:
+    """Remembered, because putting the expression together takes thousands of calls to the JVM."""
+    verdict = payload.verdict(F.col("json"))
+    return F.when(F.col("payload_name") == payload.name, verdict).alias(payload.name)
+
+
 def check_payloads(
     pages: DataFrame,
     payloads: Sequence[Payload],
@@ -283,15 +293,12 @@ def check_payloads(
 
     page = ["url", "fetch_id", "fetched_at", *keep]
     kinds = sorted({payload.kind for payload in payloads})
-    verdicts = (
-        F.when(F.col("payload_name") == payload.name, payload.verdict(F.col("json"))).alias(payload.name)
-        for payload in payloads
-    )
+    verdicts = F.struct(*map(_verdict_column, payloads))
     return (
         pages.where(any_of(map(site.is_kind, kinds)))
         .select(*page, F.inline(bind(scripts("html"), expected_scripts)))
         .withColumn("json", script_payload(F.col("script")))
-        .select(*page, "payload_name", "script_index", F.inline(F.array(F.struct(*verdicts))))
+        .select(*page, "payload_name", "script_index", F.inline(F.array(verdicts)))
         .withColumn("reason", F.coalesce(*(f"{payload.name}.reason" for payload in payloads)))
         .withColumns({payload.name: F.col(payload.name)["rows"] for payload in payloads})
     )

@@ -63,7 +63,9 @@ def _in_one_task(rows: pd.DataFrame, adjustments: int) -> pd.DataFrame:
 def _across_cluster(rows: DataFrame, adjustments: int) -> DataFrame:
     sides = appearances(rows)
     means = sides.groupBy("league").agg((F.sum("xg_for") / F.sum("meetings")).alias("mean"))
-    totals = sides.groupBy(TEAM).agg(F.sum("xg_for").alias("made"), F.sum("xg_against").alias("conceded"))
+    totals = sides.groupBy(TEAM).agg(
+        F.sum("xg_for").alias("made"), F.sum("xg_against").alias("conceded")
+    )
     totals = lookup(totals, means.where(F.col("mean") > 0), ["league"]).select(
         *TEAM, *((F.col(name) / F.col("mean") + 1).alias(name) for name in ("made", "conceded"))
     )

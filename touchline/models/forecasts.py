@@ -9,8 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.analysis.backtests import date_order
-from touchline.form.players import FORM_MATCHES
+from touchline.form.players import FORM_MATCHES, date_order
 from touchline.functions.dates import day_of
 from touchline.functions.football import expected_total
 from touchline.models.training import fit_and_save, report_loss, with_features
@@ -85,7 +84,9 @@ def forecast_playing_time(logs: DataFrame, holdout_start: date, warehouse: Wareh
     usual = F.lit(training.agg(F.avg("label")).first()[0])
     losses = ((forecast - F.col("label")) ** 2 for forecast in (F.col("probability"), usual))
     report_loss(scored, *losses, warehouse, name, path)
-    return scored.select(*PLAYER_MATCHES.key, (F.col("label") == 1).alias("played_60"), "probability")
+    return scored.select(
+        *PLAYER_MATCHES.key, (F.col("label") == 1).alias("played_60"), "probability"
+    )
 
 
 def _labelled(logs: DataFrame, label: Column) -> DataFrame:

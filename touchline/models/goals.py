@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.form.matches import appearances
@@ -106,9 +106,13 @@ def _across_cluster(rows: DataFrame) -> DataFrame:
     divisions. That needs some forty steps there, instead of some two hundred.
     """
     sides = materialize(
-        appearances(rows).select(*TEAM, "opponent", "at_home", "meetings", "goals_for", "goals_against")
+        appearances(rows).select(
+            *TEAM, "opponent", "at_home", "meetings", "goals_for", "goals_against"
+        )
+    )
+    teams = sides.groupBy(TEAM).agg(
+        F.sum("meetings").alias("matches"), F.sum("goals_for").alias("goals")
     )
-    teams = sides.groupBy(TEAM).agg(F.sum("meetings").alias("matches"), F.sum("goals_for").alias("goals"))
     coupling = F.avg("goals") / (F.avg("goals") + 1)
     leagues = teams.groupBy("league").agg(
         F.least(2 / (1 + F.sqrt(1 - coupling**2)), F.lit(1.9)).alias("relaxation"),
@@ -140,7 +144,9 @@ def _team_step(fit: DataFrame, sides: DataFrame, own: str) -> DataFrame:
     goals = F.col("goals_for" if attacking else "goals_against")
     by_home_side = (F.col("at_home") == attacking).cast("double")
     offered = F.col("base") + F.col("defence" if attacking else "attack")
-    opponents = fit.select("league", F.col("team").alias("opponent"), "home", offered.alias("offered"))
+    opponents = fit.select(
+        "league", F.col("team").alias("opponent"), "home", offered.alias("offered")
+    )
     exposure = F.col("meetings") * F.exp(F.col("offered") + F.col("home") * by_home_side)
     sums = {
         "seen": goals,
@@ -158,7 +164,12 @@ def _team_step(fit: DataFrame, sides: DataFrame, own: str) -> DataFrame:
     return materialize(
         fit.drop(*sums)
         .join(totals, TEAM)
-        .withColumns({own: F.col(own) + F.col("relaxation") * step, "moved": F.greatest("moved", F.abs(step))})
+        .withColumns(
+            {
+                own: F.col(own) + F.col("relaxation") * step,
+                "moved": F.greatest("moved", F.abs(step)),
+            }
+        )
         .withColumns({name: F.col(name) * F.exp(own) for name in ("expected", "expected_home")})
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.form.matches import SCORES
@@ -29,22 +29,29 @@ def pairings(played: DataFrame) -> DataFrame:
     )
 
 
+def by_league(rows: DataFrame) -> GroupedData:
+    """Leagues spread over all cores. Going by their bytes alone, Spark would use just a few."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "league").groupBy("league")
+
+
 def solve_per_league(
     rows: DataFrame,
     in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     across_cluster: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
+    """Apply ``in_one_task`` to each league that fits, and ``across_cluster`` to all the others."""
     rows = materialize(rows)
     sizes = rows.groupBy("league").count()
     oversized = sizes.where(F.col("count") > group_rows(rows.sparkSession)).select("league")
     if oversized.isEmpty():
-        return rows.groupBy("league").applyInPandas(in_one_task, schema)
+        return by_league(rows).applyInPandas(in_one_task, schema)
 
     oversized = materialize(oversized)
     ordinary = rows.join(oversized, "league", "left_anti")
     solved = across_cluster(rows.join(oversized, "league", "left_semi"))
-    return ordinary.groupBy("league").applyInPandas(in_one_task, schema).unionByName(solved)
+    return by_league(ordinary).applyInPandas(in_one_task, schema).unionByName(solved)
 
 
 class League:
@@ -63,4 +70,6 @@ class League:
 
     def table(self, **columns: np.ndarray | float) -> pd.DataFrame:
         matches = self.per_team(self.meetings, self.meetings).astype(np.int64)
-        return pd.DataFrame({"league": self.name, "team": self.teams, "matches": matches, **columns})
+        return pd.DataFrame(
+            {"league": self.name, "team": self.teams, "matches": matches, **columns}
+        )

@@ -46,7 +46,10 @@ def match_features(played: DataFrame) -> DataFrame:
     standing = running.select(
         *TEAM,
         "kickoff_at",
-        *((before[name] / (before["matches"] + PRIOR_MATCHES)).alias(name) for name in ("xg", "goal")),
+        *(
+            (before[name] / (before["matches"] + PRIOR_MATCHES)).alias(name)
+            for name in ("xg", "goal")
+        ),
     )
     matches = played.select(*MATCH, "away_team", "kickoff_at", "winner")
     return with_both_sides(matches, standing).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.form.players import regular_players
 from touchline.functions.football import expected_total, per_game, player_role
+from touchline.models.leagues import by_league
 from touchline.operators.top import top_n
 from touchline.session import ship_with_tasks
 from touchline.sources.tables import SEASON_PLAYERS
@@ -32,12 +33,15 @@ def best_squads(players: DataFrame) -> DataFrame:
         ~F.col("team_title").contains(",") & player_role().isin(*QUOTAS)
     )
     candidates = SEASON_PLAYERS.distinct(
-        eligible, "team_title", player_role().alias("role"), per_game(expected_total()).alias("value")
+        eligible,
+        "team_title",
+        player_role().alias("role"),
+        per_game(expected_total()).alias("value"),
     )
     best_first = [F.desc("value"), "player_id"]
     contenders = top_n(candidates, ["league", "team_title", "role"], best_first, PER_TEAM)
     contenders = top_n(contenders, ["league", "role"], best_first, SQUAD_SIZE)
-    squads = contenders.groupBy("league").applyInPandas(
+    squads = by_league(contenders).applyInPandas(
         _search, "league string, total_value double, player_ids array<string>"
     )
     return candidates.groupBy("league").agg(F.count("*").alias("candidates")).join(squads, "league")

@@ -57,7 +57,7 @@ def similar_players(players: DataFrame, count: int = SIMILAR_PLAYERS) -> DataFra
 
 
 def cluster_styles(players: DataFrame, warehouse: Warehouse, styles: int = STYLES) -> DataFrame:
-    """Find styles by k-means, store ``style_scaling`` and ``style_centres``, and assign everyone."""
+    """Find styles by k-means, store ``style_scaling`` and ``style_centres``, and assign them."""
     profiled = materialize(profiles(players))
     scale = warehouse.table("style_scaling").replace(scaling(profiled))
     centres = []

@@ -129,7 +129,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _safe_radii(residents: pa.Table, k: int) -> np.ndarray:
     """For each point, a distance within which ``k`` points of other owners are known to lie."""
     radii = np.full(len(residents), np.inf)
-    for visitor, _, distances in _closest_by_leaf(residents, np.zeros(len(residents)), residents, k):
+    for visitor, _, distances in _closest_by_leaf(
+        residents, np.zeros(len(residents)), residents, k
+    ):
         if distances.shape[1] == k:
             radii[visitor] = np.minimum(radii[visitor], distances.max(axis=1))
     return radii * (1 + 1e-12)
@@ -149,7 +151,11 @@ def _candidates(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
         offsets = _matrix(visitors["vector"])[ours] - _matrix(residents["vector"])[theirs]
         distances = np.linalg.norm(offsets, axis=1)
     return pa.table(
-        {"id": visitors["id"].take(ours), "other": residents["id"].take(theirs), "distance": distances}
+        {
+            "id": visitors["id"].take(ours),
+            "other": residents["id"].take(theirs),
+            "distance": distances,
+        }
     )
 
 

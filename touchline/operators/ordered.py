@@ -151,9 +151,10 @@ class GroupOrder:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice by binary search; a group that isn't cut is all slice 0."""
-        sliced = rows.join(
-            F.broadcast(self._cuts), F.struct(*self._keys) == F.col("_group"), "left"
-        ).withColumns({"_position": self._position(), _IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0)})
+        same_group = F.struct(*self._keys) == F.col("_group")
+        sliced = rows.join(F.broadcast(self._cuts), same_group, "left").withColumns(
+            {"_position": self._position(), _IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0)}
+        )
         for power in reversed(range(self._most_cuts.bit_length())):
             further = F.col(_SLICE) + 2**power
             passed = F.get("_cuts", further - 1) <= F.col("_position")
@@ -176,3 +177,13 @@ def with_place(
 ) -> DataFrame:
     """Number all rows of every group from 1; see ``GroupOrder`` for the arguments."""
     return GroupOrder(rows, keys, order).numbered(rows, name)
+
+
+def with_places(
+    rows: DataFrame, keys: Sequence[str], orders: Mapping[str, Sequence[ColumnOrName]]
+) -> DataFrame:
+    """Add one numbering for each of several named orders."""
+    placed = rows
+    for name, order in orders.items():
+        placed = GroupOrder(rows, keys, order).numbered(placed, name)
+    return placed

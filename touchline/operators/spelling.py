@@ -1,38 +1,57 @@
-"""Matching names that are a few typing errors apart, without comparing all pairs."""
+"""Matching names that are at most two typing errors apart, without comparing all pairs.
+
+Cut a known name into pieces: two edits can touch at most two of them. Whatever lies before,
+between and after those two is also in the misspelt name, at its start, at its end, and in the
+middle at most one character out of place. An equi-join on that remainder finds every close pair,
+with a fixed number of rows per name however long it is.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_EDITS = 2
+
+_PIECES = 12
+
 
-def near_spellings(
-    names: DataFrame, known: DataFrame, keys: Sequence[str], max_edits: int
-) -> DataFrame:
-    """Pair rows with equal ``keys`` whose ``spelling`` differs by at most ``max_edits`` edits.
+def near_spellings(names: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair the rows with equal ``keys`` and a close ``spelling``.
 
-    Two such texts become equal once that many characters at most are deleted from each, so an
-    equi-join on those shortened forms finds every pair. The result has the other columns of both
-    sides and the Levenshtein ``distance``.
+    The result has the other columns of both sides, and the Levenshtein ``distance``.
     """
-    others = _shortened(known, max_edits).withColumnRenamed("spelling", "known_spelling")
-    # The planner doesn't know that a row became hundreds, and would broadcast them.
+    ours = _with_remainders(names, length_slack=MAX_EDITS, shift_slack=1)
+    theirs = _with_remainders(known).withColumnRenamed("spelling", "known_spelling")
+    # The planner doesn't know that each row became many, and would broadcast them.
     return (
-        _shortened(names, max_edits)
-        .join(others.hint("merge"), [*keys, "shortened"])
-        .withColumn("distance", F.levenshtein("spelling", "known_spelling"))
-        .where(F.col("distance") <= max_edits)
-        .drop("shortened", "spelling", "known_spelling")
+        ours.join(theirs.hint("merge"), [*keys, "remainder"])
+        .withColumn("distance", F.levenshtein("spelling", "known_spelling", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+        .drop("remainder", "spelling", "known_spelling")
         .distinct()
     )
 
 
-def _shortened(rows: DataFrame, deletions: int) -> DataFrame:
-    """One row per way of deleting up to that many characters, with a hash of what is left."""
-    text, at = F.col("shortened"), F.col("_at")
-    rows = rows.withColumns({"shortened": F.col("spelling"), "_from": F.lit(1)})
-    for _ in range(deletions):
-        # Positions never go back, so no way comes twice; the one past the end deletes nothing.
-        rows = rows.withColumn("_at", F.explode(F.sequence("_from", F.length(text) + 1)))
-        rows = rows.withColumns({"shortened": F.overlay(text, F.lit(""), at, 1), "_from": at})
-    return rows.withColumn("shortened", F.xxhash64(text)).drop("_at", "_from")
+def _with_remainders(rows: DataFrame, length_slack: int = 0, shift_slack: int = 0) -> DataFrame:
+    """One hash per two pieces left out, length the known name may have, and shift of the middle."""
+    text = F.col("spelling")
+    first, second, length, shift = map(F.col, ("_first", "_second", "_length", "_shift"))
+    choices = {
+        "_first": (F.lit(0), F.lit(_PIECES - 2)),
+        "_second": (first + 1, F.lit(_PIECES - 1)),
+        "_length": (F.length(text) - length_slack, F.length(text) + length_slack),
+        "_shift": (F.lit(-shift_slack), F.lit(shift_slack)),
+    }
+    expanded = rows
+    for name, (low, high) in choices.items():
+        expanded = expanded.withColumn(name, F.explode(F.sequence(low, high)))
+
+    def start(piece: Column) -> Column:
+        return (length * piece / _PIECES).cast("int")
+
+    before = F.left(text, start(first))
+    between = F.substr(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
+    after = F.right(text, length - start(second + 1))
+    remainder = F.xxhash64(first, second, length, before, between, after)
+    return expanded.select(*rows.columns, remainder.alias("remainder"))

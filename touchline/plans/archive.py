@@ -11,7 +11,9 @@ from touchline.sources.tables import PLAYER_MATCHES
 from touchline.sources.warehouse import StoredTable
 
 
-def write_archive(table: StoredTable, logs: DataFrame, seasons: Sequence[int] | None = None) -> None:
+def write_archive(
+    table: StoredTable, logs: DataFrame, seasons: Sequence[int] | None = None
+) -> None:
     """Store every distinct entry. If ``seasons`` are given, the others' files aren't touched."""
     if seasons is not None:
         logs = logs.where(season_of("match_date").isin(list(seasons)))

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.form.jobs import SCHEDULE_TABLE
 from touchline.form.matches import SCORES
-from touchline.form.schedule import schedule_totals, screen_schedules
+from touchline.form.schedule import SCHEDULE_TABLE, schedule_totals, screen_schedules
 from touchline.operators.ordered import distinct_in_order
 from touchline.operators.top import top_n
 from touchline.session import concurrently
@@ -37,7 +36,9 @@ def latest_versions(fixtures: DataFrame, updates: DataFrame) -> DataFrame:
 
 def fixture_table(warehouse: Warehouse, fixtures: DataFrame) -> KeyedTable:
     """The stored fixtures, which begin as the given ones."""
-    return warehouse.keyed_table(TEAM_MATCH_DATA.name, TEAM).start_from(as_versions(fixtures).distinct())
+    return warehouse.keyed_table(TEAM_MATCH_DATA.name, TEAM).start_from(
+        as_versions(fixtures).distinct()
+    )
 
 
 def apply_updates(table: KeyedTable, updates: DataFrame) -> None:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import CRAWL_AS_OF, TABLES_AS_OF
-from touchline.form.jobs import SCHEDULE_TABLE
+from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.form.season import Season
 from touchline.ingest.crawl import Crawl
 from touchline.ingest.payloads import PLAYERS, TEAM_HISTORY
+from touchline.operators.joins import lookup
 from touchline.plans import archive, fixture_feed, ingestion, recrawl, reporting, transformation
 from touchline.plans.run import Run
-from touchline.plans.transformation import RawInputs
 from touchline.session import concurrently
 from touchline.sources.database import Database
 from touchline.sources.site import DEFAULT_SITE, Site
@@ -54,7 +54,7 @@ def run_transformation(
 ) -> DataFrame:
     """Derive the three form tables from raw tables or an ingestion's output, and summarise them."""
     run = Run(spark, output, run_id)
-    transformation.store_form_tables(run, RawInputs.read(spark, data_dir), as_of, strict)
+    transformation.store_form_tables(run, Season(spark, data_dir, as_of), strict)
     return transformation.form_table_summary(run)
 
 
@@ -68,10 +68,10 @@ def refresh_pages_to_picks(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """The whole refresh, from saved pages through seven tables to four reports; returns the picks."""
+    """The whole refresh, from pages through seven tables to four reports; returns the picks."""
     run = Run(spark, output, run_id)
     ingestion.store_raw_tables(run, SITE_PAGES.read(spark, data_dir), site, strict)
-    transformation.store_form_tables(run, RawInputs.read(spark, run.warehouse.root), as_of, strict)
+    transformation.store_form_tables(run, Season(spark, run.warehouse.root, as_of), strict)
     reporting.store_main_reports(run)
     return run.read("fixture_picks")
 
@@ -100,11 +100,11 @@ def export_form_to_database(
 ) -> DataFrame:
     """Publish the three form tables to a SQL database, and read the schedules back from it.
 
-    Without a ``database``, a local session tries the export on an embedded one.
+    If neither ``database`` nor the session names one, a local session uses an embedded database.
     """
-    database = database or Database.embedded(spark)
+    database = database or Database.of_session(spark)
     run = Run(spark)
-    transformation.store_form_tables(run, RawInputs.read(spark, data_dir), as_of)
+    transformation.store_form_tables(run, Season(spark, data_dir, as_of))
     for name in transformation.FORM_TABLES:
         database.replace(name, run.read(name))
     schema, score = run.read(SCHEDULE_TABLE).schema, transformation.FORM_TABLES[SCHEDULE_TABLE]
@@ -139,7 +139,7 @@ def refresh_schedule_strength(
     before = schedules.rated.read()
 
     affected = updates.select(TEAM).distinct()
-    updated = fixture_feed.latest_versions(fixtures.join(affected, TEAM, "left_semi"), updates)
+    updated = fixture_feed.latest_versions(lookup(fixtures, affected, TEAM, "left_semi"), updates)
     schedules.refresh(affected, updated)
     return fixture_feed.with_changed_flag(before, schedules.rated.read())
 

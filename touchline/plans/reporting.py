@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from touchline.form import players, schedule, teams
-from touchline.form.jobs import SCHEDULE_TABLE
+from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.ingest.crawl import Crawl, distinct_teams
 from touchline.ingest.frontier import report_shortlist
 from touchline.ingest.payloads import FIXTURES, MATCH_LOG, PLAYERS, ROSTER, TEAM_HISTORY
@@ -21,7 +21,9 @@ from touchline.sources.site import Site
 def store_main_reports(run: Run) -> None:
     """Write the four main reports from this run's stored tables."""
     reports = {
-        "fixture_picks": lambda: picks.fixture_picks(run.read(SCHEDULE_TABLE), run.read("player_form")),
+        "fixture_picks": lambda: picks.fixture_picks(
+            run.read(SCHEDULE_TABLE), run.read("player_form")
+        ),
         "form_leaders": lambda: leaders.form_leaders(run.read("player_form")),
         "best_defences": lambda: team_reports.best_defences(run.read("team_form")),
         "per_game_leaders": lambda: leaders.per_game_leaders(run.read("player")),
@@ -45,7 +47,9 @@ def store_squad_reports(run: Run, fetches: DataFrame, site: Site, as_of: datetim
     schedules, recent = schedule.screen_schedules(venue_totals), crawl.recent_matches(shortlist)
     page_rejects = [load.rejects for load in (history, totals, fixtures, rosters, recent)]
     reports = {
-        "squad_picks": lambda: picks.squad_picks(schedules.rows, players.player_form(recent.rows, as_of)),
+        "squad_picks": lambda: picks.squad_picks(
+            schedules.rows, players.player_form(recent.rows, as_of)
+        ),
         "attacking_leaders": lambda: leaders.attacking_leaders(totals.rows),
         "weakest_attacks_ahead": lambda: team_reports.weakest_attacks_ahead(schedules.rows),
         "venue_schedules_rejects": lambda: schedules.rejects,

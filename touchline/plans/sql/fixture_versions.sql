@@ -1,7 +1,6 @@
 WITH versions AS (
     SELECT DISTINCT *,
-        {kickoff: kickoff, played: is_result, scores: [goals_home, goals_away, xgoals_home, xgoals_away]}
-            AS state
+        [kickoff, is_result::VARCHAR, goals_home, goals_away, xgoals_home, xgoals_away] AS state
     FROM (FROM team_match_data UNION ALL BY NAME FROM fixture_updates)
 ), changes AS (
     FROM versions

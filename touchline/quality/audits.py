@@ -67,7 +67,9 @@ def mirror_problems(fixtures: DataFrame) -> DataFrame:
     """The matches that aren't listed exactly once, and alike, by each of their two teams."""
     match = ["kickoff", "home_team", "away_team"]
     by_home, by_away = F.col("team") == F.col("home_team"), F.col("team") == F.col("away_team")
-    listings = TEAM_MATCH_DATA.distinct(fixtures, *match, F.struct("is_result", *SCORES).alias("result"))
+    listings = TEAM_MATCH_DATA.distinct(
+        fixtures, *match, F.struct("is_result", *SCORES).alias("result")
+    )
     grouped = listings.groupBy("league", *match).agg(
         F.count("*").alias("listings"),
         (

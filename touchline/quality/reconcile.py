@@ -10,6 +10,7 @@ from touchline.functions.text import whole_number
 from touchline.operators.copies import distinct_by_group
 from touchline.operators.spelling import near_spellings
 from touchline.operators.top import top_n
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import (
     PLAYER,
     PLAYER_MATCHES,
@@ -19,20 +20,16 @@ from touchline.sources.tables import (
     TEAM_PAST_MATCHES,
 )
 
-MAX_TYPING_ERRORS = 2
-
 # Half a unit in the last of the four decimals that expected goals are published with.
 XG_TOLERANCE = 0.00005
 
 
-def unknown_team_names(
-    fixtures: DataFrame, history: DataFrame, max_edits: int = MAX_TYPING_ERRORS
-) -> DataFrame:
+def unknown_team_names(fixtures: DataFrame, history: DataFrame) -> DataFrame:
     """Names in fixtures that match no team with a history, each with the nearest team's name."""
     name = ["league", "unknown_name"]
     known = history.select("league", F.col("team").alias("suggestion")).distinct()
     both_sides = F.array_distinct(F.array("home_team", "away_team"))
-    unknown = (
+    unknown = materialize(
         TEAM_MATCH_DATA.distinct(fixtures, "home_team", "away_team")
         .select("league", F.explode(both_sides).alias("unknown_name"))
         .dropna()
@@ -44,7 +41,6 @@ def unknown_team_names(
         unknown.withColumn("spelling", F.lower(F.trim("unknown_name"))),
         known.withColumn("spelling", F.lower(F.trim("suggestion"))),
         ["league"],
-        max_edits,
     )
     nearest = top_n(near, name, ["distance", "suggestion"], 1)
     return unknown.join(nearest.select(*name, "suggestion", "distance"), name, "left")
@@ -62,7 +58,9 @@ def team_results(history: DataFrame, fixtures: DataFrame) -> DataFrame:
             ),
         )
 
-    in_history = TEAM_PAST_MATCHES.distinct(history, "scored", "missed", F.lit(True).alias("played"))
+    in_history = TEAM_PAST_MATCHES.distinct(
+        history, "scored", "missed", F.lit(True).alias("played")
+    )
     in_fixtures = TEAM_MATCH_DATA.distinct(
         fixtures,
         whole_number(by_side("goals_home", "goals_away")).alias("scored"),

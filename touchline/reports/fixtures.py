@@ -68,7 +68,9 @@ def record_against_next_opponent(
     next_up = next_fixtures(fixtures, 1).select(*TEAM, "opponent")
     next_up = materialize(_with_pairing(next_up, "team", "opponent"))
     meetings = prefilter(_with_pairing(logs, "h_team", "a_team"), next_up.select(pairing))
-    meetings = PLAYER_MATCHES.narrow(meetings, *pairing, day_of("match_date").alias("day"), *figures)
+    meetings = PLAYER_MATCHES.narrow(
+        meetings, *pairing, day_of("match_date").alias("day"), *figures
+    )
     records = (
         distinct_by_group(meetings, [*pairing, "player_id"])
         .groupBy(*pairing, "player_id")

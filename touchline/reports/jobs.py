@@ -10,6 +10,7 @@ from touchline.functions.football import GOAL_WEIGHT
 from touchline.reports import fixtures, picks, shortlists
 from touchline.reports import leaders as boards
 from touchline.reports import teams as team_reports
+from touchline.session import concurrently
 from touchline.sources.scratch import materialize
 
 
@@ -18,7 +19,8 @@ def fixture_picks(
 ) -> DataFrame:
     """The main report: in-form players from each league's teams that face the weakest defences."""
     season = Season(spark, data_dir)
-    return picks.fixture_picks(season.schedules(), season.player_form(), teams)
+    schedules, form = concurrently(spark, season.schedules, season.player_form)
+    return picks.fixture_picks(schedules, form, teams)
 
 
 def squad_picks(
@@ -33,9 +35,8 @@ def squad_picks(
 ) -> DataFrame:
     """The squad report: recently active players from the teams facing the weakest defences."""
     season = Season(spark, data_dir, as_of)
-    return picks.squad_picks(
-        season.venue_schedules(), season.roster_player_form(), teams, players, days, pick
-    )
+    schedules, form = concurrently(spark, season.venue_schedules, season.roster_player_form)
+    return picks.squad_picks(schedules, form, teams, players, days, pick)
 
 
 def squad_picks_best(
@@ -49,7 +50,8 @@ def squad_picks_best(
 def player_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each in-form player's expected goals plus assists over the coming fixtures."""
     season = Season(spark, data_dir)
-    return picks.player_projection(season.player_form(), season.schedules(), season.team_form())
+    inputs = concurrently(spark, season.player_form, season.schedules, season.team_form)
+    return picks.player_projection(*inputs)
 
 
 def form_leaders(
@@ -128,7 +130,9 @@ def blank_and_double_weeks(
 def record_against_next_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every player has fared in past meetings with their team's next opponent."""
     season = Season(spark, data_dir)
-    return fixtures.record_against_next_opponent(season.season_players(), season.fixtures(), season.logs())
+    return fixtures.record_against_next_opponent(
+        season.season_players(), season.fixtures(), season.logs()
+    )
 
 
 def union_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:

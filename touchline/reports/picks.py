@@ -69,7 +69,9 @@ def attach_schedule(form: DataFrame, venue_schedules: DataFrame) -> DataFrame:
     return lookup(form, scores, TEAM)
 
 
-def pick_per_team(form: DataFrame, players: int = SQUAD_PLAYERS, pick: Pick = "lowest") -> DataFrame:
+def pick_per_team(
+    form: DataFrame, players: int = SQUAD_PLAYERS, pick: Pick = "lowest"
+) -> DataFrame:
     """Each team's players from the head or the tail of its order by ``xtotal``."""
     if pick not in ("lowest", "highest"):
         raise ValueError(f"pick must be 'lowest' or 'highest', not {pick!r}")

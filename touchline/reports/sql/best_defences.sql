@@ -1,5 +1,6 @@
 -- uses: worst_defences
 SELECT * RENAME (place AS worst_place),
-    row_number() OVER (PARTITION BY league ORDER BY round(defending_rating, 9) NULLS LAST, team)::INT
-        AS place
+    row_number() OVER (
+        PARTITION BY league ORDER BY round(defending_rating, 9) NULLS LAST, team
+    )::INT AS place
 FROM worst_defences

@@ -1,5 +1,6 @@
 -- uses: attach_opponents, easiest_schedules
 SELECT *,
-    row_number() OVER (PARTITION BY league ORDER BY round(xtotal, 9) DESC NULLS FIRST, player_id)::INT
-        AS place
+    row_number() OVER (
+        PARTITION BY league ORDER BY round(xtotal, 9) DESC NULLS FIRST, player_id
+    )::INT AS place
 FROM attach_opponents SEMI JOIN easiest_schedules USING (league, team)

@@ -4,6 +4,8 @@ SELECT league, player_id,
     player_name, team, total_minutes_played, xtotal, xg, xa, key_passes, shots, goals, assists,
     latest_match
 FROM (
-    FROM player_form WHERE xtotal IS NOT NULL QUALIFY league = min(league) OVER (PARTITION BY player_id)
+    FROM player_form
+    WHERE xtotal IS NOT NULL
+    QUALIFY league = min(league) OVER (PARTITION BY player_id)
 )
 QUALIFY place <= 20

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.ordering import highest_first, lowest_first
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import with_places
 from touchline.operators.top import top_n
 
 # How many teams the main report and the two squad reports pick from.
@@ -13,17 +13,21 @@ BEST_SQUAD_TEAMS = 5
 
 
 def best_defences(form: DataFrame) -> DataFrame:
-    """Every team with its ``place`` from the best defence and its ``worst_place`` from the worst."""
-    return _ranked_both_ways(form, ("place", "defending_rating"), ("worst_place", "defending_rating"))
+    """Every team's ``place`` from the best defence, and its ``worst_place`` from the worst."""
+    orders = {
+        "place": [lowest_first("defending_rating"), "team"],
+        "worst_place": [highest_first("defending_rating"), "team"],
+    }
+    return with_places(form, ["league"], orders)
 
 
 def weakest_attacks_ahead(venue_schedules: DataFrame) -> DataFrame:
     """Every team's ``place`` by the weakest attacks ahead, and ``defence_place`` by defences."""
-    return _ranked_both_ways(
-        venue_schedules,
-        ("place", "sum_of_attack_against"),
-        ("defence_place", "sum_of_defence_against"),
-    )
+    orders = {
+        "place": [lowest_first("sum_of_attack_against"), "team"],
+        "defence_place": [highest_first("sum_of_defence_against"), "team"],
+    }
+    return with_places(venue_schedules, ["league"], orders)
 
 
 def easiest_schedules(
@@ -38,13 +42,3 @@ def weakest_defences_ahead(venue_schedules: DataFrame, teams: int = SQUAD_TEAMS)
     """The teams facing the worst defences by venue; unrated schedules come last."""
     order = [highest_first("sum_of_defence_against"), "team"]
     return top_n(venue_schedules, ["league"], order, teams, "place")
-
-
-def _ranked_both_ways(
-    teams: DataFrame, ascending: tuple[str, str], descending: tuple[str, str]
-) -> DataFrame:
-    """Add two rankings, each given as the name of its column and of the score it sorts by."""
-    ranked = teams
-    for direction, (name, score) in ((lowest_first, ascending), (highest_first, descending)):
-        ranked = GroupOrder(teams, ["league"], [direction(score), "team"]).numbered(ranked, name)
-    return ranked

@@ -9,11 +9,15 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.touchline.groupRows"
+BUCKETS_SETTING = "spark.touchline.tableBuckets"
+DATABASE_SETTING = "spark.touchline.databaseUrl"
+
 DEFAULT_GROUP_ROWS = 100_000
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,6 +39,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """How many buckets a new keyed table gets; by default one per core of the cluster."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions side by side and return their results in order.
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from touchline.session import DATABASE_SETTING
 from touchline.sources.scratch import is_local, new_folder
 
 WRITE_ATTEMPTS = 3
@@ -28,12 +30,18 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session's settings name, or else an embedded one."""
+        url = spark.conf.get(DATABASE_SETTING, None)
+        return cls(url) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside this process, for trying an export on one machine."""
         if not is_local(spark):
             raise ValueError("executors can't reach an embedded database; pass a connection")
-        folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "database")).toUri().getPath()
+        folder = urlsplit(new_folder(spark, "database")).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true", connections=2)
 
@@ -57,7 +65,12 @@ class Database:
         return self._reader(spark).load(dbtable=f"(SELECT COUNT(*) AS n FROM {name}) t").first()[0]
 
     def read(
-        self, spark: SparkSession, name: str, schema: StructType, split_by: str, bounds: tuple[int, int]
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        split_by: str,
+        bounds: tuple[int, int],
     ) -> DataFrame:
         """Read a whole table over several connections, each taking a range of ``split_by``.
 

@@ -1,22 +1,48 @@
-"""A crawler's output folder: UTF-8 text files with one JSON object per fetch and line.
+"""Pages as a crawler leaves them, in either of two layouts.
 
-Many fetches to a file keep the folder listable and splittable at any size, and JSON keeps line
-breaks, quotes and the difference between an empty page and none.
+A crawl log is UTF-8 text files with one JSON object per fetch and line. Many fetches to a file
+keep the folder listable and splittable at any size, and JSON keeps line breaks, quotes and the
+difference between an empty page and none. A mirror is one HTML file per page, which suits a few
+leagues saved by a download tool.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.sources.site import DEFAULT_SITE, HTTP_OK, Site
 from touchline.sources.tables import SITE_PAGES
 
-_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "lineSep": "\n"}
+_LOG_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "lineSep": "\n"}
 
 
-def write_saved_pages(fetches: DataFrame, folder: str) -> None:
-    """Save fetches to a new folder in the crawler's layout."""
-    fetches.select(SITE_PAGES.columns).write.options(**_FORMAT).json(folder)
+def write_crawl_log(fetches: DataFrame, folder: str) -> None:
+    """Save fetches to a new folder."""
+    fetches.select(SITE_PAGES.columns).write.options(**_LOG_FORMAT).json(folder)
 
 
-def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_crawl_log(spark: SparkSession, folder: str) -> DataFrame:
     """Read every fetch in the folder. A damaged line fails the read instead of vanishing."""
-    reader = spark.read.schema(SITE_PAGES.schema).options(**_FORMAT)
+    reader = spark.read.schema(SITE_PAGES.schema).options(**_LOG_FORMAT)
     return reader.options(mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
+
+
+def read_mirror(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Read ``league/NAME/index.html``, ``team/NAME/SEASON.html`` and ``player/ID.html``.
+
+    Each file counts as one successful fetch, made when the file was last changed (in UTC). Any
+    other HTML file keeps its own path as its URL.
+    """
+    files = spark.read.format("binaryFile").load(
+        folder, pathGlobFilter="*.html", recursiveFileLookup=True
+    )
+    page = r"(/league/[^/]+/(?=index\.html\z)|/(?:team/[^/]+|player)/[^/]+(?=\.html\z))"
+    path = F.replace(F.regexp_extract("path", page, 1), F.lit(" "), F.lit("%20"))
+    url = F.when(path != "", F.concat(F.lit(site.address.rstrip("/")), path))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return files.select(
+        F.xxhash64("path").alias("fetch_id"),
+        F.coalesce(url, "path").alias("url"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("content").cast("string").alias("html"),
+        F.timestamp_add("SECOND", F.unix_seconds("modificationTime"), epoch).alias("fetched_at"),
+    )

@@ -1,15 +1,20 @@
 """The address scheme of the statistics site."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName
 
+HTTP_OK = 200
+HTTP_THROTTLED = 429
+
 PAGE_KINDS = ("league", "team", "player")
 
+_NAME = "[^/?]+"
+
 
 @dataclass(frozen=True)
 class Site:
@@ -17,6 +22,11 @@ class Site:
 
     address: str = "https://stats.example"
     season: str = "24"
+    team_pattern: str = _NAME
+
+    def with_any_team_name(self) -> "Site":
+        """For finding a known team's page even if its name holds a slash or a question mark."""
+        return replace(self, team_pattern="(?s:.*)")
 
     def team_url(self, team: ColumnOrName) -> Column:
         """The site encodes the spaces in a name and nothing else."""
@@ -49,7 +59,8 @@ class Site:
 
     def _pattern(self, kind: str) -> str:
         before, after = self._around(kind)
-        return rf"\A{re.escape(before)}([^/?]+){re.escape(after)}\z"
+        name = self.team_pattern if kind == "team" else _NAME
+        return rf"\A{re.escape(before)}({name}){re.escape(after)}\z"
 
 
 DEFAULT_SITE = Site()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import ColumnOrName
 from touchline.sources.files import Location
+from touchline.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 
@@ -16,11 +17,15 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class RawTable:
-    """A Parquet file or folder called ``<name>.parquet``. Rows equal in ``key`` are copies."""
+    """A Parquet file or folder called ``<name>.parquet``. Rows equal in ``key`` are copies.
+
+    In the output of an ingestion, the table called ``ingested_as`` stands in for it.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    ingested_as: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -34,10 +39,21 @@ class RawTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        ingested = self.ingested(spark, data_dir)
+        if ingested is not None:
+            return ingested.select(self.columns)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def checked(self, rows: DataFrame) -> DataFrame:
-        """The rows, provided that they have all the declared columns with the declared types."""
+    def ingested(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
+        """The stand-in with all its columns, if ``data_dir`` has one."""
+        if self.ingested_as is None:
+            return None
+        table = Warehouse(spark, data_dir).table(self.ingested_as)
+        return table.read() if table.exists() else None
+
+    def check(self, spark: SparkSession, data_dir: str) -> None:
+        """Fail unless the table is stored with all the declared columns and types."""
+        rows = self.ingested(spark, data_dir) or spark.read.parquet(self.path(data_dir))
         found = dict(rows.dtypes)
         problems = [
             f"{column} should be {declared} but is {found.get(column, 'missing')}"
@@ -46,7 +62,6 @@ class RawTable:
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
-        return rows
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
@@ -77,6 +92,7 @@ SITE_PAGES = RawTable(
     "site_pages",
     ("fetch_id",),
     "fetch_id bigint, url string, http_status int, html string, fetched_at timestamp_ntz",
+    ingested_as="site_pages",
 )
 SEASON_PLAYERS = RawTable(
     "season_players",
@@ -85,6 +101,7 @@ SEASON_PLAYERS = RawTable(
     goals bigint, xg double, assists bigint, xa double, shots bigint, key_passes bigint,
     yellow_cards string, red_cards string, positions string, team_title string, xg_chain double,
     xg_buildup string, updated_at timestamp_ntz""",
+    ingested_as="player",
 )
 TEAM_ROSTERS = RawTable(
     "team_rosters",
@@ -98,6 +115,7 @@ PLAYER_MATCHES = RawTable(
     """player_id string, match_seq int, league string, match_date string, h_team string,
     a_team string, minutes_played double, xg double, xa double, goals double, assists double,
     key_passes double, shots double""",
+    ingested_as="player_recent_matches",
 )
 TEAM_PAST_MATCHES = RawTable(
     "team_past_matches",
@@ -105,8 +123,14 @@ TEAM_PAST_MATCHES = RawTable(
     """league string, team string, match_seq int, h_a string, xg double, xga double, npxg double,
     npxga double, scored bigint, missed bigint, xpts double, outcome string,
     updated_at timestamp_ntz""",
+    ingested_as="team_past_matches",
+)
+TEAM_MATCH_DATA = RawTable(
+    "team_match_data",
+    ("league", "team", "fixture_seq"),
+    _FIXTURE_SCHEMA,
+    ingested_as="team_match_data",
 )
-TEAM_MATCH_DATA = RawTable("team_match_data", ("league", "team", "fixture_seq"), _FIXTURE_SCHEMA)
 FIXTURE_UPDATES = RawTable(
     "fixture_updates",
     ("update_id",),

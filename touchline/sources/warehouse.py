@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.joins import lookup
+from touchline.session import table_buckets
 from touchline.sources.files import Location
 from touchline.sources.scratch import new_folder
 
@@ -109,13 +111,13 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table hashed into buckets by ``keys``, so that a change rewrites only the buckets it hits.
 
-    A new table gets one bucket per core of the cluster, and keeps that number.
+    A table keeps the number of buckets that it was created with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         super().__init__(spark, folder)
         self.keys = list(keys)
-        self._buckets = self._current().buckets or spark.sparkContext.defaultParallelism
+        self._buckets = self._current().buckets or table_buckets(spark)
 
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Store the first rows, unless the table is there already."""
@@ -132,7 +134,7 @@ class KeyedTable(StoredTable):
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``groups``."""
         keys = groups.select(self.keys).distinct()
-        return self.read(self._buckets_of(groups)).join(keys, self.keys, "left_semi")
+        return lookup(self.read(self._buckets_of(groups)), keys, self.keys, "left_semi")
 
     def rewrite(
         self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -150,7 +152,7 @@ class KeyedTable(StoredTable):
         """
 
         def merge(stored: DataFrame) -> DataFrame:
-            kept = stored.join(groups.distinct(), groups.columns, "left_anti")
+            kept = lookup(stored, groups.distinct(), groups.columns, "left_anti")
             return kept.select(stored.columns).unionByName(rows)
 
         self.rewrite(groups, merge)

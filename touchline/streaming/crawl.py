@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions.aggregates import sum_or_zero
 from touchline.functions.dates import hour_start
 from touchline.ingest.crawl import player_rows
-from touchline.ingest.pages import HTTP_THROTTLED, newest_fetch_first, succeeded
+from touchline.ingest.pages import newest_fetch_first, succeeded
 from touchline.ingest.payloads import PLAYERS, check_payloads
 from touchline.operators.top import top_n
 from touchline.session import concurrently
 from touchline.sources.scratch import staged
-from touchline.sources.site import DEFAULT_SITE, Site
+from touchline.sources.site import DEFAULT_SITE, HTTP_THROTTLED, Site
 from touchline.streaming.sink import Sink
 
 PLAYERS_TABLE = "live_player"
@@ -35,7 +35,9 @@ def follow_players(fetches: DataFrame, sink: Sink, site: Site = DEFAULT_SITE) ->
     table = sink.warehouse.keyed_table
     players = table(PLAYERS_TABLE, ["league"]).start_empty(players_of(checked).schema)
     loads = table(f"{PLAYERS_TABLE}_loads", ["league"]).start_empty(checked.select(load).schema)
-    rejects = table(f"{PLAYERS_TABLE}_rejects", ["fetch_id"]).start_empty(checked.select(reject).schema)
+    rejects = table(f"{PLAYERS_TABLE}_rejects", ["fetch_id"]).start_empty(
+        checked.select(reject).schema
+    )
 
     def load_newer(sound: DataFrame) -> None:
         offers = sound.unionByName(loads.read_groups(sound), allowMissingColumns=True)
@@ -67,7 +69,9 @@ def follow_health(fetches: DataFrame, sink: Sink, site: Site = DEFAULT_SITE) ->
         F.count_if(~succeeded() & ~throttled).alias("failed"),
         sum_or_zero(F.octet_length("html")).alias("html_bytes"),
     )
-    table = sink.warehouse.keyed_table(CRAWL_HEALTH, ["hour_start", "kind"]).start_empty(hourly.schema)
+    table = sink.warehouse.keyed_table(
+        CRAWL_HEALTH, ["hour_start", "kind"]
+    ).start_empty(hourly.schema)
     return sink.for_each_batch(hourly, CRAWL_HEALTH, lambda batch, _: table.upsert(batch))
 
 
@@ -87,7 +91,9 @@ def follow_outages(
     def apply(batch: DataFrame, label: str) -> None:
         # Counts would be doubled by a replay, so the table remembers the last batch it took.
         if table.label() != label:
-            table.rewrite(batch, lambda stored: merge_outages(stored.union(batch), gap_minutes), label)
+            table.rewrite(
+                batch, lambda stored: merge_outages(stored.union(batch), gap_minutes), label
+            )
 
     return sink.for_each_batch(failures, CRAWL_OUTAGES, apply)
 
@@ -102,7 +108,9 @@ def merge_outages(outages: DataFrame, gap_minutes: int = OUTAGE_GAP_MINUTES) ->
     )
     # Whatever begins in one slot belongs together. Merging that first, before the shuffle, leaves
     # even the busiest URL with one row per slot of the calendar.
-    slots = outages.groupBy("url", F.window("first_failure", f"{gap_minutes} minutes")).agg(*combined)
+    slots = outages.groupBy(
+        "url", F.window("first_failure", f"{gap_minutes} minutes")
+    ).agg(*combined)
     in_time = Window.partitionBy("url").orderBy("first_failure")
     open_until = F.max("last_failure").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.col("first_failure") > open_until + F.make_dt_interval(mins=F.lit(gap_minutes))

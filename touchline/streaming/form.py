@@ -24,7 +24,9 @@ def follow_team_form(
 ) -> StreamingQuery:
     """Keep each team's ratings over its highest-numbered matches."""
     arrivals = history.select(*TEAM_PAST_MATCHES.key, "h_a", "xg", "xga", "xpts")
-    return _follow_latest(arrivals, sink, TEAM_FORM, TEAM, [F.desc("match_seq")], matches, teams.form_over)
+    return _follow_latest(
+        arrivals, sink, TEAM_FORM, TEAM, [F.desc("match_seq")], matches, teams.form_over
+    )
 
 
 def follow_player_form(
@@ -34,7 +36,9 @@ def follow_player_form(
     day = day_of("match_date").alias("match_date")
     arrivals = logs.select(*PLAYER_MATCHES.key, day, "minutes_played", *_SUMMED)
     latest_first = [F.desc("match_date"), F.col("match_seq")]
-    return _follow_latest(arrivals, sink, PLAYER_FORM, ["player_id"], latest_first, matches, _player_totals)
+    return _follow_latest(
+        arrivals, sink, PLAYER_FORM, ["player_id"], latest_first, matches, _player_totals
+    )
 
 
 def _player_totals(latest: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def _follow_latest(
     matches: int,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Remember each group's latest few matches in ``<name>_matches``, and their summary in ``name``.
+    """Keep each group's latest few matches in ``<name>_matches`` and their summary in ``name``.
 
     A match that has dropped out can never count again, so nothing more needs remembering.
     """

@@ -103,7 +103,9 @@ def surprises(updates: DataFrame, form: DataFrame, margin: float = SURPRISE_XG)
 def follow_surprises(updates: DataFrame, form: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each alert once, through Spark's file sink. Only the alerts' ids are kept as state."""
     alerts = surprises(updates, form).dropDuplicates(["update_id"])
-    writer = alerts.writeStream.format("parquet").option("path", f"{sink.warehouse.root}/{SURPRISES}")
+    writer = alerts.writeStream.format("parquet").option(
+        "path", f"{sink.warehouse.root}/{SURPRISES}"
+    )
     return sink.start(writer, SURPRISES)
 
 

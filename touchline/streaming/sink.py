@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from touchline.session import table_buckets
 from touchline.sources.scratch import staged
 from touchline.sources.warehouse import Warehouse
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -21,9 +24,20 @@ class Sink:
     interval: str | None = None
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start the stream with one state partition per table bucket.
+
+        A stream takes that number, for good, from the shuffle setting at its first start. Batch
+        jobs want the setting high, but here every partition costs files in every batch.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        spark = self.warehouse.spark
+        for_batch_jobs = spark.conf.get(_SHUFFLE_SETTING)
+        spark.conf.set(_SHUFFLE_SETTING, table_buckets(spark))
+        try:
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(_SHUFFLE_SETTING, for_batch_jobs)
 
     def for_each_batch(
         self, stream: DataFrame, name: str, apply: Callable[[DataFrame, str], None]
