@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 from touchline.form import players, schedule, teams
-from touchline.form.matches import played_matches
+from touchline.form.matches import judge_listings, screen_listings
 from touchline.reports import leaders, picks
 from touchline.reports.teams import easiest_schedules
 from touchline.sources.tables import (
@@ -186,7 +186,7 @@ def test_played_matches_say_why_a_listing_is_rejected(spark):
             "xgoals_away": "0",
         },
     )
-    matches = played_matches(listings)
+    matches = screen_listings(judge_listings(listings))
     assert_rows(matches.rows, "home_team goals_home winner", (BETA, 2, "h"))
     reasons = ["bad_kickoff", "bad_goals_home", "unknown_opponent", "plays_itself"]
     assert_rows(matches.rejects, "fixture_seq reason", *enumerate(reasons, start=1))

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.defaults import TABLES_AS_OF
-from touchline.form import matches as match_table
 from touchline.form import players, rolling, schedule, teams
+from touchline.form.matches import judge_listings, screen_listings
 from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.form.season import Season
 from touchline.sources.scratch import materialize, staged
@@ -94,8 +94,8 @@ def roster_player_form(
 
 def played_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one typed row per played match, and the home listings that fail a check."""
-    matches = match_table.played_matches(Season(spark, data_dir).fixtures())
-    return matches.store(Warehouse(spark, output), "played_matches")
+    with staged(judge_listings(Season(spark, data_dir).fixtures())) as judged:
+        return screen_listings(judged).store(Warehouse(spark, output), "played_matches")
 
 
 def rolling_team_form(

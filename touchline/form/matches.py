@@ -17,33 +17,37 @@ def typed_scores() -> dict[str, Column]:
     return {name: read(name) for name, read in zip(SCORES, readers)}
 
 
-def played_matches(fixtures: DataFrame) -> Screened:
-    """One row per sound home listing of a played match; the away listing is never consulted.
-
-    Home listings that fail a check are rejected with their original text and the first reason.
-    """
+def judge_listings(fixtures: DataFrame) -> DataFrame:
+    """The home listings of played matches, each with the first ``reason`` to reject it, if any."""
     played_at_home = fixtures.where(F.col("is_result") & (F.col("side") == "h"))
     listings = TEAM_MATCH_DATA.distinct(played_at_home, "away_team", "kickoff", *SCORES)
     teams = fixtures.select("league", F.col("team").alias("away_team")).distinct()
     found = lookup(listings, teams.withColumn("known", F.lit(True)), teams.columns, "left")
 
-    scores = typed_scores()
     reason = F.when(kickoff_time("kickoff").isNull(), "bad_kickoff")
-    for name, value in scores.items():
+    for name, value in typed_scores().items():
         reason = reason.when(F.coalesce(value < 0, F.lit(True)), f"bad_{name}")
     reason = reason.when(F.col("known").isNull(), "unknown_opponent")
     reason = reason.when(F.col("away_team") == F.col("team"), "plays_itself")
+    return found.select(*listings.columns, reason.alias("reason"))
+
 
-    judged = found.select(*listings.columns, reason.alias("reason"))
-    typed = judged.where(F.col("reason").isNull()).withColumns(
-        {"home_team": F.col("team"), "kickoff_at": kickoff_time("kickoff"), **scores}
+def screen_listings(judged: DataFrame) -> Screened:
+    """The sound listings as typed matches, and the others with their original text."""
+    typed = judged.where(F.isnull("reason")).withColumns(
+        {"home_team": F.col("team"), "kickoff_at": kickoff_time("kickoff"), **typed_scores()}
     )
     return Screened(
         typed.select(*MATCH, "away_team", "kickoff_at", *SCORES, _winner().alias("winner")),
-        judged.where(F.col("reason").isNotNull()),
+        judged.where(F.isnotnull("reason")),
     )
 
 
+def played_matches(fixtures: DataFrame) -> DataFrame:
+    """One row per sound home listing of a played match; the away listing is never consulted."""
+    return screen_listings(judge_listings(fixtures)).rows
+
+
 def appearances(matches: DataFrame) -> DataFrame:
     """Every match twice, as each of its two teams saw it."""
 

@@ -41,7 +41,7 @@ class Season:
         return tables.FIXTURE_UPDATES.read(self.spark, self.data_dir)
 
     def played_matches(self) -> DataFrame:
-        return matches.played_matches(self.fixtures()).rows
+        return matches.played_matches(self.fixtures())
 
     def team_form(self) -> DataFrame:
         return teams.team_form(self.history())

@@ -1,2 +1,2 @@
 -- Each player's season totals, once each.
-SELECT DISTINCT * FROM season_players
+SELECT DISTINCT league, * EXCLUDE (league) FROM season_players

@@ -17,6 +17,15 @@ def newest_fetch_first() -> list[Column]:
     return [F.desc("fetched_at"), F.desc("fetch_id")]
 
 
+def all_pages(fetches: DataFrame) -> DataFrame:
+    """Every successful fetch, spread over the cores if the archive has too few splits for them.
+
+    HTML compresses some twentyfold, so even a small file is a lot of decoding for one task.
+    """
+    cores, pages = fetches.sparkSession.sparkContext.defaultParallelism, fetches.where(succeeded())
+    return pages.repartition(cores, "fetch_id") if pages.rdd.getNumPartitions() < cores else pages
+
+
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Each URL's latest successful fetch, whatever its HTML holds."""
     return top_n(fetches.where(succeeded()), ["url"], newest_fetch_first(), 1)

@@ -1 +1 @@
-SELECT * FROM season_players WHERE games > 3
+SELECT league, * EXCLUDE (league) FROM season_players WHERE games > 3

@@ -1,2 +1,3 @@
 -- uses: as_of
-SELECT DISTINCT *, (FROM as_of) AS updated_at FROM team_rosters
+SELECT DISTINCT league, team, * EXCLUDE (league, team), (FROM as_of) AS updated_at
+FROM team_rosters

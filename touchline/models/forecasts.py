@@ -110,25 +110,29 @@ def _with_past(
     """
 
     def looking_back(window: WindowSpec) -> dict[str, Column]:
-        return {**recent(window), "first_of_day": F.lag("day").over(window) < F.col("day")}
+        return {
+            **recent(window),
+            "same_day_before": F.lag("day").over(window).eqNullSafe(F.col("day")),
+            "same_day_after": F.lead("day").over(window).eqNullSafe(F.col("day")),
+        }
 
+    own, past = [*PLAYER_MATCHES.key, "day", "label"], ["past_matches", "past_total", *recent_names]
     entries, career = distinct_in_order(entries, ["player_id"], date_order())
     summed = career.with_sums(entries, {"matches": F.lit(1), "total": F.col("label")})
-    # Only a day's first entry has nothing of that day behind it; the others take its values.
-    past = (
+    described = materialize(
         career.with_neighbours(summed, FORM_MATCHES, looking_back)
-        .where(F.col("first_of_day") & (F.col("matches") > least_matches))
-        .select(
-            "player_id",
-            "day",
-            (F.col("matches") - 1).alias("past_matches"),
-            (F.col("total") - F.col("label")).alias("past_total"),
-            *recent_names,
-        )
+        .withColumn("past_matches", F.col("matches") - 1)
+        .withColumn("past_total", F.col("total") - F.col("label"))
+        .where(F.col("past_matches") >= least_matches)
+        .select(*own, *past, "same_day_before", "same_day_after")
     )
-    return entries.drop("minutes_played").join(past.hint("merge"), ["player_id", "day"])
+    # Only a day's first entry has nothing of that day behind it; the few others take its values.
+    first = described.where(~F.col("same_day_before"))
+    shared = first.where("same_day_after").select("player_id", "day", *past)
+    others = described.where("same_day_before").select(own).join(shared, ["player_id", "day"])
+    return first.select(*own, *past).unionByName(others)
 
 
 def _split(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
-    examples, held_out = materialize(examples), F.col("day") >= holdout_start
+    held_out = F.col("day") >= holdout_start
     return examples.where(~held_out), examples.where(held_out)

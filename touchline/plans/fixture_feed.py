@@ -47,15 +47,18 @@ def apply_updates(table: KeyedTable, updates: DataFrame) -> None:
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The fixtures after a merge, each marked ``inserted``, ``updated`` or ``kept``."""
-    earlier = as_versions(before).select(*FIXTURE, F.struct("update_id").alias("earlier"))
+    before, after = as_versions(before), as_versions(after)
+    earlier = before.select(*FIXTURE, F.struct("update_id").alias("earlier"))
     action = (
         F.when(F.isnull("earlier"), "inserted")
         .when(F.col("earlier.update_id").eqNullSafe(F.col("update_id")), "kept")
         .otherwise("updated")
     )
-    return after.join(earlier, FIXTURE, "left").select(
-        *TEAM_MATCH_DATA.columns, action.alias("merge_action")
-    )
+    # Most rows are originals, which need no comparing.
+    fed = after.where(F.isnotnull("update_id")).join(earlier, FIXTURE, "left")
+    originals = after.where(F.isnull("update_id")).withColumn("merge_action", F.lit("kept"))
+    marked = originals.unionByName(fed.withColumn("merge_action", action).drop("earlier"))
+    return marked.drop("update_id")
 
 
 def version_history(fixtures: DataFrame, updates: DataFrame) -> DataFrame:

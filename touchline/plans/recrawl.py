@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.ingest.crawl import player_rows
-from touchline.ingest.pages import succeeded
+from touchline.ingest.pages import all_pages
 from touchline.ingest.payloads import PLAYERS, check_payloads
 from touchline.operators.ordered import GroupOrder
 from touchline.sources.scratch import materialize
@@ -68,7 +68,7 @@ def total_changes(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
             "as_earlier": F.lead(fetch).over(window),
         }
 
-    checked = check_payloads(fetches.where(succeeded()), [PLAYERS], site)
+    checked = check_payloads(all_pages(fetches), [PLAYERS], site)
     checked = materialize(checked.where(F.isnull("reason")))
     snapshots = checked.select("url", "fetch_id", "fetched_at")
     in_order = GroupOrder(snapshots, ["url"], ["fetched_at", "fetch_id"])

@@ -1,2 +1,2 @@
 -- uses: merged_fixtures
-SELECT * EXCLUDE (update_id) FROM merged_fixtures
+SELECT league, * EXCLUDE (league, update_id) FROM merged_fixtures

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.defaults import SEASON_START
 from touchline.form.season import Season
@@ -29,9 +30,10 @@ def payload_field_drift(
 
 def cast_roster_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the rosters' text figures; store the sound rows and set the faulty ones aside."""
-    rosters = Season(spark, data_dir).rosters()
-    audits.screen_rosters(rosters).store(Warehouse(spark, output), "typed_rosters")
-    return audits.typed_rosters(rosters)
+    warehouse = Warehouse(spark, output)
+    rosters = audits.screen_rosters(Season(spark, data_dir).rosters())
+    sound = rosters.store(warehouse, "typed_rosters").withColumn("bad_fields", F.array())
+    return sound.unionByName(audits.typed_rosters(warehouse.table("typed_rosters_rejects").read()))
 
 
 def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

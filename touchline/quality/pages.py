@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.form.players import FORM_MATCHES
 from touchline.functions.columns import bind
 from touchline.functions.embedded import script_payload, scripts
-from touchline.ingest.pages import current_pages, succeeded
+from touchline.ingest.pages import all_pages, current_pages
 from touchline.ingest.payloads import (
     FIXTURES,
     MATCH_LOG,
@@ -35,22 +35,16 @@ def field_drift(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """How often, and from when to when, each key was seen with each JSON type in each payload."""
 
     def payloads(page_scripts: Column) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    F.lit(payload.name).alias("payload_name"),
-                    F.when(site.is_kind(payload.kind), _typed_records(payload, page_scripts)).alias(
-                        "records"
-                    ),
-                )
-                for payload in ALL_PAYLOADS
-            )
-        )
+        def named(payload: Payload) -> Column:
+            records = F.when(site.is_kind(payload.kind), _typed_records(payload, page_scripts))
+            return F.struct(F.lit(payload.name).alias("payload_name"), records.alias("records"))
+
+        return F.array(*map(named, ALL_PAYLOADS))
 
     fetch = ["fetch_id", "fetched_at"]
     field = ["payload_name", "field_name", "json_type"]
     return (
-        fetches.where(succeeded() & (site.kind() != "other"))
+        all_pages(fetches.where(site.kind() != "other"))
         .select(*fetch, F.inline(bind(scripts("html"), payloads)))
         .select(*fetch, "payload_name", F.explode("records").alias("record"))
         .select(*fetch, "payload_name", F.explode("record").alias("field_name", "value"))

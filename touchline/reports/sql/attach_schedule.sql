@@ -1,3 +1,3 @@
 -- uses: roster_player_form, venue_schedule_strength
-SELECT f.*, sum_of_defence_against, attacking_rating
+SELECT league, team, f.* EXCLUDE (league, team), sum_of_defence_against, attacking_rating
 FROM roster_player_form f JOIN venue_schedule_strength USING (league, team)

@@ -1,6 +1,7 @@
 -- uses: worst_defences
-SELECT * RENAME (place AS worst_place),
+SELECT * EXCLUDE (place),
     row_number() OVER (
         PARTITION BY league ORDER BY round(defending_rating, 9) NULLS LAST, team
-    )::INT AS place
+    )::INT AS place,
+    worst_defences.place AS worst_place
 FROM worst_defences

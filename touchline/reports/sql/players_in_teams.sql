@@ -1,2 +1,3 @@
 -- uses: player_form, easiest_schedules
-SELECT * FROM player_form SEMI JOIN easiest_schedules USING (league, team)
+SELECT league, team, * EXCLUDE (league, team)
+FROM player_form SEMI JOIN easiest_schedules USING (league, team)

@@ -16,6 +16,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
         """The entries of this folder, sorted; none if it doesn't exist."""
         if not self._fs.exists(self._path):

@@ -38,6 +38,10 @@ class _Manifest:
     buckets: int | None = None
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class StoredTable:
     """A table that is replaced whole, or some parts at a time."""
 
@@ -45,6 +49,7 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
         self._manifests = Location(spark, f"{folder}/_manifests")
+        self._seen = _Manifest()
         self._buckets: int | None = None
 
     def exists(self) -> bool:
@@ -86,8 +91,7 @@ class StoredTable:
     ) -> None:
         """Write one folder per value of an integer column, in place of ``parts`` (or of all)."""
         before, data = self._current(), f"data-{uuid4().hex}"
-        # Rebalancing keeps the files few, and still shares a large part among many tasks.
-        rows.hint("rebalance", column).write.parquet(f"{self.folder}/{data}", partitionBy=column)
+        rows.write.parquet(f"{self.folder}/{data}", partitionBy=column)
         replaced = before.folders.keys() if parts is None else set(map(str, parts))
         folders = {part: at for part, at in before.folders.items() if part not in replaced}
         for name in Location(self.spark, f"{self.folder}/{data}").names():
@@ -96,16 +100,22 @@ class StoredTable:
         self._publish(before, rows.drop(column).schema, folders, label)
 
     def _current(self) -> _Manifest:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not published:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(published[-1])))
+        """The folder is listed only once, as a stream adds a manifest with every batch."""
+        version = self._seen.version
+        if not version:
+            names = (name.removesuffix(".json") for name in self._manifests.names())
+            version = max(map(int, filter(str.isdigit, names)), default=0)
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        if version != self._seen.version:
+            self._seen = _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+        return self._seen
 
     def _publish(
         self, before: _Manifest, schema: StructType, folders: dict[str, str], label: str | None
     ) -> None:
         after = _Manifest(before.version + 1, schema.jsonValue(), folders, label, self._buckets)
-        self._manifests.publish_text(f"{after.version:012d}.json", json.dumps(asdict(after)))
+        self._manifests.publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
 
 
 class KeyedTable(StoredTable):
@@ -171,7 +181,9 @@ class KeyedTable(StoredTable):
         return [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
 
     def _write(self, rows: DataFrame, buckets: list[int] | None, label: str | None = None) -> None:
-        self.replace_parts(rows.withColumn(_BUCKET, self._bucket()), _BUCKET, buckets, label)
+        # Rebalancing keeps the files few, and still shares a large bucket among many tasks.
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        self.replace_parts(bucketed, _BUCKET, buckets, label)
 
 
 class Warehouse:

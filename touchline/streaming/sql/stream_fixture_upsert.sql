@@ -1,2 +1,2 @@
 -- uses: merged_fixtures
-SELECT * EXCLUDE (merge_action) FROM merged_fixtures
+SELECT league, * EXCLUDE (league, update_id, merge_action), update_id FROM merged_fixtures
