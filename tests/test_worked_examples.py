@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
-from tests.support.tables import frame
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import frame, write_table
 from touchline.form import players, schedule, teams
 from touchline.form.matches import judge_listings, screen_listings
+from touchline.quality.jobs import corrected_schedule_strength
 from touchline.reports import leaders, picks
 from touchline.reports.teams import easiest_schedules
 from touchline.sources.tables import (
@@ -117,6 +118,20 @@ def test_only_the_venue_schedule_needs_the_team_itself_to_be_known(history, fixt
     assert_rows(by_venue.rejects, "team unknown_names", (BETA, [GAMMA]), (GAMMA, [GAMMA]))
 
 
+def test_a_misspelt_opponent_is_corrected_but_a_new_team_is_not(spark, history, fixtures, tmp_path):
+    rows = rows_of(fixtures)
+    rows[1]["home_team"], rows[6]["away_team"] = " BETTA", "Zeta"
+    write_table(tmp_path, TEAM_MATCH_DATA, [*rows, rows[2] | {"team": "Zeta"}])
+    write_table(tmp_path, TEAM_PAST_MATCHES, rows_of(history))
+    assert_rows(
+        corrected_schedule_strength(spark, str(tmp_path)),
+        "team opponents overall_opponent_defending_rating",
+        (ALPHA, [BETA, BETA], 10.0),
+        (BETA, [ALPHA, ALPHA, GAMMA], None),
+        ("Zeta", [BETA], 5.0),
+    )
+
+
 def test_shortlist_thresholds_are_strict(spark):
     rows = [("1", 8, 3.0, 1.5), ("2", 3, 3.0, 1.0), ("3", 5, 0.5, 0.5), ("4", 4, 0.5, 0.5)]
     totals = frame(spark, SEASON_PLAYERS, "player_id games xg xa", *rows, ("5", 0, 0.0, 0.0))

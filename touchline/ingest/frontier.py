@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.ingest.pages import succeeded
 from touchline.operators.joins import lookup
 from touchline.sources.site import DEFAULT_SITE, Site
+from touchline.sources.tables import TEAM
 from touchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,6 +50,28 @@ def urls_to_fetch(frontier: DataFrame) -> DataFrame:
     return frontier.where(F.col("fetch_state") != "fetched").select("url").distinct()
 
 
+def stale_pages(
+    updates: DataFrame, shortlist: DataFrame, fetches: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The pages not fetched since the feed last changed what they show.
+
+    Any update dates a team's page, and a result also those of its shortlisted players.
+    """
+    changes = updates.groupBy(TEAM).agg(
+        F.max("updated_at").alias("any_change"),
+        F.max(F.when(F.col("is_result"), F.col("updated_at"))).alias("last_result"),
+    )
+    players = lookup(shortlist, changes.where(F.isnotnull("last_result")), TEAM)
+    dated = (
+        changes.select(site.team_url("team").alias("url"), "any_change")
+        .union(players.select(site.player_url("player_id"), "last_result"))
+        .groupBy("url")
+        .agg(F.max("any_change").alias("changed_at"))
+    )
+    is_stale = F.isnull("fetched_at") | (F.col("fetched_at") < F.col("changed_at"))
+    return with_fetch_state(dated, fetches).where(is_stale)
+
+
 def report_shortlist(shortlist: DataFrame, warehouse: Warehouse) -> None:
     """Store each league's number of shortlisted players as ``shortlist_size``; log the total."""
     sizes = shortlist.groupBy("league").agg(F.count("*").alias("players"))

@@ -125,7 +125,7 @@ class Payload:
         """The typed ``rows``, and the first ``reason`` to reject them if there is one."""
 
         def judged(records: Column) -> Column:
-            first_keys = F.map_keys(F.get(records, 0)["values"])
+            first_keys = F.array_distinct(F.map_keys(F.get(records, 0)["values"]))
             keys_missing = F.exists(records, lambda each: self._lacks_a_key(each, first_keys))
 
             def with_reason(rows: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import SEASON_START
+from touchline.form.schedule import schedule_totals, screen_schedules
 from touchline.form.season import Season
 from touchline.quality import audits, pages, reconcile
 from touchline.sources.site import DEFAULT_SITE, Site
@@ -53,6 +54,13 @@ def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unknown_team_names(season.fixtures(), season.history())
 
 
+def corrected_schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate the schedules after correcting misspelt opponents, so a typing error rejects no team."""
+    season = Season(spark, data_dir)
+    fixtures = reconcile.with_corrected_names(season.fixtures(), season.history())
+    return screen_schedules(schedule_totals(fixtures, season.team_form())).rows
+
+
 def reconcile_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each team's history and fixture list agree on matches played and goals."""
     season = Season(spark, data_dir)

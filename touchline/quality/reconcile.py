@@ -46,6 +46,25 @@ def unknown_team_names(fixtures: DataFrame, history: DataFrame) -> DataFrame:
     return unknown.join(nearest.select(*name, "suggestion", "distance"), name, "left")
 
 
+def with_corrected_names(fixtures: DataFrame, history: DataFrame) -> DataFrame:
+    """The fixtures with every misspelt side replaced by the team that was meant.
+
+    A name with a fixture list of its own is a team that has yet to play, and stays as it is.
+    """
+    name = ["league", "unknown_name"]
+    corrections = materialize(
+        unknown_team_names(fixtures, history)
+        .where(F.isnotnull("suggestion"))
+        .join(fixtures.select(TEAM).distinct().toDF(*name), name, "left_anti")
+        .select(*name, "suggestion")
+    )
+    corrected = fixtures
+    for side in ("home_team", "away_team"):
+        joined = corrected.join(corrections.toDF("league", side, "meant"), ["league", side], "left")
+        corrected = joined.withColumn(side, F.coalesce("meant", side)).select(fixtures.columns)
+    return corrected
+
+
 def team_results(history: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Each team's matches and goals by its history and by its fixture list, and if they agree."""
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.defaults import TABLES_AS_OF
+from touchline.form.schedule import next_upcoming_fixtures, with_venue_ratings
 from touchline.form.season import Season
 from touchline.functions.football import GOAL_WEIGHT
 from touchline.reports import fixtures, picks, shortlists
@@ -47,6 +48,20 @@ def squad_picks_best(
     return squad_picks(spark, data_dir, as_of=as_of, teams=teams, pick="highest")
 
 
+def clean_sheet_picks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = TABLES_AS_OF,
+    teams: int = team_reports.PICKED_TEAMS,
+) -> DataFrame:
+    """Keepers and defenders from each league's teams that can expect the most clean sheets."""
+    season = Season(spark, data_dir)
+    coming = next_upcoming_fixtures(season.fixtures(), as_of)
+    rated = with_venue_ratings(coming, season.weighted_team_form())
+    return picks.clean_sheet_picks(rated, season.season_players(), teams)
+
+
 def player_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each in-form player's expected goals plus assists over the coming fixtures."""
     season = Season(spark, data_dir)

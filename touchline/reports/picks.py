@@ -5,6 +5,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.form.players import regular_players
+from touchline.functions.aggregates import strict_sum
+from touchline.functions.football import per_game, player_role
 from touchline.functions.ordering import highest_first
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import with_place
@@ -17,12 +20,14 @@ from touchline.reports.teams import (
     weakest_defences_ahead,
 )
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import PLAYER, TEAM
+from touchline.sources.tables import PLAYER, SEASON_PLAYERS, TEAM
 
 # The squad report takes three players a team, of those who played within the last 15 days.
 SQUAD_PLAYERS = 3
 ACTIVE_DAYS = 15
 
+DEFENSIVE_ROLES = ("GK", "D")
+
 Pick = Literal["lowest", "highest"]
 
 _SQUAD_COLUMNS = [
@@ -117,5 +122,29 @@ def player_projection(form: DataFrame, schedules: DataFrame, team_form: DataFram
     return with_place(materialize(projected), ["league"], order)
 
 
+def clean_sheet_picks(
+    rated_fixtures: DataFrame, players: DataFrame, teams: int = PICKED_TEAMS
+) -> DataFrame:
+    """The regular keepers and defenders of each league's teams that expect most clean sheets.
+
+    Goals conceded are taken as a Poisson count around the mean of the team's defence and the
+    opponent's attack at their venues. A team with an unrated fixture ahead isn't picked.
+    """
+    conceded = (F.col("defending_rating") + F.col("attack_of_team_against")) / 2
+    outlook = rated_fixtures.groupBy(TEAM).agg(
+        F.count("*").alias("fixtures"), strict_sum(F.exp(-conceded)).alias("expected_clean_sheets")
+    )
+    order = [highest_first("expected_clean_sheets"), "team"]
+    safest = top_n(outlook.dropna(), ["league"], order, teams, "team_place")
+    defence = SEASON_PLAYERS.distinct(
+        regular_players(players).where(player_role().isin(*DEFENSIVE_ROLES)),
+        F.col("team_title").alias("team"),
+        "player_name",
+        player_role().alias("player_role"),
+        per_game("minutes_played").alias("minutes_per_game"),
+    )
+    return defence.join(safest, TEAM)
+
+
 def _squad_order() -> list[Column]:
     return [highest_first("xtotal"), F.col("player_id")]

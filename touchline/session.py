@@ -34,6 +34,10 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one league, team or player a task may take before the group is split."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
@@ -41,7 +45,7 @@ def group_rows(spark: SparkSession) -> int:
 
 def table_buckets(spark: SparkSession) -> int:
     """How many buckets a new keyed table gets; by default one per core of the cluster."""
-    return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    return int(spark.conf.get(BUCKETS_SETTING, str(cores(spark))))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
