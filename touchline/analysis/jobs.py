@@ -13,65 +13,104 @@ from touchline.sources.warehouse import Warehouse
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's standings, beside the standings that expected points would give."""
+    """The standings by results, and by expected points.
+
+    A team far higher in the first than in the second has probably been lucky.
+    """
     return teams.league_table(Season(spark, data_dir).history())
 
 
 def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest and current runs of wins, unbeaten matches and clean sheets."""
+    """How long each team has kept winning, stayed unbeaten and kept clean sheets, now and at best.
+
+    A match with a missing score ends a run; a gap in the history doesn't.
+    """
     return teams.result_streaks(Season(spark, data_dir).history())
 
 
 def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home advantage by league and month, by league and overall, to judge the venue weight by."""
+    """How much better teams do at home, by month, by league and in all.
+
+    ``home_ratio`` is the measured counterpart of the fixed weight in ``weighted_team_form``.
+    """
     return teams.home_advantage(Season(spark, data_dir).played_matches())
 
 
 def comparable_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the teams that can be compared through played matches or shared players."""
+    """Sort teams into groups that are tied together by matches or by shared players.
+
+    Ratings from two different groups have nothing in common, and shouldn't be set against each
+    other.
+    """
     season = Season(spark, data_dir)
     return teams.comparable_groups(season.fixtures(), season.played_matches(), season.rosters())
 
 
 def per_90_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each regular's output per 90 minutes among players of the same role."""
+    """How each regular's rate of output compares with others in the role, at home and worldwide.
+
+    It brings out an attacking defender, who would never reach a leader board of all players.
+    """
     return players.per_90_percentiles(Season(spark, data_dir).season_players())
 
 
 def player_attack_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each team's attack runs through each player, and who makes up half of it."""
+    """Each player's part in their team's expected goals plus assists.
+
+    ``is_core`` marks the fewest players who account for half. Where they are few, one pick captures
+    much of the team's returns.
+    """
     return players.attack_shares(roster_totals(Season(spark, data_dir).rosters()).rows)
 
 
 def defence_leaks_by_role(
     spark: SparkSession, data_dir: str, *, season_start: date = SEASON_START
 ) -> DataFrame:
-    """Which kinds of player each defence concedes its chances to."""
+    """What each team has allowed this season to opposing forwards, midfielders and defenders.
+
+    It tells which kind of player to field against it.
+    """
     season = Season(spark, data_dir)
     return players.defence_leaks(season.logs_since(season_start), season.season_players())
 
 
 def finishing_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's goals against expected goals, by season and over the career so far."""
+    """Goals per expected goal, for each player and season.
+
+    Beside it are the season before and the career to date, to tell a good finisher from a lucky
+    year.
+    """
     return players.finishing_by_season(Season(spark, data_dir).logs())
 
 
 def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's distribution of output per appearance, to set shortlist thresholds by."""
+    """Estimated quantiles of output per appearance in each league.
+
+    One shortlist threshold is strict in a cautious league and lax in an open one; these show by how
+    much.
+    """
     return sketches.output_quantiles(Season(spark, data_dir).logs())
 
 
 def approx_active_players(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of who played, and estimate distinct players from those alone."""
+    """Estimated numbers of distinct players by month, by league and in all.
+
+    The monthly sketches are stored as ``monthly_player_sketches``, and can be merged into any other
+    total without reading the logs again.
+    """
     monthly = sketches.monthly_player_sketches(Season(spark, data_dir).logs())
     stored = Warehouse(spark, output).table("monthly_player_sketches").replace(monthly)
     return sketches.active_players(stored)
 
 
 def form_settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare form lengths and venue weights by how well they forecast a team's next match."""
+    """The forecast error of team form for several spans and venue weights.
+
+    Each match is foretold from those before it, so the row with the least error names the settings
+    to prefer.
+    """
     return backtests.form_settings_errors(Season(spark, data_dir).history())
 
 
@@ -82,7 +121,10 @@ def form_picks_backtest(
     season_start: date = SEASON_START,
     as_of: datetime = TABLES_AS_OF,
 ) -> DataFrame:
-    """Replay the season week by week to see whether the form leaders outscored the rest."""
+    """Week by week, the goals and assists of the form leaders beside those of everyone else.
+
+    It measures whether following recent form pays at all.
+    """
     weeks = Weeks.completed(season_start, as_of.date())
     return backtests.form_leader_returns(Season(spark, data_dir).logs(), weeks)
 
@@ -94,5 +136,9 @@ def fixture_picks_backtest(
     season_start: date = SEASON_START,
     as_of: datetime = TABLES_AS_OF,
 ) -> DataFrame:
-    """Replay the main report and both squad reports for every past week, and score their picks."""
+    """Week by week, what the picks of the main report and of both squad reports went on to deliver.
+
+    One row per league, week and report. The reports pick different numbers of players, so compare
+    them by ``returns_per_pick``.
+    """
     return replay.replay_pick_reports(Season(spark, data_dir, as_of), season_start)

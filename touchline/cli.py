@@ -51,6 +51,7 @@ def _database(path: str) -> Database:
 # The parameters whose option doesn't follow from the type of their default.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "output": {"required": True, "help": "the folder that holds the job's tables"},
+    "as_of": {"type": datetime.fromisoformat, "help": "the time to look from; default: now"},
     "run_id": {"help": "repeat a stopped run's id to skip the tables it finished"},
     "strict": {"action": "store_true", "help": "fail instead of leaving rejected input out"},
     "mirror": {"action": "store_true", "help": "the folder holds one HTML file per page"},
@@ -92,6 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, folder, save_to = (options.pop(name) for name in ("job", "input", "save"))
     if "site" in options:
         options["site"] = Site(options["site"], options.pop("season"))
+    if "as_of" in options:
+        options["as_of"] = options["as_of"] or datetime.now()
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)

@@ -1,6 +1,7 @@
 """The calendar that jobs use when the caller gives none.
 
-Nothing in the library reads the wall clock, so a job gives the same rows whenever it is run.
+No job reads the wall clock, so it gives the same rows whenever it is run. The command line passes
+the current time unless it is told another.
 """
 
 from datetime import date, datetime

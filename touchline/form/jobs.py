@@ -20,7 +20,11 @@ def team_form(
     *,
     matches: int = teams.FORM_MATCHES,
 ) -> DataFrame:
-    """Rate each team's attack and defence over its last matches, and store ``team_form``."""
+    """Store how many chances each team has lately made and allowed, as ``team_form``.
+
+    A rating adds the home average to the away average, so a run of home matches doesn't flatter a
+    team. It is null until the team has played at both.
+    """
     form = teams.team_form(Season(spark, data_dir).history(), matches)
     return Warehouse(spark, output).table("team_form").replace(form)
 
@@ -32,7 +36,11 @@ def weighted_team_form(
     matches: int = teams.WEIGHTED_FORM_MATCHES,
     weight: float = teams.VENUE_WEIGHT,
 ) -> DataFrame:
-    """Rate teams with extra weight on chances conceded at home and chances made away."""
+    """Team form over a longer span, in which the harder feats count for more.
+
+    Chances made away and chances allowed at home are multiplied by ``weight`` in the two ratings;
+    the totals and averages aren't weighted.
+    """
     return teams.weighted_team_form(Season(spark, data_dir).history(), matches, weight)
 
 
@@ -43,7 +51,11 @@ def schedule_strength(
     *,
     ahead: int = schedule.FIXTURES_AHEAD,
 ) -> DataFrame:
-    """Sum the ratings of each team's next opponents; store the schedules and the teams rejected."""
+    """Store how good each team's coming opponents are, as ``team_future_opponents_ratings``.
+
+    Ratings are summed, so more fixtures mean a higher score. A team that faces a name without form
+    is listed among the rejects instead.
+    """
     season = Season(spark, data_dir)
     with staged(schedule.schedule_totals(season.fixtures(), season.team_form(), ahead)) as totals:
         return schedule.screen_schedules(totals).store(Warehouse(spark, output), SCHEDULE_TABLE)
@@ -57,7 +69,11 @@ def venue_schedule_strength(
     as_of: datetime = TABLES_AS_OF,
     ahead: int = schedule.FIXTURES_AHEAD,
 ) -> DataFrame:
-    """Rate each team's coming fixtures by venue; store the schedules and the teams rejected."""
+    """Store schedules rated by where each match is played, as ``venue_schedules``.
+
+    It suits leagues whose teams differ greatly at home and away. Overdue fixtures don't count here,
+    and the team itself needs form as well as its opponents.
+    """
     season = Season(spark, data_dir)
     rated = schedule.venue_totals(season.fixtures(), season.weighted_team_form(), as_of, ahead)
     with staged(rated) as totals:
@@ -72,7 +88,11 @@ def player_form(
     as_of: datetime = TABLES_AS_OF,
     matches: int = players.FORM_MATCHES,
 ) -> DataFrame:
-    """Total each shortlisted player's last matches, and store ``player_form``."""
+    """Store what each shortlisted player has done in their latest matches, as ``player_form``.
+
+    The matches are the head of the player's log, even if they were for another club.
+    ``days_since_last_match`` shows whose form is out of date.
+    """
     form = Season(spark, data_dir, as_of).player_form(matches)
     return Warehouse(spark, output).table("player_form").replace(form)
 
@@ -85,7 +105,11 @@ def roster_player_form(
     as_of: datetime = TABLES_AS_OF,
     matches: int = players.ROSTER_FORM_MATCHES,
 ) -> DataFrame:
-    """Total the last matches of productive roster players; store the malformed roster rows."""
+    """Player form for the squad report, whose shortlist comes from the rosters.
+
+    One row per team and player. Roster rows whose figures can't be read are stored as
+    ``roster_player_form_rejects``.
+    """
     season = Season(spark, data_dir, as_of)
     malformed = players.roster_totals(season.rosters()).rejects
     Warehouse(spark, output).table("roster_player_form_rejects").replace(malformed)
@@ -93,7 +117,11 @@ def roster_player_form(
 
 
 def played_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one typed row per played match, and the home listings that fail a check."""
+    """Store each finished match once, with a real time and numeric scores.
+
+    The ratings and models all start from these rows. A listing that can't be trusted goes to the
+    rejects with its reason.
+    """
     with staged(judge_listings(Season(spark, data_dir).fixtures())) as judged:
         return screen_listings(judged).store(Warehouse(spark, output), "played_matches")
 
@@ -101,19 +129,30 @@ def played_matches(spark: SparkSession, data_dir: str, output: str | None = None
 def rolling_team_form(
     spark: SparkSession, data_dir: str, *, matches: int = teams.FORM_MATCHES
 ) -> DataFrame:
-    """Trace each team's ratings after every match of the season."""
+    """Each team's two ratings as they stood after each of its matches.
+
+    It shows whether a team is rising or falling. The row of its last match equals its
+    ``team_form``.
+    """
     return rolling.rolling_team_form(Season(spark, data_dir).history(), matches)
 
 
 def rolling_player_form(
     spark: SparkSession, data_dir: str, *, matches: int = players.FORM_MATCHES
 ) -> DataFrame:
-    """Trace every player's form through their whole career."""
+    """Each player's recent totals, and days of rest, at every entry of their log.
+
+    It covers all players and seasons, for charting a career or seeing how long spells of form last.
+    """
     return rolling.rolling_player_form(Season(spark, data_dir).logs(), matches)
 
 
 def prematch_form(
     spark: SparkSession, data_dir: str, *, matches: int = teams.FORM_MATCHES
 ) -> DataFrame:
-    """Attach to every played match both teams' form as it stood before kickoff."""
+    """For each played match, what was known of both teams when it began.
+
+    Only strictly earlier matches count, so the rows can test or train a forecast without leaking
+    its answer.
+    """
     return rolling.prematch_form(materialize(Season(spark, data_dir).played_matches()), matches)

@@ -14,36 +14,56 @@ from touchline.sources.warehouse import Warehouse
 
 
 def match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn venue form into win, draw and clean-sheet chances for every unplayed match."""
+    """The chance of each result, and of each side's clean sheet, in the matches still to be played.
+
+    It needs no training, only both teams' weighted form; a match without that is left out.
+    """
     season = Season(spark, data_dir)
     return odds.match_odds(season.fixtures(), season.weighted_team_form())
 
 
 def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's most productive fifteen under the role quotas and three players per team."""
+    """The legal fifteen-player squad with the highest output per game in each league.
+
+    The answer is exact. A league whose players can't fill the quotas gets no row.
+    """
     return squad.best_squads(Season(spark, data_dir).season_players())
 
 
 def opponent_adjusted_ratings(
     spark: SparkSession, data_dir: str, *, adjustments: int = adjusted.ADJUSTMENTS
 ) -> DataFrame:
-    """Rate attacks and defences allowing for the strength of the opponents faced."""
+    """Season-long attack and defence ratings that discount easy fixtures.
+
+    1 is the league's average, and a higher defence is worse. Plain form can't tell a good team from
+    one that has met bad ones.
+    """
     return adjusted.adjusted_ratings(Season(spark, data_dir).played_matches(), adjustments)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry a results-based strength rating for every team through the season, week by week."""
+    """Each team's Elo rating now, and at its peak.
+
+    It goes by results alone, which makes it a check on the ratings that go by expected goals.
+    """
     return elo.elo_ratings(Season(spark, data_dir).played_matches())
 
 
 def team_goal_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit each league's scoring model, and store its factors as ``team_goal_factors``."""
+    """Store the factors of a Poisson model of each league's goals, as ``team_goal_factors``.
+
+    Multiplying them gives the goals to expect in any pairing, even one that hasn't been played.
+    """
     factors = goals.goal_factors(Season(spark, data_dir).played_matches())
     return Warehouse(spark, output).table("team_goal_factors").replace(factors)
 
 
 def fit_rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per league how to weigh expected goals against expected assists."""
+    """The weights of expected goals and assists that best explain each league's actual returns.
+
+    The errors with them and with the attacking rating's fixed weights show whether a change is
+    worth making.
+    """
     return weights.rating_weights(Season(spark, data_dir).logs())
 
 
@@ -54,7 +74,11 @@ def match_result_model(
     *,
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn the chances of a home win, draw and away win, and score the held-out matches."""
+    """Train a model of match results, and give its three chances for each held-out match.
+
+    A team without earlier matches is taken as average. The loss is reported beside that of always
+    guessing the usual shares.
+    """
     played = Season(spark, data_dir).played_matches()
     return results.forecast_results(played, holdout_start, Warehouse(spark, output))
 
@@ -66,7 +90,10 @@ def player_output_forecast(
     *,
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
-    """Forecast a player's expected goals plus assists in each held-out appearance."""
+    """Train a model of a player's next output, and give its forecast for each held-out match.
+
+    ``baseline`` is the six-match average that the reports use, and that the model has to beat.
+    """
     logs = Season(spark, data_dir).logs()
     return forecasts.forecast_output(logs, holdout_start, Warehouse(spark, output))
 
@@ -78,7 +105,10 @@ def playing_time_model(
     *,
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn the chance that a player who appears will last an hour, to flag rotation risks."""
+    """Train a model of who lasts an hour, and give that chance for each held-out appearance.
+
+    A player who is often taken off early earns fewer points, however good their rates are.
+    """
     logs = Season(spark, data_dir).logs()
     return forecasts.forecast_playing_time(logs, holdout_start, Warehouse(spark, output))
 
@@ -86,12 +116,19 @@ def playing_time_model(
 def similar_players(
     spark: SparkSession, data_dir: str, *, count: int = styles.SIMILAR_PLAYERS
 ) -> DataFrame:
-    """Find for every regular the most similar players in any league, as possible replacements."""
+    """Each regular's nearest look-alikes in any league, by five rates per 90 minutes.
+
+    It suggests whom to buy when a player is injured or too dear. The search is exact.
+    """
     return styles.similar_players(Season(spark, data_dir).season_players(), count)
 
 
 def player_style_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cluster the regulars of all leagues into six playing styles."""
+    """Give every regular one of six playing styles, found by k-means.
+
+    The scaling and the centres are stored, so that ``styles.assign_styles`` can place new players
+    without fitting again.
+    """
     return styles.cluster_styles(Season(spark, data_dir).season_players(), Warehouse(spark, output))

@@ -37,7 +37,12 @@ def run_ingestion(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Turn the saved pages into the four raw tables, and summarise what was stored."""
+    """Build the four raw tables from the crawl archive.
+
+    The archive is decoded once for all of them. The result counts, per table and league, the rows
+    and the players or teams that were stored, which is the quickest way to spot a league that went
+    missing.
+    """
     run = Run(spark, output, run_id)
     ingestion.store_raw_tables(run, SITE_PAGES.read(spark, data_dir), site, strict)
     return ingestion.raw_table_summary(run)
@@ -52,7 +57,11 @@ def run_transformation(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Derive the three form tables from raw tables or an ingestion's output, and summarise them."""
+    """Build the team form, schedule and player form tables from the raw ones.
+
+    The result gives, per table and league, the rows stored, how many lack their main score, and the
+    sum of the others, for comparing one run with the last.
+    """
     run = Run(spark, output, run_id)
     transformation.store_form_tables(run, Season(spark, data_dir, as_of), strict)
     return transformation.form_table_summary(run)
@@ -68,7 +77,11 @@ def refresh_pages_to_picks(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """The whole refresh, from pages through seven tables to four reports; returns the picks."""
+    """Run ingestion, transformation and the four main reports in one go.
+
+    This is the job to schedule after every crawl. The reports are computed from the stored tables,
+    so they always agree with them. It returns ``fixture_picks``.
+    """
     run = Run(spark, output, run_id)
     ingestion.store_raw_tables(run, SITE_PAGES.read(spark, data_dir), site, strict)
     transformation.store_form_tables(run, Season(spark, run.warehouse.root, as_of), strict)
@@ -85,7 +98,11 @@ def squad_update_from_pages(
     as_of: datetime = CRAWL_AS_OF,
     run_id: str | None = None,
 ) -> DataFrame:
-    """From saved pages to weighted form, venue schedules and the squad report, which it returns."""
+    """Produce the squad report and its companion tables directly from a crawl.
+
+    It goes by rosters, weighted form and venue schedules, and so needs none of the tables of the
+    main refresh. It returns ``squad_picks``.
+    """
     run = Run(spark, output, run_id)
     reporting.store_squad_reports(run, SITE_PAGES.read(spark, data_dir), site, as_of)
     return run.read("squad_picks")
@@ -98,9 +115,10 @@ def export_form_to_database(
     database: Database | None = None,
     as_of: datetime = TABLES_AS_OF,
 ) -> DataFrame:
-    """Publish the three form tables to a SQL database, and read the schedules back from it.
+    """Copy the three form tables to a SQL database, for dashboards that can't read Parquet.
 
-    If neither ``database`` nor the session names one, a local session uses an embedded database.
+    The result is the schedule table as the database gives it back. If neither ``database`` nor the
+    session names one, a local session uses an embedded database.
     """
     database = database or Database.of_session(spark)
     run = Run(spark)
@@ -112,7 +130,11 @@ def export_form_to_database(
 
 
 def upsert_fixtures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feed of results, corrections and moved kickoffs into the stored fixtures."""
+    """Fold a batch of fixture changes into the stored fixtures.
+
+    A change wins only if it was made after the stored row, so old or repeated ones do no harm. The
+    result is the whole table, with a ``merge_action`` saying what happened to each row.
+    """
     season = Season(spark, data_dir)
     table = fixture_feed.fixture_table(Warehouse(spark, output), season.fixtures())
     before = table.read()
@@ -121,7 +143,11 @@ def upsert_fixtures(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def fixture_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every fixture's history of kickoffs and scores, with the period each version held."""
+    """Record how each fixture's kickoff and score have changed over time.
+
+    One row per version, from ``valid_from`` to ``valid_to``, which answers what the fixture list
+    said at any past moment. A change that alters neither makes no version.
+    """
     season = Season(spark, data_dir)
     history = fixture_feed.version_history(season.fixtures(), season.fixture_updates())
     return Warehouse(spark, output).table("fixture_versions").replace(history)
@@ -130,7 +156,11 @@ def fixture_versions(spark: SparkSession, data_dir: str, output: str | None = No
 def refresh_schedule_strength(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored schedule ratings up to date, recomputing only the teams with updates."""
+    """Re-rate just the teams whose fixtures the feed has touched.
+
+    It is much cheaper than a whole transformation when few teams have news. The result is the whole
+    schedule table; ``changed`` marks the teams whose coming opponents are now different.
+    """
     season = Season(spark, data_dir)
     fixtures, updates = season.fixtures(), season.fixture_updates()
     warehouse = Warehouse(spark, output)
@@ -147,7 +177,11 @@ def refresh_schedule_strength(
 def merge_crawled_players(
     spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Upsert freshly crawled season totals into the stored players, keeping all the others."""
+    """Update the stored season totals from a crawl that may cover only some leagues.
+
+    Unlike ``ingest_players`` it removes nobody, so a rejected page leaves its league as it was. The
+    result is the whole table, with a ``merge_action`` for each row.
+    """
     warehouse = Warehouse(spark, output)
     first_rows = SEASON_PLAYERS.distinct(Season(spark, data_dir).season_players())
     table, crawled = concurrently(
@@ -162,7 +196,11 @@ def merge_crawled_players(
 def replace_crawled_history(
     spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Replace the stored history of just those leagues that were crawled anew."""
+    """Swap in new match histories league by league, where the crawl is fresher.
+
+    A history has only positions to identify its matches by, so old and new rows are never mixed
+    within a league. The result is the whole table, with each row's ``origin``.
+    """
     warehouse = Warehouse(spark, output)
     history = TEAM_PAST_MATCHES.distinct(Season(spark, data_dir).history())
     first_rows = history.withColumn("origin", F.lit("stored"))
@@ -179,7 +217,11 @@ def replace_crawled_history(
 def player_total_changes(
     spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Compare successive crawls of each league page to show what every player added in between."""
+    """Turn repeated fetches of a league page into each player's gains from one to the next.
+
+    The site publishes only running totals; their differences show new matches and quiet corrections
+    alike. Unsound fetches are passed over, and unchanged players get no row.
+    """
     return recrawl.total_changes(SITE_PAGES.read(spark, data_dir), site)
 
 
@@ -190,7 +232,11 @@ def archive_player_matches(
     *,
     seasons: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Rewrite the match logs, or some seasons of them, as a typed archive, and summarise it."""
+    """Store the match logs once each, with real dates and a folder for every season.
+
+    A study of one season then reads only that folder, and ``seasons`` rewrites some without
+    touching the others. The result summarises the archive by season and league.
+    """
     table = Warehouse(spark, output).table("player_match_archive")
     archive.write_archive(table, Season(spark, data_dir).logs(), seasons)
     return archive.archive_summary(archive.read_archive(table))

@@ -17,7 +17,10 @@ from touchline.sources.warehouse import Warehouse
 def page_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Validate every current page; store the unusable ones, HTML and all, with a reason."""
+    """Store the current pages that ingestion couldn't use, with their HTML and the reason.
+
+    It checks every page, needed or not, so a change in the site shows up before it costs any rows.
+    """
     unusable = pages.unusable_pages(SITE_PAGES.read(spark, data_dir), site)
     return Warehouse(spark, output).table("page_quarantine").replace(unusable).drop("html")
 
@@ -25,12 +28,20 @@ def page_quarantine(
 def payload_field_drift(
     spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Profile the keys and JSON types of all payloads ever fetched, to notice layout changes."""
+    """When, and how often, each key has been seen with each JSON type.
+
+    All successful fetches count. A key that stops appearing, or a type that starts, means that the
+    site has changed.
+    """
     return pages.field_drift(SITE_PAGES.read(spark, data_dir), site)
 
 
 def cast_roster_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Type the rosters' text figures; store the sound rows and set the faulty ones aside."""
+    """Read the rosters' figures as numbers, and name in ``bad_fields`` those that aren't.
+
+    Sound rows are stored as ``typed_rosters``, and the others beside it with their original text,
+    so that they can be mended.
+    """
     warehouse = Warehouse(spark, output)
     rosters = audits.screen_rosters(Season(spark, data_dir).rosters())
     sound = rosters.store(warehouse, "typed_rosters").withColumn("bad_fields", F.array())
@@ -38,31 +49,49 @@ def cast_roster_metrics(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the raw match tables per league for repeats, gaps and incomplete rows."""
+    """Count the copies, missing positions and incomplete rows of the match tables by league.
+
+    It explains why a league has many null ratings, and shows a load that went wrong.
+    """
     season = Season(spark, data_dir)
     return audits.audit_raw_tables(season.logs(), season.history(), season.fixtures())
 
 
 def fixture_mirror_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find matches that aren't listed alike by both of their teams."""
+    """The matches on which the two teams' fixture lists disagree.
+
+    A match is ``one_sided`` if only one lists it, in ``conflict`` if their results differ, and
+    otherwise ``ambiguous``.
+    """
     return audits.mirror_problems(Season(spark, data_dir).fixtures())
 
 
 def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find fixture team names that match no rated team, and suggest the team that was meant."""
+    """The names in fixture lists that belong to no team with form, each with its likely spelling.
+
+    One such name is enough to reject a team's schedule. A suggestion is at most two edits away,
+    case and outer spaces aside.
+    """
     season = Season(spark, data_dir)
     return reconcile.unknown_team_names(season.fixtures(), season.history())
 
 
 def corrected_schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the schedules after correcting misspelt opponents, so a typing error rejects no team."""
+    """The schedules as they would be rated if misspelt opponents were put right.
+
+    It wins back most of the teams that ``schedule_strength`` rejects, at the small risk of a wrong
+    guess.
+    """
     season = Season(spark, data_dir)
     fixtures = reconcile.with_corrected_names(season.fixtures(), season.history())
     return screen_schedules(schedule_totals(fixtures, season.team_form())).rows
 
 
 def reconcile_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each team's history and fixture list agree on matches played and goals."""
+    """Each team's matches and goals by the league page, beside those by its own page.
+
+    The two are loaded separately, so where they don't agree one of them is stale or has lost rows.
+    """
     season = Season(spark, data_dir)
     return reconcile.team_results(season.history(), season.fixtures())
 
@@ -70,6 +99,10 @@ def reconcile_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_player_totals(
     spark: SparkSession, data_dir: str, *, season_start: date = SEASON_START
 ) -> DataFrame:
-    """Find players whose season totals disagree with the sum of their match logs."""
+    """The players for whom the season totals and the match log tell different stories.
+
+    The shortlist rests on the first and form on the second, so either fault can put the wrong
+    player in a report.
+    """
     season = Season(spark, data_dir)
     return reconcile.player_total_problems(season.season_players(), season.logs_since(season_start))

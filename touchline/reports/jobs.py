@@ -18,7 +18,11 @@ from touchline.sources.scratch import materialize
 def fixture_picks(
     spark: SparkSession, data_dir: str, *, teams: int = team_reports.PICKED_TEAMS
 ) -> DataFrame:
-    """The main report: in-form players from each league's teams that face the weakest defences."""
+    """Whom to buy: the shortlisted players of each league's teams with the softest defences ahead.
+
+    This is the main report. It lists all such players by recent expected goals plus assists, with
+    their coming opponents.
+    """
     season = Season(spark, data_dir)
     schedules, form = concurrently(spark, season.schedules, season.player_form)
     return picks.fixture_picks(schedules, form, teams)
@@ -34,7 +38,11 @@ def squad_picks(
     days: int = picks.ACTIVE_DAYS,
     pick: picks.Pick = "lowest",
 ) -> DataFrame:
-    """The squad report: recently active players from the teams facing the weakest defences."""
+    """A few active players from each team with soft defences ahead, judged by venue.
+
+    Players who haven't appeared for ``days`` are passed over, as likely injured or dropped. By
+    default each team's lowest shortlisted players are listed; see ``pick``.
+    """
     season = Season(spark, data_dir, as_of)
     schedules, form = concurrently(spark, season.venue_schedules, season.roster_player_form)
     return picks.squad_picks(schedules, form, teams, players, days, pick)
@@ -43,7 +51,10 @@ def squad_picks(
 def squad_picks_best(
     spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
-    """The best three active players from each of the five teams facing the weakest defences."""
+    """The squad report cut down to five teams, and to the three highest players of each.
+
+    It gives fifteen names per league at most, which is about one squad's worth.
+    """
     teams = team_reports.BEST_SQUAD_TEAMS
     return squad_picks(spark, data_dir, as_of=as_of, teams=teams, pick="highest")
 
@@ -55,7 +66,10 @@ def clean_sheet_picks(
     as_of: datetime = TABLES_AS_OF,
     teams: int = team_reports.PICKED_TEAMS,
 ) -> DataFrame:
-    """Keepers and defenders from each league's teams that can expect the most clean sheets."""
+    """Keepers and defenders from each league's teams that can expect the most clean sheets.
+
+    The other reports go by goals and assists, and so seldom name anyone for the back of a squad.
+    """
     season = Season(spark, data_dir)
     coming = next_upcoming_fixtures(season.fixtures(), as_of)
     rated = with_venue_ratings(coming, season.weighted_team_form())
@@ -63,7 +77,11 @@ def clean_sheet_picks(
 
 
 def player_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each in-form player's expected goals plus assists over the coming fixtures."""
+    """One number per player for what form and fixtures together promise.
+
+    It lets a good player with hard fixtures be weighed against a fair one with easy ones, which the
+    picks can't do.
+    """
     season = Season(spark, data_dir)
     inputs = concurrently(spark, season.player_form, season.schedules, season.team_form)
     return picks.player_projection(*inputs)
@@ -72,26 +90,38 @@ def player_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_leaders(
     spark: SparkSession, data_dir: str, *, leaders: int = boards.FORM_LEADERS
 ) -> DataFrame:
-    """Each league's best players by expected goals plus assists over their last matches."""
+    """Each league's leader board of recent expected goals plus assists, whatever lies ahead.
+
+    A player with a missing figure is placed first, to be looked into rather than overlooked.
+    """
     return boards.form_leaders(Season(spark, data_dir).player_form(), leaders)
 
 
 def world_form_leaders(
     spark: SparkSession, data_dir: str, *, leaders: int = boards.FORM_LEADERS
 ) -> DataFrame:
-    """The players in the best form across all leagues together."""
+    """One leader board of recent form for all leagues at once.
+
+    Each player appears once, and only with complete figures.
+    """
     return boards.world_form_leaders(Season(spark, data_dir).player_form(), leaders)
 
 
 def rank_in_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each team's in-form players from the most to the least productive."""
+    """Each shortlisted player's standing among their team-mates by recent output.
+
+    It shows whom a team's attack currently favours, once the team itself has been chosen.
+    """
     return boards.rank_in_team(Season(spark, data_dir).player_form())
 
 
 def per_game_leaders(
     spark: SparkSession, data_dir: str, *, leaders: int = boards.PER_GAME_LEADERS
 ) -> DataFrame:
-    """Each league's best regular players by season expected goals plus assists per game."""
+    """Each league's leader board of output per game over the whole season.
+
+    It is steadier than recent form. Players with three games or fewer are left out.
+    """
     return boards.per_game_leaders(Season(spark, data_dir).season_players(), leaders)
 
 
@@ -102,19 +132,29 @@ def attacking_leaders(
     leaders: int = boards.ATTACKING_LEADERS,
     goal_weight: float = GOAL_WEIGHT,
 ) -> DataFrame:
-    """Each league's best attackers of the season, valuing expected goals above assists."""
+    """Each league's leader board of total season output, with goals weighted up.
+
+    Being a total, it favours those who play often as well as well.
+    """
     return boards.attacking_leaders(Season(spark, data_dir).season_players(), leaders, goal_weight)
 
 
 def best_defences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's recent form, ranked from the best defence and from the worst."""
+    """The team form table with each team's rank by chances allowed, from either end.
+
+    The top suggests where to buy defenders, and the bottom whom attackers want to meet. Unrated
+    teams come last both ways.
+    """
     return team_reports.best_defences(materialize(Season(spark, data_dir).team_form()))
 
 
 def weakest_attacks_ahead(
     spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
-    """Rank teams by how weak the attacks, and the defences, of their coming opponents are."""
+    """The venue schedules with each team's rank by the attacks, and by the defences, it will meet.
+
+    The first rank is for choosing defenders and the second for choosing attackers.
+    """
     schedules = materialize(Season(spark, data_dir, as_of).venue_schedules())
     return team_reports.weakest_attacks_ahead(schedules)
 
@@ -122,7 +162,10 @@ def weakest_attacks_ahead(
 def easiest_known_schedules(
     spark: SparkSession, data_dir: str, *, teams: int = team_reports.PICKED_TEAMS
 ) -> DataFrame:
-    """Each league's easiest schedules, without letting unrated ones crowd them out."""
+    """Each league's teams with the softest defences ahead, unrated schedules coming last.
+
+    Early in a season many schedules are unrated, and would otherwise fill all the places.
+    """
     schedules = Season(spark, data_dir).schedules()
     return team_reports.easiest_schedules(schedules, teams, unrated_first=False)
 
@@ -130,7 +173,11 @@ def easiest_known_schedules(
 def fixture_ticker(
     spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
-    """Every team's remaining fixtures, flagging overdue matches and unknown opponents."""
+    """The rest of each team's season, fixture by fixture, with how each opponent rates.
+
+    Nothing is rejected here: a match that should have been played or an opponent that isn't known
+    is marked instead.
+    """
     season = Season(spark, data_dir)
     return fixtures.fixture_ticker(season.fixtures(), season.team_form(), as_of)
 
@@ -138,12 +185,20 @@ def fixture_ticker(
 def blank_and_double_weeks(
     spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
-    """The coming weeks in which a team has no match, or more than one."""
+    """Warn of the coming weeks in which a team doesn't play exactly once.
+
+    Its players then score nothing, or twice over. A week in which the whole league rests isn't
+    reported.
+    """
     return fixtures.blank_and_double_weeks(Season(spark, data_dir).fixtures(), as_of)
 
 
 def record_against_next_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every player has fared in past meetings with their team's next opponent."""
+    """Each player's head-to-head totals against the team they face next.
+
+    Only league matches between those two teams count, from any season. A player who has never met
+    them gets zeros.
+    """
     season = Season(spark, data_dir)
     return fixtures.record_against_next_opponent(
         season.season_players(), season.fixtures(), season.logs()
@@ -151,13 +206,19 @@ def record_against_next_opponent(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def union_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One watch list of the season shortlist and the roster shortlist, overlaps kept."""
+    """Everyone whom either shortlist follows, with the ``origin`` of each entry.
+
+    Entries aren't merged, so the two rules can be compared player by player.
+    """
     season = Season(spark, data_dir)
     return shortlists.watch_list(season.season_shortlist(), season.roster_shortlist())
 
 
 def shortlist_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's shortlisted players under both rules, and the time a crawl of them needs."""
+    """How many players each shortlist holds per league, and how long their pages take to crawl.
+
+    It shows the cost of a crawl before it starts. A league with nobody shortlisted gets zeros.
+    """
     season = Season(spark, data_dir)
     leagues = season.season_players().select("league").union(season.rosters().select("league"))
     return shortlists.shortlist_sizes(union_shortlists(spark, data_dir), leagues)

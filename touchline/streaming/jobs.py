@@ -28,7 +28,11 @@ from touchline.streaming.sink import Sink
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Keep the players current as pages arrive, holding on to each league's last good load."""
+    """Maintain ``live_player`` from league pages as the crawler saves them.
+
+    A league changes only for a newer page that is sound, so a broken page leaves its players as
+    they were.
+    """
     warehouse = Warehouse(spark, output)
     fetches = SITE_PAGES.stream(spark, data_dir)
     crawl.follow_players(fetches, Sink(warehouse), site).awaitTermination()
@@ -38,7 +42,10 @@ def stream_page_ingest(
 def stream_crawl_health(
     spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Watch the crawl hour by hour: successes, throttling, failures and volume per kind of page."""
+    """Maintain ``crawl_health``: fetches by outcome, and their bytes, per hour and kind of page.
+
+    A rise in throttled fetches is the sign to slow the crawler down.
+    """
     warehouse = Warehouse(spark, output)
     fetches = SITE_PAGES.stream(spark, data_dir)
     crawl.follow_health(fetches, Sink(warehouse), site).awaitTermination()
@@ -48,14 +55,20 @@ def stream_crawl_health(
 def stream_crawl_outages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Gather each URL's failed fetches into outages, to show which pages went stale and when."""
+    """Maintain ``crawl_outages``: the spells in which fetches of a URL kept failing.
+
+    Failures at most half an hour apart belong together, so a late one can join two spells into one.
+    """
     warehouse = Warehouse(spark, output)
     crawl.follow_outages(SITE_PAGES.stream(spark, data_dir), Sink(warehouse)).awaitTermination()
     return warehouse.table(crawl.CRAWL_OUTAGES).read()
 
 
 def stream_team_form(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each team's six-match ratings current as played matches arrive, in any order."""
+    """Maintain ``live_team_form`` as played matches come in.
+
+    Once it has caught up, it equals ``team_form`` over the same rows.
+    """
     warehouse = Warehouse(spark, output)
     history = TEAM_PAST_MATCHES.stream(spark, data_dir)
     form.follow_team_form(history, Sink(warehouse)).awaitTermination()
@@ -63,7 +76,11 @@ def stream_team_form(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def stream_player_form(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every player's form current as appearances arrive, late and repeated ones included."""
+    """Maintain ``live_player_form`` as appearances come in.
+
+    It covers all players, not just a shortlist, and takes their latest matches by date rather than
+    by position in the log.
+    """
     warehouse = Warehouse(spark, output)
     logs = PLAYER_MATCHES.stream(spark, data_dir)
     form.follow_player_form(logs, Sink(warehouse)).awaitTermination()
@@ -73,7 +90,10 @@ def stream_player_form(spark: SparkSession, data_dir: str, output: str | None =
 def stream_fixture_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Apply the live feed of fixture changes to the stored fixture table as they arrive."""
+    """Maintain ``team_match_data`` from the feed of fixture changes.
+
+    Each row keeps the ``update_id`` that it came from, or null if no change has displaced it.
+    """
     warehouse, season = Warehouse(spark, output), Season(spark, data_dir)
     updates = FIXTURE_UPDATES.stream(spark, data_dir)
     fixtures.follow_fixtures(updates, season.fixtures(), Sink(warehouse)).awaitTermination()
@@ -83,7 +103,11 @@ def stream_fixture_upsert(
 def stream_live_picks(
     spark: SparkSession, data_dir: str, output: str | None = None, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
-    """Keep the main report current while results and postponements change the schedules."""
+    """Maintain ``live_picks``, the main report, from the feed of fixture changes.
+
+    A result or a postponement alters who has the easiest run-in well before the next crawl would
+    show it.
+    """
     warehouse, season = Warehouse(spark, output), Season(spark, data_dir, as_of)
     updates = FIXTURE_UPDATES.stream(spark, data_dir)
     fixtures.follow_picks(
@@ -95,7 +119,11 @@ def stream_live_picks(
 def stream_result_confirmation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Confirm each result in the home team's feed against the away team's report of the match."""
+    """Maintain ``result_confirmations``: whether the away team's feed backs each home result.
+
+    A result is ``confirmed``, ``disputed`` or ``unconfirmed``, and a late report can still change
+    that.
+    """
     warehouse = Warehouse(spark, output)
     updates = FIXTURE_UPDATES.stream(spark, data_dir)
     results.follow_confirmations(updates, Sink(warehouse)).awaitTermination()
@@ -105,7 +133,10 @@ def stream_result_confirmation(
 def stream_result_surprises(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Raise an alert when a result shows a team far above or below its recent attacking form."""
+    """Append to ``result_surprises`` each result that is far from the team's usual attack.
+
+    The margin is one expected goal either way. An alert is written once and never taken back.
+    """
     warehouse = Warehouse(spark, output)
     updates = FIXTURE_UPDATES.stream(spark, data_dir)
     with staged(Season(spark, data_dir).team_form()) as usual:
