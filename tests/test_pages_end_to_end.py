@@ -32,10 +32,6 @@ def stored_rejects(warehouse, name: str) -> list[tuple]:
     return sorted(tuple(row) for row in warehouse.table(name).read().collect())
 
 
-def rejects_of(plain: PlainCrawl, kind: str) -> list[tuple]:
-    return sorted(reject for reject in plain.rejects if reject[0].startswith(f"{SITE}/{kind}/"))
-
-
 def report_from(data_dir: str, name: str, **inputs: list[dict]) -> list[dict]:
     """A report's SQL definition over crawled rows, as of the end of the crawl."""
     connection = duckdb_over(data_dir)
@@ -59,22 +55,22 @@ def test_extract_embedded_json(spark, data_dir, plain):
 
 def test_ingest_players(spark, data_dir, plain, warehouse):
     assert_same_rows(ingest.ingest_players(spark, data_dir, warehouse.root), plain.players())
-    assert stored_rejects(warehouse, "player_rejects") == rejects_of(plain, "league")
+    assert stored_rejects(warehouse, "player_rejects") == sorted(plain.rejects)
 
 
 def test_ingest_team_history(spark, data_dir, plain, warehouse):
     assert_same_rows(ingest.ingest_team_history(spark, data_dir, warehouse.root), plain.history())
-    assert stored_rejects(warehouse, "team_past_matches_rejects") == rejects_of(plain, "league")
+    assert stored_rejects(warehouse, "team_past_matches_rejects") == sorted(plain.rejects)
 
 
 def test_ingest_fixtures(spark, data_dir, plain, warehouse):
     assert_same_rows(ingest.ingest_fixtures(spark, data_dir, warehouse.root), plain.fixtures())
-    assert stored_rejects(warehouse, "team_match_data_rejects") == rejects_of(plain, "team")
+    assert stored_rejects(warehouse, "team_match_data_rejects") == sorted(plain.rejects)
 
 
 def test_ingest_team_rosters(spark, data_dir, plain, warehouse):
     assert_same_rows(ingest.ingest_team_rosters(spark, data_dir, warehouse.root), plain.rosters())
-    assert stored_rejects(warehouse, "team_rosters_rejects") == rejects_of(plain, "team")
+    assert stored_rejects(warehouse, "team_rosters_rejects") == sorted(plain.rejects)
     for row in warehouse.table("team_rosters").read().dropDuplicates(["team"]).collect():
         _, _, first = pages.raw_records(plain.current[team_url(row.team)], "roster")[0]
         assert row.fields.keys() == first.keys()
@@ -83,7 +79,7 @@ def test_ingest_team_rosters(spark, data_dir, plain, warehouse):
 def test_ingest_player_matches(spark, data_dir, plain, warehouse):
     loaded = ingest.ingest_player_matches(spark, data_dir, warehouse.root)
     assert_same_rows(loaded, plain.recent_matches(plain.shortlist(), 6))
-    assert stored_rejects(warehouse, "player_recent_matches_rejects") == rejects_of(plain, "player")
+    assert stored_rejects(warehouse, "player_recent_matches_rejects") == sorted(plain.rejects)
     sizes = Counter(player["league"] for player in plain.shortlist())
     assert dict(warehouse.table("shortlist_size").read().collect()) == sizes
 

@@ -25,6 +25,8 @@ from touchline.sources.database import Database
 from touchline.sources.site import DEFAULT_SITE, Site
 from touchline.streaming import jobs as streaming
 
+ROWS_SHOWN = 50
+
 Job = Callable[..., DataFrame]
 
 
@@ -102,4 +104,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save_to:
         result.write.parquet(save_to)
     else:
-        result.show(truncate=False)
+        ranked = [name for name in ("league", "place") if name in result.columns]
+        (result.orderBy(ranked) if "place" in ranked else result).show(ROWS_SHOWN, truncate=False)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.embedded import script_payload, scripts
 from touchline.operators.top import top_n
-from touchline.session import cores
+from touchline.session import parallelism
 from touchline.sources.site import DEFAULT_SITE, HTTP_OK, Site
 
 
@@ -23,7 +23,7 @@ def all_pages(fetches: DataFrame) -> DataFrame:
 
     HTML compresses some twentyfold, so even a small file is a lot of decoding for one task.
     """
-    tasks, pages = cores(fetches.sparkSession), fetches.where(succeeded())
+    tasks, pages = parallelism(fetches.sparkSession), fetches.where(succeeded())
     return pages.repartition(tasks, "fetch_id") if pages.rdd.getNumPartitions() < tasks else pages
 
 

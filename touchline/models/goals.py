@@ -6,6 +6,7 @@ it unique.
 """
 
 import logging
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -102,8 +103,8 @@ def _conjugate_gradients(
 def _across_cluster(rows: DataFrame) -> DataFrame:
     """Improve all attacks, then all defences, then the league's two coefficients, until settled.
 
-    Team steps are over-relaxed by the factor that is best for a league of loosely linked
-    divisions. That needs some forty steps there, instead of some two hundred.
+    A well-mixed league settles in some ten steps, and one of loosely linked divisions in some two
+    hundred. So once progress slows, team steps are over-relaxed, which brings that down to fifty.
     """
     sides = materialize(
         appearances(rows).select(
@@ -121,9 +122,10 @@ def _across_cluster(rows: DataFrame) -> DataFrame:
     fit = lookup(teams.drop("goals"), leagues, ["league"])
     fit = materialize(fit.withColumns(dict.fromkeys(("home", "attack", "defence"), F.lit(0.0))))
 
+    moved, relaxed = math.inf, False
     for steps in range(1, MAX_STEPS + 1):
-        attacked = _team_step(fit.withColumn("moved", F.lit(0.0)), sides, "attack")
-        defended = _team_step(attacked, sides, "defence")
+        attacked = _team_step(fit.withColumn("moved", F.lit(0.0)), sides, "attack", relaxed)
+        defended = _team_step(attacked, sides, "defence", relaxed)
         leagues = materialize(_league_step(defended))
         fit = (
             defended.drop("base", "home", "moved")
@@ -131,14 +133,16 @@ def _across_cluster(rows: DataFrame) -> DataFrame:
             .withColumns({n: F.col(n) - F.col(f"{n}_shift") for n in ("attack", "defence")})
             .select(fit.columns)
         )
-        if leagues.where(F.col("moved") >= TOLERANCE).isEmpty():
+        moved_before, moved = moved, leagues.agg(F.max("moved")).first()[0]
+        relaxed = relaxed or moved > moved_before / 2
+        if moved < TOLERANCE:
             logger.info("the goal model of the largest leagues settled after %d steps", steps)
             factors = (F.exp(coefficient).alias(name) for coefficient, name in _FACTORS.items())
             return fit.select(*TEAM, "matches", *factors)
     raise RuntimeError("the goal model of the largest leagues didn't converge")
 
 
-def _team_step(fit: DataFrame, sides: DataFrame, own: str) -> DataFrame:
+def _team_step(fit: DataFrame, sides: DataFrame, own: str, relaxed: bool) -> DataFrame:
     """One Newton step of every ``own`` coefficient, with its goals seen and expected afterwards."""
     attacking = own == "attack"
     goals = F.col("goals_for" if attacking else "goals_against")
@@ -161,15 +165,11 @@ def _team_step(fit: DataFrame, sides: DataFrame, own: str) -> DataFrame:
     )
     expected = F.col("expected") * F.exp(own)
     step = F.tanh((F.col("seen") - expected - F.col(own)) / (expected + 1))
+    taken = F.col("relaxation") * step if relaxed else step
     return materialize(
         fit.drop(*sums)
         .join(totals, TEAM)
-        .withColumns(
-            {
-                own: F.col(own) + F.col("relaxation") * step,
-                "moved": F.greatest("moved", F.abs(step)),
-            }
-        )
+        .withColumns({own: F.col(own) + taken, "moved": F.greatest("moved", F.abs(step))})
         .withColumns({name: F.col(name) * F.exp(own) for name in ("expected", "expected_home")})
     )
 

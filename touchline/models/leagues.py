@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.form.matches import SCORES
-from touchline.session import cores, group_rows, ship_with_tasks
+from touchline.session import group_rows, parallelism, ship_with_tasks
 from touchline.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -31,7 +31,7 @@ def pairings(played: DataFrame) -> DataFrame:
 
 def by_league(rows: DataFrame) -> GroupedData:
     """Leagues spread over all cores. Going by their bytes alone, Spark would use just a few."""
-    return rows.repartition(cores(rows.sparkSession), "league").groupBy("league")
+    return rows.repartition(parallelism(rows.sparkSession), "league").groupBy("league")
 
 
 def solve_per_league(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import cores
+from touchline.session import parallelism
 
 MAX_EDITS = 2
 
@@ -45,7 +45,7 @@ def _with_remainders(rows: DataFrame, length_slack: int = 0, shift_slack: int =
         "_length": (F.length(text) - length_slack, F.length(text) + length_slack),
         "_shift": (F.lit(-shift_slack), F.lit(shift_slack)),
     }
-    expanded = rows.repartition(cores(rows.sparkSession), *rows.columns)
+    expanded = rows.repartition(parallelism(rows.sparkSession), *rows.columns)
     for name, (low, high) in choices.items():
         expanded = expanded.withColumn(name, F.explode(F.sequence(low, high)))
 

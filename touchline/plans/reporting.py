@@ -1,7 +1,7 @@
 """The stored reports of the two refreshes."""
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +45,6 @@ def store_squad_reports(run: Run, fetches: DataFrame, site: Site, as_of: datetim
         lambda: materialize(players.roster_shortlist(rosters.rows)),
     )
     schedules, recent = schedule.screen_schedules(venue_totals), crawl.recent_matches(shortlist)
-    page_rejects = [load.rejects for load in (history, totals, fixtures, rosters, recent)]
     reports = {
         "squad_picks": lambda: picks.squad_picks(
             schedules.rows, players.player_form(recent.rows, as_of)
@@ -53,7 +52,7 @@ def store_squad_reports(run: Run, fetches: DataFrame, site: Site, as_of: datetim
         "attacking_leaders": lambda: leaders.attacking_leaders(totals.rows),
         "weakest_attacks_ahead": lambda: team_reports.weakest_attacks_ahead(schedules.rows),
         "venue_schedules_rejects": lambda: schedules.rejects,
-        "squad_page_rejects": lambda: reduce(DataFrame.unionByName, page_rejects),
+        "squad_page_rejects": lambda: recent.after(history, totals, fixtures, rosters).rejects,
     }
     concurrently(
         run.spark,

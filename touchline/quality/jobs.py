@@ -79,8 +79,8 @@ def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedules as they would be rated if misspelt opponents were put right.
 
-    It wins back most of the teams that ``schedule_strength`` rejects, at the small risk of a wrong
-    guess.
+    It wins back the teams that ``schedule_strength`` rejects for a mere typing error, at the small
+    risk of a wrong guess.
     """
     season = Season(spark, data_dir)
     fixtures = reconcile.with_corrected_names(season.fixtures(), season.history())

@@ -134,7 +134,7 @@ def attacking_leaders(
 ) -> DataFrame:
     """Each league's leader board of total season output, with goals weighted up.
 
-    Being a total, it favours those who play often as well as well.
+    Being a total, it rewards playing often as much as playing well.
     """
     return boards.attacking_leaders(Season(spark, data_dir).season_players(), leaders, goal_weight)
 

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.touchline.groupRows"
 BUCKETS_SETTING = "spark.touchline.tableBuckets"
 DATABASE_SETTING = "spark.touchline.databaseUrl"
@@ -34,8 +35,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy. A cluster may not have been given its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -45,7 +53,7 @@ def group_rows(spark: SparkSession) -> int:
 
 def table_buckets(spark: SparkSession) -> int:
     """How many buckets a new keyed table gets; by default one per core of the cluster."""
-    return int(spark.conf.get(BUCKETS_SETTING, str(cores(spark))))
+    return int(spark.conf.get(BUCKETS_SETTING, str(parallelism(spark))))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

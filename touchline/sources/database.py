@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from touchline.session import DATABASE_SETTING
-from touchline.sources.scratch import is_local, new_folder
+from touchline.session import DATABASE_SETTING, is_local
+from touchline.sources.scratch import new_folder
 
 WRITE_ATTEMPTS = 3
 

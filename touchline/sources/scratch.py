@@ -10,12 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from touchline.session import is_local
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:

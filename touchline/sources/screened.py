@@ -1,5 +1,6 @@
 """The result of a step that may turn some of its input away."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,11 @@ class Screened(NamedTuple):
     rows: DataFrame
     rejects: DataFrame
 
+    def after(self, *earlier: "Screened") -> "Screened":
+        """The same rows, with the rejects of earlier steps listed too."""
+        rejects = (step.rejects for step in (*earlier, self))
+        return Screened(self.rows, reduce(DataFrame.unionByName, rejects))
+
     def store(self, warehouse: Warehouse, name: str) -> DataFrame:
         """Replace the tables ``<name>`` and ``<name>_rejects``, and return the first."""
         stored, _ = concurrently(

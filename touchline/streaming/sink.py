@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from touchline.session import table_buckets
+from touchline.session import SHUFFLE_SETTING, table_buckets
 from touchline.sources.scratch import staged
 from touchline.sources.warehouse import Warehouse
 
-_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Sink:
@@ -32,12 +30,12 @@ class Sink:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
         spark = self.warehouse.spark
-        for_batch_jobs = spark.conf.get(_SHUFFLE_SETTING)
-        spark.conf.set(_SHUFFLE_SETTING, table_buckets(spark))
+        for_batch_jobs = spark.conf.get(SHUFFLE_SETTING)
+        spark.conf.set(SHUFFLE_SETTING, table_buckets(spark))
         try:
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         finally:
-            spark.conf.set(_SHUFFLE_SETTING, for_batch_jobs)
+            spark.conf.set(SHUFFLE_SETTING, for_batch_jobs)
 
     def for_each_batch(
         self, stream: DataFrame, name: str, apply: Callable[[DataFrame, str], None]
