@@ -18,7 +18,7 @@ from touchline.sources import tables
 
 LEAGUES = {
     "Big": [
-        "Alpha City", "Bêta", "Miners' Club", "Ωmega", "alpha", "𝔄 FC", "Ｚ", "A & B", "St. Ode"
+        "Alpha City", "Bêta", "Miners' Club", "Ωmega", "alpha", "𝔄 FC", "Ｚ", "A & B", "alpha\0b"
     ],
     "Small League": ["Alpha City", "Delta", "Echo/Town", "Fox"],
     "Zoë's": ["Golf", "Hotel"],

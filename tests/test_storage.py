@@ -44,6 +44,15 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
         assert ids(table.read()) == [0, 1, 2]
 
 
+def test_a_writer_removes_only_its_own_folders_and_only_when_unused(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("touchline.sources.warehouse.GRACE_SECONDS", 0)
+    earlier_run, table, folders = warehouse.table("numbers"), warehouse.table("numbers"), []
+    for writer in (earlier_run, table, table, table):
+        writer.replace(spark.range(3))
+        folders += writer.live_folders()
+    assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
+
+
 def test_a_version_is_published_only_once(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

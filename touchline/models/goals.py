@@ -90,7 +90,9 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target.copy()
     direction = residual / diagonal
     size = first_size = residual @ direction
-    while size > 1e-10 * first_size:
+    for _ in range(10 * len(target)):
+        if size <= 1e-10 * first_size:
+            break
         image = multiply(direction)
         length = size / (direction @ image)
         solution += length * direction

@@ -57,7 +57,8 @@ class League:
     """One league's pairings inside a task, with its teams numbered from 0."""
 
     def __init__(self, rows: pd.DataFrame):
-        numbers, self.teams = pd.factorize(np.concatenate([rows["home_team"], rows["away_team"]]))
+        names = np.concatenate([rows["home_team"], rows["away_team"]])
+        self.teams, numbers = np.unique(names, return_inverse=True)
         self.name = rows["league"].iat[0]
         self.home, self.away = np.split(numbers, 2)
         self.meetings = rows["meetings"].to_numpy()

@@ -86,8 +86,8 @@ class StoredSchedules:
     def __init__(self, warehouse: Warehouse, fixtures: DataFrame, form: DataFrame):
         """Rate all of ``fixtures`` first, unless the tables are there already."""
         self._form = form
-        self.rated = warehouse.keyed_table(SCHEDULE_TABLE, TEAM)
-        self.rejected = warehouse.keyed_table(f"{SCHEDULE_TABLE}_rejects", TEAM)
+        self.rated = warehouse.keyed_table(SCHEDULE_TABLE, ["league"])
+        self.rejected = warehouse.keyed_table(f"{SCHEDULE_TABLE}_rejects", ["league"])
         if not (self.rated.exists() and self.rejected.exists()):
             with staged(schedule_totals(fixtures, form)) as totals:
                 rows, rejects = screen_schedules(totals)

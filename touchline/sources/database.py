@@ -41,7 +41,7 @@ class Database:
         """A new Derby database inside this process, for trying an export on one machine."""
         if not is_local(spark):
             raise ValueError("executors can't reach an embedded database; pass a connection")
-        folder = urlsplit(new_folder(spark, "database")).path
+        folder = urlsplit(new_folder(spark, "database").path).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true", connections=2)
 

@@ -43,3 +43,19 @@ class Location:
         target = self._hadoop_path(self._path, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by someone else")
+
+
+class OwnFolder:
+    """A folder under a name made up on the spot. Nothing else is ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

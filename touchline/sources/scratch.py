@@ -6,11 +6,11 @@ They outlive any executor, cut lineage, and give the planner true sizes to choos
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import is_local
+from touchline.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,33 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/touchline/{purpose}-{uuid4().hex}"
-
-
-class _ScratchTable:
-    """Rows written to a folder of their own, which is the only thing this class ever removes."""
-
-    def __init__(self, spark: SparkSession, rows: DataFrame, partition_by: tuple[str, ...] = ()):
-        folder = new_folder(spark, "scratch")
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A place in the shared folder that nothing has used yet."""
+    return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/touchline", purpose)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and keep them until the application ends."""
-    table = _ScratchTable(rows.sparkSession, rows, partition_by)
-    table.remove_at_exit()
-    return table.rows
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -62,8 +46,10 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
     They are read back by ``spark``, if that is to be another session than their own.
     """
-    table = _ScratchTable(spark or rows.sparkSession, rows)
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "scratch")
     try:
-        yield table.rows
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
-        table.remove()
+        folder.remove()

@@ -6,16 +6,17 @@ new Parquet folder, and a small manifest, published last, says which folders mak
     <root>/<table>/data-<id>/[<column>=<part>/]*.parquet
     <root>/<table>/_manifests/<version>.json
 
-A failed write therefore changes nothing, and a DataFrame read earlier stays valid. Nothing is
-ever deleted here. A table must have one writer at a time.
+A failed write therefore changes nothing, and a reader isn't disturbed by a write. A table must
+have one writer at a time. One that keeps running, as a stream does, removes the folders that it
+wrote itself once they have been out of use for an hour; those of earlier runs are left alone.
 """
 
 import json
+import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from string import Formatter
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.joins import lookup
 from touchline.session import table_buckets
-from touchline.sources.files import Location
+from touchline.sources.files import Location, OwnFolder
 from touchline.sources.scratch import new_folder
 
+GRACE_SECONDS = 3600
+
 _BUCKET = "bucket"
 
 
@@ -50,6 +53,7 @@ class StoredTable:
         self.folder = folder
         self._manifests = Location(spark, f"{folder}/_manifests")
         self._seen = _Manifest()
+        self._unused_since: dict[OwnFolder, float | None] = {}
         self._buckets: int | None = None
 
     def exists(self) -> bool:
@@ -77,9 +81,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace schema and rows, and return what is now stored."""
-        before, data = self._current(), f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{data}")
-        self._publish(before, rows.schema, {"": data}, label)
+        before, data = self._current(), self._new_data()
+        rows.write.parquet(data.path)
+        self._publish(before, rows.schema, {"": data.name}, label)
         return self.read()
 
     def replace_parts(
@@ -90,15 +94,20 @@ class StoredTable:
         label: str | None = None,
     ) -> None:
         """Write one folder per value of an integer column, in place of ``parts`` (or of all)."""
-        before, data = self._current(), f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{data}", partitionBy=column)
+        before, data = self._current(), self._new_data()
+        rows.write.parquet(data.path, partitionBy=column)
         replaced = before.folders.keys() if parts is None else set(map(str, parts))
         folders = {part: at for part, at in before.folders.items() if part not in replaced}
-        for name in Location(self.spark, f"{self.folder}/{data}").names():
+        for name in Location(self.spark, data.path).names():
             if name.startswith(f"{column}="):
-                folders[name.removeprefix(f"{column}=")] = f"{data}/{name}"
+                folders[name.removeprefix(f"{column}=")] = f"{data.name}/{name}"
         self._publish(before, rows.drop(column).schema, folders, label)
 
+    def _new_data(self) -> OwnFolder:
+        data = OwnFolder(self.spark, self.folder, "data")
+        self._unused_since[data] = None
+        return data
+
     def _current(self) -> _Manifest:
         """The folder is listed only once, as a stream adds a manifest with every batch."""
         version = self._seen.version
@@ -116,6 +125,18 @@ class StoredTable:
     ) -> None:
         after = _Manifest(before.version + 1, schema.jsonValue(), folders, label, self._buckets)
         self._manifests.publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
+        self._remove_own_unused({path.partition("/")[0] for path in folders.values()})
+
+    def _remove_own_unused(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for data, since in list(self._unused_since.items()):
+            if data.name in in_use:
+                continue
+            if since is None:
+                self._unused_since[data] = now
+            elif now - since >= GRACE_SECONDS:
+                data.remove()
+                del self._unused_since[data]
 
 
 class KeyedTable(StoredTable):
@@ -141,10 +162,14 @@ class KeyedTable(StoredTable):
             self._publish(_Manifest(), schema, {}, None)
         return self
 
+    def read_buckets(self, groups: DataFrame) -> DataFrame:
+        """All stored rows of the buckets that ``groups`` fall in."""
+        return self.read(self._buckets_of(groups))
+
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``groups``."""
         keys = groups.select(self.keys).distinct()
-        return lookup(self.read(self._buckets_of(groups)), keys, self.keys, "left_semi")
+        return lookup(self.read_buckets(groups), keys, self.keys, "left_semi")
 
     def rewrite(
         self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -191,7 +216,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or new_folder(spark, "output")
+        self.root = root or new_folder(spark, "output").path
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}")

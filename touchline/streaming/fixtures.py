@@ -55,8 +55,9 @@ def follow_picks(
         apply_updates(stored_fixtures, batch)
         schedules.refresh(batch.select(TEAM), stored_fixtures.read_groups(batch))
         leagues = batch.select("league").distinct()
-        easiest = easiest_schedules(schedules.rated.read(), teams).join(leagues, "league")
-        with staged(attach_opponents(players.read_groups(leagues), easiest)) as picked:
+        nearby = schedules.rated.read_buckets(leagues)
+        easiest = easiest_schedules(nearby, teams).join(leagues, "league")
+        with staged(attach_opponents(players.read_buckets(leagues), easiest)) as picked:
             picks.replace_groups(leagues, place_picks(picked))
 
     return sink.for_each_batch(as_versions(updates), LIVE_PICKS, apply)
