@@ -71,11 +71,12 @@ def test_a_hot_group_is_shared_among_tasks(spark, tiny_tasks):
     assert max(count for _, count, _ in per_task) < 200_000
 
 
-def test_prefilter_broadcasts_only_what_it_has_measured(spark):
+def test_prefilter_broadcasts_only_what_it_has_measured(spark, monkeypatch):
     rows = spark.range(100).select(F.col("id").cast("string"))
     wanted = rows.where("id < 10")
     assert prefilter(rows, wanted).count() == 10
-    assert prefilter(rows, wanted, max_bytes=100) is rows
+    monkeypatch.setattr("touchline.operators.joins.BROADCAST_BYTES", 100)
+    assert prefilter(rows, wanted) is rows
 
 
 def test_connected_components(spark):

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.pages import SITE, page
 from touchline.ingest import jobs as ingest
 from touchline.sources import scratch
-from touchline.sources.database import Database, IncompleteExport
+from touchline.sources.database import Database, IncompleteExport, Split
 from touchline.sources.files import Location
 from touchline.sources.saved_pages import read_crawl_log, write_crawl_log
 from touchline.sources.tables import SITE_PAGES
@@ -137,9 +137,8 @@ def test_database_round_trip(spark):
     )
     database.replace("schedules", spark.range(50))
     database.replace("schedules", rows)
-    assert_same_rows(
-        database.read(spark, "schedules", rows.schema, "rating", (0, 4)), rows, tolerance=0
-    )
+    for split in (None, Split("rating", 0, 4)):
+        assert_same_rows(database.read(spark, "schedules", ["opponents"], split), rows, tolerance=0)
 
 
 def test_an_export_with_the_wrong_row_count_fails(spark, monkeypatch):

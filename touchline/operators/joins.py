@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 48
+SALTS = 16
+
+_ROW_OVERHEAD_BYTES = 32
 
 
 def lookup(
@@ -20,13 +22,31 @@ def lookup(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Drop, before any shuffle, rows that a later join with ``wanted`` would drop anyway.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measured on the rows themselves, since the size of compressed files can mislead."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
 
-    ``wanted`` holds only text join keys. They are measured first, and if they are too large to
-    broadcast, ``rows`` comes back untouched for the later join to deal with.
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, rows that a later join on the columns of ``wanted`` would drop.
+
+    If ``wanted`` is too large to broadcast, ``rows`` comes back untouched, for that join to sift.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + _ROW_OVERHEAD_BYTES
-    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) > max_bytes:
+    if not fits_broadcast(wanted):
         return rows
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def join_to_stream(
+    stream: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """An inner join for a stream with state, which adaptive execution won't come to help.
+
+    A table too large to broadcast is salted, so that ``spread_by`` shares out a hot key's rows.
+    """
+    if fits_broadcast(table):
+        return stream.join(F.broadcast(table), list(keys))
+    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")

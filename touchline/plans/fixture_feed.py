@@ -28,9 +28,12 @@ def version_order() -> list[Column]:
     return [F.col("updated_at"), F.isnull("update_id"), F.col("update_id")]
 
 
-def latest_versions(fixtures: DataFrame, updates: DataFrame) -> DataFrame:
+def all_versions(fixtures: DataFrame, updates: DataFrame) -> DataFrame:
+    return as_versions(fixtures).unionByName(as_versions(updates))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
     """Each fixture's last version. Neither repeats nor the order of arrival can change it."""
-    versions = as_versions(fixtures).unionByName(as_versions(updates))
     return top_n(versions, FIXTURE, [term.desc() for term in version_order()], 1)
 
 
@@ -42,7 +45,7 @@ def fixture_table(warehouse: Warehouse, fixtures: DataFrame) -> KeyedTable:
 
 
 def apply_updates(table: KeyedTable, updates: DataFrame) -> None:
-    table.rewrite(updates, lambda stored: latest_versions(stored, updates))
+    table.rewrite(updates, lambda stored: latest_versions(all_versions(stored, updates)))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def version_history(fixtures: DataFrame, updates: DataFrame) -> DataFrame:
         state = F.struct(*_TRACKED)
         return {"changed": ~F.lag(state).over(window).eqNullSafe(state)}
 
-    versions = as_versions(fixtures).unionByName(as_versions(updates))
+    versions = all_versions(fixtures, updates)
     versions = versions.select(*FIXTURE, *_TRACKED, "updated_at", "update_id")
     versions, history = distinct_in_order(versions, FIXTURE, version_order())
     changes = history.with_neighbours(versions, 1, changed).where("changed")

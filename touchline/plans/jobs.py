@@ -19,13 +19,14 @@ from touchline.operators.joins import lookup
 from touchline.plans import archive, fixture_feed, ingestion, recrawl, reporting, transformation
 from touchline.plans.run import Run
 from touchline.session import concurrently
-from touchline.sources.database import Database
+from touchline.sources.database import Database, Split
+from touchline.sources.scratch import staged
 from touchline.sources.site import DEFAULT_SITE, Site
 from touchline.sources.tables import PLAYER, SEASON_PLAYERS, SITE_PAGES, TEAM, TEAM_PAST_MATCHES
 from touchline.sources.warehouse import Warehouse
 
 # Where the summed ratings of six opponents usually lie.
-_SCHEDULE_RATING_RANGE = (0, 32)
+_SCHEDULE_SPLIT = Split("overall_opponent_defending_rating", 0, 32)
 
 
 def run_ingestion(
@@ -125,8 +126,7 @@ def export_form_to_database(
     transformation.store_form_tables(run, Season(spark, data_dir, as_of))
     for name in transformation.FORM_TABLES:
         database.replace(name, run.read(name))
-    schema, score = run.read(SCHEDULE_TABLE).schema, transformation.FORM_TABLES[SCHEDULE_TABLE]
-    return database.read(spark, SCHEDULE_TABLE, schema, score, _SCHEDULE_RATING_RANGE)
+    return database.read(spark, SCHEDULE_TABLE, ["opponents"], _SCHEDULE_SPLIT)
 
 
 def upsert_fixtures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -169,8 +169,9 @@ def refresh_schedule_strength(
     before = schedules.rated.read()
 
     affected = updates.select(TEAM).distinct()
-    updated = fixture_feed.latest_versions(lookup(fixtures, affected, TEAM, "left_semi"), updates)
-    schedules.refresh(affected, updated)
+    versions = lookup(fixture_feed.all_versions(fixtures, updates), affected, TEAM, "left_semi")
+    with staged(fixture_feed.latest_versions(versions).where(~F.col("is_result"))) as unplayed:
+        schedules.refresh(affected, unplayed)
     return fixture_feed.with_changed_flag(before, schedules.rated.read())
 
 

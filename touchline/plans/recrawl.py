@@ -24,7 +24,7 @@ def merge_players(table: KeyedTable, crawled: DataFrame) -> DataFrame:
     A newer row with the same figures is ``confirmed``. Players the crawl didn't reach are ``kept``.
     """
     content = F.struct(*(name for name in SEASON_PLAYERS.columns if name != "updated_at"))
-    stored = table.read_groups(crawled).select(
+    stored = table.read_buckets(crawled).select(
         *PLAYER, content.alias("stored"), F.col("updated_at").alias("stored_at")
     )
     newer = F.col("updated_at") > F.col("stored_at")
@@ -51,7 +51,7 @@ def replace_fresher_leagues(table: KeyedTable, crawled: DataFrame) -> None:
 
     fresher = materialize(
         load_times(crawled, "crawled_at")
-        .join(load_times(table.read_groups(crawled), "stored_at"), "league", "left")
+        .join(load_times(table.read_buckets(crawled), "stored_at"), "league", "left")
         .where(F.isnull("stored_at") | (F.col("crawled_at") > F.col("stored_at")))
         .select("league")
     )

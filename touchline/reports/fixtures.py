@@ -67,12 +67,11 @@ def record_against_next_opponent(
 
     next_up = next_fixtures(fixtures, 1).select(*TEAM, "opponent")
     next_up = materialize(_with_pairing(next_up, "team", "opponent"))
-    meetings = prefilter(_with_pairing(logs, "h_team", "a_team"), next_up.select(pairing))
-    meetings = PLAYER_MATCHES.narrow(
-        meetings, *pairing, day_of("match_date").alias("day"), *figures
-    )
+    day = day_of("match_date").alias("day")
+    entries = PLAYER_MATCHES.narrow(logs, "league", "h_team", "a_team", day, *figures)
+    meetings = _with_pairing(distinct_by_group(entries, ["player_id"]), "h_team", "a_team")
     records = (
-        distinct_by_group(meetings, [*pairing, "player_id"])
+        prefilter(meetings, next_up.select(pairing))
         .groupBy(*pairing, "player_id")
         .agg(
             F.count("*").alias("meetings"),

@@ -1,12 +1,12 @@
 """Publishing tables to a SQL database over JDBC, and reading them back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from touchline.session import DATABASE_SETTING, is_local
 from touchline.sources.scratch import new_folder
@@ -18,6 +18,14 @@ class IncompleteExport(RuntimeError):
     """The database doesn't hold as many rows as were sent to it."""
 
 
+class Split(NamedTuple):
+    """A numeric column and its usual range. Rows outside the range, and nulls, are read too."""
+
+    column: str
+    low: int
+    high: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A connection that the caller supplies. Neither it nor its options are stored or logged.
@@ -51,7 +59,8 @@ class Database:
         A task that is retried after it committed inserts its rows twice. The count shows that,
         and the table is then written again.
         """
-        flat = rows.withColumns({column: F.to_json(column) for column in _lists(rows.schema)})
+        lists = (column for column, kind in rows.dtypes if kind.startswith("array"))
+        flat = rows.withColumns({column: F.to_json(column) for column in lists})
         writer = flat.write.format("jdbc").options(**self._options()).mode("overwrite")
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
@@ -68,30 +77,26 @@ class Database:
         self,
         spark: SparkSession,
         name: str,
-        schema: StructType,
-        split_by: str,
-        bounds: tuple[int, int],
+        lists: Sequence[str] = (),
+        split: Split | None = None,
     ) -> DataFrame:
-        """Read a whole table over several connections, each taking a range of ``split_by``.
+        """Read a table, whose columns ``lists`` hold lists of text.
 
-        ``bounds`` only balance the ranges; rows outside them, and nulls, are read too.
+        Spark passes filters on to the database. Give a ``split`` to use several connections.
         """
-        stored = self._reader(spark).load(
-            dbtable=name,
-            partitionColumn=split_by,
-            lowerBound=bounds[0],
-            upperBound=bounds[1],
-            numPartitions=self.connections,
-        )
-        lists = {column: F.from_json(column, schema[column].dataType) for column in _lists(schema)}
-        return stored.withColumns(lists).select(schema.names)
+        reader = self._reader(spark)
+        if split:
+            reader = reader.options(
+                partitionColumn=split.column,
+                lowerBound=split.low,
+                upperBound=split.high,
+                numPartitions=self.connections,
+            )
+        parsed = {column: F.from_json(column, "array<string>") for column in lists}
+        return reader.load(dbtable=name).withColumns(parsed)
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, **self.options}
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options())
-
-
-def _lists(schema: StructType) -> list[str]:
-    return [column.name for column in schema if isinstance(column.dataType, ArrayType)]

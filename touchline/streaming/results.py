@@ -8,6 +8,7 @@ from touchline.functions.aggregates import sum_or_zero
 from touchline.functions.football import by_side
 from touchline.functions.ordering import comparable
 from touchline.functions.text import number
+from touchline.operators.joins import join_to_stream
 from touchline.operators.ordered import GroupOrder
 from touchline.sources.tables import TEAM
 from touchline.sources.warehouse import Warehouse
@@ -19,7 +20,6 @@ SURPRISES = "result_surprises"
 CONFIRMATION_MINUTES = 60
 SURPRISE_XG = 1.0
 
-_SALTS = 8
 _REPORT = ["update_id", *TEAM, "fixture_seq"]
 _SURPRISE_SCHEMA = """update_id bigint, league string, team string, fixture_seq int, xg double,
     usual_xg double, direction string"""
@@ -90,11 +90,8 @@ def follow_confirmations(updates: DataFrame, sink: Sink) -> StreamingQuery:
 def surprises(updates: DataFrame, form: DataFrame, margin: float = SURPRISE_XG) -> DataFrame:
     """The results whose expected goals differ from the team's usual ones by over ``margin``."""
     results = updates.where(F.col("is_result") & F.col("side").isin("h", "a"))
-    # A stream with state isn't planned adaptively, so a team that floods the feed is salted.
-    salted = results.withColumn("salt", F.pmod(F.hash("update_id"), F.lit(_SALTS)))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
-    usual = form.select(*TEAM, every_salt, "avg_home_att", "avg_away_att")
-    compared = salted.join(usual.hint("merge"), [*TEAM, "salt"]).select(
+    usual = form.select(*TEAM, "avg_home_att", "avg_away_att")
+    compared = join_to_stream(results, usual, TEAM, spread_by="update_id").select(
         *_REPORT,
         number(by_side("xgoals_home", "xgoals_away")).alias("xg"),
         by_side("avg_home_att", "avg_away_att").alias("usual_xg"),
