@@ -1,5 +1,6 @@
 """Running a plan twice, or stopping and restarting it, must leave the same tables."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -123,6 +124,26 @@ def test_the_fixtures_of_an_ingestion_can_take_the_feed(spark, awkward_dir, ware
     assert_same_rows(merged, connection.sql(definition("upsert_fixtures")))
 
 
+def test_a_later_crawl_can_update_the_tables_of_an_ingestion(
+    spark, awkward_dir, tmp_path, warehouse
+):
+    jobs.run_ingestion(spark, awkward_dir, warehouse.root)
+    later = [
+        fetch | {"fetched_at": fetch["fetched_at"] + timedelta(days=9)}
+        for fetch in read_rows(awkward_dir, SITE_PAGES)
+        if fetch["url"].endswith("/league/Big/")
+    ]
+    for table in RAW_TABLES:
+        write_table(tmp_path, table, later if table is SITE_PAGES else [])
+
+    players = jobs.merge_crawled_players(spark, str(tmp_path), warehouse.root).collect()
+    actions = {(row.league == "Big", row.merge_action) for row in players}
+    assert actions == {(True, "confirmed"), (False, "kept")}
+    history = jobs.replace_crawled_history(spark, str(tmp_path), warehouse.root).collect()
+    origins = {(row.league == "Big", row.origin) for row in history}
+    assert origins == {(True, "crawl"), (False, "stored")}
+
+
 def test_rewriting_one_season_leaves_the_others_untouched(spark, awkward_dir, tmp_path, warehouse):
     jobs.archive_player_matches(spark, awkward_dir, warehouse.root)
     table = warehouse.table("player_match_archive")

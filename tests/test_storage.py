@@ -74,11 +74,14 @@ def test_a_change_rewrites_only_its_own_bucket(spark, warehouse):
     assert table.start_from(rows).read().isEmpty()
 
 
-def test_a_table_that_was_stored_whole_can_be_updated_by_key(spark, warehouse):
-    warehouse.table("numbers").replace(spark.range(5))
-    table = warehouse.keyed_table("numbers", ["id"])
-    table.upsert(spark.range(4, 6))
-    assert ids(table.read()) == list(range(6))
+def test_a_table_can_be_updated_by_keys_that_it_was_not_stored_by(spark, warehouse):
+    rows = spark.range(20).withColumns({"text": F.hex("id"), "negative": -F.col("id")})
+    warehouse.table("numbers").replace(rows)
+    for key in ("id", "text", "negative"):
+        table = warehouse.keyed_table("numbers", [key])
+        table.upsert(rows.where("id in (3, 4)"))
+        assert ids(table.read()) == list(range(20))
+        assert ids(table.read_groups(rows.where("id = 11"))) == [11]
 
 
 def test_a_parameter_is_a_value_and_never_query_text(spark, warehouse):

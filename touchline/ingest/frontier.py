@@ -72,9 +72,9 @@ def stale_pages(
     return with_fetch_state(dated, fetches).where(is_stale)
 
 
-def report_shortlist(shortlist: DataFrame, warehouse: Warehouse) -> None:
-    """Store each league's number of shortlisted players as ``shortlist_size``; log the total."""
+def report_shortlist(shortlist: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Store each league's number of shortlisted players as the table ``name``; log the total."""
     sizes = shortlist.groupBy("league").agg(F.count("*").alias("players"))
-    stored = warehouse.table("shortlist_size").replace(sizes)
+    stored = warehouse.table(name).replace(sizes)
     if logger.isEnabledFor(logging.INFO):
         logger.info("%d players are shortlisted", stored.agg(F.sum("players")).first()[0] or 0)

@@ -158,13 +158,15 @@ def refresh_schedule_strength(
 ) -> DataFrame:
     """Re-rate just the teams whose fixtures the feed has touched.
 
-    It is much cheaper than a whole transformation when few teams have news. The result is the whole
-    schedule table; ``changed`` marks the teams whose coming opponents are now different.
+    It is much cheaper than a whole transformation when few teams have news. The stored team form is
+    kept, so that old and new rows stay comparable. The result is the whole schedule table;
+    ``changed`` marks the teams whose coming opponents are now different.
     """
     season = Season(spark, data_dir)
     fixtures, updates = season.fixtures(), season.fixture_updates()
     warehouse = Warehouse(spark, output)
-    form = warehouse.table("team_form").replace(season.team_form())
+    stored_form = warehouse.table("team_form")
+    form = stored_form.read() if stored_form.exists() else stored_form.replace(season.team_form())
     schedules = fixture_feed.StoredSchedules(warehouse, fixtures, form)
     before = schedules.rated.read()
 
@@ -180,17 +182,18 @@ def merge_crawled_players(
 ) -> DataFrame:
     """Update the stored season totals from a crawl that may cover only some leagues.
 
-    Unlike ``ingest_players`` it removes nobody, so a rejected page leaves its league as it was. The
-    result is the whole table, with a ``merge_action`` for each row.
+    The table ``player`` begins as a copy of ``season_players``. Unlike ``ingest_players`` this
+    removes nobody, so a rejected page leaves its league as it was. The result is the whole table,
+    with a ``merge_action`` for each row.
     """
     warehouse = Warehouse(spark, output)
     first_rows = SEASON_PLAYERS.distinct(Season(spark, data_dir).season_players())
     table, crawled = concurrently(
         spark,
-        lambda: warehouse.keyed_table(SEASON_PLAYERS.name, PLAYER).start_from(first_rows),
+        lambda: warehouse.keyed_table("player", PLAYER).start_from(first_rows),
         lambda: Crawl(SITE_PAGES.read(spark, data_dir), [PLAYERS], site).players(),
     )
-    warehouse.table(f"{SEASON_PLAYERS.name}_rejects").replace(crawled.rejects)
+    warehouse.table("player_rejects").replace(crawled.rejects)
     return recrawl.merge_players(table, crawled.rows)
 
 
@@ -204,15 +207,15 @@ def replace_crawled_history(
     """
     warehouse = Warehouse(spark, output)
     history = TEAM_PAST_MATCHES.distinct(Season(spark, data_dir).history())
-    first_rows = history.withColumn("origin", F.lit("stored"))
+    first_rows = recrawl.with_origin(history, "stored")
     table, crawled = concurrently(
         spark,
         lambda: warehouse.keyed_table(TEAM_PAST_MATCHES.name, ["league"]).start_from(first_rows),
         lambda: Crawl(SITE_PAGES.read(spark, data_dir), [TEAM_HISTORY], site).team_history(),
     )
     warehouse.table(f"{TEAM_PAST_MATCHES.name}_rejects").replace(crawled.rejects)
-    recrawl.replace_fresher_leagues(table, crawled.rows.withColumn("origin", F.lit("crawl")))
-    return table.read()
+    recrawl.replace_fresher_leagues(table, recrawl.with_origin(crawled.rows, "crawl"))
+    return recrawl.with_origin(table.read(), "stored")
 
 
 def player_total_changes(

@@ -43,6 +43,13 @@ def merge_players(table: KeyedTable, crawled: DataFrame) -> DataFrame:
     return merged.fillna({"merge_action": "kept"})
 
 
+def with_origin(rows: DataFrame, origin: str) -> DataFrame:
+    """Give an ``origin`` to the rows that have none, such as those that an ingestion stored."""
+    if "origin" in rows.columns:
+        return rows.fillna({"origin": origin})
+    return rows.withColumn("origin", F.lit(origin))
+
+
 def replace_fresher_leagues(table: KeyedTable, crawled: DataFrame) -> None:
     """Swap in, all at once, the leagues whose crawl is later than every row stored for them."""
 

@@ -56,6 +56,6 @@ def store_squad_reports(run: Run, fetches: DataFrame, site: Site, as_of: datetim
     }
     concurrently(
         run.spark,
-        lambda: report_shortlist(shortlist, run.warehouse),
+        lambda: report_shortlist(shortlist, run.warehouse, "squad_shortlist_size"),
         *(partial(run.store, *report) for report in reports.items()),
     )

@@ -38,7 +38,7 @@ class _Manifest:
     schema: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     label: str | None = None
-    buckets: int | None = None
+    bucketing: dict[str, Any] = field(default_factory=dict)
 
 
 def _manifest_name(version: int) -> str:
@@ -54,7 +54,7 @@ class StoredTable:
         self._manifests = Location(spark, f"{folder}/_manifests")
         self._seen = _Manifest()
         self._unused_since: dict[OwnFolder, float | None] = {}
-        self._buckets: int | None = None
+        self._bucketing: dict[str, Any] = {}
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -123,7 +123,7 @@ class StoredTable:
     def _publish(
         self, before: _Manifest, schema: StructType, folders: dict[str, str], label: str | None
     ) -> None:
-        after = _Manifest(before.version + 1, schema.jsonValue(), folders, label, self._buckets)
+        after = _Manifest(before.version + 1, schema.jsonValue(), folders, label, self._bucketing)
         self._manifests.publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
         self._remove_own_unused({path.partition("/")[0] for path in folders.values()})
 
@@ -148,7 +148,8 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         super().__init__(spark, folder)
         self.keys = list(keys)
-        self._buckets = self._current().buckets or table_buckets(spark)
+        count = self._current().bucketing.get("count") or table_buckets(spark)
+        self._bucketing = {"keys": self.keys, "count": count}
 
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Store the first rows, unless the table is there already."""
@@ -188,7 +189,7 @@ class KeyedTable(StoredTable):
 
         def merge(stored: DataFrame) -> DataFrame:
             kept = lookup(stored, groups.distinct(), groups.columns, "left_anti")
-            return kept.select(stored.columns).unionByName(rows)
+            return kept.select(stored.columns).unionByName(rows, allowMissingColumns=True)
 
         self.rewrite(groups, merge)
 
@@ -197,11 +198,11 @@ class KeyedTable(StoredTable):
         self.replace_groups(rows.select(self.keys), rows)
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self._buckets))
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._bucketing["count"]))
 
     def _buckets_of(self, changes: DataFrame) -> list[int] | None:
-        """None stands for the whole table, if it was last written without buckets."""
-        if "" in self._current().folders:
+        """None stands for the whole table, if it was last written in other buckets or none."""
+        if self._current().bucketing != self._bucketing:
             return None
         return [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
 
