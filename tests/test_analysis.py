@@ -14,80 +14,19 @@ from touchline.quality import jobs as quality
 from touchline.sources.tables import PLAYER_MATCHES, TEAM_MATCH_DATA, TEAM_PAST_MATCHES
 from touchline.sql_definitions import definition
 
-# The tables as they stood on one Monday.
-TABLES_THEN = """
-CREATE OR REPLACE VIEW monday AS SELECT TIMESTAMP '{monday}';
-CREATE OR REPLACE VIEW dated AS
-    SELECT DISTINCT f.*, kickoff_at::DATE AS day
-    FROM team_match_data f JOIN ({kickoffs}) USING (league, team, fixture_seq);
-CREATE OR REPLACE VIEW fixtures_then AS
-    SELECT * REPLACE (false AS is_result) FROM dated WHERE is_result = false OR day >= '{monday}';
-CREATE OR REPLACE VIEW history_then AS
-    SELECT DISTINCT h.* FROM team_past_matches h
-    WHERE match_seq < (
-        SELECT count(*) FROM dated f
-        WHERE f.league = h.league AND f.team = h.team AND is_result AND day < '{monday}'
-    );
-CREATE OR REPLACE VIEW log_then AS
-    SELECT * REPLACE (
-        row_number() OVER (PARTITION BY player_id ORDER BY match_date DESC, match_seq) AS match_seq
-    )
-    FROM (SELECT DISTINCT * FROM player_matches WHERE match_date < '{monday}');
-CREATE OR REPLACE VIEW so_far AS
-    SELECT league, player_id, count(*) AS games,
-        coalesce(sum(xg), 0) AS xg, coalesce(sum(xa), 0) AS xa
-    FROM log_then WHERE match_date >= '2024-06-01' GROUP BY ALL;
-CREATE OR REPLACE VIEW totals_then AS
-    SELECT DISTINCT s.*, player_name, team_title
-    FROM so_far s JOIN season_players USING (league, player_id);
-CREATE OR REPLACE VIEW roster_then AS
-    SELECT DISTINCT league, player_id, player_name, team
-    FROM so_far s JOIN team_rosters USING (league, player_id) WHERE s.xg + s.xa > 4;
-"""
-
-DELIVERED = """
-SELECT p.league, DATE '{monday}' AS week_start, '{report}' AS report,
-    count(DISTINCT p.player_id) AS picks, count(DISTINCT m.player_id) AS picks_who_played,
-    coalesce(sum(minutes_played), 0) AS minutes_played, coalesce(sum(m.goals), 0) AS goals,
-    coalesce(sum(m.assists), 0) AS assists, coalesce(sum(xg), 0) + coalesce(sum(xa), 0) AS xtotal,
-    (coalesce(sum(m.goals), 0) + coalesce(sum(m.assists), 0)) / picks AS returns_per_pick
-FROM (SELECT DISTINCT league, player_id FROM ({picks})) p
-LEFT JOIN (SELECT DISTINCT * FROM player_matches) m
-    ON m.league = p.league AND m.player_id = p.player_id
-    AND date_trunc('week', match_date::DATE) = '{monday}'
-GROUP BY p.league
-"""
-
 
 def test_completed_weeks():
-    assert Weeks.completed(date(2024, 6, 1), date(2025, 1, 18)) == Weeks(
-        date(2024, 6, 3), date(2025, 1, 6)
-    )
-    assert Weeks.completed(date(2024, 6, 3), date(2025, 1, 13)) == Weeks(
-        date(2024, 6, 3), date(2025, 1, 6)
-    )
+    expected = Weeks(date(2024, 6, 3), date(2025, 1, 6))
+    assert Weeks.completed(date(2024, 6, 1), today=date(2025, 1, 18)) == expected
+    assert Weeks.completed(date(2024, 6, 3), today=date(2025, 1, 13)) == expected
 
 
 def test_the_replay_equals_running_the_reports_week_by_week(spark, larger_sample_dir):
     connection, expected = duckdb_over(larger_sample_dir), []
     mondays = [date(2025, 1, 6) - timedelta(weeks=weeks) for weeks in (0, 1, 7, 16, 25, 31)]
-    stand_ins = {
-        "as_of": "monday",
-        "team_history": "history_then",
-        "fixture_list": "fixtures_then",
-        "match_log": "log_then",
-        "season_totals": "totals_then",
-        "roster_shortlist": "roster_then",
-    }
     for monday in mondays:
-        connection.execute(
-            TABLES_THEN.format(monday=monday, kickoffs=definition("match_timestamps"))
-        )
-        for report in ("fixture_picks", "squad_picks", "squad_picks_best"):
-            picks = definition(report, **stand_ins)
-            expected += rows_of(
-                connection.sql(DELIVERED.format(monday=monday, report=report, picks=picks))
-            )
+        connection.sql(f"CREATE OR REPLACE VIEW monday AS SELECT TIMESTAMP '{monday}'")
+        expected += rows_of(connection.sql(definition("replayed_week", replayed_monday="monday")))
     assert len({row["report"] for row in expected}) == 3
     replayed = jobs.fixture_picks_backtest(spark, larger_sample_dir)
     assert_same_rows(replayed.where(F.col("week_start").isin(mondays)), expected)

@@ -1,3 +1,5 @@
+"""The column expressions. The malformed figures, HTML and JSON are made up for the tests."""
+
 from datetime import date, datetime
 
 import pytest

@@ -33,7 +33,7 @@ def leagues(played) -> dict[str, list]:
     return by_league
 
 
-@pytest.fixture(params=[100_000, 35], ids=["each league in a task", "the largest across tasks"])
+@pytest.fixture(params=[100_000, 35], ids=["each group in a task", "the largest across tasks"])
 def either_route(request, spark, tiny_tasks):
     spark.conf.set(GROUP_ROWS_SETTING, request.param)
 
@@ -225,26 +225,12 @@ def test_player_features_know_nothing_of_their_own_day_or_later(spark, awkward_d
     assert_same_rows(before, after)
 
 
-def held_out_examples(data_dir: str, label: str, least: int) -> list[dict]:
-    query = f"""
-        WITH entries AS (
-            SELECT DISTINCT *, {label} AS label FROM player_matches WHERE label NOT NULL
-        )
-        SELECT e.player_id, e.match_seq, e.label,
-            list_avg(list(p.label::DOUBLE ORDER BY p.match_date DESC, p.match_seq)[:6]) AS baseline
-        FROM entries e JOIN entries p ON p.player_id = e.player_id AND p.match_date < e.match_date
-        WHERE e.match_date >= '{HOLDOUT_START}'
-        GROUP BY ALL
-        HAVING count(*) >= {least}"""
-    return rows_of(duckdb_over(data_dir).sql(query))
-
-
-def test_the_forecasts_score_exactly_the_held_out_examples(spark, awkward_dir):
-    output = jobs.player_output_forecast(spark, awkward_dir).withColumnRenamed("actual", "label")
-    assert_same_rows(output.drop("predicted"), held_out_examples(awkward_dir, "xg + xa", 6))
-    playing_time = jobs.playing_time_model(spark, awkward_dir).drop("probability").collect()
-    expected = held_out_examples(awkward_dir, "minutes_played >= 60", 3)
-    assert sorted(map(tuple, playing_time)) == sorted(tuple(row.values())[:3] for row in expected)
+def test_the_forecasts_score_exactly_the_held_out_examples(spark, awkward_dir, either_route):
+    connection = duckdb_over(awkward_dir)
+    output = jobs.player_output_forecast(spark, awkward_dir).drop("predicted")
+    assert_same_rows(output, connection.sql(definition("held_out_output_examples")))
+    playing_time = jobs.playing_time_model(spark, awkward_dir).drop("probability")
+    assert_same_rows(playing_time, connection.sql(definition("held_out_playing_time_examples")))
 
 
 def test_output_is_forecast_better_than_by_form(spark, larger_sample_dir, warehouse):
@@ -273,11 +259,8 @@ def test_models_score_even_without_anything_to_learn_from(spark, awkward_dir, jo
 
 
 def standardised_profiles(data_dir: str) -> tuple[list[tuple], np.ndarray]:
-    query = """
-        SELECT DISTINCT league, player_id, minutes_played, xg, xa, shots, key_passes, xg_chain
-        FROM season_players WHERE minutes_played >= 450"""
-    rows = duckdb_over(data_dir).sql(query).fetchall()
-    rates = np.array([[figure / row[2] for figure in row[3:]] for row in rows])
+    rows = duckdb_over(data_dir).sql(definition("player_profiles")).fetchall()
+    rates = np.array([row[2:] for row in rows])
     return [row[:2] for row in rows], (rates - rates.mean(axis=0)) / rates.std(axis=0)
 
 

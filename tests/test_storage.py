@@ -85,6 +85,7 @@ def test_a_table_can_be_updated_by_keys_that_it_was_not_stored_by(spark, warehou
 
 
 def test_a_parameter_is_a_value_and_never_query_text(spark, warehouse):
+    # An injection attempt, made up for the test.
     attack = "x' OR '1' = '1"
     warehouse.table("people").replace(
         spark.createDataFrame([(1, "y"), (2, attack)], ["id", "name"])

@@ -125,6 +125,7 @@ def test_only_a_newer_sound_page_replaces_a_league(spark, tmp_path, warehouse):
         return [row.player_id for row in stored.collect()]
 
     assert players_after(1, [player | {"id": "first"}]) == ["first"]
+    # The broken payload is made up for the test.
     assert players_after(9, "[{") == ["first"]
     assert players_after(5, []) == []
     assert players_after(3, [player | {"id": "late"}]) == []

@@ -1,4 +1,4 @@
-"""A league small enough to work out by hand."""
+"""A made-up league, small enough to work out by hand."""
 
 from datetime import datetime
 
