@@ -38,6 +38,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def rows_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that match a row of ``groups``, found without shuffling them if possible."""
+    keys = groups.distinct()
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
 def join_to_stream(
     stream: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.form.season import Season
 from touchline.ingest.crawl import Crawl
 from touchline.ingest.payloads import PLAYERS, TEAM_HISTORY
-from touchline.operators.joins import lookup
+from touchline.operators.joins import rows_of_groups
 from touchline.plans import archive, fixture_feed, ingestion, recrawl, reporting, transformation
 from touchline.plans.run import Run
 from touchline.session import concurrently
@@ -170,8 +170,8 @@ def refresh_schedule_strength(
     schedules = fixture_feed.StoredSchedules(warehouse, fixtures, form)
     before = schedules.rated.read()
 
-    affected = updates.select(TEAM).distinct()
-    versions = lookup(fixture_feed.all_versions(fixtures, updates), affected, TEAM, "left_semi")
+    affected = updates.select(TEAM)
+    versions = rows_of_groups(fixture_feed.all_versions(fixtures, updates), affected)
     with staged(fixture_feed.latest_versions(versions).where(~F.col("is_result"))) as unplayed:
         schedules.refresh(affected, unplayed)
     return fixture_feed.with_changed_flag(before, schedules.rated.read())

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, rows_of_groups
 from touchline.session import table_buckets
 from touchline.sources.files import Location, OwnFolder
 from touchline.sources.scratch import new_folder
@@ -169,8 +169,7 @@ class KeyedTable(StoredTable):
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``groups``."""
-        keys = groups.select(self.keys).distinct()
-        return lookup(self.read_buckets(groups), keys, self.keys, "left_semi")
+        return rows_of_groups(self.read_buckets(groups), groups.select(self.keys))
 
     def rewrite(
         self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
