@@ -1,6 +1,6 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
@@ -13,8 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node joins whichever of itself and its neighbours has the least hash, and
     the links are redrawn between the merged nodes. A new hash per pass removes a constant share
     of the nodes in expectation, so even a long chain takes only logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A link from a
-    node to itself is ignored.
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every other
+    pass goes by the nodes themselves instead, which closes a star around its smallest node at once.
+    A link from a node to itself is ignored.
     """
     edges = materialize(_simple(links))
     merges: list[DataFrame] = []
@@ -42,10 +43,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
+    def offer(end: str) -> Column:
+        draw = F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    a, b = offer("a"), offer("b")
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
         .groupBy("node")
