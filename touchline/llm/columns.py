@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import bind
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
@@ -33,11 +35,6 @@ def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
     return computed.select(*(F.col("row")[name].alias(name) for name in kept), *results)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Every element combined with all before it, in n log n steps by doubling the stride."""
 
@@ -52,4 +49,4 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         strides = F.transform(F.sequence(F.lit(0), doublings), lambda n: F.pow(2.0, n).cast("int"))
         return F.aggregate(strides, elements, widen)
 
-    return let(values, scan)
+    return bind(values, scan)

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import bind
 from touchline.llm import trigrams
-from touchline.llm.columns import let, packed_row, running, text_or_empty, unpack_row
+from touchline.llm.columns import packed_row, running, text_or_empty, unpack_row
 from touchline.operators.joins import fits_broadcast
 from touchline.sources.scratch import materialize
 
@@ -124,7 +125,7 @@ def mask_secrets(
         return F.concat(F.array_join(F.transform(secrets, up_to_mask), ""), rest)
 
     ends_so_far = running(F.array_prepend(secrets["end"], 0), F.greatest)
-    masked = let(F.split("text", ""), lambda text: let(ends_so_far, lambda at: rebuilt(text, at)))
+    masked = bind(F.split("text", ""), lambda text: bind(ends_so_far, lambda at: rebuilt(text, at)))
     return find_secrets(documents, rules).withColumn(
         "text", F.when(F.size(secrets) > 0, masked).otherwise(F.col("text"))
     )
@@ -149,5 +150,5 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
             ),
         )
 
-    spans = let(running(advances, operator.add), located)
+    spans = bind(running(advances, operator.add), located)
     return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)

@@ -13,7 +13,8 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import let, text_or_empty
+from touchline.functions.columns import bind
+from touchline.llm.columns import text_or_empty
 
 # A part of an expression that can match more strings than this counts as matching anything.
 MAX_ALTERNATIVES = 32
@@ -66,7 +67,7 @@ def build_index(documents: DataFrame, only: Iterable[str] | None = None) -> Data
 
     doc_id = F.col("doc_id")
     postings = documents.where(doc_id.isNotNull()).select(
-        F.explode(let(F.lower(text_or_empty()), held)).alias("trigram"),
+        F.explode(bind(F.lower(text_or_empty()), held)).alias("trigram"),
         block_of(doc_id).alias("block"),
         bit_of(doc_id).alias("bitmap"),
     )

@@ -19,8 +19,9 @@ from touchline.llm.columns import utf8
 
 BUCKETS = 2**15
 DIMENSIONS = 64
-# The mean vector as a whole weighs as much as each of the three figures pooled beside it.
-POOLED_EMPHASIS = np.append(np.full(DIMENSIONS, DIMENSIONS**-0.5), np.ones(3))
+NEIGHBOUR_DISTANCES = (1, 2, 3, 4)
+# The many dimensions of the mean are turned down, lest they drown the few figures beside them.
+POOLED_EMPHASIS = np.append(np.full(DIMENSIONS, 0.25), np.ones(2 + len(NEIGHBOUR_DISTANCES)))
 
 _SIGNS = (1, -1, 1, -1)
 _WORDS_AT_ONCE = 2**14
@@ -77,18 +78,18 @@ def learn_word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
 def pool(text: bytes, vectors: np.ndarray) -> np.ndarray:
     """One vector for a whole text, all zeros if it has no words.
 
-    It holds the mean of the word vectors, that mean's length, the mean cosine of neighbouring
-    words, and the logarithm of their number.
+    It holds the direction and the length of the mean word vector, the logarithm of the number of
+    words, and the mean cosine of words at each of a few distances, which shows up repetition.
     """
     words = word_buckets(text)
-    total, agreement = np.zeros(DIMENSIONS), 0.0
+    total, agreement = np.zeros(DIMENSIONS), np.zeros(len(NEIGHBOUR_DISTANCES))
     for part in ranges(len(words), _WORDS_AT_ONCE):
-        some = vectors[words[part.start : part.stop + 1]]
+        some = vectors[words[part.start : part.stop + max(NEIGHBOUR_DISTANCES)]]
         total += some[:_WORDS_AT_ONCE].sum(axis=0)
-        agreement += float(np.einsum("ij,ij->", some[:-1], some[1:]))
-    count = max(len(words), 1)
-    mean = total / count
-    return np.append(mean, [np.sqrt(mean @ mean), agreement / count, np.log(count)])
+        followers = (some[distance:][:_WORDS_AT_ONCE] for distance in NEIGHBOUR_DISTANCES)
+        agreement += [np.einsum("ij,ij->", some[: len(later)], later) for later in followers]
+    count, length = max(len(words), 1), np.linalg.norm(total)
+    return np.hstack([total / max(length, 1e-9), length / count, np.log(count), agreement / count])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
