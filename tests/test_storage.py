@@ -3,17 +3,20 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.pages import SITE, page
 from touchline.ingest import jobs as ingest
+from touchline.plans import upkeep
+from touchline.plans.fixture_feed import apply_updates, fixture_table
 from touchline.sources import scratch
 from touchline.sources.database import Database, IncompleteExport, Split
 from touchline.sources.files import Location
 from touchline.sources.saved_pages import read_crawl_log, write_crawl_log
-from touchline.sources.tables import SITE_PAGES
+from touchline.sources.tables import SITE_PAGES, TEAM_MATCH_DATA
 
 
 def ids(rows) -> list[int]:
@@ -61,19 +64,65 @@ def test_a_version_is_published_only_once(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-def test_a_change_rewrites_only_its_own_bucket(spark, warehouse):
+def test_a_change_rewrites_no_bucket_and_a_lookup_reads_one(spark, warehouse, tiny_tasks):
     rows = spark.range(100).withColumn("group", F.floor(F.col("id") / 10))
     table = warehouse.keyed_table("numbers", ["group"]).start_from(rows)
-    before = set(table.live_folders())
+    before = table.live_folders()
+    assert len(before) > 5 and len(table.read_buckets(rows.where("id = 15")).inputFiles()) == 1
     table.upsert(rows.where("id = 11"))
     assert ids(table.read()) == [*range(10), 11, *range(20, 100)]
-    assert len(before) > 1 and len(before - set(table.live_folders())) == 1
+    assert table.live_folders() == before
     assert ids(table.read_groups(rows.where("id = 15"))) == [11]
 
     table.replace_groups(rows.select("group"), rows.limit(0))
     assert table.start_from(rows).read().isEmpty()
 
 
+def test_a_small_batch_of_updates_writes_only_its_own_rows(spark, awkward_dir, warehouse):
+    fixtures = (
+        TEAM_MATCH_DATA.read(spark, awkward_dir)
+        .limit(1)
+        .withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(59_999))))
+        .withColumns({"team": F.hex(F.col("n") % 2000), "fixture_seq": F.expr("int(n div 2000)")})
+    )
+    table = fixture_table(warehouse, fixtures)
+    before = set(Path(table.folder).rglob("*.parquet"))
+    later = {"updated_at": F.expr("updated_at + interval 1 day"), "update_id": F.expr("bigint(n)")}
+    apply_updates(table, fixtures.where("n % 3001 = 0").withColumns(later))
+    written = set(Path(table.folder).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2 * 20
+    assert table.read().agg(F.count("*"), F.count("update_id")).first() == (60_000, 20)
+
+
+def test_changes_are_folded_as_they_grow(spark, warehouse):
+    table = warehouse.keyed_table("numbers", ["id"])
+    table.start_from(spark.range(40).withColumn("value", F.lit(0)))
+    expected, pending = dict.fromkeys(range(40), 0), []
+    for step in range(1, 7):
+        groups = spark.range(2 * step, 2 * step + 3)
+        rows = groups.where(F.col("id") > 2 * step).withColumn("value", F.lit(step))
+        table.replace_groups(groups, rows, label=f"step {step}")
+        del expected[2 * step]
+        expected |= {2 * step + 1: step, 2 * step + 2: step}
+        assert sorted(warehouse.table("numbers").read().collect()) == sorted(expected.items())
+        assert table.label() == f"step {step}"
+        pending.append(len(table.change_folders()))
+    assert pending == [1, 1, 1, 2, 0, 1]
+
+
+def test_other_tools_are_told_what_to_read_and_what_may_go(spark, warehouse):
+    for size in (30, 40, 50):
+        warehouse.table("numbers").replace(spark.range(size))
+    states = [row.state for row in upkeep.stored_folders(spark, warehouse.root).collect()]
+    assert states == ["live", "retired", "retired"]
+
+    warehouse.keyed_table("numbers", ["id"]).upsert(spark.range(50, 51))
+    listed = upkeep.compact_tables(spark, warehouse.root).collect()
+    (live,) = (row.path for row in listed if row.state != "retired")
+    assert ids(spark.read.parquet(live)) == list(range(51))
+    assert {Path(row.path) for row in listed} == set(Path(warehouse.root).glob("*/data-*"))
+
+
 def test_a_table_can_be_updated_by_keys_that_it_was_not_stored_by(spark, warehouse):
     rows = spark.range(20).withColumns({"text": F.hex("id"), "negative": -F.col("id")})
     warehouse.table("numbers").replace(rows)

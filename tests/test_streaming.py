@@ -131,3 +131,10 @@ def test_only_a_newer_sound_page_replaces_a_league(spark, tmp_path, warehouse):
     assert players_after(3, [player | {"id": "late"}]) == []
     quarantined = warehouse.table("live_player_rejects").read().select("fetch_id", "reason")
     assert quarantined.collect() == [(9, "bad_json")]
+
+
+def test_a_stream_leaves_the_settings_of_its_caller_alone(spark, awkward_dir):
+    before = spark.conf.getAll
+    own = FIXTURE_UPDATES.stream(spark, awkward_dir).sparkSession.conf
+    assert "RocksDB" in own.get("spark.sql.streaming.stateStore.providerClass")
+    assert own.get("spark.sql.shuffle.partitions") == "3" and spark.conf.getAll == before

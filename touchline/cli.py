@@ -17,6 +17,7 @@ from touchline.ingest import jobs as ingest
 from touchline.ingest import steps as ingest_steps
 from touchline.models import jobs as models
 from touchline.plans import jobs as plans
+from touchline.plans import upkeep
 from touchline.quality import jobs as quality
 from touchline.reports import jobs as reports
 from touchline.reports import steps as report_steps
@@ -41,6 +42,7 @@ def _jobs_of(*modules: Any) -> dict[str, Job]:
 
 JOBS = _jobs_of(plans, ingest, form, reports, quality, analysis, models, streaming)
 STEPS = _jobs_of(ingest_steps, form_steps, report_steps)
+COMMANDS = JOBS | _jobs_of(upkeep) | STEPS
 
 
 def _database(path: str) -> Database:
@@ -66,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Every job is a command, and each of its parameters an option."""
     parser = argparse.ArgumentParser(prog="touchline", description="Football form analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in (JOBS | STEPS).items():
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job) or ""
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("input", help="the folder to read")
@@ -100,7 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    result = (JOBS | STEPS)[job](build_session(), folder, **options)
+    result = COMMANDS[job](build_session(), folder, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -39,9 +39,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def fixture_table(warehouse: Warehouse, fixtures: DataFrame) -> KeyedTable:
     """The stored fixtures, which begin as the given ones."""
-    return warehouse.keyed_table(TEAM_MATCH_DATA.name, TEAM).start_from(
-        as_versions(fixtures).distinct()
-    )
+    table = warehouse.keyed_table(TEAM_MATCH_DATA.name, FIXTURE, found_by=TEAM)
+    return table.start_from(as_versions(fixtures).distinct())
 
 
 def apply_updates(table: KeyedTable, updates: DataFrame) -> None:
@@ -89,8 +88,8 @@ class StoredSchedules:
     def __init__(self, warehouse: Warehouse, fixtures: DataFrame, form: DataFrame):
         """Rate all of ``fixtures`` first, unless the tables are there already."""
         self._form = form
-        self.rated = warehouse.keyed_table(SCHEDULE_TABLE, ["league"])
-        self.rejected = warehouse.keyed_table(f"{SCHEDULE_TABLE}_rejects", ["league"])
+        self.rated = warehouse.keyed_table(SCHEDULE_TABLE, TEAM, found_by=["league"])
+        self.rejected = warehouse.keyed_table(f"{SCHEDULE_TABLE}_rejects", TEAM)
         if not (self.rated.exists() and self.rejected.exists()):
             with staged(schedule_totals(fixtures, form)) as totals:
                 rows, rejects = screen_schedules(totals)

@@ -10,11 +10,18 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.touchline.groupRows"
-BUCKETS_SETTING = "spark.touchline.tableBuckets"
+STATE_PARTITIONS_SETTING = "spark.touchline.statePartitions"
 DATABASE_SETTING = "spark.touchline.databaseUrl"
 
 DEFAULT_GROUP_ROWS = 100_000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -51,9 +58,19 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """How many buckets a new keyed table gets; by default one per core of the cluster."""
-    return int(spark.conf.get(BUCKETS_SETTING, str(parallelism(spark))))
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for one stream, so that what it needs doesn't change the caller's settings.
+
+    State is kept in RocksDB, off the heap. A stream takes its number of state partitions, for good,
+    from the shuffle setting at its first start. Batch jobs want that high, but here every partition
+    costs files in every batch, so by default there is one per core.
+    """
+    session = spark.newSession()
+    inherited = {key: v for key, v in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(parallelism(spark)))
+    for key, value in (_STATE_ON_DISK | inherited | {SHUFFLE_SETTING: partitions}).items():
+        session.conf.set(key, value)
+    return session
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import ColumnOrName
+from touchline.session import stream_session
 from touchline.sources.files import Location
 from touchline.sources.warehouse import Warehouse
 
@@ -66,13 +67,13 @@ class RawTable:
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
-        """Follow the table as files are added to it."""
+        """Follow the table as files are added to it, in a session of the stream's own."""
         path = self.path(data_dir)
         if Location(spark, path).is_file():
             # The file source follows a folder or a pattern, never a single file.
             path = f"{data_dir}/{{{self.name}}}.parquet"
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        reader = stream_session(spark).readStream.schema(self.schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def narrow(self, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
         """The key and the given columns (all, if none are given), so that only copies are equal."""

@@ -8,13 +8,14 @@ new Parquet folder, and a small manifest, published last, says which folders mak
 
 A failed write therefore changes nothing, and a reader isn't disturbed by a write. A table must
 have one writer at a time. One that keeps running, as a stream does, removes the folders that it
-wrote itself once they have been out of use for an hour; those of earlier runs are left alone.
+wrote itself once they have been out of use for an hour; those of earlier runs are only listed.
 """
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from string import Formatter
 from typing import Any
 
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.joins import lookup, rows_of_groups
-from touchline.session import table_buckets
+from touchline.session import group_rows
 from touchline.sources.files import Location, OwnFolder
 from touchline.sources.scratch import new_folder
 
 GRACE_SECONDS = 3600
+MAX_BUCKETS = 16_384
 
 _BUCKET = "bucket"
+# A change holds its groups' new rows, and a marker row for each group, so that one can be emptied.
+_VERSION, _MARKER = "_version", "_marker"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,10 @@ class _Manifest:
     folders: dict[str, str] = field(default_factory=dict)
     label: str | None = None
     bucketing: dict[str, Any] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)
+
+    def in_use(self) -> set[str]:
+        return {path.partition("/")[0] for path in self.folders.values()} | self.changes.keys()
 
 
 def _manifest_name(version: int) -> str:
@@ -54,7 +62,6 @@ class StoredTable:
         self._manifests = Location(spark, f"{folder}/_manifests")
         self._seen = _Manifest()
         self._unused_since: dict[OwnFolder, float | None] = {}
-        self._bucketing: dict[str, Any] = {}
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -64,68 +71,93 @@ class StoredTable:
         return self._current().label
 
     def live_folders(self) -> list[str]:
-        """The Parquet folders that make up the table now; all others can be retired."""
+        """The Parquet folders that hold the table, apart from any ``change_folders``."""
         return [f"{self.folder}/{path}" for path in self._current().folders.values()]
 
+    def change_folders(self) -> list[str]:
+        """The changes by key that are still to be folded into the live folders."""
+        return [f"{self.folder}/{name}" for name in self._current().changes]
+
+    def retired_folders(self) -> list[str]:
+        """The folders still there that earlier versions of the table used and this one doesn't."""
+        present = set(Location(self.spark, self.folder).names())
+        once_used = set().union(*(self._load(version).in_use() for version in self._versions()))
+        retired = (present & once_used) - self._current().in_use()
+        return [f"{self.folder}/{name}" for name in sorted(retired)]
+
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The table as it is now, or only the given parts of it."""
+        """The table as it is now, or only the given parts of it and any pending changes."""
         manifest = self._current()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
         wanted = manifest.folders.keys() if parts is None else set(map(str, parts))
-        paths = [f"{self.folder}/{at}" for part, at in manifest.folders.items() if part in wanted]
-        schema = StructType.fromJson(manifest.schema)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = [at for part, at in manifest.folders.items() if part in wanted]
+        rows = self._scan(StructType.fromJson(manifest.schema), paths)
+        if not manifest.changes:
+            return rows
+        changed, changes = self._latest_changes(manifest, list(manifest.changes))
+        untouched = lookup(rows, changed, changed.columns, "left_anti").select(rows.columns)
+        return untouched.union(changes.where(~F.col(_MARKER)).select(rows.columns))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace schema and rows, and return what is now stored."""
-        before, data = self._current(), self._new_data()
+        version, data = self._current().version + 1, self._new_data()
         rows.write.parquet(data.path)
-        self._publish(before, rows.schema, {"": data.name}, label)
+        self._publish(_Manifest(version, rows.schema.jsonValue(), {"": data.name}, label))
         return self.read()
 
     def replace_parts(
-        self,
-        rows: DataFrame,
-        column: str,
-        parts: Iterable[int] | None = None,
-        label: str | None = None,
+        self, rows: DataFrame, column: str, parts: Iterable[int] | None = None
     ) -> None:
         """Write one folder per value of an integer column, in place of ``parts`` (or of all)."""
-        before, data = self._current(), self._new_data()
-        rows.write.parquet(data.path, partitionBy=column)
+        before = self._current()
         replaced = before.folders.keys() if parts is None else set(map(str, parts))
         folders = {part: at for part, at in before.folders.items() if part not in replaced}
-        for name in Location(self.spark, data.path).names():
-            if name.startswith(f"{column}="):
-                folders[name.removeprefix(f"{column}=")] = f"{data.name}/{name}"
-        self._publish(before, rows.drop(column).schema, folders, label)
+        folders |= self._write_parts(rows, column)
+        self._publish(_Manifest(before.version + 1, rows.drop(column).schema.jsonValue(), folders))
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{at}" for at in paths))
+
+    def _latest_changes(self, manifest: _Manifest, names: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The keys that these changes touch, and the rows and marker of each one's last change."""
+        schema = StructType.fromJson(manifest.schema).add(_VERSION, "long").add(_MARKER, "boolean")
+        changes, keys = self._scan(schema, names), manifest.bucketing["keys"]
+        last = changes.where(_MARKER).groupBy(keys).agg(F.max(_VERSION).alias(_VERSION))
+        return last.select(keys), lookup(changes, last, [*keys, _VERSION], "left_semi")
+
+    def _write_parts(self, rows: DataFrame, column: str) -> dict[str, str]:
+        data, prefix = self._new_data(), f"{column}="
+        rows.write.parquet(data.path, partitionBy=column)
+        names = Location(self.spark, data.path).names()
+        return {n.removeprefix(prefix): f"{data.name}/{n}" for n in names if n.startswith(prefix)}
 
     def _new_data(self) -> OwnFolder:
         data = OwnFolder(self.spark, self.folder, "data")
         self._unused_since[data] = None
         return data
 
+    def _versions(self) -> list[int]:
+        names = (name.removesuffix(".json") for name in self._manifests.names())
+        return [int(name) for name in names if name.isdigit()]
+
+    def _load(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+
     def _current(self) -> _Manifest:
         """The folder is listed only once, as a stream adds a manifest with every batch."""
-        version = self._seen.version
-        if not version:
-            names = (name.removesuffix(".json") for name in self._manifests.names())
-            version = max(map(int, filter(str.isdigit, names)), default=0)
+        version = self._seen.version or max(self._versions(), default=0)
         while self._manifests.has(_manifest_name(version + 1)):
             version += 1
         if version != self._seen.version:
-            self._seen = _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+            self._seen = self._load(version)
         return self._seen
 
-    def _publish(
-        self, before: _Manifest, schema: StructType, folders: dict[str, str], label: str | None
-    ) -> None:
-        after = _Manifest(before.version + 1, schema.jsonValue(), folders, label, self._bucketing)
-        self._manifests.publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
-        self._remove_own_unused({path.partition("/")[0] for path in folders.values()})
+    def _publish(self, manifest: _Manifest) -> None:
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        self._remove_own_unused(manifest.in_use())
 
     def _remove_own_unused(self, in_use: set[str]) -> None:
         now = time.monotonic()
@@ -140,75 +172,113 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table hashed into buckets by ``keys``, so that a change rewrites only the buckets it hits.
+    """A table whose groups of rows with equal ``keys`` are replaced at a cost that follows them.
 
-    A table keeps the number of buckets that it was created with.
+    A change is appended, and reading lets it override what is older. Changes are folded together,
+    and at last into the table, once they reach half the size of what lies under them, so a row is
+    rewritten a logarithmic number of times. The table is hashed by ``found_by``, some or all of
+    the keys, into as many buckets as its size calls for; a lookup reads only those it hits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], found_by: Sequence[str] = ()
+    ):
         super().__init__(spark, folder)
-        self.keys = list(keys)
-        count = self._current().bucketing.get("count") or table_buckets(spark)
-        self._bucketing = {"keys": self.keys, "count": count}
+        self.keys, self.found_by = list(keys), list(found_by or keys)
 
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Store the first rows, unless the table is there already."""
         if not self.exists():
-            self._write(rows, None)
+            self._write_whole(rows)
         return self
 
     def start_empty(self, schema: StructType) -> "KeyedTable":
         """Declare the table, unless it is there already."""
         if not self.exists():
-            self._publish(_Manifest(), schema, {}, None)
+            self._publish(_Manifest(1, schema.jsonValue()))
         return self
 
     def read_buckets(self, groups: DataFrame) -> DataFrame:
-        """All stored rows of the buckets that ``groups`` fall in."""
-        return self.read(self._buckets_of(groups))
+        """The stored rows that match ``groups`` in ``found_by``, among some others."""
+        count = self._current().bucketing["count"] if self._is_stored_by_keys() else 1
+        if count == 1:
+            return self.read()
+        return self.read(row[0] for row in groups.select(self._bucket(count)).distinct().collect())
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``groups``."""
-        return rows_of_groups(self.read_buckets(groups), groups.select(self.keys))
+        """The stored rows that match ``groups`` in all the keys it has: ``found_by`` at least."""
+        keys = [key for key in self.keys if key in groups.columns]
+        return rows_of_groups(self.read_buckets(groups), groups.select(keys))
 
     def rewrite(
         self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
-        """Replace the buckets that ``changes`` fall in with ``merge`` of their stored rows."""
-        buckets = self._buckets_of(changes)
-        if buckets != []:
-            self._write(merge(self.read(buckets)), buckets, label)
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``groups``.
-
-        ``groups`` has the table's keys and may narrow them by further columns. Every row of
-        ``rows`` must belong to one of them; a group without new rows is left empty.
-        """
-
-        def merge(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, groups.distinct(), groups.columns, "left_anti")
-            return kept.select(stored.columns).unionByName(rows, allowMissingColumns=True)
-
-        self.rewrite(groups, merge)
+        """Replace the groups that occur in ``changes`` with ``merge`` of their stored rows."""
+        self.replace_groups(changes, merge(self.read_groups(changes)), label)
 
     def upsert(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows with the same keys."""
-        self.replace_groups(rows.select(self.keys), rows)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self._bucketing["count"]))
+        self.replace_groups(rows, rows)
 
-    def _buckets_of(self, changes: DataFrame) -> list[int] | None:
-        """None stands for the whole table, if it was last written in other buckets or none."""
-        if self._current().bucketing != self._bucketing:
-            return None
-        return [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
+        """Put ``rows`` in place of the stored rows whose keys occur in ``groups``.
 
-    def _write(self, rows: DataFrame, buckets: list[int] | None, label: str | None = None) -> None:
+        Every row must belong to one of these groups; a group without new rows is left empty.
+        """
+        if not self._current().in_use():
+            self._write_whole(rows, label)
+            return
+        if not self._is_stored_by_keys():
+            self._write_whole(self.read(), self.label())
+        before = self._current()
+        rows = self.read().limit(0).unionByName(rows, allowMissingColumns=True)
+        markers = groups.select(*self.keys, F.lit(True).alias(_MARKER)).distinct()
+        change = rows.withColumn(_MARKER, F.lit(False)).unionByName(markers, True)
+        after = replace(before, schema=rows.schema.jsonValue(), label=label)
+        self._add_change(after, change.withColumn(_VERSION, F.lit(before.version).cast("long")))
+        self._fold_changes()
+
+    def _add_change(self, manifest: _Manifest, change: DataFrame) -> None:
+        data = self._new_data()
+        change.write.parquet(data.path)
+        if size := self._scan(change.schema, [data.name]).count():
+            changes = manifest.changes | {data.name: size}
+            self._publish(replace(manifest, version=manifest.version + 1, changes=changes))
+
+    def _fold_changes(self) -> None:
+        manifest = self._current()
+        older, newest = dict(manifest.changes), {}
+        while older and (not newest or 2 * sum(newest.values()) >= [*older.values()][-1]):
+            newest.update([older.popitem()])
+        if not older and 2 * sum(newest.values()) >= manifest.bucketing["rows"]:
+            self._write_whole(self.read(), manifest.label, manifest.bucketing["rows"])
+        elif len(newest) > 1:
+            _, folded = self._latest_changes(manifest, list(newest))
+            self._add_change(replace(manifest, changes=older), folded)
+
+    def _write_whole(self, rows: DataFrame, label: str | None = None, expected: int = 0) -> None:
+        """Write as many buckets as ``expected`` rows need, and again if there are far more."""
+        version, count = self._current().version + 1, self._buckets_for(expected)
         # Rebalancing keeps the files few, and still shares a large bucket among many tasks.
-        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        self.replace_parts(bucketed, _BUCKET, buckets, label)
+        bucketed = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
+        folders = self._write_parts(bucketed, _BUCKET)
+        written = self._scan(rows.schema, list(folders.values()))
+        size = written.count()
+        if self._buckets_for(size) > 4 * count:
+            self._write_whole(written, label, size)
+            return
+        bucketing = {"keys": self.keys, "found_by": self.found_by, "count": count, "rows": size}
+        self._publish(_Manifest(version, rows.schema.jsonValue(), folders, label, bucketing))
+
+    def _is_stored_by_keys(self) -> bool:
+        bucketing = self._current().bucketing
+        return (bucketing.get("keys"), bucketing.get("found_by")) == (self.keys, self.found_by)
+
+    def _buckets_for(self, rows: int) -> int:
+        return min(max(math.ceil(rows / group_rows(self.spark)), 1), MAX_BUCKETS)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.found_by), F.lit(count))
 
 
 class Warehouse:
@@ -218,11 +288,17 @@ class Warehouse:
         self.spark = spark
         self.root = root or new_folder(spark, "output").path
 
+    def names(self) -> list[str]:
+        entries = Location(self.spark, self.root).names()
+        return [name for name in entries if self.table(name).exists()]
+
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}")
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", keys)
+    def keyed_table(
+        self, name: str, keys: Sequence[str], found_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", keys, found_by)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run a query that writes tables as ``{name}`` and bound values as ``:name``."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No row is ever dropped for being late, so a watermark could never release Spark's own state. What
-a job has to remember about a team, player or match is therefore kept in a keyed table, of which a
-micro-batch reads and rewrites only the buckets it touches. Every merge gives the same result when
-a batch is replayed after a stop.
+a job has to remember about a team, player or match is therefore kept in a keyed table, to which a
+micro-batch writes only the keys it touches. Every merge gives the same result when a batch is
+replayed after a stop.
 """

@@ -53,7 +53,8 @@ def follow_picks(
 
     def apply(batch: DataFrame, _: str) -> None:
         apply_updates(stored_fixtures, batch)
-        schedules.refresh(batch.select(TEAM), stored_fixtures.read_groups(batch))
+        affected = batch.select(TEAM)
+        schedules.refresh(affected, stored_fixtures.read_groups(affected))
         leagues = batch.select("league").distinct()
         nearby = schedules.rated.read_buckets(leagues)
         easiest = easiest_schedules(nearby, teams).join(leagues, "league")
