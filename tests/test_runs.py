@@ -1,5 +1,6 @@
 """Running a plan twice, or stopping and restarting it, must leave the same tables."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,12 +11,14 @@ from tests.support.compare import assert_same_rows, duckdb_over, rows_of
 from tests.support.pages import SITE, page
 from tests.support.stops import Stopped, stop_before_storing
 from tests.support.tables import RAW_TABLES, read_rows, write_table
+from touchline.cli import COMMANDS
 from touchline.defaults import CRAWL_AS_OF
 from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.plans import archive, jobs
 from touchline.plans.run import RejectedInput
 from touchline.sources.site import Site
 from touchline.sources.tables import PLAYER_MATCHES, SITE_PAGES, TEAM_PAST_MATCHES, SchemaMismatch
+from touchline.sources.warehouse import Warehouse
 from touchline.sql_definitions import definition
 
 
@@ -35,9 +38,22 @@ def test_a_restart_completes_only_the_unfinished_tables(spark, awkward_dir, ware
 
 def test_a_new_run_leaves_no_row_of_the_last(spark, awkward_dir, empty_dir, warehouse):
     assert not jobs.run_ingestion(spark, awkward_dir, warehouse.root).isEmpty()
-    assert not jobs.run_transformation(spark, warehouse.root, warehouse.root).isEmpty()
+    assert not jobs.run_transformation(spark, warehouse, warehouse.root).isEmpty()
     assert jobs.run_ingestion(spark, empty_dir, warehouse.root, strict=True).isEmpty()
-    assert jobs.run_transformation(spark, warehouse.root, warehouse.root, strict=True).isEmpty()
+    assert jobs.run_transformation(spark, warehouse, warehouse.root, strict=True).isEmpty()
+
+
+def test_an_ingestion_never_stands_in_for_a_named_table(spark, awkward_dir, tmp_path):
+    folder = str(shutil.copytree(awkward_dir, tmp_path / "data"))
+    jobs.run_ingestion(spark, folder, folder)
+    for name in ("rolling_player_form", "roster_player_form", "read_table"):
+        assert_same_rows(COMMANDS[name](spark, folder), duckdb_over(folder).sql(definition(name)))
+
+    ingested = Warehouse(spark, folder)
+    with pytest.raises(FileNotFoundError, match="all of player_matches is needed"):
+        COMMANDS["rolling_player_form"](spark, ingested)
+    with pytest.raises(FileNotFoundError, match="ingest player_match_logs"):
+        COMMANDS["player_form"](spark, ingested, matches=7)
 
 
 def test_strict_ingestion_fails_before_replacing_a_table(spark, awkward_dir, warehouse):
@@ -49,7 +65,7 @@ def test_strict_ingestion_fails_before_replacing_a_table(spark, awkward_dir, war
 def test_strict_transformation_fails_on_an_unknown_opponent(spark, awkward_dir, warehouse):
     with pytest.raises(RejectedInput, match="unknown opponent"):
         jobs.run_transformation(spark, awkward_dir, warehouse.root, strict=True)
-    assert not warehouse.table(SCHEDULE_TABLE).exists()
+    assert warehouse.names() == [f"{SCHEDULE_TABLE}_rejects"]
     rejected = duckdb_over(awkward_dir).sql(definition("opponent_totals")).filter(
         "unknown_names <> []"
     )

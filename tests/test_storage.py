@@ -174,7 +174,7 @@ def test_a_mirror_can_be_imported_and_then_ingested(spark, tmp_path, warehouse):
         url: (len(html.encode()) + 3, datetime(1970, 1, 2))
         for url, html in zip(urls, files.values())
     }
-    history = ingest.ingest_team_history(spark, warehouse.root, warehouse.root)
+    history = ingest.ingest_team_history(spark, warehouse, warehouse.root)
     assert history.select("league", "team").collect() == [("Süd", "A Bé")]
 
 
@@ -194,10 +194,13 @@ def test_database_round_trip(spark):
         assert_same_rows(database.read(spark, "schedules", ["opponents"], split), rows, tolerance=0)
 
 
-def test_an_export_with_the_wrong_row_count_fails(spark, monkeypatch):
+def test_an_export_with_the_wrong_row_count_fails_and_leaves_the_old_table(spark, monkeypatch):
+    database = Database.embedded(spark)
+    database.replace("numbers", spark.range(2))
     monkeypatch.setattr(Database, "count", lambda *_: 4)
     with pytest.raises(IncompleteExport, match="4 rows instead of 3"):
-        Database.embedded(spark).replace("numbers", spark.range(3))
+        database.replace("numbers", spark.range(3))
+    assert ids(database.read(spark, "numbers")) == [0, 1]
 
 
 def test_a_connection_is_never_shown():

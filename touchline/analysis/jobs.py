@@ -9,10 +9,11 @@ from touchline.defaults import SEASON_START, TABLES_AS_OF
 from touchline.form.players import roster_totals
 from touchline.form.season import Season
 from touchline.functions.dates import Weeks
+from touchline.sources.tables import Source
 from touchline.sources.warehouse import Warehouse
 
 
-def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_table(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The standings by results, and by expected points.
 
     A team far higher in the first than in the second has probably been lucky.
@@ -20,7 +21,7 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.league_table(Season(spark, data_dir).history())
 
 
-def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_streaks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How long each team has kept winning, stayed unbeaten and kept clean sheets, now and at best.
 
     A match with a missing score ends a run; a gap in the history doesn't.
@@ -28,7 +29,7 @@ def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.result_streaks(Season(spark, data_dir).history())
 
 
-def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_advantage_rollup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much better teams do at home, by month, by league and in all.
 
     ``home_ratio`` is the measured counterpart of the fixed weight in ``weighted_team_form``.
@@ -36,7 +37,7 @@ def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.home_advantage(Season(spark, data_dir).played_matches())
 
 
-def comparable_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_team_groups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Sort teams into groups that are tied together by matches or by shared players.
 
     Ratings from two different groups have nothing in common, and shouldn't be set against each
@@ -46,7 +47,7 @@ def comparable_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.comparable_groups(season.fixtures(), season.played_matches(), season.rosters())
 
 
-def per_90_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_90_percentiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How each regular's rate of output compares with others in the role, at home and worldwide.
 
     It brings out an attacking defender, who would never reach a leader board of all players.
@@ -54,7 +55,7 @@ def per_90_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.per_90_percentiles(Season(spark, data_dir).season_players())
 
 
-def player_attack_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_attack_share(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each player's part in their team's expected goals plus assists.
 
     ``is_core`` marks the fewest players who account for half. Where they are few, one pick captures
@@ -64,7 +65,7 @@ def player_attack_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defence_leaks_by_role(
-    spark: SparkSession, data_dir: str, *, season_start: date = SEASON_START
+    spark: SparkSession, data_dir: Source, *, season_start: date = SEASON_START
 ) -> DataFrame:
     """What each team has allowed this season to opposing forwards, midfielders and defenders.
 
@@ -74,7 +75,7 @@ def defence_leaks_by_role(
     return players.defence_leaks(season.logs_since(season_start), season.season_players())
 
 
-def finishing_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def finishing_by_season(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Goals per expected goal, for each player and season.
 
     Beside it are the season before and the career to date, to tell a good finisher from a lucky
@@ -83,7 +84,7 @@ def finishing_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.finishing_by_season(Season(spark, data_dir).logs())
 
 
-def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_output_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimated quantiles of output per appearance in each league.
 
     One shortlist threshold is strict in a cautious league and lax in an open one; these show by how
@@ -93,7 +94,7 @@ def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_players(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: Source, output: str | None = None
 ) -> DataFrame:
     """Estimated numbers of distinct players by month, by league and in all.
 
@@ -105,7 +106,7 @@ def approx_active_players(
     return sketches.active_players(stored)
 
 
-def form_settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_settings_backtest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The forecast error of team form for several spans and venue weights.
 
     Each match is foretold from those before it, so the row with the least error names the settings
@@ -116,7 +117,7 @@ def form_settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_picks_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     season_start: date = SEASON_START,
     as_of: datetime = TABLES_AS_OF,
@@ -131,7 +132,7 @@ def form_picks_backtest(
 
 def fixture_picks_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     season_start: date = SEASON_START,
     as_of: datetime = TABLES_AS_OF,

@@ -24,10 +24,14 @@ from touchline.reports import steps as report_steps
 from touchline.session import build_session
 from touchline.sources.database import Database
 from touchline.sources.site import DEFAULT_SITE, Site
+from touchline.sources.tables import Source
+from touchline.sources.warehouse import Warehouse
 from touchline.streaming import jobs as streaming
 
 ROWS_SHOWN = 50
 
+_INGESTED_HELP = "read the tables that earlier jobs stored in the folder, not its *.parquet tables"
+
 Job = Callable[..., DataFrame]
 
 
@@ -73,7 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("input", help="the folder to read")
         command.add_argument("--save", help="write the result to this new folder as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        if source.annotation == Source:
+            command.add_argument("--ingested", action="store_true", help=_INGESTED_HELP)
+        for parameter in parameters:
             _add_option(command, parameter)
     return parser
 
@@ -102,7 +109,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    result = COMMANDS[job](build_session(), folder, **options)
+    spark = build_session()
+    source = Warehouse(spark, folder) if options.pop("ingested", False) else folder
+    result = COMMANDS[job](spark, source, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

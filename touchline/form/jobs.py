@@ -10,12 +10,13 @@ from touchline.form.matches import judge_listings, screen_listings
 from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.form.season import Season
 from touchline.sources.scratch import materialize, staged
+from touchline.sources.tables import Source
 from touchline.sources.warehouse import Warehouse
 
 
 def team_form(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     matches: int = teams.FORM_MATCHES,
@@ -31,7 +32,7 @@ def team_form(
 
 def weighted_team_form(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     matches: int = teams.WEIGHTED_FORM_MATCHES,
     weight: float = teams.VENUE_WEIGHT,
@@ -46,7 +47,7 @@ def weighted_team_form(
 
 def schedule_strength(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     ahead: int = schedule.FIXTURES_AHEAD,
@@ -63,7 +64,7 @@ def schedule_strength(
 
 def venue_schedule_strength(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     as_of: datetime = TABLES_AS_OF,
@@ -82,7 +83,7 @@ def venue_schedule_strength(
 
 def player_form(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     as_of: datetime = TABLES_AS_OF,
@@ -99,7 +100,7 @@ def player_form(
 
 def roster_player_form(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     as_of: datetime = TABLES_AS_OF,
@@ -111,12 +112,12 @@ def roster_player_form(
     ``roster_player_form_rejects``.
     """
     season = Season(spark, data_dir, as_of)
-    malformed = players.roster_totals(season.rosters()).rejects
+    malformed = season.roster_totals().rejects
     Warehouse(spark, output).table("roster_player_form_rejects").replace(malformed)
     return season.roster_player_form(matches)
 
 
-def played_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def played_matches(spark: SparkSession, data_dir: Source, output: str | None = None) -> DataFrame:
     """Store each finished match once, with a real time and numeric scores.
 
     The ratings and models all start from these rows. A listing that can't be trusted goes to the
@@ -127,7 +128,7 @@ def played_matches(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def rolling_team_form(
-    spark: SparkSession, data_dir: str, *, matches: int = teams.FORM_MATCHES
+    spark: SparkSession, data_dir: Source, *, matches: int = teams.FORM_MATCHES
 ) -> DataFrame:
     """Each team's two ratings as they stood after each of its matches.
 
@@ -138,7 +139,7 @@ def rolling_team_form(
 
 
 def rolling_player_form(
-    spark: SparkSession, data_dir: str, *, matches: int = players.FORM_MATCHES
+    spark: SparkSession, data_dir: Source, *, matches: int = players.FORM_MATCHES
 ) -> DataFrame:
     """Each player's recent totals, and days of rest, at every entry of their log.
 
@@ -148,7 +149,7 @@ def rolling_player_form(
 
 
 def prematch_form(
-    spark: SparkSession, data_dir: str, *, matches: int = teams.FORM_MATCHES
+    spark: SparkSession, data_dir: Source, *, matches: int = teams.FORM_MATCHES
 ) -> DataFrame:
     """For each played match, what was known of both teams when it began.
 

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from touchline.defaults import TABLES_AS_OF
 from touchline.form import matches, players, schedule, teams
 from touchline.sources import tables
+from touchline.sources.screened import Screened
 
 
 @dataclass(frozen=True)
 class Season:
-    """``data_dir`` holds the raw tables, or the output of an ingestion. Nothing is stored here."""
+    """``data_dir`` is a folder of raw tables, or the store of an ingestion. Nothing is written."""
 
     spark: SparkSession
-    data_dir: str
+    data_dir: tables.Source
     as_of: datetime = TABLES_AS_OF
 
+    @property
+    def is_ingested(self) -> bool:
+        return isinstance(self.data_dir, tables.Store)
+
     def season_players(self) -> DataFrame:
         return tables.SEASON_PLAYERS.read(self.spark, self.data_dir)
 
@@ -28,6 +33,15 @@ class Season:
     def logs(self) -> DataFrame:
         return tables.PLAYER_MATCHES.read(self.spark, self.data_dir)
 
+    def log_heads(self, last: int) -> DataFrame:
+        """Logs that hold at least the ``last`` newest entries of the season's shortlist."""
+        if not self.is_ingested:
+            return self.logs()
+        heads = self.data_dir.table(tables.RECENT_MATCHES)
+        if heads.exists() and heads.read().where(F.col("number_of_matches") < last).isEmpty():
+            return heads.read()
+        return self.logs()
+
     def logs_since(self, day: date) -> DataFrame:
         return self.logs().where(F.col("match_date") >= day.isoformat())
 
@@ -40,6 +54,22 @@ class Season:
     def fixture_updates(self) -> DataFrame:
         return tables.FIXTURE_UPDATES.read(self.spark, self.data_dir)
 
+    def match_dates(self) -> DataFrame:
+        return tables.TEAM_MATCH_DATES.read(self.spark, self.data_dir)
+
+    def spells(self) -> DataFrame:
+        return tables.PLAYER_SPELLS.read(self.spark, self.data_dir)
+
+    def check_form_inputs(self) -> None:
+        """Fail unless the tables behind the three form tables have their columns and types."""
+        for table in (tables.TEAM_PAST_MATCHES, tables.TEAM_MATCH_DATA, tables.SEASON_PLAYERS):
+            table.check(self.spark, self.data_dir)
+        if self.is_ingested:
+            heads = self.log_heads(players.FORM_MATCHES)
+            tables.require_columns(tables.RECENT_MATCHES, heads, tables.PLAYER_MATCHES.types)
+        else:
+            tables.PLAYER_MATCHES.check(self.spark, self.data_dir)
+
     def played_matches(self) -> DataFrame:
         return matches.played_matches(self.fixtures())
 
@@ -60,13 +90,27 @@ class Season:
     def season_shortlist(self) -> DataFrame:
         return players.season_shortlist(self.season_players())
 
-    def roster_shortlist(self) -> DataFrame:
-        return players.roster_shortlist(players.roster_totals(self.rosters()).rows)
+    def roster_totals(self) -> Screened:
+        """Ingested rosters are typed already, and have no malformed rows."""
+        if not self.is_ingested:
+            return players.roster_totals(self.rosters())
+        typed = self.data_dir.table(tables.TEAM_ROSTERS.name).read()
+        return Screened(typed, typed.limit(0))
 
-    def player_form(self, last: int = players.FORM_MATCHES) -> DataFrame:
-        recent = players.recent_matches(self.season_shortlist(), self.logs(), last)
+    def roster_shortlist(self) -> DataFrame:
+        return players.roster_shortlist(self.roster_totals().rows)
+
+    def player_form(
+        self, last: int = players.FORM_MATCHES, shortlist: DataFrame | None = None
+    ) -> DataFrame:
+        """The form of the season's shortlist, or of the given part of it."""
+        shortlist = self.season_shortlist() if shortlist is None else shortlist
+        recent = players.recent_matches(shortlist, self.log_heads(last), last)
         return players.player_form(recent, self.as_of)
 
-    def roster_player_form(self, last: int = players.ROSTER_FORM_MATCHES) -> DataFrame:
-        recent = players.recent_matches(self.roster_shortlist(), self.logs(), last)
-        return players.player_form(recent, self.as_of)
+    def roster_player_form(
+        self, last: int = players.ROSTER_FORM_MATCHES, shortlist: DataFrame | None = None
+    ) -> DataFrame:
+        """The form of the rosters' shortlist, or of another."""
+        shortlist = self.roster_shortlist() if shortlist is None else shortlist
+        return players.player_form(players.recent_matches(shortlist, self.logs(), last), self.as_of)

@@ -14,153 +14,154 @@ from touchline.sources.tables import (
     TEAM,
     TEAM_MATCH_DATA,
     TEAM_PAST_MATCHES,
+    Source,
 )
 
 
-def last_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_team_matches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The six matches that make up each team's form."""
     return teams.last_matches(Season(spark, data_dir).history())
 
 
-def venue_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_split(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every played match with its figures booked under home or away."""
     history = Season(spark, data_dir).history()
     return teams.venue_split(TEAM_PAST_MATCHES.distinct(history, "h_a", "xg", "xga", "xpts"))
 
 
-def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_totals(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's sums over its last six matches, in all and by venue."""
     return teams.team_totals(teams.venue_split(last_team_matches(spark, data_dir)))
 
 
-def venue_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_averages(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's recent expected goals for and against per match at each venue."""
     totals = team_totals(spark, data_dir)
     averages = teams.venue_averages(totals)
     return totals.withColumns(averages).select(*TEAM, *averages)
 
 
-def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Just the two ratings of each team's form."""
     return Season(spark, data_dir).team_form().select(*TEAM, "defending_rating", "attacking_rating")
 
 
-def weighted_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_team_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Just the two ratings of each team's weighted form."""
     form = Season(spark, data_dir).weighted_team_form()
     return form.select(*TEAM, "defending_rating", "attacking_rating")
 
 
-def ordered_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_lists(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The outcomes of each team's last six matches, oldest first."""
     outcomes = TEAM_PAST_MATCHES.distinct(Season(spark, data_dir).history(), "outcome")
     last = top_n(outcomes, TEAM, [F.desc("match_seq")], teams.FORM_MATCHES)
     return last.groupBy(TEAM).agg(list_in_order("outcome", "match_seq").alias("outcomes"))
 
 
-def fixture_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_opponent(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every fixture's opponent, going by its side."""
     opponent = football.fixture_opponent().alias("opponent")
     return TEAM_MATCH_DATA.distinct(Season(spark, data_dir).fixtures(), opponent)
 
 
-def fixture_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_venue(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every fixture's venue and opponent, going by the teams' names."""
     fixtures = Season(spark, data_dir).fixtures()
     return TEAM_MATCH_DATA.distinct(fixtures, *schedule.venue_and_opponent())
 
 
-def unplayed_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplayed_fixtures(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All unplayed fixtures, overdue ones included."""
     return schedule.unplayed_fixtures(Season(spark, data_dir).fixtures()).distinct()
 
 
-def upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_fixtures(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All fixtures that are still in the future."""
     season = Season(spark, data_dir)
     return schedule.upcoming_fixtures(season.fixtures(), season.as_of).distinct()
 
 
-def next_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_fixtures(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's first six unplayed fixtures by kickoff."""
     return schedule.next_fixtures(Season(spark, data_dir).fixtures())
 
 
-def next_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_upcoming_fixtures(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's first six future fixtures in list order."""
     season = Season(spark, data_dir)
     return schedule.next_upcoming_fixtures(season.fixtures(), season.as_of)
 
 
-def opponent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def opponent_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's next six fixtures with the opponent's two ratings."""
     form = Season(spark, data_dir).team_form()
     return schedule.with_opponent_ratings(next_fixtures(spark, data_dir), form)
 
 
-def venue_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's next six future fixtures with both sides' averages at their venues."""
     form = Season(spark, data_dir).weighted_team_form()
     return schedule.with_venue_ratings(next_upcoming_fixtures(spark, data_dir), form)
 
 
-def opponent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def opponent_totals(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every team's schedule, rejected or not, with the names that weren't found."""
     season = Season(spark, data_dir)
     return schedule.schedule_totals(season.fixtures(), season.team_form())
 
 
-def venue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_totals(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every team's venue schedule, rejected or not, with the names that weren't found."""
     season = Season(spark, data_dir)
     return schedule.venue_totals(season.fixtures(), season.weighted_team_form(), season.as_of)
 
 
-def expected_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_total(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every player's season expected goals plus assists."""
     xtotal = football.expected_total().alias("xtotal")
     return SEASON_PLAYERS.distinct(Season(spark, data_dir).season_players(), "xg", "xa", xtotal)
 
 
-def regular_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def regular_players(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The season totals of the players with more than three games."""
     return SEASON_PLAYERS.distinct(
         players.regular_players(Season(spark, data_dir).season_players())
     )
 
 
-def player_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_shortlist(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The regular players who produce enough per game to be followed."""
     return Season(spark, data_dir).season_shortlist()
 
 
-def roster_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_shortlist(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The roster players who have produced enough in the season to be followed."""
     return Season(spark, data_dir).roster_shortlist()
 
 
-def recent_player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_player_matches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The six newest entries of every player's log."""
     return players.newest_entries(Season(spark, data_dir).logs())
 
 
-def match_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_opponent(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The shortlisted players' recent matches, each with the team played against."""
     season = Season(spark, data_dir)
     return players.recent_matches(season.season_shortlist(), season.logs())
 
 
-def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_totals(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each shortlisted player's sums, opponents and dates over their recent matches."""
     return players.player_totals(match_opponent(spark, data_dir))
 
 
-def dates_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def dates_newest_first(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The days of each shortlisted player's recent matches."""
     return player_totals(spark, data_dir).select(*PLAYER, "date_played")
 
 
-def days_since_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_since_match(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How long ago each shortlisted player last played."""
     form = Season(spark, data_dir).player_form()
     return form.select(*PLAYER, "latest_match", "days_since_last_match")

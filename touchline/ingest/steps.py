@@ -15,26 +15,32 @@ from touchline.ingest import crawl, pages
 from touchline.ingest.frontier import needed_pages
 from touchline.ingest.payloads import FIXTURES, PLAYERS, TEAM_HISTORY, check_payloads, sound_records
 from touchline.operators.joins import lookup
-from touchline.sources.tables import SEASON_PLAYERS, SITE_PAGES, TEAM_MATCH_DATA, TEAM_ROSTERS
+from touchline.sources.tables import (
+    SEASON_PLAYERS,
+    SITE_PAGES,
+    TEAM_MATCH_DATA,
+    TEAM_ROSTERS,
+    Source,
+)
 
 
-def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every fetch in the archive, with its kind and the size and digest of its HTML."""
     return pages.page_digests(SITE_PAGES.read(spark, data_dir))
 
 
-def distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_teams(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The teams with a stored history, whose pages the next crawl will need."""
     return crawl.distinct_teams(Season(spark, data_dir).history())
 
 
-def entity_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_urls(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The page address of every stored team and shortlisted player."""
     shortlist = Season(spark, data_dir).season_shortlist()
     return needed_pages(distinct_teams(spark, data_dir), shortlist)
 
 
-def entity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every crawled team and shortlisted player with the fetch it is loaded from, if any."""
     fetches = SITE_PAGES.read(spark, data_dir)
     leagues = crawl.Crawl(fetches, [TEAM_HISTORY, PLAYERS])
@@ -43,44 +49,46 @@ def entity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(needed, current, ["url"], "left")
 
 
-def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_nested(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The nested fixtures of every sound team page, linked or not, as flat rows."""
     checked = check_payloads(pages.current_pages(SITE_PAGES.read(spark, data_dir)), [FIXTURES])
     records = sound_records(checked, FIXTURES).withColumnRenamed("seq", "fixture_seq")
     return records.select("url", "fixture_seq", *(field.column for field in FIXTURES.fields))
 
 
-def cast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_metrics(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every fixture's text scores as numbers."""
     scores = (value.alias(name) for name, value in typed_scores().items())
     return TEAM_MATCH_DATA.distinct(Season(spark, data_dir).fixtures(), *scores)
 
 
-def match_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_timestamps(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every fixture's kickoff as text and, if it is valid, as a time."""
     kickoff_at = kickoff_time("kickoff").alias("kickoff_at")
     return TEAM_MATCH_DATA.distinct(Season(spark, data_dir).fixtures(), "kickoff", kickoff_at)
 
 
-def stamp_rows(spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF) -> DataFrame:
+def stamp_rows(
+    spark: SparkSession, data_dir: Source, *, as_of: datetime = TABLES_AS_OF
+) -> DataFrame:
     """The rosters, which come without a load time, stamped with one."""
     rosters = TEAM_ROSTERS.distinct(Season(spark, data_dir).rosters())
     return rosters.withColumn("updated_at", moment(as_of))
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The directory of all players: id, name and team."""
     players = Season(spark, data_dir).season_players()
     return SEASON_PLAYERS.distinct(players, "player_name", F.col("team_title").alias("team"))
 
 
-def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_batches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All fixture rows ever received, stored or fed, appended by column name with repeats kept."""
     season = Season(spark, data_dir)
     return season.fixtures().unionByName(season.fixture_updates(), allowMissingColumns=True)
 
 
-def read_table(spark: SparkSession, data_dir: str, *, games: int = REGULAR_GAMES) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Source, *, games: int = REGULAR_GAMES) -> DataFrame:
     """The stored season totals, as they are, through a query with a bound parameter."""
     query = "SELECT * FROM {players} WHERE games > :games"
     return spark.sql(query, {"games": games}, players=Season(spark, data_dir).season_players())

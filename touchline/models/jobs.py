@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.defaults import HOLDOUT_START
 from touchline.form.season import Season
 from touchline.models import adjusted, elo, forecasts, goals, odds, results, squad, styles, weights
+from touchline.sources.tables import Source
 from touchline.sources.warehouse import Warehouse
 
 
-def match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_odds(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The chance of each result, and of each side's clean sheet, in the matches still to be played.
 
     It needs no training, only both teams' weighted form; a match without that is left out.
@@ -22,7 +23,7 @@ def match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.match_odds(season.fixtures(), season.weighted_team_form())
 
 
-def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_squad(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The legal fifteen-player squad with the highest output per game in each league.
 
     The answer is exact. A league whose players can't fill the quotas gets no row.
@@ -31,7 +32,7 @@ def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opponent_adjusted_ratings(
-    spark: SparkSession, data_dir: str, *, adjustments: int = adjusted.ADJUSTMENTS
+    spark: SparkSession, data_dir: Source, *, adjustments: int = adjusted.ADJUSTMENTS
 ) -> DataFrame:
     """Season-long attack and defence ratings that discount easy fixtures.
 
@@ -41,7 +42,7 @@ def opponent_adjusted_ratings(
     return adjusted.adjusted_ratings(Season(spark, data_dir).played_matches(), adjustments)
 
 
-def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_ratings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's Elo rating now, and at its peak.
 
     It goes by results alone, which makes it a check on the ratings that go by expected goals.
@@ -49,7 +50,7 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.elo_ratings(Season(spark, data_dir).played_matches())
 
 
-def team_goal_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def team_goal_model(spark: SparkSession, data_dir: Source, output: str | None = None) -> DataFrame:
     """Store the factors of a Poisson model of each league's goals, as ``team_goal_factors``.
 
     Multiplying them gives the goals to expect in any pairing, even one that hasn't been played.
@@ -58,7 +59,7 @@ def team_goal_model(spark: SparkSession, data_dir: str, output: str | None = Non
     return Warehouse(spark, output).table("team_goal_factors").replace(factors)
 
 
-def fit_rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_rating_weights(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The weights of expected goals and assists that best explain each league's actual returns.
 
     The errors with them and with the attacking rating's fixed weights show whether a change is
@@ -69,7 +70,7 @@ def fit_rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_result_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     holdout_start: date = HOLDOUT_START,
@@ -85,7 +86,7 @@ def match_result_model(
 
 def player_output_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     holdout_start: date = HOLDOUT_START,
@@ -100,7 +101,7 @@ def player_output_forecast(
 
 def playing_time_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     holdout_start: date = HOLDOUT_START,
@@ -114,7 +115,7 @@ def playing_time_model(
 
 
 def similar_players(
-    spark: SparkSession, data_dir: str, *, count: int = styles.SIMILAR_PLAYERS
+    spark: SparkSession, data_dir: Source, *, count: int = styles.SIMILAR_PLAYERS
 ) -> DataFrame:
     """Each regular's nearest look-alikes in any league, by five rates per 90 minutes.
 
@@ -124,7 +125,7 @@ def similar_players(
 
 
 def player_style_clusters(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: Source, output: str | None = None
 ) -> DataFrame:
     """Give every regular one of six playing styles, found by k-means.
 

@@ -22,7 +22,14 @@ from touchline.session import concurrently
 from touchline.sources.database import Database, Split
 from touchline.sources.scratch import staged
 from touchline.sources.site import DEFAULT_SITE, Site
-from touchline.sources.tables import PLAYER, SEASON_PLAYERS, SITE_PAGES, TEAM, TEAM_PAST_MATCHES
+from touchline.sources.tables import (
+    PLAYER,
+    SEASON_PLAYERS,
+    SITE_PAGES,
+    TEAM,
+    TEAM_PAST_MATCHES,
+    Source,
+)
 from touchline.sources.warehouse import Warehouse
 
 # Where the summed ratings of six opponents usually lie.
@@ -31,7 +38,7 @@ _SCHEDULE_SPLIT = Split("overall_opponent_defending_rating", 0, 32)
 
 def run_ingestion(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     site: Site = DEFAULT_SITE,
@@ -51,7 +58,7 @@ def run_ingestion(
 
 def run_transformation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     as_of: datetime = TABLES_AS_OF,
@@ -70,7 +77,7 @@ def run_transformation(
 
 def refresh_pages_to_picks(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     site: Site = DEFAULT_SITE,
@@ -85,14 +92,14 @@ def refresh_pages_to_picks(
     """
     run = Run(spark, output, run_id)
     ingestion.store_raw_tables(run, SITE_PAGES.read(spark, data_dir), site, strict)
-    transformation.store_form_tables(run, Season(spark, run.warehouse.root, as_of), strict)
+    transformation.store_form_tables(run, Season(spark, run.warehouse, as_of), strict)
     reporting.store_main_reports(run)
     return run.read("fixture_picks")
 
 
 def squad_update_from_pages(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     site: Site = DEFAULT_SITE,
@@ -111,7 +118,7 @@ def squad_update_from_pages(
 
 def export_form_to_database(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     database: Database | None = None,
     as_of: datetime = TABLES_AS_OF,
@@ -129,7 +136,7 @@ def export_form_to_database(
     return database.read(spark, SCHEDULE_TABLE, ["opponents"], _SCHEDULE_SPLIT)
 
 
-def upsert_fixtures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_fixtures(spark: SparkSession, data_dir: Source, output: str | None = None) -> DataFrame:
     """Fold a batch of fixture changes into the stored fixtures.
 
     A change wins only if it was made after the stored row, so old or repeated ones do no harm. The
@@ -142,7 +149,7 @@ def upsert_fixtures(spark: SparkSession, data_dir: str, output: str | None = Non
     return fixture_feed.merge_actions(before, table.read())
 
 
-def fixture_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fixture_versions(spark: SparkSession, data_dir: Source, output: str | None = None) -> DataFrame:
     """Record how each fixture's kickoff and score have changed over time.
 
     One row per version, from ``valid_from`` to ``valid_to``, which answers what the fixture list
@@ -154,7 +161,7 @@ def fixture_versions(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def refresh_schedule_strength(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: Source, output: str | None = None
 ) -> DataFrame:
     """Re-rate just the teams whose fixtures the feed has touched.
 
@@ -178,7 +185,7 @@ def refresh_schedule_strength(
 
 
 def merge_crawled_players(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: Source, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Update the stored season totals from a crawl that may cover only some leagues.
 
@@ -198,7 +205,7 @@ def merge_crawled_players(
 
 
 def replace_crawled_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: Source, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Swap in new match histories league by league, where the crawl is fresher.
 
@@ -219,7 +226,7 @@ def replace_crawled_history(
 
 
 def player_total_changes(
-    spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: Source, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Turn repeated fetches of a league page into each player's gains from one to the next.
 
@@ -231,7 +238,7 @@ def player_total_changes(
 
 def archive_player_matches(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output: str | None = None,
     *,
     seasons: Sequence[int] | None = None,

@@ -10,12 +10,12 @@ from touchline.form.schedule import schedule_totals, screen_schedules
 from touchline.form.season import Season
 from touchline.quality import audits, pages, reconcile
 from touchline.sources.site import DEFAULT_SITE, Site
-from touchline.sources.tables import SITE_PAGES
+from touchline.sources.tables import SITE_PAGES, Source
 from touchline.sources.warehouse import Warehouse
 
 
 def page_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: Source, output: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Store the current pages that ingestion couldn't use, with their HTML and the reason.
 
@@ -26,7 +26,7 @@ def page_quarantine(
 
 
 def payload_field_drift(
-    spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
+    spark: SparkSession, data_dir: Source, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """When, and how often, each key has been seen with each JSON type.
 
@@ -36,7 +36,9 @@ def payload_field_drift(
     return pages.field_drift(SITE_PAGES.read(spark, data_dir), site)
 
 
-def cast_roster_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cast_roster_metrics(
+    spark: SparkSession, data_dir: Source, output: str | None = None
+) -> DataFrame:
     """Read the rosters' figures as numbers, and name in ``bad_fields`` those that aren't.
 
     Sound rows are stored as ``typed_rosters``, and the others beside it with their original text,
@@ -48,7 +50,7 @@ def cast_roster_metrics(spark: SparkSession, data_dir: str, output: str | None =
     return sound.unionByName(audits.typed_rosters(warehouse.table("typed_rosters_rejects").read()))
 
 
-def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_raw_tables(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the copies, missing positions and incomplete rows of the match tables by league.
 
     It explains why a league has many null ratings, and shows a load that went wrong.
@@ -57,7 +59,7 @@ def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_raw_tables(season.logs(), season.history(), season.fixtures())
 
 
-def fixture_mirror_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_mirror_check(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The matches on which the two teams' fixture lists disagree.
 
     A match is ``one_sided`` if only one lists it, in ``conflict`` if their results differ, and
@@ -66,7 +68,7 @@ def fixture_mirror_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.mirror_problems(Season(spark, data_dir).fixtures())
 
 
-def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_team_names(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The names in fixture lists that belong to no team with form, each with its likely spelling.
 
     One such name is enough to reject a team's schedule. A suggestion is at most two edits away,
@@ -76,7 +78,7 @@ def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unknown_team_names(season.fixtures(), season.history())
 
 
-def corrected_schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_schedule_strength(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The schedules as they would be rated if misspelt opponents were put right.
 
     It wins back the teams that ``schedule_strength`` rejects for a mere typing error, at the small
@@ -87,7 +89,7 @@ def corrected_schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame
     return screen_schedules(schedule_totals(fixtures, season.team_form())).rows
 
 
-def reconcile_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_team_results(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each team's matches and goals by the league page, beside those by its own page.
 
     The two are loaded separately, so where they don't agree one of them is stale or has lost rows.
@@ -97,7 +99,7 @@ def reconcile_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_player_totals(
-    spark: SparkSession, data_dir: str, *, season_start: date = SEASON_START
+    spark: SparkSession, data_dir: Source, *, season_start: date = SEASON_START
 ) -> DataFrame:
     """The players for whom the season totals and the match log tell different stories.
 

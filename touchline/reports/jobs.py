@@ -13,10 +13,11 @@ from touchline.reports import leaders as boards
 from touchline.reports import teams as team_reports
 from touchline.session import concurrently
 from touchline.sources.scratch import materialize
+from touchline.sources.tables import Source
 
 
 def fixture_picks(
-    spark: SparkSession, data_dir: str, *, teams: int = team_reports.PICKED_TEAMS
+    spark: SparkSession, data_dir: Source, *, teams: int = team_reports.PICKED_TEAMS
 ) -> DataFrame:
     """Whom to buy: the shortlisted players of each league's teams with the softest defences ahead.
 
@@ -30,7 +31,7 @@ def fixture_picks(
 
 def squad_picks(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     as_of: datetime = TABLES_AS_OF,
     teams: int = team_reports.SQUAD_TEAMS,
@@ -49,7 +50,7 @@ def squad_picks(
 
 
 def squad_picks_best(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
+    spark: SparkSession, data_dir: Source, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
     """The squad report cut down to five teams, and to the three highest players of each.
 
@@ -61,7 +62,7 @@ def squad_picks_best(
 
 def clean_sheet_picks(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     as_of: datetime = TABLES_AS_OF,
     teams: int = team_reports.PICKED_TEAMS,
@@ -76,7 +77,7 @@ def clean_sheet_picks(
     return picks.clean_sheet_picks(rated, season.season_players(), teams)
 
 
-def player_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_projection(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One number per player for what form and fixtures together promise.
 
     It lets a good player with hard fixtures be weighed against a fair one with easy ones, which the
@@ -88,7 +89,7 @@ def player_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_leaders(
-    spark: SparkSession, data_dir: str, *, leaders: int = boards.FORM_LEADERS
+    spark: SparkSession, data_dir: Source, *, leaders: int = boards.FORM_LEADERS
 ) -> DataFrame:
     """Each league's leader board of recent expected goals plus assists, whatever lies ahead.
 
@@ -98,7 +99,7 @@ def form_leaders(
 
 
 def world_form_leaders(
-    spark: SparkSession, data_dir: str, *, leaders: int = boards.FORM_LEADERS
+    spark: SparkSession, data_dir: Source, *, leaders: int = boards.FORM_LEADERS
 ) -> DataFrame:
     """One leader board of recent form for all leagues at once.
 
@@ -107,7 +108,7 @@ def world_form_leaders(
     return boards.world_form_leaders(Season(spark, data_dir).player_form(), leaders)
 
 
-def rank_in_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_in_team(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each shortlisted player's standing among their team-mates by recent output.
 
     It shows whom a team's attack currently favours, once the team itself has been chosen.
@@ -116,7 +117,7 @@ def rank_in_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_game_leaders(
-    spark: SparkSession, data_dir: str, *, leaders: int = boards.PER_GAME_LEADERS
+    spark: SparkSession, data_dir: Source, *, leaders: int = boards.PER_GAME_LEADERS
 ) -> DataFrame:
     """Each league's leader board of output per game over the whole season.
 
@@ -127,7 +128,7 @@ def per_game_leaders(
 
 def attacking_leaders(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     *,
     leaders: int = boards.ATTACKING_LEADERS,
     goal_weight: float = GOAL_WEIGHT,
@@ -139,7 +140,7 @@ def attacking_leaders(
     return boards.attacking_leaders(Season(spark, data_dir).season_players(), leaders, goal_weight)
 
 
-def best_defences(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_defences(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The team form table with each team's rank by chances allowed, from either end.
 
     The top suggests where to buy defenders, and the bottom whom attackers want to meet. Unrated
@@ -149,7 +150,7 @@ def best_defences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weakest_attacks_ahead(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
+    spark: SparkSession, data_dir: Source, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
     """The venue schedules with each team's rank by the attacks, and by the defences, it will meet.
 
@@ -160,7 +161,7 @@ def weakest_attacks_ahead(
 
 
 def easiest_known_schedules(
-    spark: SparkSession, data_dir: str, *, teams: int = team_reports.PICKED_TEAMS
+    spark: SparkSession, data_dir: Source, *, teams: int = team_reports.PICKED_TEAMS
 ) -> DataFrame:
     """Each league's teams with the softest defences ahead, unrated schedules coming last.
 
@@ -171,7 +172,7 @@ def easiest_known_schedules(
 
 
 def fixture_ticker(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
+    spark: SparkSession, data_dir: Source, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
     """The rest of each team's season, fixture by fixture, with how each opponent rates.
 
@@ -183,7 +184,7 @@ def fixture_ticker(
 
 
 def blank_and_double_weeks(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = TABLES_AS_OF
+    spark: SparkSession, data_dir: Source, *, as_of: datetime = TABLES_AS_OF
 ) -> DataFrame:
     """Warn of the coming weeks in which a team doesn't play exactly once.
 
@@ -193,7 +194,7 @@ def blank_and_double_weeks(
     return fixtures.blank_and_double_weeks(Season(spark, data_dir).fixtures(), as_of)
 
 
-def record_against_next_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_against_next_opponent(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each player's head-to-head totals against the team they face next.
 
     Only league matches between those two teams count, from any season. A player who has never met
@@ -205,7 +206,7 @@ def record_against_next_opponent(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def union_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_shortlists(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Everyone whom either shortlist follows, with the ``origin`` of each entry.
 
     Entries aren't merged, so the two rules can be compared player by player.
@@ -214,7 +215,7 @@ def union_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlists.watch_list(season.season_shortlist(), season.roster_shortlist())
 
 
-def shortlist_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortlist_size(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many players each shortlist holds per league, and how long their pages take to crawl.
 
     It shows the cost of a crawl before it starts. A league with nobody shortlisted gets zeros.

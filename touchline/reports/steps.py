@@ -7,71 +7,71 @@ from touchline.functions.ordering import highest_first
 from touchline.operators.ordered import with_place
 from touchline.reports import leaders, picks, teams
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import PLAYER, TEAM
+from touchline.sources.tables import PLAYER, TEAM, Source
 
 
-def worst_defences(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_defences(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every team's form, placed in its league from the worst defence."""
     form = Season(spark, data_dir).team_form()
     return with_place(form, ["league"], [highest_first("defending_rating"), "team"])
 
 
-def players_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_by_form(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every shortlisted player's form, placed in their league from the best."""
     form = materialize(Season(spark, data_dir).player_form())
     return with_place(form, ["league"], leaders.form_order())
 
 
-def easiest_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+def easiest_schedules(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The six teams of each league that the main report picks from."""
     return teams.easiest_schedules(Season(spark, data_dir).schedules())
 
 
-def players_in_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_in_teams(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The full form of the players in the teams with the easiest schedules."""
     form = Season(spark, data_dir).player_form()
     return form.join(easiest_schedules(spark, data_dir), TEAM, "left_semi")
 
 
-def attach_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_opponents(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every in-form player whose team has a schedule, with the coming opponents."""
     season = Season(spark, data_dir)
     return picks.attach_opponents(season.player_form(), season.schedules())
 
 
-def weakest_defences_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+def weakest_defences_ahead(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The twenty teams of each league that the squad report picks from."""
     return teams.weakest_defences_ahead(Season(spark, data_dir).venue_schedules())
 
 
-def recently_active(spark: SparkSession, data_dir: str) -> DataFrame:
+def recently_active(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The shortlisted roster players who have played within the last fifteen days."""
     return picks.recently_active(Season(spark, data_dir).roster_player_form())
 
 
-def pick_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_per_team(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The three active players that the squad report would take from each team."""
     return picks.pick_per_team(recently_active(spark, data_dir))
 
 
-def attach_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_schedule(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every shortlisted roster player whose team has a venue schedule, with its scores."""
     season = Season(spark, data_dir)
     return picks.attach_schedule(season.roster_player_form(), season.venue_schedules())
 
 
-def per_game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_game_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every player's season output per game; null without games."""
     return leaders.per_game_rates(Season(spark, data_dir).season_players())
 
 
-def player_attacking_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_attacking_rating(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every player's attacking rating for the season."""
     return leaders.attacking_ratings(Season(spark, data_dir).season_players())
 
 
 def top_attackers(
-    spark: SparkSession, data_dir: str, *, count: int = leaders.ATTACKING_LEADERS
+    spark: SparkSession, data_dir: Source, *, count: int = leaders.ATTACKING_LEADERS
 ) -> DataFrame:
     """The highest attacking ratings of all leagues together, in order."""
     rated = player_attacking_rating(spark, data_dir)

@@ -1,18 +1,29 @@
 """Publishing tables to a SQL database over JDBC, and reading them back."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from threading import RLock
+from typing import Any, NamedTuple
 from urllib.parse import urlsplit
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.session import DATABASE_SETTING, is_local
-from touchline.sources.scratch import new_folder
+from touchline.sources.scratch import materialize, new_folder, staged
 
 WRITE_ATTEMPTS = 3
 
+# How to rename a table, for the kinds of database that depart from the usual statement.
+_USUAL_RENAME = "ALTER TABLE {} RENAME TO {}"
+_RENAMES = {
+    "derby": "RENAME TABLE {} TO {}",
+    "db2": "RENAME TABLE {} TO {}",
+    "sqlserver": "EXEC sp_rename '{}', '{}'",
+}
+
 
 class IncompleteExport(RuntimeError):
     """The database doesn't hold as many rows as were sent to it."""
@@ -54,21 +65,30 @@ class Database:
         return cls(f"jdbc:derby:{folder};create=true", connections=2)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table and check its row count.
+        """Load a new table, check its row count, and only then put it in the old one's place.
 
         A task that is retried after it committed inserts its rows twice. The count shows that,
-        and the table is then written again.
+        and the load is then made again. If it fails, the old table stays as it was.
         """
+        spark, draft = rows.sparkSession, f"{name}_{uuid4().hex[:12]}"
         lists = (column for column, kind in rows.dtypes if kind.startswith("array"))
         flat = rows.withColumns({column: F.to_json(column) for column in lists})
         writer = flat.write.format("jdbc").options(**self._options()).mode("overwrite")
         expected = rows.count()
-        for _ in range(WRITE_ATTEMPTS):
-            writer.save(dbtable=name, numPartitions=self.connections)
-            found = self.count(rows.sparkSession, name)
-            if found == expected:
-                return
-        raise IncompleteExport(f"{name} holds {found} rows instead of {expected}")
+        try:
+            for _ in range(WRITE_ATTEMPTS):
+                writer.save(dbtable=draft, numPartitions=self.connections)
+                found = self.count(spark, draft)
+                if found == expected:
+                    self._drop(spark, name, successor=draft)
+                    return
+            raise IncompleteExport(f"{name} would hold {found} rows instead of {expected}")
+        finally:
+            self._drop(spark, draft)
+
+    def has(self, spark: SparkSession, name: str) -> bool:
+        with self._connection(spark, name) as (_, exists):
+            return exists
 
     def count(self, spark: SparkSession, name: str) -> int:
         return self._reader(spark).load(dbtable=f"(SELECT COUNT(*) AS n FROM {name}) t").first()[0]
@@ -99,4 +119,85 @@ class Database:
         return {"url": self.url, **self.options}
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**self._options())
+        return spark.read.format("jdbc").options(preferTimestampNTZ=True).options(**self._options())
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, name: str) -> Iterator[tuple[Any, bool]]:
+        """A connection made as Spark makes its own, and whether the table exists."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap(self._options() | {"dbtable": name})
+        options = sql.execution.datasources.jdbc.JdbcOptionsInWrite(settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            exists = sql.execution.datasources.jdbc.JdbcUtils.tableExists(connection, options)
+            yield connection, exists
+        finally:
+            connection.close()
+
+    def _drop(self, spark: SparkSession, name: str, successor: str | None = None) -> None:
+        """Drop a table if it exists and, in the same transaction, give another its name."""
+        with self._connection(spark, name) as (connection, exists):
+            connection.setAutoCommit(False)
+            try:
+                if exists:
+                    connection.createStatement().execute(f"DROP TABLE {name}")
+                if successor:
+                    rename = _RENAMES.get(self.url.split(":")[1], _USUAL_RENAME)
+                    connection.createStatement().execute(rename.format(successor, name))
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+class Layout(NamedTuple):
+    """How to read a table back: the column that shares it among connections, and its lists."""
+
+    split: Split | None = None
+    lists: Sequence[str] = ()
+
+
+class DatabaseTable:
+    """A database table that a run can use as it would a stored one.
+
+    It is fetched once and then read from the shared folder, so that a plan which scans it several
+    times sees one version and spares the database.
+    """
+
+    def __init__(self, tables: "DatabaseTables", name: str, layout: Layout):
+        self._spark, self._database, self._turn = tables.spark, tables.database, tables.turn
+        self._name, self._layout = name, layout
+        self._label: str | None = None
+        self._fetched: DataFrame | None = None
+
+    def exists(self) -> bool:
+        with self._turn:
+            return self._database.has(self._spark, self._name)
+
+    def label(self) -> str | None:
+        """Labels aren't stored, so only this process's own writes are known."""
+        return self._label
+
+    def read(self) -> DataFrame:
+        with self._turn:
+            if self._fetched is None:
+                split, lists = self._layout
+                rows = self._database.read(self._spark, self._name, lists, split)
+                self._fetched = materialize(rows)
+            return self._fetched
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        with staged(rows) as computed, self._turn:
+            self._database.replace(self._name, computed)
+            self._label, self._fetched = label, None
+        return self.read()
+
+
+class DatabaseTables:
+    """The named tables of a database. They take turns, to stay within its ``connections``."""
+
+    def __init__(self, spark: SparkSession, database: Database, layouts: Mapping[str, Layout]):
+        self.spark, self.database, self.turn = spark, database, RLock()
+        self._tables = {name: DatabaseTable(self, name, each) for name, each in layouts.items()}
+
+    def table(self, name: str) -> DatabaseTable:
+        return self._tables[name]

@@ -1,26 +1,45 @@
 """The raw tables: their schemas, their keys and how to read them from a data folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import ColumnOrName
 from touchline.session import stream_session
+from touchline.sources.database import DatabaseTables
 from touchline.sources.files import Location
 from touchline.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 
+Store = Warehouse | DatabaseTables
+# A path names a folder of Parquet tables. Passing a store instead asks for what was ingested there.
+Source = str | Store
+
+RECENT_MATCHES = "player_recent_matches"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+def require_columns(name: str, rows: DataFrame, types: Mapping[str, str]) -> None:
+    found = dict(rows.dtypes)
+    problems = [
+        f"{column} should be {declared} but is {found.get(column, 'missing')}"
+        for column, declared in types.items()
+        if found.get(column) != declared
+    ]
+    if problems:
+        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+
+
 @dataclass(frozen=True)
 class RawTable:
     """A Parquet file or folder called ``<name>.parquet``. Rows equal in ``key`` are copies.
 
-    In the output of an ingestion, the table called ``ingested_as`` stands in for it.
+    An ingestion stores the same rows, whole, as the table ``ingested_as``.
     """
 
     name: str
@@ -39,30 +58,24 @@ class RawTable:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        ingested = self.ingested(spark, data_dir)
-        if ingested is not None:
-            return ingested.select(self.columns)
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
-
-    def ingested(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
-        """The stand-in with all its columns, if ``data_dir`` has one."""
-        if self.ingested_as is None:
-            return None
-        table = Warehouse(spark, data_dir).table(self.ingested_as)
-        return table.read() if table.exists() else None
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        if isinstance(source, Store):
+            return self._ingested(source).select(self.columns)
+        return spark.read.schema(self.schema).parquet(self.path(source))
 
-    def check(self, spark: SparkSession, data_dir: str) -> None:
+    def check(self, spark: SparkSession, source: Source) -> None:
         """Fail unless the table is stored with all the declared columns and types."""
-        rows = self.ingested(spark, data_dir) or spark.read.parquet(self.path(data_dir))
-        found = dict(rows.dtypes)
-        problems = [
-            f"{column} should be {declared} but is {found.get(column, 'missing')}"
-            for column, declared in self.types.items()
-            if found.get(column) != declared
-        ]
-        if problems:
-            raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
+        stored = isinstance(source, Store)
+        rows = self._ingested(source) if stored else spark.read.parquet(self.path(source))
+        require_columns(self.name, rows, self.types)
+
+    def _ingested(self, store: Store) -> DataFrame:
+        if self.ingested_as is None:
+            raise FileNotFoundError(f"no ingestion stores {self.name} as it is needed here")
+        table = store.table(self.ingested_as)
+        if not table.exists():
+            raise FileNotFoundError(f"all of {self.name} is needed: ingest {self.ingested_as}")
+        return table.read()
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
@@ -116,7 +129,7 @@ PLAYER_MATCHES = RawTable(
     """player_id string, match_seq int, league string, match_date string, h_team string,
     a_team string, minutes_played double, xg double, xa double, goals double, assists double,
     key_passes double, shots double""",
-    ingested_as="player_recent_matches",
+    ingested_as="player_match_logs",
 )
 TEAM_PAST_MATCHES = RawTable(
     "team_past_matches",
@@ -137,6 +150,17 @@ FIXTURE_UPDATES = RawTable(
     ("update_id",),
     f"update_id bigint, {_FIXTURE_SCHEMA}, received_at timestamp_ntz",
 )
+TEAM_MATCH_DATES = RawTable(
+    "team_match_dates",
+    ("league", "team", "match_seq"),
+    "league string, team string, match_seq int, kickoff_at timestamp_ntz",
+)
+PLAYER_SPELLS = RawTable(
+    "player_spells",
+    ("spell_id",),
+    """spell_id bigint, player_id string, league string, team string, joined_at timestamp_ntz,
+    left_at timestamp_ntz""",
+)
 
 # A name can recur in another league, so a team or a season's player is always both columns.
 TEAM = ["league", "team"]
