@@ -162,6 +162,14 @@ def test_json_must_be_whole_and_of_the_right_shape(spark):
     assert_maps(spark, parsed, good | dict.fromkeys(bad))
 
 
+def test_no_text_can_break_out_of_its_place(spark):
+    # These are made up for the test: none of them is JSON.
+    tails = ['"x":1', '"value":[]', '"x":[]', '"x":null},"sealed":{"y":[]', '"x":null}}']
+    texts = [f'[{{"a":"1"}}],{tail}' for tail in tails]
+    shape = "array<map<string,string>>"
+    assert applied(spark, lambda json: embedded.parse_json(json, shape), texts) == [None] * 5
+
+
 def test_a_very_long_page_is_read_whole(spark):
     records = [{"name": f"<b>{number}</b>", "number": number} for number in range(100_000)]
 

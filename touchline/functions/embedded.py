@@ -94,8 +94,22 @@ def parse_json(json: Column, shape: str) -> Column:
     """The whole text as a value of the given type, or null.
 
     ``from_json`` alone ignores trailing text and returns what it can of a value of the wrong
-    shape. Reading the text as the first field of an object exposes both.
+    shape. So the text is read as the first of exactly two entries of a map. Their keys are made
+    from the text's own hash, which no text that breaks out of its place can supply.
     """
-    envelope = F.concat(F.lit('{"value":'), json, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value {shape}, closed boolean, corrupt string", _STRICT_JSON)
-    return bind(parsed, lambda it: F.when(it["closed"] & it["corrupt"].isNull(), it["value"]))
+
+    def enveloped(text: Column) -> Column:
+        return bind(F.hex(F.xxhash64(text)), partial(between_seals, text))
+
+    def between_seals(text: Column, seal: Column) -> Column:
+        first, last = F.concat(F.lit("<"), seal), F.concat(seal, F.lit(">"))
+        parts = ['{"sealed":{"', first, '":', text, ',"', last, '":null}}']
+        schema = f"sealed map<string,{shape}>, corrupt string"
+
+        def unsealed(parsed: Column) -> Column:
+            intact = F.map_keys(parsed["sealed"]) == F.array(first, last)
+            return F.when(intact & parsed["corrupt"].isNull(), parsed["sealed"][first])
+
+        return bind(F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_JSON), unsealed)
+
+    return bind(json, enveloped)
