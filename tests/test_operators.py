@@ -12,7 +12,8 @@ from touchline.operators.components import connected_components
 from touchline.operators.joins import prefilter
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ordered import GroupOrder
-from touchline.operators.spelling import near_spellings
+from touchline.operators.spelling import candidate_pairs, near_spellings, nearest_spellings
+from touchline.operators.top import top_n
 from touchline.session import GROUP_ROWS_SETTING
 
 
@@ -92,7 +93,7 @@ def test_connected_components(spark):
 
 
 @pytest.mark.parametrize("length", [2, 6, 13, 40])
-def test_near_spellings_finds_every_close_pair(spark, length):
+def test_near_spellings_finds_every_close_pair_and_the_nearest(spark, monkeypatch, length):
     draw, letters = random.Random(length), "abé😀"
 
     def mistyped(word: list[str]) -> str:
@@ -109,13 +110,36 @@ def test_near_spellings_finds_every_close_pair(spark, length):
         spark.createDataFrame([("x", word, word) for word in part], ["key", name, "spelling"])
         for name, part in (("name", words[::2]), ("known", words[::3]))
     )
-    expected = (
+    expected = [
         {"key": "x", "name": one, "known": other, "distance": edit_distance(one, other)}
         for one, other in product(words[::2], words[::3])
         if edit_distance(one, other) <= 2
-    )
+    ]
     assert_same_rows(near_spellings(names, known, ["key"]), expected)
 
+    monkeypatch.setattr("touchline.operators.spelling.CROWD", 4)
+    farthest_first = sorted(expected, key=lambda row: (row["distance"], row["known"]), reverse=True)
+    nearest = {row["name"]: row for row in farthest_first}
+    assert_same_rows(nearest_spellings(names, known, ["key"], "known"), nearest.values())
+
+
+def test_names_with_a_shared_prefix_are_not_all_compared(spark):
+    def pairs_per_name(count: int) -> float:
+        spelling = F.format_string("athletic and social club no. %04d", "id").alias("spelling")
+        clubs = spark.range(count).select(F.lit("x").alias("key"), "id", spelling)
+        known = clubs.where("id % 5 > 0").withColumnRenamed("id", "known")
+        pairs = candidate_pairs(clubs.where("id % 5 = 0"), known, ["key"], "known")
+        return pairs.count() / (count / 5)
+
+    few, many = pairs_per_name(250), pairs_per_name(1000)
+    assert many < 1.5 * few < 20
+
+
+def test_a_long_leader_board_is_exact(spark):
+    rows = spark.range(9000).withColumn("key", F.col("id") % 2)
+    best = top_n(rows, ["key"], [F.desc("id")], 1200, "place").collect()
+    assert sorted(best) == [(n, n % 2, (8999 - n) // 2 + 1) for n in range(6600, 9000)]
+
 
 @pytest.mark.parametrize(
     ("count", "group_rows"), [(4, 100), (1500, 100_000), (1500, 300), (200, 3)]

@@ -1,9 +1,12 @@
 """Matching names that are at most two typing errors apart, without comparing all pairs.
 
-Cut a known name into pieces: two edits can touch at most two of them. Whatever lies before,
-between and after those two is also in the misspelt name, at its start, at its end, and in the
-middle at most one character out of place. An equi-join on that remainder finds every close pair,
-with a fixed number of rows per name however long it is.
+Cut a known name in three: two edits leave one piece whole, and that piece is also in the misspelt
+name, at its start, at its end, or in the middle at most one character out of place. An equi-join on
+the pieces finds every close pair, with a fixed number of rows per name however long it is.
+
+Where many known names share a piece, that would pair too many. Such names are matched on patterns
+instead, which have a wildcard at each edit. All names of one pattern are equally good matches, so
+one can stand for them before the join, and the work grows only with the number of names.
 """
 
 from collections.abc import Sequence
@@ -11,11 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import lookup
+from touchline.operators.top import top_n
 from touchline.session import parallelism
+from touchline.sources.scratch import materialize
 
 MAX_EDITS = 2
+CROWD = 64
 
-_PIECES = 12
+# A code point that Unicode reserves for a program's internal use.
+_WILDCARD = chr(0xFFFF)
+# Edits as what they put in and how many characters they take out.
+_SUBSTITUTION, _INSERTION, _DELETION = (_WILDCARD, 1), (_WILDCARD, 0), ("", 1)
 
 
 def near_spellings(names: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,37 +33,91 @@ def near_spellings(names: DataFrame, known: DataFrame, keys: Sequence[str]) -> D
 
     The result has the other columns of both sides, and the Levenshtein ``distance``.
     """
-    ours = _with_remainders(names, length_slack=MAX_EDITS, shift_slack=1)
-    theirs = _with_remainders(known).withColumnRenamed("spelling", "known_spelling")
+    return _verified(_sharing_a_piece(names, _with_pieces(known), keys))
+
+
+def nearest_spellings(
+    names: DataFrame, known: DataFrame, keys: Sequence[str], label: str
+) -> DataFrame:
+    """The closest of each row's ``near_spellings``; ties go to the lowest ``label``.
+
+    ``known`` has no columns but the keys, its ``spelling`` and the label.
+    """
+    near = _verified(candidate_pairs(names, known, keys, label))
+    return top_n(near, names.drop("spelling").columns, ["distance", label], 1)
+
+
+def candidate_pairs(
+    names: DataFrame, known: DataFrame, keys: Sequence[str], label: str
+) -> DataFrame:
+    """Pairs among which is each name's nearest: a bounded number for each name."""
+    piece, known_pieces = [*keys, "piece"], _with_pieces(known)
+    sizes = known_pieces.groupBy(piece).count()
+    crowds = materialize(sizes.where(F.col("count") > CROWD).select(piece))
+    if crowds.isEmpty():
+        return _sharing_a_piece(names, known_pieces, keys)
+
+    def crowded(rows: DataFrame, misspelt: bool) -> DataFrame:
+        return _with_pieces(rows, misspelt).join(crowds, piece).select(rows.columns).distinct()
+
+    stand_ins = (
+        _with_patterns(crowded(known, misspelt=False), [_SUBSTITUTION])
+        .groupBy(*keys, "pattern")
+        .agg(F.min(F.struct(label, F.col("spelling").alias("known_spelling"))).alias("lowest"))
+        .select(*keys, "pattern", "lowest.*")
+    )
+    patterns = _with_patterns(crowded(names, misspelt=True), [_SUBSTITUTION, _INSERTION, _DELETION])
+    by_pattern = lookup(patterns, stand_ins.hint("merge"), [*keys, "pattern"]).drop("pattern")
+    by_piece = _sharing_a_piece(names, known_pieces.join(crowds, piece, "left_anti"), keys)
+    return by_piece.unionByName(by_pattern).distinct()
+
+
+def _sharing_a_piece(names: DataFrame, known_pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    theirs = known_pieces.withColumnRenamed("spelling", "known_spelling")
     # The planner doesn't know that each row became many, and would broadcast them.
+    pairs = _with_pieces(names, misspelt=True).join(theirs.hint("merge"), [*keys, "piece"])
+    return pairs.drop("piece")
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
     return (
-        ours.join(theirs.hint("merge"), [*keys, "remainder"])
-        .withColumn("distance", F.levenshtein("spelling", "known_spelling", MAX_EDITS))
+        pairs.withColumn("distance", F.levenshtein("spelling", "known_spelling", MAX_EDITS))
         .where(F.col("distance") >= 0)
-        .drop("remainder", "spelling", "known_spelling")
+        .drop("spelling", "known_spelling")
         .distinct()
     )
 
 
-def _with_remainders(rows: DataFrame, length_slack: int = 0, shift_slack: int = 0) -> DataFrame:
-    """One hash per two pieces left out, length the known name may have, and shift of the middle."""
-    text = F.col("spelling")
-    first, second, length, shift = map(F.col, ("_first", "_second", "_length", "_shift"))
-    choices = {
-        "_first": (F.lit(0), F.lit(_PIECES - 2)),
-        "_second": (first + 1, F.lit(_PIECES - 1)),
-        "_length": (F.length(text) - length_slack, F.length(text) + length_slack),
-        "_shift": (F.lit(-shift_slack), F.lit(shift_slack)),
-    }
-    expanded = rows.repartition(parallelism(rows.sparkSession), *rows.columns)
-    for name, (low, high) in choices.items():
-        expanded = expanded.withColumn(name, F.explode(F.sequence(low, high)))
-
-    def start(piece: Column) -> Column:
-        return (length * piece / _PIECES).cast("int")
-
-    before = F.left(text, start(first))
-    between = F.substr(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
-    after = F.right(text, length - start(second + 1))
-    remainder = F.xxhash64(first, second, length, before, between, after)
-    return expanded.select(*rows.columns, remainder.alias("remainder"))
+def _with_pieces(rows: DataFrame, misspelt: bool = False) -> DataFrame:
+    """A hash of each third; if misspelt, for every length and shift the true name may have."""
+    text, length, slack = F.col("spelling"), F.col("_length"), MAX_EDITS if misspelt else 0
+    lengths = F.explode(F.sequence(F.length(text) - slack, F.length(text) + slack))
+    outer = (length / 3).cast("int")
+    shifts = (-1, 0, 1) if misspelt else (0,)
+    pieces = [
+        ("start", F.left(text, outer)),
+        *(("middle", F.substr(text, outer + shift + 1, length - 2 * outer)) for shift in shifts),
+        ("end", F.right(text, outer)),
+    ]
+    hashes = F.array(*(F.xxhash64(F.lit(place), length, piece) for place, piece in pieces))
+    each_length = rows.withColumn("_length", lengths)
+    return each_length.select(*rows.columns, F.explode(F.array_distinct(hashes)).alias("piece"))
+
+
+def _with_patterns(rows: DataFrame, edits: Sequence[tuple[str, int]]) -> DataFrame:
+    """A hash of each text that up to two of the edits turn the spelling into."""
+
+    def with_one_more(texts: Column) -> Column:
+        def edited(text: Column) -> Column:
+            def at(place: Column) -> Column:
+                return F.array(*(F.overlay(text, F.lit(new), place, old) for new, old in edits))
+
+            return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), at))
+
+        return F.array_union(texts, F.flatten(F.transform(texts, edited)))
+
+    texts = F.array("spelling")
+    for _ in range(MAX_EDITS):
+        texts = with_one_more(texts)
+    spread = rows.repartition(parallelism(rows.sparkSession), *rows.columns)
+    return spread.withColumn("pattern", F.explode(F.transform(texts, lambda one: F.xxhash64(one))))

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName
+from touchline.session import parallelism
+
+PUSHED_LIMIT = 1000
 
 
 def top_n(
@@ -18,8 +21,22 @@ def top_n(
     """Keep each group's first ``n`` rows, numbered from 1 in the column ``place`` if one is named.
 
     Spark applies a limit of up to 1,000 on both sides of the shuffle, so a group sends at most
-    ``n`` rows per input partition however large it is.
+    ``n`` rows per input partition however large it is. A higher limit is first applied to each of
+    several shares of a group, to the same effect.
     """
+    if n > PUSHED_LIMIT:
+        share = F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(parallelism(rows.sparkSession)))
+        rows = _first(rows.withColumn("_share", share), [*keys, "_share"], order, n).drop("_share")
+    return _first(rows, keys, order, n, place)
+
+
+def _first(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    n: int,
+    place: str | None = None,
+) -> DataFrame:
     column = place or "_place"
     numbered = rows.withColumn(
         column, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -8,8 +8,7 @@ from touchline.functions.columns import any_of
 from touchline.functions.football import by_side
 from touchline.functions.text import whole_number
 from touchline.operators.copies import distinct_by_group
-from touchline.operators.spelling import near_spellings
-from touchline.operators.top import top_n
+from touchline.operators.spelling import nearest_spellings
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import (
     PLAYER,
@@ -37,12 +36,12 @@ def unknown_team_names(fixtures: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("fixtures"))
         .join(known.toDF(*name), name, "left_anti")
     )
-    near = near_spellings(
+    nearest = nearest_spellings(
         unknown.withColumn("spelling", F.lower(F.trim("unknown_name"))),
         known.withColumn("spelling", F.lower(F.trim("suggestion"))),
         ["league"],
+        "suggestion",
     )
-    nearest = top_n(near, name, ["distance", "suggestion"], 1)
     return unknown.join(nearest.select(*name, "suggestion", "distance"), name, "left")
 
 
