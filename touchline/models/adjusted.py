@@ -16,7 +16,7 @@ from touchline.form.matches import appearances
 from touchline.models.leagues import League, pairings, solve_per_league
 from touchline.operators.joins import lookup
 from touchline.session import ship_with_tasks
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Generations, materialize, partitioned
 from touchline.sources.tables import TEAM
 
 ship_with_tasks(__name__)
@@ -24,7 +24,6 @@ ship_with_tasks(__name__)
 ADJUSTMENTS = 20
 
 _SCHEMA = "league string, team string, matches bigint, attack double, defence double"
-_ADJUSTMENTS_PER_PLAN = 2
 
 
 def adjusted_ratings(played: DataFrame, adjustments: int = ADJUSTMENTS) -> DataFrame:
@@ -70,23 +69,24 @@ def _across_cluster(rows: DataFrame, adjustments: int) -> DataFrame:
         *TEAM, *((F.col(name) / F.col("mean") + 1).alias(name) for name in ("made", "conceded"))
     )
     # A team's totals travel with its pairings, which saves a join in every step.
-    links = materialize(lookup(sides.select(*TEAM, "opponent", "meetings"), totals, TEAM))
-
-    def against(opposing: DataFrame, total: str) -> DataFrame:
-        opponents = opposing.select("league", F.col("team").alias("opponent"), "rating")
-        faced = F.sum(F.col("meetings") * F.col("rating"))
-        return (
-            lookup(links, opponents, ["league", "opponent"])
-            .groupBy(TEAM)
-            .agg(F.sum("meetings").alias("matches"), (F.max(total) / (faced + 1)).alias("rating"))
-        )
-
-    defence = links.select(TEAM).distinct().withColumn("rating", F.lit(1.0))
-    for done in range(adjustments):
-        if done % _ADJUSTMENTS_PER_PLAN == 0:
-            defence = materialize(defence)
-        attack = against(defence, "made")
-        defence = against(attack, "conceded")
+    stored = materialize(lookup(sides.select(*TEAM, "opponent", "meetings"), totals, TEAM))
+
+    states = Generations()
+    with partitioned(stored, "league", "opponent") as links:
+        defence = stored.select(TEAM).distinct().withColumn("rating", F.lit(1.0))
+        for _ in range(adjustments):
+            attack = states.advance(_against(links, defence, "made"))
+            defence = _against(links, attack, "conceded")
     return attack.withColumnRenamed("rating", "attack").join(
         defence.select(*TEAM, F.col("rating").alias("defence")), TEAM
     )
+
+
+def _against(links: DataFrame, opposing: DataFrame, total: str) -> DataFrame:
+    opponents = opposing.select("league", F.col("team").alias("opponent"), "rating")
+    faced = F.sum(F.col("meetings") * F.col("rating"))
+    return (
+        links.join(opponents, ["league", "opponent"])
+        .groupBy(TEAM)
+        .agg(F.sum("meetings").alias("matches"), (F.max(total) / (faced + 1)).alias("rating"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import week_start
 from touchline.models.leagues import PAIRING, League, solve_per_league
 from touchline.session import ship_with_tasks
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Generations, materialize
 from touchline.sources.tables import TEAM
 
 ship_with_tasks(__name__)
@@ -58,14 +58,15 @@ def _across_cluster(rows: DataFrame) -> DataFrame:
     teams = by_week.select(
         "league", F.explode(F.array("home_team", "away_team")).alias("team"), "meetings"
     )
-    ratings = materialize(
+    states = Generations()
+    ratings = states.advance(
         teams.groupBy(TEAM)
         .agg(F.sum("meetings").alias("matches"))
         .withColumns({"rating": F.lit(START_RATING), "peak_rating": F.lit(START_RATING)})
     )
     # The list of weeks is bounded by the calendar.
     for (week,) in sorted(by_week.select("week").distinct().collect()):
-        ratings = materialize(_after_week(ratings, by_week.where(F.col("week") == week)))
+        ratings = states.advance(_after_week(ratings, by_week.where(F.col("week") == week)))
     return ratings
 
 

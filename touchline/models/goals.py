@@ -3,11 +3,15 @@
 The logarithm of a side's mean is ``base + attack[team] + defence[opponent]``, plus ``home`` for
 the home side. The fit maximises the log-likelihood less half the squared coefficients, which makes
 it unique.
+
+The method is Newton's, with each of its moves found by preconditioned conjugate gradients. A step
+sums ``_terms`` over each coefficient's sides, takes ``_totals`` over the league, and ends in
+``_advance``. These are written once, for arrays and columns alike; only the summing differs between
+a task and a cluster.
 """
 
-import logging
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,18 +20,23 @@ from pyspark.sql import functions as F
 
 from touchline.form.matches import appearances
 from touchline.models.leagues import League, pairings, solve_per_league
-from touchline.operators.joins import lookup
+from touchline.operators.joins import fits_broadcast, lookup
 from touchline.session import ship_with_tasks
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Generations, partitioned
 from touchline.sources.tables import TEAM
 
 ship_with_tasks(__name__)
 
-logger = logging.getLogger(__name__)
-
+# A league has settled when no coefficient's slope exceeds this, apart from rounding in large sums.
 TOLERANCE = 1e-8
-MAX_STEPS = 500
-
+MAX_STEPS = 10_000
+
+_ROUNDING = 1e-12
+# A move is made once it leaves this part of the slope, and is trusted up to this length.
+_LEFT_OVER = 0.03
+_LONGEST_MOVE = 1.0
+# A coefficient, the move being worked out for it, and the next direction to improve that in.
+_STATE = ("value", "move", "direction")
 _FACTORS = {
     "base": "base_rate",
     "home": "home_factor",
@@ -38,18 +47,80 @@ _SCHEMA = "league string, team string, matches bigint, " + ", ".join(
     f"{name} double" for name in _FACTORS.values()
 )
 
+Values = Mapping[str, Any]
+
+
+class _Functions(NamedTuple):
+    exp: Callable
+    abs: Callable
+    sum: Callable
+    max: Callable
+    choose: Callable
+
+
+_ON_ARRAYS = _Functions(np.exp, np.abs, np.sum, np.max, np.where)
+_ON_COLUMNS = _Functions(F.exp, F.abs, F.sum, F.max, lambda if_, a, b: F.when(if_, a).otherwise(b))
+
 
 def goal_factors(played: DataFrame) -> DataFrame:
     """Per team, e raised to each coefficient. A higher ``defence_factor`` is worse."""
     return solve_per_league(pairings(played), _in_one_task, _SCHEMA, _across_cluster)
 
 
+def _terms(side: Values, f: _Functions) -> Values:
+    """What a side adds to each of its coefficients, whose states are summed in it."""
+    expected = side["meetings"] * f.exp(side["value"])
+    return {
+        "surplus": side["goals_for"] - expected,
+        "expected": expected,
+        "by_move": expected * side["move"],
+        "by_direction": expected * side["direction"],
+    }
+
+
+def _derivatives(own: Values) -> tuple:
+    """The slope now and after the move, the Hessian's diagonal, and Hessian times direction."""
+    slope = own["surplus"] - own["value"]
+    remaining = slope - own["by_move"] - own["move"]
+    return slope, remaining, own["expected"] + 1, own["by_direction"] + own["direction"]
+
+
+def _totals(own: Values, f: _Functions) -> Values:
+    slope, remaining, curvature, bend = _derivatives(own)
+    return {
+        "settled": f.max(f.abs(slope) - _ROUNDING * curvature) < TOLERANCE,
+        "ready": f.sum((remaining**2 - (_LEFT_OVER * slope) ** 2) / curvature) <= 0,
+        "excess": f.max(f.abs(own["move"])) / _LONGEST_MOVE,
+        "rise": f.sum(remaining * own["direction"]),
+        "stiffness": f.sum(bend * own["direction"]),
+        "remaining_bend": f.sum(remaining * bend / curvature),
+        "bend_bend": f.sum(bend * bend / curvature),
+    }
+
+
+def _advance(own: Values, league: Values, f: _Functions) -> Values:
+    """Make the move if it is ready, and otherwise improve it. A settled league stays as it is."""
+    _, remaining, curvature, bend = _derivatives(own)
+    stiffness = f.choose(league["stiffness"] > 0, league["stiffness"], 1.0)
+    length = league["rise"] / stiffness
+    memory = (length * league["bend_bend"] - league["remaining_bend"]) / stiffness
+    turned = (remaining - length * bend) / curvature + memory * own["direction"]
+    trusted = own["move"] / f.choose(league["excess"] > 1, league["excess"], 1.0)
+    afresh = league["ready"] | league["settled"]
+    return {
+        "value": own["value"] + f.choose(league["ready"] & ~league["settled"], trusted, 0.0),
+        "move": f.choose(afresh, 0.0, own["move"] + length * own["direction"]),
+        "direction": f.choose(afresh, 0.0, turned),
+    }
+
+
 def _in_one_task(rows: pd.DataFrame) -> pd.DataFrame:
-    """Newton's method. Memory stays proportional to the pairings, as no matrix is ever formed."""
     league = League(rows)
     teams = len(league.teams)
-    goals = np.concatenate([rows["goals_home"], rows["goals_away"]])
-    meetings = np.tile(league.meetings, 2)
+    sides = {
+        "goals_for": np.concatenate([rows["goals_home"], rows["goals_away"]]),
+        "meetings": np.tile(league.meetings, 2),
+    }
 
     def parts(coefficients: np.ndarray) -> list[np.ndarray]:
         return np.split(coefficients, [1, 2, 2 + teams])
@@ -60,138 +131,88 @@ def _in_one_task(rows: pd.DataFrame) -> pd.DataFrame:
         return base + np.concatenate([at_home, attack[league.away] + defence[league.home]])
 
     def per_coefficient(values: np.ndarray) -> np.ndarray:
-        at_home, away = np.split(values, 2)
+        at_home, away = values.reshape(2, -1)
         scoring, conceding = league.per_team(at_home, away), league.per_team(away, at_home)
         return np.concatenate([[values.sum(), at_home.sum()], scoring, conceding])
 
-    def newton_step(coefficients: np.ndarray) -> np.ndarray:
-        expected = meetings * np.exp(per_side(coefficients))
-        return _conjugate_gradients(
-            lambda direction: per_coefficient(expected * per_side(direction)) + direction,
-            per_coefficient(goals - expected) - coefficients,
-            per_coefficient(expected) + 1,
-        )
-
-    fit = np.zeros(2 + 2 * teams)
+    fit = dict.fromkeys(_STATE, np.zeros(2 + 2 * teams))
     for _ in range(MAX_STEPS):
-        step = newton_step(fit)
-        # The quadratic behind the step is trusted for a factor of e in any mean.
-        fit += step / max(1.0, np.abs(per_side(step)).max())
-        if np.abs(step).max() < TOLERANCE:
-            factors = (np.broadcast_to(np.exp(part), teams) for part in parts(fit))
+        terms = _terms(sides | {name: per_side(each) for name, each in fit.items()}, _ON_ARRAYS)
+        own = fit | {name: per_coefficient(values) for name, values in terms.items()}
+        totals = _totals(own, _ON_ARRAYS)
+        if totals["settled"]:
+            factors = (np.broadcast_to(np.exp(part), teams) for part in parts(fit["value"]))
             return league.table(**dict(zip(_FACTORS.values(), factors)))
+        fit = _advance(own, totals, _ON_ARRAYS)
     raise RuntimeError(f"the goal model of {league.name} didn't converge")
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` to about five digits."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    size = first_size = residual @ direction
-    for _ in range(10 * len(target)):
-        if size <= 1e-10 * first_size:
-            break
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        size, previous_size = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / previous_size * direction
-    return solution
-
-
 def _across_cluster(rows: DataFrame) -> DataFrame:
-    """Improve all attacks, then all defences, then the league's two coefficients, until settled.
-
-    A well-mixed league settles in some ten steps, and one of loosely linked divisions in some two
-    hundred. So once progress slows, team steps are over-relaxed, which brings that down to fifty.
-    """
-    sides = materialize(
-        appearances(rows).select(
-            *TEAM, "opponent", "at_home", "meetings", "goals_for", "goals_against"
-        )
-    )
-    teams = sides.groupBy(TEAM).agg(
-        F.sum("meetings").alias("matches"), F.sum("goals_for").alias("goals")
-    )
-    coupling = F.avg("goals") / (F.avg("goals") + 1)
-    leagues = teams.groupBy("league").agg(
-        F.least(2 / (1 + F.sqrt(1 - coupling**2)), F.lit(1.9)).alias("relaxation"),
-        F.log((F.sum("goals") + 1) / (F.sum("matches") + 1)).alias("base"),
-    )
-    fit = lookup(teams.drop("goals"), leagues, ["league"])
-    fit = materialize(fit.withColumns(dict.fromkeys(("home", "attack", "defence"), F.lit(0.0))))
-
-    moved, relaxed = math.inf, False
-    for steps in range(1, MAX_STEPS + 1):
-        attacked = _team_step(fit.withColumn("moved", F.lit(0.0)), sides, "attack", relaxed)
-        defended = _team_step(attacked, sides, "defence", relaxed)
-        leagues = materialize(_league_step(defended))
-        fit = (
-            defended.drop("base", "home", "moved")
-            .join(leagues, "league")
-            .withColumns({n: F.col(n) - F.col(f"{n}_shift") for n in ("attack", "defence")})
-            .select(fit.columns)
-        )
-        moved_before, moved = moved, leagues.agg(F.max("moved")).first()[0]
-        relaxed = relaxed or moved > moved_before / 2
-        if moved < TOLERANCE:
-            logger.info("the goal model of the largest leagues settled after %d steps", steps)
-            factors = (F.exp(coefficient).alias(name) for coefficient, name in _FACTORS.items())
-            return fit.select(*TEAM, "matches", *factors)
+    """The state has a row per ``kind`` of coefficient and team; a league's own two have no team."""
+    all_sides = appearances(rows).select(*TEAM, "opponent", "at_home", "meetings", "goals_for")
+    few_leagues = fits_broadcast(rows.select("league").distinct())
+    states, league_states = Generations(), Generations()
+
+    def with_league(many: DataFrame, leagues: DataFrame) -> DataFrame:
+        return lookup(many, F.broadcast(leagues) if few_leagues else leagues, ["league"])
+
+    with partitioned(all_sides, "league", "opponent") as sides:
+        start = dict.fromkeys(_STATE, F.lit(0.0))
+        fit = _per_coefficient(sides).select(*TEAM, "kind").distinct().withColumns(start)
+        for _ in range(MAX_STEPS):
+            own = states.advance(_with_summed_terms(fit, with_league(sides, _shared(fit))))
+            totals = _totals(_columns_of(own), _ON_COLUMNS)
+            leagues = league_states.advance(own.groupBy("league").agg(*_named(totals)))
+            step = _advance(_columns_of(own), _columns_of(leagues), _ON_COLUMNS)
+            fit = with_league(own, leagues).select(*TEAM, "kind", *_named(step))
+            if leagues.where(~F.col("settled")).isEmpty():
+                teams = all_sides.groupBy(TEAM).agg(F.sum("meetings").alias("matches"))
+                for kind in ("attack", "defence"):
+                    teams = teams.join(_of_kind(fit, kind), TEAM)
+                factors = (F.exp(f"{kind}.value").alias(name) for kind, name in _FACTORS.items())
+                return with_league(teams, _shared(fit)).select(*TEAM, "matches", *factors)
     raise RuntimeError("the goal model of the largest leagues didn't converge")
 
 
-def _team_step(fit: DataFrame, sides: DataFrame, own: str, relaxed: bool) -> DataFrame:
-    """One Newton step of every ``own`` coefficient, with its goals seen and expected afterwards."""
-    attacking = own == "attack"
-    goals = F.col("goals_for" if attacking else "goals_against")
-    by_home_side = (F.col("at_home") == attacking).cast("double")
-    offered = F.col("base") + F.col("defence" if attacking else "attack")
-    opponents = fit.select(
-        "league", F.col("team").alias("opponent"), "home", offered.alias("offered")
-    )
-    exposure = F.col("meetings") * F.exp(F.col("offered") + F.col("home") * by_home_side)
-    sums = {
-        "seen": goals,
-        "seen_home": goals * by_home_side,
-        "expected": exposure,
-        "expected_home": exposure * by_home_side,
+def _with_summed_terms(fit: DataFrame, sides: DataFrame) -> DataFrame:
+    defences = _of_kind(fit, "defence").withColumnRenamed("team", "opponent")
+    sides = sides.join(defences, ["league", "opponent"]).join(_of_kind(fit, "attack"), TEAM)
+    summed = {
+        name: F.expr(f"base.{name} + if(at_home, home.{name}, 0) + attack.{name} + defence.{name}")
+        for name in _STATE
     }
-    totals = (
-        sides.join(opponents, ["league", "opponent"])
-        .groupBy(TEAM)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    )
-    expected = F.col("expected") * F.exp(own)
-    step = F.tanh((F.col("seen") - expected - F.col(own)) / (expected + 1))
-    taken = F.col("relaxation") * step if relaxed else step
-    return materialize(
-        fit.drop(*sums)
-        .join(totals, TEAM)
-        .withColumns({own: F.col(own) + taken, "moved": F.greatest("moved", F.abs(step))})
-        .withColumns({name: F.col(name) * F.exp(own) for name in ("expected", "expected_home")})
+    terms = _terms(_columns_of(sides) | summed, _ON_COLUMNS)
+    return (
+        _per_coefficient(sides.withColumns(terms))
+        .select(*TEAM, "kind", *terms)
+        .unionByName(fit, allowMissingColumns=True)
+        .groupBy(*TEAM, "kind")
+        .agg(*(F.sum(name).alias(name) for name in (*summed, *terms)))
     )
 
 
-def _league_step(fit: DataFrame) -> DataFrame:
-    """A joint Newton step of ``base`` and ``home``, then the best split of the common level.
-
-    Moving a constant from all attacks or all defences into ``base`` changes no mean, so the
-    penalty alone decides it: ``base`` must equal the sum of either.
-    """
-    total, at_home, teams = F.sum("expected"), F.sum("expected_home"), F.count("*")
-    base_slope = F.sum("seen") - total - F.max("base")
-    home_slope = F.sum("seen_home") - at_home - F.max("home")
-    determinant = (total + 1) * (at_home + 1) - at_home**2
-    base_step = F.tanh(((at_home + 1) * base_slope - at_home * home_slope) / determinant)
-    home_step = F.tanh(((total + 1) * home_slope - at_home * base_slope) / determinant)
-    base = (F.max("base") + base_step + F.avg("attack") + F.avg("defence")) / (1 + 2 / teams)
-    return fit.groupBy("league").agg(
-        base.alias("base"),
-        (F.max("home") + home_step).alias("home"),
-        *((F.avg(name) - base / teams).alias(f"{name}_shift") for name in ("attack", "defence")),
-        F.greatest(F.max("moved"), F.abs(base_step), F.abs(home_step)).alias("moved"),
-    )
+def _per_coefficient(sides: DataFrame) -> DataFrame:
+    """Each side once for every coefficient in its mean."""
+    each = sides.withColumn("kind", F.explode(F.lit(list(_FACTORS))))
+    owner = F.expr("case kind when 'attack' then team when 'defence' then opponent end")
+    return each.where("kind <> 'home' or at_home").withColumn("team", owner)
+
+
+def _of_kind(fit: DataFrame, kind: str) -> DataFrame:
+    own = fit.where(F.col("kind") == kind)
+    return own.select(*TEAM, F.struct(*_STATE).alias(kind))
+
+
+def _shared(fit: DataFrame) -> DataFrame:
+    """Each league's ``base`` and ``home``."""
+    state = F.struct(*_STATE)
+    kinds = (F.max(F.when(F.col("kind") == kind, state)).alias(kind) for kind in ("base", "home"))
+    return fit.where(F.isnull("team")).groupBy("league").agg(*kinds)
+
+
+def _columns_of(rows: DataFrame) -> dict[str, Any]:
+    return {name: F.col(name) for name in rows.columns}
+
+
+def _named(values: Values) -> list:
+    return [value.alias(name) for name, value in values.items()]

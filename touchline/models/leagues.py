@@ -1,8 +1,8 @@
 """Running an iterative method once per league.
 
 An ordinary league is a few hundred pairings, and thousands of them are solved side by side, one
-per call, after a single shuffle. A league too large for that is found by counting first, and is
-solved by joins across the cluster instead.
+per call, after a single shuffle. A league too large for that is found by counting first, and takes
+the same steps, to the same stopping rule, by joins across the cluster.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.form.matches import SCORES
+from touchline.operators.joins import fits_broadcast
 from touchline.session import group_rows, parallelism, ship_with_tasks
 from touchline.sources.scratch import materialize
 
@@ -48,6 +49,7 @@ def solve_per_league(
         return by_league(rows).applyInPandas(in_one_task, schema)
 
     oversized = materialize(oversized)
+    oversized = F.broadcast(oversized) if fits_broadcast(oversized) else oversized
     ordinary = rows.join(oversized, "league", "left_anti")
     solved = across_cluster(rows.join(oversized, "league", "left_semi"))
     return by_league(ordinary).applyInPandas(in_one_task, schema).unionByName(solved)

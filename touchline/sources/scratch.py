@@ -6,10 +6,12 @@ They outlive any executor, cut lineage, and give the planner true sizes to choos
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import is_local
+from touchline.session import SHUFFLE_SETTING, is_local
 from touchline.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,8 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="touchline-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -34,10 +40,7 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and keep them until the application ends."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-    folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, new_folder(rows.sparkSession, "scratch"), *partition_by)
 
 
 @contextmanager
@@ -53,3 +56,38 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()
+
+
+class Generations:
+    """The successive states of an iteration, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, until the application ends or another follows it."""
+        folder = new_folder(rows.sparkSession, "scratch")
+        stored = _store(rows, folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
+@contextmanager
+def partitioned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Keep the rows shuffled by the keys while the block joins them again and again.
+
+    They are only cached, so whatever a lost executor held is computed anew.
+    """
+    cached = rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), *keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _store(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
