@@ -12,6 +12,7 @@ from touchline.form.season import Season
 from touchline.ingest.frontier import with_fetch_state
 from touchline.ingest.pages import current_pages
 from touchline.ingest.payloads import PLAYERS, check_payloads, sound_records
+from touchline.plans.fixture_feed import version_history
 from touchline.sources.tables import SITE_PAGES
 
 
@@ -56,7 +57,7 @@ def test_pages_are_filtered_at_the_scan_and_decoded_once_in_the_jvm(spark, sampl
     plan = plan_of(sound_records(checked, PLAYERS).where(F.col("games") > 3))
     assert re.search(r"PushedFilters: .*http_status,200", plan)
     assert re.search(r"PushedFilters: .*StringStartsWith\(url,https://stats.example/league/", plan)
-    assert plan.count("regexp_extract_all") == 1 and plan.count('"closed":true') == 1
+    assert plan.count("regexp_extract_all") == 1 and plan.count('{"sealed":') == 1
     assert nodes(plan).count("Exchange") == 1 and "Python" not in plan
 
 
@@ -82,3 +83,26 @@ def test_joins_are_on_keys_and_force_no_broadcast(spark, sample_dir, name):
     }
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert not unwanted & set(nodes(plan)) and "SinglePartition" not in plan
+
+
+def test_chained_orders_of_a_hot_key_scan_a_few_stored_rows(spark, awkward_dir, tiny_tasks):
+    season = Season(spark, awkward_dir)
+    steps = nodes(plan_of(version_history(season.fixtures(), season.fixture_updates())))
+    assert steps.count("Scan") <= 2 and steps.count("Exchange") <= 3
+
+
+def test_only_the_logs_of_shortlisted_players_are_sorted(spark, sample_dir):
+    steps = nodes(plan_of(Season(spark, sample_dir).player_form()))
+    assert steps.index("BroadcastHashJoin") < steps.index("WindowGroupLimit")
+
+
+def test_the_main_report_starts_few_jobs_of_its_own(spark, larger_sample_dir):
+    """Each shuffle and broadcast counts as one, so this goes by the planner's usual settings."""
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    context = spark.sparkContext
+    context.setJobGroup("main report", "")
+    try:
+        JOBS["fixture_picks"](spark, larger_sample_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("main report")) <= 11

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.aggregates import list_in_order, strict_sum
-from touchline.functions.columns import any_of
 from touchline.functions.dates import Moment, day_of, days_since, moment
 from touchline.functions.football import expected_total, match_opponent, per_game
-from touchline.functions.text import number
-from touchline.operators.copies import top_n_distinct
+from touchline.functions.text import malformed_fields, number
+from touchline.operators.copies import is_small_table, top_n_distinct
 from touchline.operators.joins import prefilter
 from touchline.sources.screened import Screened
 from touchline.sources.tables import PLAYER, PLAYER_MATCHES, SEASON_PLAYERS, TEAM_ROSTERS
@@ -51,14 +50,20 @@ def season_shortlist(
     return SEASON_PLAYERS.distinct(productive, "player_name", team, "games")
 
 
+def with_roster_totals(rosters: DataFrame) -> DataFrame:
+    """Read the text ``xg`` and ``xa`` of rosters, null where malformed, and add ``xtotal``."""
+    return rosters.withColumns(_roster_figures()).withColumn("xtotal", expected_total())
+
+
 def roster_totals(rosters: DataFrame) -> Screened:
-    """Read the text ``xg`` and ``xa`` of rosters and add them; list the malformed rows."""
-    figures = {name: number(name) for name in ("xg", "xa")}
-    malformed = any_of(F.col(name).isNotNull() & value.isNull() for name, value in figures.items())
-    typed = rosters.withColumns(figures).withColumn("xtotal", expected_total())
-    return Screened(
-        typed.where(F.col("xtotal").isNotNull()), TEAM_ROSTERS.distinct(rosters.where(malformed))
-    )
+    """The typed roster rows that have an ``xtotal``, and a list of the malformed ones."""
+    malformed = rosters.where(F.size(malformed_fields(_roster_figures())) > 0)
+    typed = with_roster_totals(rosters).where(F.isnotnull("xtotal"))
+    return Screened(typed, TEAM_ROSTERS.distinct(malformed))
+
+
+def _roster_figures() -> dict[str, Column]:
+    return {name: number(name) for name in ("xg", "xa")}
 
 
 def roster_shortlist(rosters: DataFrame, total: float = ROSTER_SHORTLIST_TOTAL) -> DataFrame:
@@ -100,7 +105,12 @@ def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
 
 
 def recent_matches(shortlist: DataFrame, logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
-    entries = newest_entries(prefilter(logs, shortlist.select("player_id")), matches)
+    """The shortlisted players' newest entries. Others' logs are dropped before they are sorted."""
+    wanted = shortlist.select("player_id")
+    if is_small_table(wanted):
+        entries = newest_entries(logs.join(wanted, "player_id", "left_semi"), matches)
+    else:
+        entries = newest_entries(prefilter(logs, wanted), matches)
     return as_recent_matches(shortlist.select(IDENTITY).join(entries, "player_id"), matches)
 
 

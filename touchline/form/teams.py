@@ -24,6 +24,13 @@ VENUE_FIGURES = (
     "matches_away",
 )
 
+FORM_COLUMNS = [
+    *TEAM,
+    *("xg", "xga", "xpts", *VENUE_FIGURES),
+    *("avg_home_att", "avg_away_att", "avg_home_def", "avg_away_def"),
+    *("defending_rating", "attacking_rating"),
+]
+
 _VENUE_CODES = {"home": "h", "away": "a"}
 
 Figures = Mapping[str, Column] | DataFrame

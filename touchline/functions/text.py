@@ -1,6 +1,7 @@
 """Strict readers for figures that arrive as text. Anything malformed gives null."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +37,12 @@ def kickoff_time(text: ColumnOrName) -> Column:
     """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, as a timestamp without zone."""
     text = as_column(text)
     return F.when(text.rlike(KICKOFF), text.try_cast("timestamp_ntz"))
+
+
+def malformed_fields(typed: Mapping[str, Column]) -> Column:
+    """The names of the text columns that hold something but whose typed value is null."""
+    faults = (
+        F.when(F.col(name).isNotNull() & value.isNull(), name).otherwise("")
+        for name, value in typed.items()
+    )
+    return F.array_remove(F.array(*faults), "")

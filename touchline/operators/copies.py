@@ -16,10 +16,23 @@ from touchline.session import group_rows
 
 # How many probes stand for one task's worth of rows when the sizes of groups are estimated.
 PROBES_PER_TASK = 16
+# About what a row takes in a Parquet file.
+STORED_ROW_BYTES = 16
+
+
+def is_small_table(rows: DataFrame) -> bool:
+    """Whether the rows come from one table so small that no group of it is worth looking for."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if scans.size() != 1:
+        return False
+    stored_bytes = int(str(scans.head().computeStats().sizeInBytes()))
+    return stored_bytes <= STORED_ROW_BYTES * group_rows(rows.sparkSession)
 
 
 def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """An estimate, which decides only how a result is computed and never what it holds."""
+    if is_small_table(rows):
+        return False
     limit = group_rows(rows.sparkSession)
     probes = min(PROBES_PER_TASK, limit)
     sizes = rows.select(*keys).sample(fraction=probes / limit, seed=0).groupBy(*keys).count()

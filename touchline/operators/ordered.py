@@ -3,7 +3,8 @@
 A window sorts each group in one task, which doesn't end well when one league or player holds a
 third of a table. ``GroupOrder`` looks for such groups first. If there are none, it uses the plain
 window. Otherwise it cuts them into consecutive slices, runs the window per slice and mends the
-seams. Where the cuts fall affects only the balance of the work, never the result.
+seams. Sliced rows are stored, so that a chain of such steps evaluates each only once. Where the
+cuts fall affects only the balance of the work, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, as_column, fenced
-from touchline.operators.copies import PROBES_PER_TASK, has_oversized_group
+from touchline.operators.copies import PROBES_PER_TASK, has_oversized_group, is_small_table
 from touchline.session import group_rows
 from touchline.sources.scratch import materialize
 
@@ -40,7 +41,8 @@ class GroupOrder:
         self._order = [as_column(term) for term in order]
         self._whole = Window.partitionBy(*keys).orderBy(*order)
         self._within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-        self._cuts, self._most_cuts = (None, 0) if known_to_fit else self._find_cuts(rows)
+        fits = known_to_fit or is_small_table(rows)
+        self._cuts, self._most_cuts = (None, 0) if fits else self._find_cuts(rows)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -68,7 +70,7 @@ class GroupOrder:
         if self._cuts is None:
             return rows.withColumns(sums(self._whole))
 
-        sliced = self._sliced(rows)
+        sliced = materialize(self._sliced(rows))
         group = Window.partitionBy(*self._keys)
         earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         slice_id = F.struct(*self._keys, _SLICE)
@@ -105,16 +107,16 @@ class GroupOrder:
             ahead = F.lead(_SLICE, distance).over(self._within_slice)
             return F.col(_IS_CUT) & (behind.isNull() | ahead.isNull())
 
-        marked = self._sliced(rows).withColumns(
-            {"_on_seam": near_a_cut(reach), "_seen_from_seam": near_a_cut(2 * reach)}
-        )
-        inner = marked.withColumns(columns(self._within_slice)).where(~F.col("_on_seam"))
-        seams = (
-            marked.where(F.col(_IS_CUT) & F.col("_seen_from_seam"))
-            .withColumns(columns(self._whole))
-            .where("_on_seam")
-        )
-        return inner.unionByName(seams).drop(_SLICE, _IS_CUT, "_on_seam", "_seen_from_seam")
+        in_slice = columns(self._within_slice)
+        marks = {
+            "_on_seam": near_a_cut(reach),
+            "_seen_from_seam": near_a_cut(2 * reach),
+            "_in_slice": F.struct(*(value.alias(name) for name, value in in_slice.items())),
+        }
+        marked = materialize(self._sliced(rows).withColumns(marks).drop(_SLICE, _IS_CUT))
+        inner = marked.withColumns({name: F.col("_in_slice")[name] for name in in_slice})
+        seams = marked.where("_seen_from_seam").withColumns(columns(self._whole)).where("_on_seam")
+        return inner.where(~F.col("_on_seam")).unionByName(seams).drop(*marks)
 
     def _position(self) -> Column:
         return F.struct(*(term.alias(f"term{index}") for index, term in enumerate(self._order)))

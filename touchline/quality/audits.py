@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.form.matches import SCORES
 from touchline.functions.football import expected_total
-from touchline.functions.text import kickoff_time, number, whole_number
+from touchline.functions.text import kickoff_time, malformed_fields, number, whole_number
 from touchline.sources.screened import Screened
 from touchline.sources.tables import (
     PLAYER_MATCHES,
@@ -106,8 +106,4 @@ def screen_rosters(rosters: DataFrame) -> Screened:
 
 
 def _bad_fields() -> Column:
-    faults = (
-        F.when(F.col(name).isNotNull() & read(name).isNull(), name).otherwise("")
-        for name, read in ROSTER_READERS.items()
-    )
-    return F.array_remove(F.array(*faults), "")
+    return malformed_fields({name: read(name) for name, read in ROSTER_READERS.items()})

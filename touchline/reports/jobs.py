@@ -25,8 +25,12 @@ def fixture_picks(
     their coming opponents.
     """
     season = Season(spark, data_dir)
-    schedules, form = concurrently(spark, season.schedules, season.player_form)
-    return picks.fixture_picks(schedules, form, teams)
+    return picks.picks_from_shortlist(
+        season.schedules(),
+        season.season_shortlist(),
+        lambda chosen: season.player_form(shortlist=chosen),
+        teams,
+    )
 
 
 def squad_picks(

@@ -1,5 +1,6 @@
 """Whom to pick: players in form whose teams face weak defences."""
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,9 @@ from touchline.form.players import regular_players
 from touchline.functions.aggregates import strict_sum
 from touchline.functions.football import per_game, player_role
 from touchline.functions.ordering import highest_first
+from touchline.operators.copies import has_oversized_group
 from touchline.operators.joins import lookup
-from touchline.operators.ordered import with_place
+from touchline.operators.ordered import GroupOrder, with_place
 from touchline.operators.top import top_n
 from touchline.reports.leaders import FORM_REPORT_COLUMNS, form_order
 from touchline.reports.teams import (
@@ -54,8 +56,8 @@ def attach_opponents(form: DataFrame, schedules: DataFrame) -> DataFrame:
     return lookup(form, opponents, TEAM).select(*PLAYER, *FORM_REPORT_COLUMNS, "playing_against")
 
 
-def place_picks(picked: DataFrame) -> DataFrame:
-    placed = with_place(picked, ["league"], form_order())
+def place_picks(picked: DataFrame, known_to_fit: bool = False) -> DataFrame:
+    placed = GroupOrder(picked, ["league"], form_order(), known_to_fit).numbered(picked, "place")
     return placed.select(*PLAYER, "place", *FORM_REPORT_COLUMNS, "playing_against")
 
 
@@ -64,6 +66,22 @@ def fixture_picks(schedules: DataFrame, form: DataFrame, teams: int = PICKED_TEA
     return place_picks(materialize(attach_opponents(form, easiest_schedules(schedules, teams))))
 
 
+def picks_from_shortlist(
+    schedules: DataFrame,
+    shortlist: DataFrame,
+    form_of: Callable[[DataFrame], DataFrame],
+    teams: int = PICKED_TEAMS,
+) -> DataFrame:
+    """``fixture_picks``, deriving form for the chosen teams' players only."""
+    easiest = easiest_schedules(schedules, teams)
+    opponents = easiest.select(*TEAM, F.col("opponents").alias("playing_against"))
+    chosen = materialize(lookup(shortlist, opponents, TEAM))
+    picked = form_of(chosen).join(chosen.select(*PLAYER, "playing_against"), PLAYER)
+    if has_oversized_group(chosen, ["league"]):
+        return place_picks(materialize(picked))
+    return place_picks(picked, known_to_fit=True)
+
+
 def recently_active(form: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
     return form.where(F.col("days_since_last_match") < days)
 
