@@ -1,9 +1,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from touchline import cli
 from touchline.sources.database import Database
+from touchline.sources.tables import SEASON_PLAYERS
 
 
 def test_options_follow_from_a_job_s_parameters():
@@ -33,3 +35,11 @@ def test_an_export_takes_its_connection_from_a_file(spark, sample_dir, tmp_path,
     cli.main(["export_form_to_database", sample_dir, "--database", str(options)])
     assert "opponents" in capsys.readouterr().out
     assert all(database.count(spark, name) > 0 for name in ("team_form", "player_form"))
+
+
+def test_stored_tables_are_read_only_when_asked_for(spark, sample_dir, warehouse, capsys):
+    warehouse.table("player").replace(SEASON_PLAYERS.read(spark, sample_dir))
+    with pytest.raises(AnalysisException, match="season_players.parquet"):
+        cli.main(["attacking_leaders", warehouse.root])
+    cli.main(["attacking_leaders", warehouse.root, "--ingested"])
+    assert "attacking_rating" in capsys.readouterr().out

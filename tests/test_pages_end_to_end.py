@@ -8,11 +8,16 @@ import pytest
 from tests.support import pages
 from tests.support.compare import assert_same_rows, duckdb_over, rows_of
 from tests.support.pages import SITE, PlainCrawl, kind_and_name, team_url, without
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_table
+from touchline.defaults import CRAWL_AS_OF
+from touchline.form import jobs as form
+from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.ingest import jobs as ingest
 from touchline.ingest import steps
 from touchline.plans import jobs as plans
+from touchline.plans.in_database import LAYOUTS
 from touchline.quality import jobs as quality
+from touchline.sources.database import Database
 from touchline.sources.tables import SEASON_PLAYERS, SITE_PAGES, TEAM_PAST_MATCHES
 from touchline.sql_definitions import definition
 from touchline.streaming import jobs as streaming
@@ -100,7 +105,7 @@ def test_ingest_dynamic_records(spark, data_dir, plain, warehouse):
             ]
     assert_same_rows(ingest.ingest_dynamic_records(spark, data_dir, warehouse.root), expected)
 
-    wide = warehouse.table("roster_records").read().drop("url", "record_seq", "other_fields")
+    wide = warehouse.table("roster_records").read().drop("url", "record_seq")
     assert len(wide.columns) == len({row["field_name"] for row in expected})
     cells = Counter(value for row in wide.collect() for value in row if value is not None)
     assert cells == Counter(
@@ -108,6 +113,62 @@ def test_ingest_dynamic_records(spark, data_dir, plain, warehouse):
     )
 
 
+def test_every_field_gets_a_column_however_many(spark, tmp_path, warehouse):
+    record = {f"field{number}": str(number) for number in range(1005)}
+    fetch = {"fetch_id": 1, "url": team_url("A"), "http_status": 200, "fetched_at": CRAWL_AS_OF}
+    write_table(tmp_path, SITE_PAGES, [fetch | {"html": pages.page(roster=[record])}])
+    ingest.ingest_dynamic_records(spark, str(tmp_path), warehouse.root)
+    assert rows_of(warehouse.table("roster_records").read().drop("url", "record_seq")) == [record]
+
+
+def test_ingest_league_records(spark, tmp_path, warehouse):
+    figures = {"xG": "2.5", "xA": 1, "goals": "3", "assists": 0, "shots": " 9"}
+    lists = {
+        "Full": [
+            {"xg": None, "foot": {"left": 1}} | figures,
+            figures | {"foot": 1.5, "xg": "", "late": 1},
+        ],
+        "Bare": [figures],
+        "Empty": [],
+        "Lacking": [figures | {"id": "1"}, figures],
+        "Null": [figures | {"shots": None}],
+    }
+    fetch = {"fetch_id": 1, "http_status": 200, "fetched_at": CRAWL_AS_OF}
+    sent = ({"url": f"{SITE}/league/{n}/", "html": pages.page(players=p)} for n, p in lists.items())
+    write_table(tmp_path, SITE_PAGES, (fetch | page for page in sent))
+
+    texts, typed = ["2.5", "1", "3", "0", " 9"], (2.5, 1.0, 3, 0, 9, 4.0)
+    assert sorted(ingest.ingest_league_records(spark, str(tmp_path), warehouse.root).collect()) == [
+        ("Bare", 0, [*figures], texts, *typed),
+        ("Full", 0, ["xg", "foot", *figures], [None, '{"left":1}', *texts], *typed),
+        ("Full", 1, ["xg", "foot", *figures], ["", "1.5", *texts], *typed),
+    ]
+    wide = warehouse.table("league_records").read()
+    assert len(wide.columns) == 2 + 7 and wide.where("league = 'Bare'").first().foot is None
+    reasons = [reason for *_, reason in stored_rejects(warehouse, "league_records_rejects")]
+    assert reasons == ["missing_field", "bad_value"]
+
+
+def test_ingest_player_logs(spark, data_dir, plain, warehouse):
+    leagues, expected = defaultdict(set), []
+    for league, team in plain.teams():
+        leagues[team].add(league)
+    for url in plain.current:
+        kind, player = kind_and_name(url)
+        for row in plain.load(url, "matches") if kind == "player" else []:
+            shared = leagues[row["h_team"]] & leagues[row["a_team"]]
+            expected.append(
+                without(row, "team", "seq")
+                | {"player_id": player, "match_seq": row["seq"]}
+                | {"league": shared.pop() if len(shared) == 1 else None}
+            )
+    assert_same_rows(ingest.ingest_player_logs(spark, data_dir, warehouse.root), expected)
+    assert stored_rejects(warehouse, "player_match_logs_rejects") == sorted(plain.rejects)
+    unplaced = warehouse.table("player_match_logs_without_league").read()
+    assert unplaced.count() == sum(row["league"] is None for row in expected)
+    assert form.rolling_player_form(spark, warehouse).count() == len(expected)
+
+
 def test_flatten_nested(spark, data_dir, plain):
     expected = [
         without(row, "team", "seq", "updated_at") | {"url": url, "fixture_seq": row["seq"]}
@@ -219,6 +280,67 @@ def test_refresh_pages_to_picks(spark, data_dir, plain, warehouse):
         assert_same_rows(warehouse.table(name).read(), report_from(data_dir, name, **inputs))
 
 
+def test_refresh_through_database(spark, awkward_dir):
+    plain, database = PlainCrawl(read_rows(awkward_dir, SITE_PAGES)), Database.embedded(spark)
+    inputs = {
+        "season_totals": plain.players(),
+        "match_opponent": plain.recent_matches(plain.shortlist(), 6),
+        "team_history": plain.history(),
+        "fixture_list": plain.fixtures(),
+    }
+
+    def derived(name: str) -> list[dict]:
+        return report_from(awkward_dir, name, **inputs)
+
+    tables = {
+        "player": (inputs["season_totals"], "xg"),
+        "player_recent_matches": (inputs["match_opponent"], "xg"),
+        "team_past_matches": (inputs["team_history"], "xg"),
+        "team_match_data": (inputs["fixture_list"], "fixture_seq"),
+        "team_form": (derived("team_form"), "defending_rating"),
+        SCHEDULE_TABLE: (derived("schedule_strength"), "overall_opponent_defending_rating"),
+        "player_form": (derived("player_form"), "xtotal"),
+    }
+    plans.refresh_through_database(spark, awkward_dir, database=database, stage="ingestion")
+    summary = plans.refresh_through_database(spark, "", database=database, stage="transformation")
+
+    expected = []
+    for name, (rows, score) in tables.items():
+        assert_same_rows(database.read(spark, name, LAYOUTS[name].lists), rows)
+        for league in {row["league"] for row in rows}:
+            own = [row for row in rows if row["league"] == league]
+            scores = [float(row[score]) for row in own if row[score] is not None]
+            entities = {row["player_id"] if "player_id" in row else row["team"] for row in own}
+            counts = (len(own), len(entities), len(own) - len(scores))
+            expected.append((name, league, *counts, sum(scores) if scores else None))
+    assert_same_rows(summary, (dict(zip(summary.columns, row)) for row in expected))
+    assert sorted(database.read(spark, "page_rejects").collect()) == sorted(plain.rejects)
+
+
+def test_refresh_rosters_to_squad(spark, data_dir, plain, warehouse):
+    connection = duckdb_over(data_dir)
+    connection.register("crawled", pa.Table.from_pylist(plain.rosters()))
+    connection.sql(
+        f"""CREATE TABLE listed AS
+        SELECT *, 'crawl' AS origin FROM crawled WHERE xtotal > 4
+        UNION ALL BY NAME
+        SELECT *, 'stored' AS origin
+        FROM ({definition("roster_shortlist")}) ANTI JOIN crawled USING (league, team)"""
+    )
+    report = f"""
+        SELECT p.*, origin, listed.xtotal AS season_xtotal
+        FROM ({definition("squad_picks", roster_shortlist="listed")}) p
+        JOIN listed USING (league, team, player_id)"""
+    for _ in range(2):
+        picks = plans.refresh_rosters_to_squad(spark, data_dir, warehouse.root)
+        assert_same_rows(picks, connection.sql(report))
+
+    ingest.ingest_team_rosters(spark, data_dir, warehouse.root)
+    connection.sql("DELETE FROM listed WHERE origin = 'stored'")
+    alone = plans.refresh_rosters_to_squad(spark, data_dir, warehouse.root, report_only=True)
+    assert_same_rows(alone, connection.sql(report))
+
+
 def test_squad_update_from_pages(spark, data_dir, plain, warehouse):
     shortlist = [row for row in plain.rosters() if (row["xtotal"] or 0) > 4]
     inputs = {

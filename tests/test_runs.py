@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, duckdb_over, rows_of
 from tests.support.pages import SITE, page
@@ -14,8 +16,9 @@ from tests.support.tables import RAW_TABLES, read_rows, write_table
 from touchline.cli import COMMANDS
 from touchline.defaults import CRAWL_AS_OF
 from touchline.form.schedule import SCHEDULE_TABLE
+from touchline.form.season import Season
 from touchline.plans import archive, jobs
-from touchline.plans.run import RejectedInput
+from touchline.sources.screened import RejectedInput
 from touchline.sources.site import Site
 from touchline.sources.tables import PLAYER_MATCHES, SITE_PAGES, TEAM_PAST_MATCHES, SchemaMismatch
 from touchline.sources.warehouse import Warehouse
@@ -85,6 +88,25 @@ def test_raw_tables_are_checked_before_anything_is_written(spark, tmp_path, ware
     assert not Path(warehouse.root).exists()
 
 
+def test_reports_need_only_the_stored_tables_and_follow_them(spark, awkward_dir, warehouse):
+    jobs.run_transformation(spark, awkward_dir, warehouse.root)
+    with pytest.raises(FileNotFoundError, match="player"):
+        jobs.run_reports(spark, warehouse.root, warehouse.root)
+    warehouse.table("player").replace(Season(spark, awkward_dir).season_players())
+    form = warehouse.table("team_form").read()
+    warehouse.table("team_form").replace(form.drop("xpts"))
+    with pytest.raises(AnalysisException, match="xpts"):
+        jobs.run_reports(spark, warehouse.root, warehouse.root)
+    assert not {"fixture_picks", "form_leaders"} & set(warehouse.names())
+
+    mended = F.when(F.col("team") == "Fox", -1.0).otherwise(F.col("defending_rating"))
+    warehouse.table("team_form").replace(form.withColumn("defending_rating", mended))
+    rows = jobs.run_reports(spark, warehouse.root, warehouse.root).collect()
+    assert ("best_defences", "Small League", 1, "Fox", -1.0) in rows
+    picks = duckdb_over(awkward_dir).sql(definition("fixture_picks"))
+    assert_same_rows(warehouse.table("fixture_picks").read(), picks)
+
+
 def test_site_and_season_are_parameters(spark, tmp_path):
     entry = dict.fromkeys("h_a xG xGA npxG npxGA scored missed xpts result".split())
     sides, title = {"h": None, "a": None}, {"title": None}

@@ -62,6 +62,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "as_of": {"type": datetime.fromisoformat, "help": "the time to look from; default: now"},
     "run_id": {"help": "repeat a stopped run's id to skip the tables it finished"},
     "strict": {"action": "store_true", "help": "fail instead of leaving rejected input out"},
+    "report_only": {"action": "store_true", "help": "use the stored rosters as they are"},
     "mirror": {"action": "store_true", "help": "the folder holds one HTML file per page"},
     "seasons": {"type": int, "nargs": "+", "help": "rewrite only these seasons"},
     "database": {"type": _database, "required": True, "help": "a file of JDBC options, key=value"},

@@ -18,10 +18,17 @@ from touchline.ingest.payloads import (
     check_payloads,
     sound_records,
 )
+from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 from touchline.sources.screened import Screened
 from touchline.sources.site import DEFAULT_SITE, Site
-from touchline.sources.tables import SEASON_PLAYERS, TEAM, TEAM_MATCH_DATA, TEAM_PAST_MATCHES
+from touchline.sources.tables import (
+    PLAYER_MATCHES,
+    SEASON_PLAYERS,
+    TEAM,
+    TEAM_MATCH_DATA,
+    TEAM_PAST_MATCHES,
+)
 
 ROSTER_COLUMNS = [*TEAM, "player_id", "player_name", "goals", "assists", "xg", "xa", "xtotal"]
 
@@ -40,16 +47,29 @@ def rejected_payloads(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("url", "script_index", "reason")
 
 
+def with_league(logs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Give each logged match the one league that has both its sides; null if none or several do."""
+    sides = ["h_team", "a_team"]
+    leagues = (
+        lookup(logs.select(sides).distinct(), teams.toDF("league", "h_team"), ["h_team"])
+        .join(teams.toDF("league", "a_team"), ["league", "a_team"], "left_semi")
+        .groupBy(sides)
+        .agg(F.when(F.count("*") == 1, F.max("league")).alias("league"))
+    )
+    return lookup(logs, leagues, sides, "left")
+
+
 class Crawl:
     """Decodes the given payloads in one pass over the archive, then serves tables from them.
 
     A payload is loaded whole or not at all, and no older fetch stands in for a rejected one.
-    Rejects are listed as ``(url, script_index, reason)``.
+    Rejects are listed as ``(url, script_index, reason)``. Player pages, by far the most numerous,
+    are left until ``recent_matches`` knows which of them are wanted.
     """
 
     def __init__(self, fetches: DataFrame, payloads: Sequence[Payload], site: Site = DEFAULT_SITE):
-        self.site = site
-        self._payloads = {payload.name: payload for payload in payloads}
+        self.site, self._fetches = site, fetches
+        self._payloads = {payload.name for payload in payloads}
         checked = check_payloads(current_pages(fetches), payloads, site.with_any_team_name())
         self._checked = materialize(checked)
 
@@ -70,34 +90,43 @@ class Crawl:
         return distinct_teams(self.team_history().rows)
 
     def fixtures(self, teams: DataFrame) -> Screened:
-        pages = self._pages_of(teams, self.site.team_url("team"), FIXTURES)
+        pages = _pages_of(teams, self.site.team_url("team"), self._of(FIXTURES), FIXTURES)
         rows = sound_records(pages.rows, FIXTURES).withColumnRenamed("seq", "fixture_seq")
         return Screened(rows.select(TEAM_MATCH_DATA.columns), pages.rejects)
 
     def rosters(self, teams: DataFrame) -> Screened:
         """The map ``fields`` keeps every field that the roster's first record has."""
-        pages = self._pages_of(teams, self.site.team_url("team"), ROSTER)
+        pages = _pages_of(teams, self.site.team_url("team"), self._of(ROSTER), ROSTER)
         rows = sound_records(pages.rows, ROSTER).withColumn("xtotal", expected_total())
         return Screened(rows.select(*ROSTER_COLUMNS, "fields"), pages.rejects)
 
-    def recent_matches(self, shortlist: DataFrame) -> Screened:
-        """The matches of the shortlisted players, as many as ``MATCH_LOG.first`` asked for."""
-        log = self._payloads[MATCH_LOG.name]
-        pages = self._pages_of(shortlist.select(IDENTITY), self.site.player_url("player_id"), log)
+    def match_logs(self) -> Screened:
+        """The whole log of every player page, shortlisted or not."""
+        checked = self._of(MATCH_LOG).withColumn("player_id", self.site.player_id())
+        entries = sound_records(checked, MATCH_LOG).withColumnRenamed("seq", "match_seq")
+        rows = with_league(entries, self.teams()).select(*PLAYER_MATCHES.columns, "updated_at")
+        return Screened(rows, rejected_payloads(checked))
+
+    def recent_matches(self, shortlist: DataFrame, matches: int) -> Screened:
+        """Decode the first ``matches`` entries of the shortlisted players' pages, and no others."""
+        log, url = MATCH_LOG.first(matches), self.site.player_url("player_id")
+        current = current_pages(self._fetches).where(self.site.is_kind(log.kind))
+        wanted = current.join(shortlist.select(url.alias("url")), "url", "left_semi")
+        checked = materialize(check_payloads(wanted, [log], self.site))
+        pages = _pages_of(shortlist.select(IDENTITY), url, checked, log)
         rows = sound_records(pages.rows, log).withColumnRenamed("seq", "match_seq")
-        return Screened(as_recent_matches(rows, log.records_taken), pages.rejects)
+        return Screened(as_recent_matches(rows, matches), pages.rejects)
 
     def _of(self, payload: Payload) -> DataFrame:
         if payload.name not in self._payloads:
             raise ValueError(f"this crawl wasn't asked to decode the payload {payload.name}")
         return self._checked.where(F.col("payload_name") == payload.name)
 
-    def _pages_of(self, entities: DataFrame, url: Column, payload: Payload) -> Screened:
-        """Pair teams or players with their pages' payloads, and list the pages that fail them."""
-        wanted, checked = entities.withColumn("url", url), self._of(payload)
-        reason = F.when(F.col("fetch_id").isNull(), "missing_page").otherwise(F.col("reason"))
-        verdicts = wanted.select("url").distinct().join(checked, "url", "left")
-        verdicts = verdicts.withColumns(
-            {"script_index": F.lit(payload.script_index), "reason": reason}
-        )
-        return Screened(wanted.join(checked, "url"), rejected_payloads(verdicts))
+
+def _pages_of(entities: DataFrame, url: Column, checked: DataFrame, payload: Payload) -> Screened:
+    """Pair teams or players with their pages' payloads, and list the pages that fail them."""
+    wanted = entities.withColumn("url", url)
+    reason = F.when(F.col("fetch_id").isNull(), "missing_page").otherwise(F.col("reason"))
+    verdicts = wanted.select("url").distinct().join(checked, "url", "left")
+    verdicts = verdicts.withColumns({"script_index": F.lit(payload.script_index), "reason": reason})
+    return Screened(wanted.join(checked, "url"), rejected_payloads(verdicts))

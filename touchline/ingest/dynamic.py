@@ -1,4 +1,4 @@
-"""Rosters without a declared schema: each page's first record says what its fields are."""
+"""Player lists without a declared schema: each page's first record says what its fields are."""
 
 import re
 from collections.abc import Sequence
@@ -7,21 +7,38 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.payloads import ROSTER, sound_records
+from touchline.functions.football import attacking_rating
+from touchline.ingest.payloads import PLAYERS, ROSTER, sound_records
+from touchline.sources.site import Site
 
-UNDECLARED_ROSTER = replace(ROSTER, fields=())
-
-MAX_FIELD_COLUMNS = 1000
+ATTACKING_FIGURES = ("xg", "xa", "goals", "assists", "shots")
 
-_FIXED_COLUMNS = ("url", "record_seq", "other_fields")
+UNDECLARED_ROSTER = replace(ROSTER, fields=())
+UNDECLARED_PLAYERS = replace(
+    PLAYERS,
+    fields=tuple(field for field in PLAYERS.fields if field.column in ATTACKING_FIGURES),
+    parse=ROSTER.parse,
+    first_record_sets_keys=True,
+)
 
 
 def dynamic_records(checked: DataFrame) -> DataFrame:
-    """One row per record, with a map ``fields`` in the order of the page's first record."""
+    """One row per roster record, with a map ``fields`` in the order of the page's first record."""
     records = sound_records(checked, UNDECLARED_ROSTER)
     return records.select("url", F.col("seq").alias("record_seq"), "fields")
 
 
+def league_records(checked: DataFrame, site: Site) -> DataFrame:
+    """The same for the leagues' player lists, with the attacking figures typed and rated."""
+    return sound_records(checked, UNDECLARED_PLAYERS).select(
+        site.league().alias("league"),
+        F.col("seq").alias("record_seq"),
+        "fields",
+        *ATTACKING_FIGURES,
+        attacking_rating().alias("attacking_rating"),
+    )
+
+
 def one_row_per_field(records: DataFrame) -> DataFrame:
     fields = F.posexplode("fields").alias("field_seq", "field_name", "field_value")
     return records.select("url", "record_seq", fields).select(
@@ -29,26 +46,22 @@ def one_row_per_field(records: DataFrame) -> DataFrame:
     )
 
 
-def one_column_per_field(records: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> DataFrame:
-    """A wide table, null where a page lacks a field.
+def one_column_per_field(records: DataFrame) -> DataFrame:
+    """``fields`` as a column for each of them, commonest first, and null where a page lacks one.
 
-    The commonest ``max_columns`` fields become columns; any others stay in ``other_fields``.
+    Only the distinct field names are collected, as they become the schema.
     """
     usage = records.select(F.explode(F.map_keys("fields")).alias("key")).groupBy("key").count()
-    keys = [row.key for row in usage.orderBy(F.desc("count"), "key").take(max_columns)]
-    others = F.map_filter("fields", lambda key, _: ~key.isin(keys))
-    return records.select(
-        "url",
-        "record_seq",
-        *(F.col("fields")[key].alias(name) for key, name in zip(keys, _column_names(keys))),
-        others.alias("other_fields"),
-    )
+    keys = [key for key, _ in sorted(usage.collect(), key=lambda row: (-row[1], row[0]))]
+    fixed = records.drop("fields").columns
+    names = _column_names(keys, fixed)
+    return records.select(*fixed, *(F.col("fields")[k].alias(n) for k, n in zip(keys, names)))
 
 
-def _column_names(keys: Sequence[str]) -> list[str]:
+def _column_names(keys: Sequence[str], fixed: Sequence[str]) -> list[str]:
     """Names that Spark can tell apart: it ignores case, and a site may send both xG and xg."""
     names: list[str] = []
-    taken = set(_FIXED_COLUMNS)
+    taken = set(fixed)
     for key in keys:
         name = stem = re.sub(r"\W", "_", key) or "_"
         copies = 1

@@ -55,16 +55,19 @@ def stale_pages(
 ) -> DataFrame:
     """The pages not fetched since the feed last changed what they show.
 
-    Any update dates a team's page, and a result also those of its shortlisted players.
+    Any update dates a team's page. A result also dates those of its shortlisted players, and the
+    league's, which holds the team histories and season totals.
     """
     changes = updates.groupBy(TEAM).agg(
         F.max("updated_at").alias("any_change"),
         F.max(F.when(F.col("is_result"), F.col("updated_at"))).alias("last_result"),
     )
-    players = lookup(shortlist, changes.where(F.isnotnull("last_result")), TEAM)
+    results = changes.where(F.isnotnull("last_result"))
+    players = lookup(shortlist, results, TEAM)
     dated = (
         changes.select(site.team_url("team").alias("url"), "any_change")
         .union(players.select(site.player_url("player_id"), "last_result"))
+        .union(results.select(site.league_url("league"), "last_result"))
         .groupBy("url")
         .agg(F.max("any_change").alias("changed_at"))
     )

@@ -6,6 +6,10 @@ WITH changes AS (
     SELECT 'https://stats.example/player/' || player_id, updated_at
     FROM fixture_updates JOIN player_shortlist USING (league, team)
     WHERE is_result
+    UNION ALL
+    SELECT 'https://stats.example/league/' || league || '/', updated_at
+    FROM fixture_updates
+    WHERE is_result
 )
 SELECT url, changed_at, count(fetch_id) AS attempts,
     CASE WHEN bool_or(http_status = 200) THEN 'fetched' WHEN attempts = 0 THEN 'new'

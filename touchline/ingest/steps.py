@@ -10,11 +10,12 @@ from touchline.form.matches import typed_scores
 from touchline.form.players import REGULAR_GAMES, season_shortlist
 from touchline.form.season import Season
 from touchline.functions.dates import moment
-from touchline.functions.text import kickoff_time
+from touchline.functions.text import kickoff_time, malformed_fields
 from touchline.ingest import crawl, pages
 from touchline.ingest.frontier import needed_pages
 from touchline.ingest.payloads import FIXTURES, PLAYERS, TEAM_HISTORY, check_payloads, sound_records
 from touchline.operators.joins import lookup
+from touchline.sources.screened import refuse
 from touchline.sources.tables import (
     SEASON_PLAYERS,
     SITE_PAGES,
@@ -56,10 +57,17 @@ def flatten_nested(spark: SparkSession, data_dir: Source) -> DataFrame:
     return records.select("url", "fixture_seq", *(field.column for field in FIXTURES.fields))
 
 
-def cast_metrics(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """Every fixture's text scores as numbers."""
-    scores = (value.alias(name) for name, value in typed_scores().items())
-    return TEAM_MATCH_DATA.distinct(Season(spark, data_dir).fixtures(), *scores)
+def cast_metrics(spark: SparkSession, data_dir: Source, *, strict: bool = False) -> DataFrame:
+    """Every fixture's text scores as numbers, and in ``bad_fields`` the names of malformed ones.
+
+    If there are any, a strict run fails instead.
+    """
+    fixtures, scores = Season(spark, data_dir).fixtures(), typed_scores()
+    typed = scores | {"bad_fields": malformed_fields(scores)}
+    rows = TEAM_MATCH_DATA.distinct(fixtures.withColumns(typed), *typed)
+    if strict:
+        refuse(rows.where(F.size("bad_fields") > 0).drop(*scores), "fixtures have malformed scores")
+    return rows
 
 
 def match_timestamps(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -6,20 +6,31 @@ skips the tables that it had finished.
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import CRAWL_AS_OF, TABLES_AS_OF
+from touchline.form import players
 from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.form.season import Season
-from touchline.ingest.crawl import Crawl
-from touchline.ingest.payloads import PLAYERS, TEAM_HISTORY
+from touchline.ingest.crawl import ROSTER_COLUMNS, Crawl
+from touchline.ingest.payloads import PLAYERS, ROSTER, TEAM_HISTORY
 from touchline.operators.joins import rows_of_groups
-from touchline.plans import archive, fixture_feed, ingestion, recrawl, reporting, transformation
+from touchline.plans import (
+    archive,
+    fixture_feed,
+    in_database,
+    ingestion,
+    recrawl,
+    reporting,
+    transformation,
+)
 from touchline.plans.run import Run
+from touchline.reports import picks
 from touchline.session import concurrently
-from touchline.sources.database import Database, Split
+from touchline.sources.database import Database, DatabaseTables
 from touchline.sources.scratch import staged
 from touchline.sources.site import DEFAULT_SITE, Site
 from touchline.sources.tables import (
@@ -28,13 +39,11 @@ from touchline.sources.tables import (
     SITE_PAGES,
     TEAM,
     TEAM_PAST_MATCHES,
+    TEAM_ROSTERS,
     Source,
 )
 from touchline.sources.warehouse import Warehouse
 
-# Where the summed ratings of six opponents usually lie.
-_SCHEDULE_SPLIT = Split("overall_opponent_defending_rating", 0, 32)
-
 
 def run_ingestion(
     spark: SparkSession,
@@ -75,6 +84,19 @@ def run_transformation(
     return transformation.form_table_summary(run)
 
 
+def run_reports(
+    spark: SparkSession, folder: str, output: str | None = None, *, run_id: str | None = None
+) -> DataFrame:
+    """Write the four main reports from the form tables and season totals stored in a folder.
+
+    Form isn't derived again, so no match table is needed and a correction to a stored table shows
+    in the next run. The result lists every report row's place, player or team, and score.
+    """
+    run = Run(spark, output, run_id)
+    reporting.store_main_reports(run, Warehouse(spark, folder))
+    return reporting.report_summary(run)
+
+
 def refresh_pages_to_picks(
     spark: SparkSession,
     data_dir: Source,
@@ -93,7 +115,7 @@ def refresh_pages_to_picks(
     run = Run(spark, output, run_id)
     ingestion.store_raw_tables(run, SITE_PAGES.read(spark, data_dir), site, strict)
     transformation.store_form_tables(run, Season(spark, run.warehouse, as_of), strict)
-    reporting.store_main_reports(run)
+    reporting.store_main_reports(run, run.warehouse)
     return run.read("fixture_picks")
 
 
@@ -133,7 +155,34 @@ def export_form_to_database(
     transformation.store_form_tables(run, Season(spark, data_dir, as_of))
     for name in transformation.FORM_TABLES:
         database.replace(name, run.read(name))
-    return database.read(spark, SCHEDULE_TABLE, ["opponents"], _SCHEDULE_SPLIT)
+    split, lists = in_database.LAYOUTS[SCHEDULE_TABLE]
+    return database.read(spark, SCHEDULE_TABLE, lists, split)
+
+
+def refresh_through_database(
+    spark: SparkSession,
+    data_dir: Source,
+    *,
+    database: Database | None = None,
+    stage: Literal["ingestion", "transformation", "both"] = "both",
+    site: Site = DEFAULT_SITE,
+    as_of: datetime = CRAWL_AS_OF,
+    strict: bool = False,
+) -> DataFrame:
+    """Run ingestion, transformation or both with a SQL database as their only store.
+
+    The transformation reads nothing but the database. Rejected pages and teams are listed there
+    too. The result counts and sums each table by league, as the database gives it back.
+    """
+    if stage not in ("ingestion", "transformation", "both"):
+        raise ValueError(f"stage must be ingestion, transformation or both, not {stage!r}")
+    tables = DatabaseTables(spark, database or Database.of_session(spark), in_database.LAYOUTS)
+    run = Run(spark, tables)
+    if stage != "transformation":
+        ingestion.store_raw_tables(run, SITE_PAGES.read(spark, data_dir), site, strict)
+    if stage != "ingestion":
+        transformation.store_form_tables(run, Season(spark, tables, as_of), strict)
+    return in_database.summary(tables)
 
 
 def upsert_fixtures(spark: SparkSession, data_dir: Source, output: str | None = None) -> DataFrame:
@@ -225,6 +274,39 @@ def replace_crawled_history(
     return recrawl.with_origin(table.read(), "stored")
 
 
+def refresh_rosters_to_squad(
+    spark: SparkSession,
+    data_dir: Source,
+    output: str | None = None,
+    *,
+    site: Site = DEFAULT_SITE,
+    as_of: datetime = TABLES_AS_OF,
+    report_only: bool = False,
+) -> DataFrame:
+    """Swap in the crawled teams' rosters, and draw the squad report from the stored rosters.
+
+    A team whose page is missing, rejected or empty keeps its roster. With ``report_only`` no page
+    is read, and ``output`` must hold the ``team_rosters`` of this job or of an ingestion. Each pick
+    shows its roster row's ``origin`` and ``season_xtotal``.
+    """
+    season, warehouse = Season(spark, data_dir, as_of), Warehouse(spark, output)
+    table = warehouse.keyed_table(TEAM_ROSTERS.name, TEAM)
+    if not report_only:
+        if not table.exists():
+            first_rows = players.with_roster_totals(season.rosters()).select(ROSTER_COLUMNS)
+            table.start_from(recrawl.with_origin(first_rows.distinct(), "stored"))
+        crawl = Crawl(SITE_PAGES.read(spark, data_dir), [TEAM_HISTORY, ROSTER], site)
+        rows, rejects = crawl.rosters(crawl.teams()).after(crawl.team_history())
+        warehouse.table(f"{TEAM_ROSTERS.name}_rejects").replace(rejects)
+        table.upsert(recrawl.with_origin(rows, "crawl"))
+
+    rosters = recrawl.with_origin(table.read(), "crawl")
+    form = season.roster_player_form(shortlist=players.roster_shortlist(rosters))
+    report = picks.squad_picks(season.venue_schedules(), form)
+    sources = TEAM_ROSTERS.narrow(rosters, "origin", F.col("xtotal").alias("season_xtotal"))
+    return report.join(sources, list(TEAM_ROSTERS.key))
+
+
 def player_total_changes(
     spark: SparkSession, data_dir: Source, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:

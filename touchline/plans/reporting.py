@@ -1,40 +1,70 @@
 """The stored reports of the two refreshes."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.form import players, schedule, teams
 from touchline.form.schedule import SCHEDULE_TABLE
 from touchline.ingest.crawl import Crawl, distinct_teams
 from touchline.ingest.frontier import report_shortlist
-from touchline.ingest.payloads import FIXTURES, MATCH_LOG, PLAYERS, ROSTER, TEAM_HISTORY
+from touchline.ingest.payloads import FIXTURES, PLAYERS, ROSTER, TEAM_HISTORY
 from touchline.plans.run import Run
 from touchline.reports import leaders, picks
 from touchline.reports import teams as team_reports
 from touchline.session import concurrently
 from touchline.sources.scratch import materialize
 from touchline.sources.site import Site
+from touchline.sources.tables import Store
 
+# The main reports, each with the columns that name its players or teams and hold its score.
+MAIN_REPORTS = {
+    "fixture_picks": ("player_id", "xtotal"),
+    "form_leaders": ("player_id", "xtotal"),
+    "best_defences": ("team", "defending_rating"),
+    "per_game_leaders": ("player_id", "xtotal_per_game"),
+}
 
-def store_main_reports(run: Run) -> None:
-    """Write the four main reports from this run's stored tables."""
-    reports = {
-        "fixture_picks": lambda: picks.fixture_picks(
-            run.read(SCHEDULE_TABLE), run.read("player_form")
-        ),
-        "form_leaders": lambda: leaders.form_leaders(run.read("player_form")),
-        "best_defences": lambda: team_reports.best_defences(run.read("team_form")),
-        "per_game_leaders": lambda: leaders.per_game_leaders(run.read("player")),
-    }
-    concurrently(run.spark, *(partial(run.store, *report) for report in reports.items()))
+
+def store_main_reports(run: Run, stored: Store) -> None:
+    """Write the four main reports from the stored form tables and the table ``player``.
+
+    All four are planned before any is written, so a missing table or column changes nothing.
+    """
+    if run.has_stored(*MAIN_REPORTS):
+        return
+    names = ("team_form", SCHEDULE_TABLE, "player_form", "player")
+    team_form, schedules, player_form, totals = (stored.table(name).read() for name in names)
+    reports = concurrently(
+        run.spark,
+        lambda: picks.fixture_picks(schedules, player_form),
+        lambda: leaders.form_leaders(player_form),
+        lambda: team_reports.best_defences(team_form.select(teams.FORM_COLUMNS)),
+        lambda: leaders.per_game_leaders(totals),
+    )
+
+    def store(name: str, rows: DataFrame) -> None:
+        run.store(name, lambda: rows)
+
+    concurrently(run.spark, *(partial(store, *report) for report in zip(MAIN_REPORTS, reports)))
+
+
+def report_summary(run: Run) -> DataFrame:
+    """Every row of the stored main reports, with just its place, its subject and its score."""
+    placings = (
+        run.read(name)
+        .select(F.lit(name), "league", "place", *columns)
+        .toDF("report", "league", "place", "entity", "score")
+        for name, columns in MAIN_REPORTS.items()
+    )
+    return reduce(DataFrame.union, placings)
 
 
 def store_squad_reports(run: Run, fetches: DataFrame, site: Site, as_of: datetime) -> None:
     """Write the squad report, its three companions and their rejects, straight from the pages."""
-    log = MATCH_LOG.first(players.ROSTER_FORM_MATCHES)
-    crawl = Crawl(fetches, [TEAM_HISTORY, PLAYERS, FIXTURES, ROSTER, log], site)
+    crawl = Crawl(fetches, [TEAM_HISTORY, PLAYERS, FIXTURES, ROSTER], site)
     history, totals = crawl.team_history(), crawl.players()
     form = run.store("weighted_team_form", lambda: teams.weighted_team_form(history.rows))
 
@@ -44,7 +74,8 @@ def store_squad_reports(run: Run, fetches: DataFrame, site: Site, as_of: datetim
         lambda: materialize(schedule.venue_totals(fixtures.rows, form, as_of)),
         lambda: materialize(players.roster_shortlist(rosters.rows)),
     )
-    schedules, recent = schedule.screen_schedules(venue_totals), crawl.recent_matches(shortlist)
+    schedules = schedule.screen_schedules(venue_totals)
+    recent = crawl.recent_matches(shortlist, players.ROSTER_FORM_MATCHES)
     reports = {
         "squad_picks": lambda: picks.squad_picks(
             schedules.rows, players.player_form(recent.rows, as_of)

@@ -8,7 +8,7 @@ from touchline.sources.warehouse import Warehouse
 def stored_folders(spark: SparkSession, folder: str) -> DataFrame:
     """List each stored table's Parquet folders, for other tools to read or to clear away.
 
-    A table without ``changes`` is exactly its ``live`` folders. ``retired`` ones belonged to earlier
+    A table without ``changes`` is exactly its ``live`` folders. ``retired`` ones held earlier
     versions, and can be deleted once no reader from before the last write is still running.
     """
     warehouse, listed = Warehouse(spark, folder), []

@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame
 from touchline.session import concurrently
 from touchline.sources.warehouse import Warehouse
 
+_EXAMPLES_SHOWN = 5
+
+
+class RejectedInput(RuntimeError):
+    """A strict run met input that a lenient one would have left out."""
+
+
+def refuse(rejects: DataFrame, what: str) -> None:
+    """Fail, with a few examples, if there are any rejects."""
+    examples = [tuple(row) for row in rejects.take(_EXAMPLES_SHOWN)]
+    if examples:
+        raise RejectedInput(f"{rejects.count()} {what}, such as {examples}")
+
 
 class Screened(NamedTuple):
     """The rows that passed, and a list of what didn't and why."""

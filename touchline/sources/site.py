@@ -28,6 +28,9 @@ class Site:
         """For finding a known team's page even if its name holds a slash or a question mark."""
         return replace(self, team_pattern="(?s:.*)")
 
+    def league_url(self, league: ColumnOrName) -> Column:
+        return self._url("league", league)
+
     def team_url(self, team: ColumnOrName) -> Column:
         """The site encodes the spaces in a name and nothing else."""
         return self._url("team", F.replace(team, F.lit(" "), F.lit("%20")))
@@ -49,6 +52,10 @@ class Site:
         """The league that a league page is about."""
         return F.regexp_extract("url", self._pattern("league"), 1)
 
+    def player_id(self) -> Column:
+        """The player that a player page is about."""
+        return F.regexp_extract("url", self._pattern("player"), 1)
+
     def _around(self, kind: str) -> tuple[str, str]:
         endings = {"league": "/", "team": f"/{self.season}", "player": ""}
         return f"{self.address.rstrip('/')}/{kind}/", endings[kind]
