@@ -52,6 +52,9 @@ class AwkwardSeason:
             repeated = rows + self.random.sample(rows, len(rows) // 10) + rows[:1] * 30
             write_table(folder, table, self.random.sample(repeated, len(repeated)))
         write_table(folder, tables.SITE_PAGES, self.fetches(contents[tables.SEASON_PLAYERS]))
+        dates, spells = self.match_dates(contents[tables.TEAM_PAST_MATCHES]), self.spells()
+        write_table(folder, tables.TEAM_MATCH_DATES, dates + dates[::9])
+        write_table(folder, tables.PLAYER_SPELLS, spells + spells[::9])
         return str(folder)
 
     def usually(self, value: Any, *others: Any, odds: float = 0.04) -> Any:
@@ -156,6 +159,26 @@ class AwkwardSeason:
             for seq in self.positions(lengths.get(team, self.random.randint(5, 16)))
         ]
 
+    def match_dates(self, history: list[dict]) -> list[dict]:
+        return [
+            match | {"kickoff_at": TABLES_AS_OF - timedelta(days=self.random.randint(0, 60))}
+            for match in history
+            if self.usually(True)
+        ]
+
+    def spells(self) -> list[dict]:
+        rows = []
+        for own_team, squad in self.squads.items():
+            for player in squad * 3:
+                league, team = self.usually(own_team, *self.teams, odds=0.4)
+                joined = datetime(2024, 11, 1) + timedelta(days=10 * self.random.randint(0, 7))
+                left = joined + timedelta(days=10 * self.random.randint(0, 4))
+                rows.append(
+                    {"spell_id": len(rows), "player_id": player, "league": league, "team": team}
+                    | {"joined_at": joined, "left_at": self.usually(left, odds=0.4)}
+                )
+        return rows
+
     def result(self, played: bool) -> dict:
         scores = {n: str(self.random.randint(0, 3)) for n in ("goals_home", "goals_away")}
         scores |= {name: str(self.figure()) for name in ("xgoals_home", "xgoals_away")}

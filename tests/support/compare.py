@@ -29,6 +29,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(ours) == len(theirs), f"got {len(ours)} rows, expected {len(theirs)}"
 
 
+def assert_rows(result: DataFrame, names: str, *rows: tuple) -> None:
+    """The named columns hold exactly these rows."""
+    assert_same_rows(result.select(names.split()), (dict(zip(names.split(), row)) for row in rows))
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in RAW_TABLES:

@@ -16,9 +16,12 @@ from touchline.cli import JOBS
         "fixture_picks",
         "home_advantage_rollup",
         "ingest_dynamic_records",
+        "ingest_league_records",
         "match_result_model",
+        "player_absence_impact",
         "player_output_forecast",
         "player_style_clusters",
+        "season_outlook",
         "similar_players",
         "stream_fixture_upsert",
         "stream_result_surprises",

@@ -2,7 +2,9 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -13,9 +15,9 @@ from tests.support.compare import assert_same_rows, duckdb_over, rows_of
 from tests.support.tables import frame
 from touchline.defaults import HOLDOUT_START
 from touchline.form.season import Season
-from touchline.models import adjusted, elo, forecasts, goals, jobs, results, squad, styles
+from touchline.models import adjusted, forecasts, goals, jobs, outlook, results, squad, styles
 from touchline.session import GROUP_ROWS_SETTING
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, shared_folder
 from touchline.sources.tables import SEASON_PLAYERS
 from touchline.sql_definitions import definition
 
@@ -42,7 +44,7 @@ def match_counts(matches) -> Counter:
     return Counter(team for match in matches for team in (match.home_team, match.away_team))
 
 
-def test_elo_ratings(played, leagues, either_route):
+def test_elo_ratings(spark, awkward_dir, leagues, either_route):
     expected = []
     for league, matches in leagues.items():
         rating = dict.fromkeys(match_counts(matches), 1500.0)
@@ -59,10 +61,10 @@ def test_elo_ratings(played, leagues, either_route):
             {"league": league, "team": t, "matches": n, "rating": rating[t], "peak_rating": peak[t]}
             for t, n in match_counts(matches).items()
         ]
-    assert_same_rows(elo.elo_ratings(played), expected)
+    assert_same_rows(jobs.elo_ratings(spark, awkward_dir), expected)
 
 
-def test_opponent_adjusted_ratings(played, leagues, either_route):
+def test_opponent_adjusted_ratings(spark, awkward_dir, played, leagues, either_route):
     expected = []
     for league, matches in leagues.items():
         sides = defaultdict(list)
@@ -92,7 +94,9 @@ def test_opponent_adjusted_ratings(played, leagues, either_route):
             "xgoals_away": F.lit(0.0),
         }
     )
-    assert_same_rows(adjusted.adjusted_ratings(played.union(chanceless)), expected)
+    assert_same_rows(jobs.opponent_adjusted_ratings(spark, awkward_dir), expected)
+    rated = adjusted.adjusted_ratings(played.union(chanceless), adjustments=1)
+    assert {row.league for row in rated.collect()} == set(leagues)
 
 
 def assert_at_the_maximum(matches, factors) -> None:
@@ -117,8 +121,11 @@ def assert_at_the_maximum(matches, factors) -> None:
     assert max(map(abs, slopes.values())) < 1e-5
 
 
-def test_goal_model(played, leagues, either_route):
-    factors = goals.goal_factors(played).collect()
+def test_goal_model(spark, awkward_dir, warehouse, played, leagues, either_route):
+    scratch = Path(urlsplit(shared_folder(spark)).path, "touchline")
+    before = set(scratch.iterdir())
+    factors = jobs.team_goal_model(spark, awkward_dir, warehouse.root).collect()
+    assert len(set(scratch.iterdir()) - before) <= 4
     assert {(row.league, row.team): row.matches for row in factors} == {
         (league, team): count
         for league, matches in leagues.items()
@@ -133,6 +140,54 @@ def test_goal_model_with_extreme_scores(played, goals_home):
     assert_at_the_maximum(extreme.collect(), goals.goal_factors(extreme).collect())
 
 
+def test_playouts_come_close_to_trying_every_result(spark, monkeypatch):
+    points = {"A": 6, "B": 6, "C": 4, "D": 0, "Idle": 3}
+    standing = [("X", team, won, place) for place, (team, won) in enumerate(points.items(), 1)]
+    table = spark.createDataFrame([*standing, ("Y", "A", 0, 1)], "league team points place".split())
+    matches = [("A", "B", 0.2, 0.1, 0.2), ("C", "A", 0.6, 0.3, 0.1), ("B", "C", 0.1, 0.5, 0.4)]
+    matches += [("D", "C", 0.5, 0.2, 0.3), ("A", "B", 0.3, 0.3, 0.4)]
+    odds = spark.createDataFrame(
+        [("X", seq, *match) for seq, match in enumerate([*matches, ("A", "A", 1.0, 0.0, 0.0)])],
+        "league fixture_seq home_team away_team p_home p_draw p_away".split(),
+    )
+    mean, first, last = Counter(), Counter(), Counter()
+    for outcomes in product(range(3), repeat=len(matches)):
+        final, chance = Counter(points), 1.0
+        for (home, away, *chances), outcome in zip(matches, outcomes):
+            chance *= chances[outcome] / sum(chances)
+            final.update({home: (3, 1, 0)[outcome], away: (0, 1, 3)[outcome]})
+        order = sorted(points, key=lambda team: -final[team])
+        mean.update({team: chance * won for team, won in final.items()})
+        first[order[0]] += chance
+        last[order[-1]] += chance
+
+    *found, alone = sorted(outlook.season_outlook(table, odds).collect())
+    assert alone == ("Y", "A", 0, 0, 0.0, 1.0, 1.0)
+    for row in found:
+        assert row.expected_points == pytest.approx(mean[row.team])
+        for estimate, exact in [(row.p_first, first[row.team]), (row.p_last, last[row.team])]:
+            assert estimate == pytest.approx(exact, abs=0.02 if exact else 0)
+
+    monkeypatch.setattr(outlook, "TEAMS_PER_TASK", 2)
+    monkeypatch.setattr(outlook, "MATCHES_PER_ROW", 1)
+    assert_same_rows(outlook.season_outlook(table, odds), (r.asDict() for r in [*found, alone]))
+
+
+def test_season_outlook(spark, awkward_dir):
+    found = jobs.season_outlook(spark, awkward_dir).toPandas()
+    expected = f"""
+        SELECT t.league, team, points, count(p_draw) AS matches_left, points + coalesce(
+            sum((3 * if(team = home_team, p_home, p_away) + p_draw) / (p_home + p_draw + p_away)), 0
+        ) AS expected_points
+        FROM ({definition("league_table")}) t LEFT JOIN ({definition("match_odds")}) o
+        ON o.league = t.league AND team IN (home_team, away_team) AND home_team <> away_team
+        GROUP BY t.league, team, points"""
+    chances = ["p_first", "p_last"]
+    exact = found.drop(columns=chances).to_dict("records")
+    assert_same_rows(exact, duckdb_over(awkward_dir).sql(expected))
+    assert np.allclose(found.groupby("league")[chances].sum(), 1)
+
+
 def best_total(candidates: list[tuple]) -> float | None:
     """Try every choice of up to three players from every team."""
     best = {(): 0.0}

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame, write_table
 from touchline.form import players, schedule, teams
 from touchline.form.matches import judge_listings, screen_listings
@@ -24,10 +24,6 @@ AS_OF = datetime(2023, 10, 24, 12)
 ALPHA, BETA, GAMMA = "Alpha City", "Beta", "Gamma"
 
 
-def assert_rows(result, names: str, *rows: tuple) -> None:
-    assert_same_rows(result.select(names.split()), (dict(zip(names.split(), row)) for row in rows))
-
-
 @pytest.fixture
 def history(spark):
     return frame(

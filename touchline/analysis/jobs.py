@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analysis import backtests, players, replay, sketches, teams
+from touchline.analysis import absences, backtests, players, replay, sketches, teams
 from touchline.defaults import SEASON_START, TABLES_AS_OF
 from touchline.form.players import roster_totals
 from touchline.form.season import Season
@@ -64,6 +64,17 @@ def player_attack_share(spark: SparkSession, data_dir: Source) -> DataFrame:
     return players.attack_shares(roster_totals(Season(spark, data_dir).rosters()).rows)
 
 
+def player_absence_impact(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Each team's chances made and allowed with and without each player, while they were its own.
+
+    ``missed_in_a_row`` shows who is out now. Undated matches and players without a log don't count.
+    """
+    season = Season(spark, data_dir)
+    return absences.absence_impact(
+        season.history(), season.match_dates(), season.spells(), season.logs()
+    )
+
+
 def defence_leaks_by_role(
     spark: SparkSession, data_dir: Source, *, season_start: date = SEASON_START
 ) -> DataFrame:
@@ -133,6 +144,7 @@ def form_picks_backtest(
 def fixture_picks_backtest(
     spark: SparkSession,
     data_dir: Source,
+    output: str | None = None,
     *,
     season_start: date = SEASON_START,
     as_of: datetime = TABLES_AS_OF,
@@ -140,6 +152,9 @@ def fixture_picks_backtest(
     """Week by week, what the picks of the main report and of both squad reports went on to deliver.
 
     One row per league, week and report. The reports pick different numbers of players, so compare
-    them by ``returns_per_pick``.
+    them by ``returns_per_pick``. Matches whose day can't be told from the fixtures are stored as
+    ``undated_matches``, each with the day from which it was taken as ``known``, or null if never.
     """
-    return replay.replay_pick_reports(Season(spark, data_dir, as_of), season_start)
+    replayed, undated = replay.replay_pick_reports(Season(spark, data_dir, as_of), season_start)
+    Warehouse(spark, output).table("undated_matches").replace(undated)
+    return replayed

@@ -5,7 +5,8 @@ the week is folded into ``league``, so that the ordinary form and report functio
 league and week as a league of its own.
 
 Results and figures are used only once they were known. Two things can't be wound back, because
-the tables keep no history of them: a player's current team, and a fixture's final kickoff.
+these tables keep no history of them: the team in a player's season totals, and a fixture's final
+kickoff.
 """
 
 from datetime import date
@@ -14,11 +15,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchline.analysis.dating import dated_history
 from touchline.form import players, schedule, teams
 from touchline.form.season import Season
 from touchline.functions.aggregates import strict_sum, sum_or_zero
 from touchline.functions.dates import Weeks, day_of, days_since, week_start
 from touchline.functions.football import expected_total
+from touchline.functions.ordering import comparable
 from touchline.functions.text import kickoff_time
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import GroupOrder, distinct_in_order
@@ -26,6 +29,7 @@ from touchline.reports import picks
 from touchline.reports.teams import BEST_SQUAD_TEAMS, easiest_schedules, weakest_defences_ahead
 from touchline.session import concurrently
 from touchline.sources.scratch import materialize
+from touchline.sources.screened import Screened
 from touchline.sources.tables import (
     PLAYER,
     PLAYER_MATCHES,
@@ -42,21 +46,23 @@ _FIGURES = ("minutes_played", "goals", "assists", "xg", "xa")
 _PLAYER_WEEK = [*PLAYER, "week_start"]
 
 
-def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
-    """One row per league, week and report: the number of picks and their totals in that week."""
+def replay_pick_reports(season: Season, season_start: date) -> Screened:
+    """Per league, week and report, the picks' number and totals; and the matches left undated."""
     weeks = Weeks.completed(season_start, season.as_of.date())
-    (weekly, standing), (plain, by_venue) = concurrently(
+    reach = teams.WEIGHTED_FORM_MATCHES
+    history = materialize(dated_history(season.history(), season.fixtures(), reach))
+    entries = _entries(season.logs_since(season_start), "league", "h_team", "a_team").distinct()
+    weekly, active, (plain, by_venue) = concurrently(
         season.spark,
-        lambda: _players_by_week(season.logs(), season_start, weeks),
-        lambda: _schedules_by_week(season.history(), season.fixtures(), weeks),
+        lambda: materialize(_weekly_totals(entries, PLAYER)),
+        lambda: materialize(_active_by_week(entries, season, weeks)),
+        lambda: _schedules_by_week(history, season.fixtures(), weeks),
     )
 
     named, team = F.isnotnull("player_name"), F.col("team_title").alias("team")
     season_teams = SEASON_PLAYERS.distinct(season.season_players().where(named), team)
-    roster_teams = season.rosters().where(named).select(*TEAM_ROSTERS.key).distinct()
-    in_form = _folded(lookup(standing.where(players.on_season_shortlist()), season_teams, PLAYER))
-    on_roster = _folded(standing.where(players.on_roster_shortlist()).join(roster_teams, PLAYER))
-    active = picks.recently_active(on_roster).withColumn("xtotal", F.col("recent_xtotal"))
+    shortlisted = _standing(weekly, PLAYER, players.on_season_shortlist(), weeks)
+    in_form = _folded(lookup(shortlisted, season_teams, PLAYER))
 
     reports = {
         "fixture_picks": (in_form, easiest_schedules(plain)),
@@ -72,7 +78,8 @@ def replay_pick_reports(season: Season, season_start: date) -> DataFrame:
         )
         for name, (candidates, selected) in reports.items()
     )
-    return _delivered(reduce(DataFrame.union, picked).distinct(), weekly)
+    undated = TEAM_PAST_MATCHES.narrow(history.where(F.isnull("day")), "known")
+    return Screened(_delivered(reduce(DataFrame.union, picked).distinct(), weekly), undated)
 
 
 def _delivered(picked: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -89,51 +96,69 @@ def _delivered(picked: DataFrame, weekly: DataFrame) -> DataFrame:
     )
 
 
-def _players_by_week(
-    logs: DataFrame, season_start: date, weeks: Weeks
-) -> tuple[DataFrame, DataFrame]:
-    """Every player's totals per week, and each Monday's standing of those then on a shortlist."""
+def _entries(logs: DataFrame, *columns: str) -> DataFrame:
+    return PLAYER_MATCHES.narrow(logs, day_of("match_date").alias("day"), *_FIGURES, *columns)
+
+
+def _weekly_totals(entries: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        entries.groupBy(*keys, week_start("day").alias("week_start"))
+        .agg(F.count("*").alias("games"), *(sum_or_zero(name).alias(name) for name in _FIGURES))
+        .withColumn("xtotal", expected_total())
+    )
+
+
+def _standing(weekly: DataFrame, keys: list[str], shortlisted: Column, weeks: Weeks) -> DataFrame:
+    """One row for each Monday on which the totals of the weeks before it made the shortlist."""
+    # With one row per week, a partition is bounded by the calendar.
+    so_far = Window.partitionBy(keys).orderBy("week_start")
+    totals = weekly.select(
+        *keys,
+        "week_start",
+        F.lead("week_start").over(so_far).alias("next_week"),
+        *(F.sum(name).over(so_far).alias(name) for name in ("games", "xg", "xa")),
+    ).withColumn("xtotal", comparable(expected_total()))
+    mondays = weeks.each(after="week_start", through="next_week")
+    return totals.where(shortlisted).select(*keys, mondays.alias("week_start"))
+
+
+def _active_by_week(entries: DataFrame, season: Season, weeks: Weeks) -> DataFrame:
+    """Each Monday's candidates for the squad report, with their recent ``xtotal``.
+
+    A player on several of a league's rosters has, at each team, the matches that name it.
+    """
+    rosters = TEAM_ROSTERS.distinct(season.rosters(), "player_name")
+    counts = rosters.groupBy(PLAYER).agg(F.count("*").alias("rosters"))
+    members = lookup(rosters.where(F.isnotnull("player_name")), counts, PLAYER)
+    for_the_team = (F.col("rosters") == 1) | F.col("team").isin(F.col("h_team"), F.col("a_team"))
+    member = list(TEAM_ROSTERS.key)
+    weekly = _weekly_totals(lookup(entries, members, PLAYER).where(for_the_team), member)
+    shortlisted = _standing(weekly, member, players.on_roster_shortlist(), weeks)
+
     reach = players.ROSTER_FORM_MATCHES
 
     def recent(window: WindowSpec) -> dict[str, Column]:
         return {
-            "recent_xtotal": strict_sum(expected_total(), window.rowsBetween(1 - reach, 0)),
+            "xtotal": strict_sum(expected_total(), window.rowsBetween(1 - reach, 0)),
             "next_day": F.lead("day").over(window),
         }
 
-    entries = PLAYER_MATCHES.narrow(logs, "league", day_of("match_date").alias("day"), *_FIGURES)
-    entries, by_date = distinct_in_order(entries, ["player_id"], players.date_order())
-    weekly = materialize(
-        entries.where(F.col("day") >= season_start)
-        .groupBy(*PLAYER, week_start("day").alias("week_start"))
-        .agg(F.count("*").alias("games"), *(sum_or_zero(name).alias(name) for name in _FIGURES))
-        .withColumn("xtotal", expected_total())
-    )
-    # With one row per week, a player's partition is bounded by the calendar.
-    so_far = Window.partitionBy(PLAYER).orderBy("week_start")
-    season_totals = (
-        weekly.select(
-            *_PLAYER_WEEK,
-            F.lead("week_start").over(so_far).alias("next_week"),
-            *(F.sum(name).over(so_far).alias(name) for name in ("games", "xg", "xa", "xtotal")),
-        )
-        .where(players.on_season_shortlist() | players.on_roster_shortlist())
-        .withColumn("week_start", weeks.each(after="week_start", through="next_week"))
-    )
+    careers = _entries(season.logs())
+    careers, by_date = distinct_in_order(careers, ["player_id"], players.date_order())
     form = (
-        by_date.with_neighbours(entries, reach, recent)
+        by_date.with_neighbours(careers, reach, recent)
         .withColumn("week_start", weeks.each(after="day", through="next_day"))
         .withColumn("days_since_last_match", days_since("day", F.col("week_start")))
-        .select("player_id", "week_start", "recent_xtotal", "days_since_last_match")
     )
-    return weekly, materialize(season_totals.join(form.hint("merge"), ["player_id", "week_start"]))
+    active = picks.recently_active(form).select("player_id", "week_start", "xtotal")
+    return _folded(shortlisted.join(active.hint("merge"), ["player_id", "week_start"]))
 
 
 def _schedules_by_week(history: DataFrame, fixtures: DataFrame, weeks: Weeks) -> list[DataFrame]:
     """Each Monday's plain and venue schedules, with just the scores that teams are picked by."""
     played, unplayed = concurrently(
         history.sparkSession,
-        lambda: materialize(_folded(_history_by_week(history, fixtures, weeks))),
+        lambda: materialize(_folded(_history_by_week(history, weeks))),
         lambda: materialize(_folded(_fixtures_by_week(fixtures, weeks))),
     )
 
@@ -149,22 +174,18 @@ def _schedules_by_week(history: DataFrame, fixtures: DataFrame, weeks: Weeks) ->
     )
 
 
-def _history_by_week(history: DataFrame, fixtures: DataFrame, weeks: Weeks) -> DataFrame:
-    """The history holds no dates, so a team's nth match takes that of its nth played fixture."""
-    reach = teams.WEIGHTED_FORM_MATCHES
-    results = TEAM_MATCH_DATA.narrow(fixtures.where("is_result"), _kickoff_day()).dropna()
-    results, by_day = distinct_in_order(results, TEAM, ["day", "fixture_seq"])
-    days = by_day.numbered(results, "nth").withColumn("match_seq", F.col("nth") - 1)
-
-    played = TEAM_PAST_MATCHES.distinct(history, "h_a", "xg", "xga", "xpts")
-    dated = GroupOrder(played, TEAM, ["match_seq"]).with_neighbours(
-        played.join(days, [*TEAM, "match_seq"]),
-        reach,
-        lambda window: {"displaced_on": F.lead("day", reach).over(window)},
-    )
-    return dated.select(
-        *played.columns, weeks.each(after="day", through="displaced_on").alias("week_start")
-    )
+def _history_by_week(history: DataFrame, weeks: Weeks) -> DataFrame:
+    """Each match on the Mondays from when it was known until enough later ones were."""
+    reach, dated = teams.WEIGHTED_FORM_MATCHES, history.where(F.isnotnull("known"))
+
+    def displaced(window: WindowSpec) -> dict[str, Column]:
+        later = window.rowsBetween(1, reach)
+        all_known = F.max("known").over(later)
+        return {"displaced_on": F.when(F.count("known").over(later) == reach, all_known)}
+
+    marked = GroupOrder(dated, TEAM, ["match_seq"]).with_neighbours(dated, reach, displaced)
+    mondays = weeks.each(after="known", through="displaced_on").alias("week_start")
+    return TEAM_PAST_MATCHES.narrow(marked, "h_a", "xg", "xga", "xpts", mondays)
 
 
 def _fixtures_by_week(fixtures: DataFrame, weeks: Weeks) -> DataFrame:

@@ -1,9 +1,3 @@
--- As many of each team's matches as it had played by the Monday.
--- uses: dated_fixtures, replayed_monday
-SELECT DISTINCT *
-FROM team_past_matches h
-WHERE match_seq < (
-    SELECT count(*)
-    FROM dated_fixtures f
-    WHERE f.league = h.league AND f.team = h.team AND is_result AND day < (FROM replayed_monday)
-)
+-- The matches that each team was known to have played by the Monday.
+-- uses: dated_history, replayed_monday
+SELECT * EXCLUDE (known) FROM dated_history WHERE known < (FROM replayed_monday)

@@ -7,9 +7,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.analysis.teams import league_table
 from touchline.defaults import HOLDOUT_START
 from touchline.form.season import Season
-from touchline.models import adjusted, elo, forecasts, goals, odds, results, squad, styles, weights
+from touchline.models import (
+    adjusted,
+    elo,
+    forecasts,
+    goals,
+    odds,
+    outlook,
+    results,
+    squad,
+    styles,
+    weights,
+)
 from touchline.sources.tables import Source
 from touchline.sources.warehouse import Warehouse
 
@@ -23,6 +35,18 @@ def match_odds(spark: SparkSession, data_dir: Source) -> DataFrame:
     return odds.match_odds(season.fixtures(), season.weighted_team_form())
 
 
+def season_outlook(
+    spark: SparkSession, data_dir: Source, *, playouts: int = outlook.PLAYOUTS
+) -> DataFrame:
+    """Each team's expected final points, and its chances of finishing first and last.
+
+    The remaining matches follow ``match_odds``, and teams level on points keep their present order.
+    The chances are shares of ``playouts`` simulated seasons, the same ones in every run.
+    """
+    table = league_table(Season(spark, data_dir).history())
+    return outlook.season_outlook(table, match_odds(spark, data_dir), playouts)
+
+
 def best_squad(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The legal fifteen-player squad with the highest output per game in each league.
 
