@@ -59,7 +59,8 @@ def test_the_beam_widens_as_the_graph_gets_worse():
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf")]]
     rows = [*enumerate(alone), (None, [1.0, 0.0]), (10, None), (20, [0.0, 1.0]), (21, [-1.0, 0.0])]
-    rows += [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300]), (12, [1e-300, 0.0]), (13, [1.0, 0.0])]
+    rows += [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300])]
+    rows += [(12, [1e-300, 0.0]), (13, [1.0, 0.0])]
     embeddings = with_clashes(table(spark, rows, EMBEDDINGS), "vector", "node", "kept")
     assert sorted(near_duplicate_embeddings(embeddings).vectors.collect()) == [
         *((vec_id, 0, vec_id, True) for vec_id in range(len(alone))),

@@ -17,7 +17,8 @@ def stages(spark, tmp_path_factory) -> dict[str, list]:
     texts = {n: (junk if n % 5 == 0 else prose)(n, 40 + n % 150) for n in range(400)}
     # The password is made up for the test.
     texts |= {401: texts[1], 402: texts[1], 403: f"{prose(403, 150)} password=madeup123 end"}
-    rows = [(n, text, "en", "small" if n % 8 == 3 else "hot", len(text)) for n, text in texts.items()]
+    sources = {n: "small" if n % 8 == 3 else "hot" for n in texts}
+    rows = [(n, text, "en", sources[n], len(text)) for n, text in texts.items()]
     rows += [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS, 1000)]
     rows += [rows[2], (None, prose(500, 90), None, None, None)]
     documents = with_clashes(table(spark, rows, DOCUMENTS), "secrets", "epoch", "score", "copy")
@@ -63,7 +64,8 @@ def test_the_small_source_is_repeated_and_the_hot_one_thinned(stages):
 def test_every_use_is_encoded(stages):
     encode = jobs.default_vocabulary().encoder()
     expected = [(row.doc_id, len(encode(row.text or "")) // 4) for row in stages["source_mixing"]]
-    assert Counter((row.doc_id, row.n_tokens) for row in stages["bpe_encoding"]) == Counter(expected)
+    found = [(row.doc_id, row.n_tokens) for row in stages["bpe_encoding"]]
+    assert Counter(found) == Counter(expected)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

@@ -64,7 +64,7 @@ def test_unseen_urls_are_judged_by_what_labelled_ones_show(spark):
 def test_rules_and_odd_rows(spark):
     long = "/" + "a" * 100_000
     cases = {
-        "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?x#y": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/12": ("example.org", "/EN/12", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),

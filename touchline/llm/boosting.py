@@ -115,12 +115,13 @@ def _split_leaves(
     best_gain: dict[int, float] = defaultdict(float)
     for (number, feature), histogram in histograms.items():
         slope, curvature = (sum(entry[part] for entry in histogram) for part in (1, 2))
+        unsplit = slope**2 / (curvature + L2_PENALTY)
         low_slope = low_curvature = 0.0
         for place, bin_slope, bin_curvature in histogram[:-1]:
             low_slope, low_curvature = low_slope + bin_slope, low_curvature + bin_curvature
             low = low_slope / (low_curvature + L2_PENALTY)
             high = (slope - low_slope) / (curvature - low_curvature + L2_PENALTY)
-            gain = low * low_slope + high * (slope - low_slope) - slope**2 / (curvature + L2_PENALTY)
+            gain = low * low_slope + high * (slope - low_slope) - unsplit
             if gain > best_gain[number]:
                 best_gain[number], leaf = gain, leaves[number]
                 leaf.feature, leaf.threshold = feature, cuts[feature][place]

@@ -1,4 +1,4 @@
-"""Plain SQL statements of what corpus jobs compute, in DuckDB's dialect, with no thought for scale."""
+"""Plain SQL statements, in DuckDB's dialect, of what corpus jobs compute."""
 
 BEST_MATCHES_SQL = """
 WITH vectors AS (

@@ -34,7 +34,7 @@ _VISITS_AT_ONCE = 2**15
 
 
 class BlockIndex:
-    """The levels over one block's codes. A node holds only the shared bits that its parent lacks."""
+    """The levels over one block's codes. A node holds only the shared bits its parent lacks."""
 
     def __init__(self, codes: np.ndarray):
         self._masks, self._patterns = [~np.zeros_like(codes)], [codes]

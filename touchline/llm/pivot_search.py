@@ -168,9 +168,10 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _score_bound(length, distance, inner, outer, longest, larger):
-    """No vector with a radius from ``inner`` to ``outer`` scores more: 2 q.x = q² + x² - (q - x)².
+    """The most that a vector with a radius from ``inner`` to ``outer`` can score.
 
-    Works on arrays and on columns, given the function that picks the ``larger`` of two.
+    It follows from 2 q.x = q² + x² - (q - x)². The arguments are arrays or columns, and ``larger``
+    picks the greater of two of them.
     """
     gap = larger(inner - distance, distance - outer)
     gap = larger(gap - _SLACK * (distance + outer + length + longest), 0.0)

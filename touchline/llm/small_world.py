@@ -169,7 +169,7 @@ class SmallWorld:
             layer[touched[rows]] = self._diverse(touched[rows], options[rows], _SLOTS)
 
     def _diverse(self, nodes: np.ndarray, options: np.ndarray, count: int) -> np.ndarray:
-        """The nearest options, putting last those that lie nearer to a chosen one than to the node."""
+        """The nearest options, putting last those nearer to a chosen one than to the node."""
         cosines = self._cosines(self.points[nodes], options)
         order = np.argsort(-cosines, axis=1)
         options, cosines = (np.take_along_axis(part, order, axis=1) for part in (options, cosines))

@@ -156,5 +156,6 @@ def _count(text: Column, pattern: str) -> Column:
 def _entropy(text: Column) -> Column:
     """Bits per character."""
     characters = F.array_remove(F.array_distinct(F.split(text, "")), "")
-    shares = F.transform(characters, lambda one: 1 - F.length(F.replace(text, one)) / F.length(text))
+    length = F.length(text)
+    shares = F.transform(characters, lambda one: 1 - F.length(F.replace(text, one)) / length)
     return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
