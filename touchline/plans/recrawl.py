@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.ingest.crawl import player_rows
 from touchline.ingest.pages import all_pages
 from touchline.ingest.payloads import PLAYERS, check_payloads
+from touchline.operators.joins import rows_of_groups
 from touchline.operators.ordered import GroupOrder
 from touchline.sources.scratch import materialize
 from touchline.sources.site import DEFAULT_SITE, Site
@@ -62,7 +63,7 @@ def replace_fresher_leagues(table: KeyedTable, crawled: DataFrame) -> None:
         .where(F.isnull("stored_at") | (F.col("crawled_at") > F.col("stored_at")))
         .select("league")
     )
-    table.replace_groups(fresher, crawled.join(fresher, "league", "left_semi"))
+    table.replace_groups(fresher, rows_of_groups(crawled, fresher))
 
 
 def total_changes(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

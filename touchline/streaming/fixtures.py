@@ -56,8 +56,7 @@ def follow_picks(
         affected = batch.select(TEAM)
         schedules.refresh(affected, stored_fixtures.read_groups(affected))
         leagues = batch.select("league").distinct()
-        nearby = schedules.rated.read_buckets(leagues)
-        easiest = easiest_schedules(nearby, teams).join(leagues, "league")
+        easiest = easiest_schedules(schedules.rated.read_groups(leagues), teams)
         with staged(attach_opponents(players.read_buckets(leagues), easiest)) as picked:
             picks.replace_groups(leagues, place_picks(picked))
 
