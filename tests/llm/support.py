@@ -1,16 +1,22 @@
 """Small corpora, all made up for the tests."""
 
+import os
 import random
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the tokenizer files' folder"
+)
+
 DOCUMENT = "doc_id long, text string"
 FUNCTION_WORDS = "the of and to in is that it".split()
 

@@ -3,9 +3,19 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, junk, prose, runs_python, table, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    junk,
+    needs_tokenizers,
+    prose,
+    runs_python,
+    table,
+    with_clashes,
+)
 from touchline.llm import jobs
 
+pytestmark = needs_tokenizers
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int"
 
