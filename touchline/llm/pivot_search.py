@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import as_matrix, ranges
+from touchline.llm.sampling import least_hashes
 from touchline.operators.joins import lookup
 from touchline.operators.top import top_n
 from touchline.sources.scratch import materialize
@@ -68,7 +69,7 @@ def build_index(
     """
     rows = materialize(_usable(vectors, "vec_id"))
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
+    sample = least_hashes(rows, F.xxhash64("vec_id"), sample_rows).toArrow()["vector"]
     wanted = min(max_pivots, math.ceil(2 * count / cell_rows))
     pivots = _centres(as_matrix(sample, width or 1).astype(float), wanted)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import as_matrix, one_by_one
 from touchline.llm.columns import utf8
 from touchline.llm.network import Network, fit_network
+from touchline.llm.sampling import least_hashes
 from touchline.llm.word_vectors import POOLED_EMPHASIS, learn_word_vectors, pool
 
 MAX_EXAMPLES = 20_000
@@ -54,15 +55,14 @@ def train_quality_model(
         vectors = [pool(text, word_vectors) for text in one_by_one(texts)]
         return pa.array(vectors, pa.list_(pa.float64()))
 
-    chosen = (
+    labelled = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    chosen = least_hashes(labelled, F.xxhash64(F.lit(seed), "doc_id"), max_examples)
     examples = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.boosting import TREES, BoostedTrees, fit_trees
 from touchline.llm.columns import packed_row, text_or_empty, unpack_row
+from touchline.llm.sampling import least_hashes
 from touchline.sources.scratch import materialize, staged
 
 ALLOW, BLOCK = "allow", "block"
@@ -55,9 +56,8 @@ def train_url_model(
     Rows with a null in either column are skipped. Half of the examples give the suffixes their
     records and the other half fits the trees, so that no feature holds the example's own label.
     """
-    known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna().distinct()
-    drawn = known.withColumn("draw", F.xxhash64("url")).orderBy("draw", "url", "label")
-    with staged(_with_address(drawn.limit(max_examples))) as sample:
+    known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
+    with staged(_with_address(least_hashes(known, F.xxhash64("url"), max_examples))) as sample:
         for_records = F.pmod("draw", F.lit(2)) == 0
         leaning = F.sum(2 * F.col("label") - 1) / (F.count("*") + _SUFFIX_SMOOTHING)
         records = materialize(
