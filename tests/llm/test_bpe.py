@@ -1,6 +1,7 @@
 import json
 import os
 import random
+from collections.abc import Callable
 from hashlib import sha256
 from struct import pack
 
@@ -10,10 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashes
+from tests.llm.support import ODD_TEXTS, needs_tokenizers, prose, stored, table, with_clashes
 from touchline.llm import bpe, jobs
 from touchline.llm.vocabulary import Vocabulary
 
+pytestmark = needs_tokenizers
+
 
 def path_of(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -24,15 +27,19 @@ def pair(request) -> tuple[Vocabulary, Tokenizer]:
     return Vocabulary(path_of(request.param)), Tokenizer.from_file(path_of(request.param))
 
 
+@pytest.fixture(scope="module")
+def encoder(pair) -> Callable[[str], bytes]:
+    return pair[0].encoder()
+
+
 def merged(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.text() | st.text("aab !.'s\n\x1c\xa0é") | st.text("ha", min_size=20))
-def test_any_text_gets_the_ids_that_merging_gives(pair, text):
-    vocabulary, tokenizer = pair
-    assert np.frombuffer(vocabulary.encoder()(text), "<u4").tolist() == merged(tokenizer, text)
+def test_any_text_gets_the_ids_that_merging_gives(pair, encoder, text):
+    assert np.frombuffer(encoder(text), "<u4").tolist() == merged(pair[1], text)
 
 
 def test_tokens_run_together_are_split_as_merging_splits_them(pair):
@@ -47,10 +54,11 @@ def test_tokens_run_together_are_split_as_merging_splits_them(pair):
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_are_encoded_and_decoded_whole(spark, pair, packed):
     vocabulary, tokenizer = pair
-    texts = dict(enumerate([*ODD_TEXTS, prose(1, 60_000), "ab" * 30_000])) | {None: "no id"}
+    texts = dict(enumerate([*ODD_TEXTS, needs_tokenizers, prose(1, 60_000), "ab" * 30_000])) | {None: "no id"}
     rows = with_clashes(table(spark, [*texts.items(), (3, texts[3])]), "token_ids")
     result = bpe.decode(bpe.encode(rows, vocabulary, packed), vocabulary).collect()
     assert len(result) == len(texts) + 1
+    assert bpe.round_trip(rows, vocabulary, packed).collect() == result
     for row in result:
         ids = np.frombuffer(row.token_ids, "<u4").tolist() if packed else row.token_ids
         assert ids == merged(tokenizer, texts[row.doc_id])
@@ -75,7 +83,8 @@ def test_settings_that_would_give_other_ids_are_refused(tmp_path):
     with open(path_of("byte_bpe_50k.json"), encoding="utf-8") as file:
         spec = json.load(file)
     for part, setting, value in [("model", "dropout", 0.1), ("pre_tokenizer", "use_regex", False)]:
-        (tmp_path / "other.json").write_text(json.dumps(spec | {part: spec[part] | {setting: value}}))
+        other = spec | {part: spec[part] | {setting: value}}
+        (tmp_path / "other.json").write_text(json.dumps(other))
         with pytest.raises(ValueError):
             Vocabulary(str(tmp_path / "other.json"))
 

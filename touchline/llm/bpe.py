@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts. Neither needs a shuffle."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +21,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
     has no tokens. Every row is encoded on its own, repeated or not, and its other columns pass
     through, except an earlier ``token_ids``.
     """
-    rows = documents.drop("token_ids").withColumn("token_ids", utf8()).drop("text")
-    plain, last = _plainly_named(rows), len(rows.columns) - 1
-    ids_type = BinaryType() if packed else ArrayType(IntegerType())
-    schema = StructType(plain.schema.fields[:last]).add("token_ids", ids_type)
+    return _encoded(documents, vocabulary, packed, and_decoded=False)
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = vocabulary.encoder()
-        for batch in small_slices(batches):
-            texts = (text.decode(errors="replace") for text in one_by_one(batch[last]))
-            ids = pa.array(list(map(encode_text, texts)), pa.binary())
-            yield batch.set_column(last, "token_ids", ids if packed else _unpack(ids))
 
-    return plain.mapInArrow(encode_batches, schema).toDF(*rows.columns)
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``decode`` of ``encode``, in one Python worker per task where the two would take two."""
+    return _encoded(documents, vocabulary, packed, and_decoded=True)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -47,19 +40,48 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     plain, place = _plainly_named(rows), rows.columns.index("token_ids")
     schema = StructType([*plain.schema]).add("text", StringType())
     packed = rows.schema["token_ids"].dataType == BinaryType()
-    spelled, separator = vocabulary.spellings()
-    spellings = pa.array(spelled, pa.binary())
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode_ids = _decoder(vocabulary)
         for batch in small_slices(batches):
             ids = _unpack(batch[place]) if packed else batch[place]
-            joined = pc.binary_join(_spell(ids, spellings), separator)
-            texts = [text.decode(errors="replace") for text in one_by_one(joined)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            yield batch.append_column("text", decode_ids(ids))
 
     return plain.mapInArrow(decode_batches, schema).toDF(*rows.columns, "text")
 
 
+def _encoded(
+    documents: DataFrame, vocabulary: Vocabulary, packed: bool, and_decoded: bool
+) -> DataFrame:
+    rows = documents.drop("token_ids").withColumn("token_ids", utf8()).drop("text")
+    plain, last = _plainly_named(rows), len(rows.columns) - 1
+    ids_type = BinaryType() if packed else ArrayType(IntegerType())
+    schema = StructType(plain.schema.fields[:last]).add("token_ids", ids_type)
+    if and_decoded:
+        schema.add("text", StringType())
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_text, decode_ids = vocabulary.encoder(), _decoder(vocabulary)
+        for batch in small_slices(batches):
+            texts = (text.decode(errors="replace") for text in one_by_one(batch[last]))
+            ids = pa.array(list(map(encode_text, texts)), pa.binary())
+            result = batch.set_column(last, "token_ids", ids if packed else _unpack(ids))
+            yield result.append_column("text", decode_ids(_unpack(ids))) if and_decoded else result
+
+    return plain.mapInArrow(encode_batches, schema).toDF(*rows.columns[:last], *schema.names[last:])
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    spelled, separator = vocabulary.spellings()
+    spellings = pa.array(spelled, pa.binary())
+
+    def decode_ids(ids: pa.Array) -> pa.Array:
+        joined = pc.binary_join(_spell(ids, spellings), separator)
+        return pa.array([text.decode(errors="replace") for text in one_by_one(joined)], pa.string())
+
+    return decode_ids
+
+
 def _plainly_named(rows: DataFrame) -> DataFrame:
     """``mapInArrow`` can't take a column that has a dot in its name."""
     return rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))

@@ -9,21 +9,23 @@ the last token of what comes before it. No merges are replayed, and time is line
 import json
 import math
 import re
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Hashable
+from functools import cache, partial
 from pathlib import Path
 from struct import pack
+from typing import Any
 
-from ahocorasick import Automaton
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 2**17
-CACHED_PAIRS = 2**17
+MEMO_ENTRIES = 2**19
 
-# Unicode's White_Space characters. A text is cut where they begin, so that words can be cached.
+# Unicode's White_Space characters, and the letters of Latin-1.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_SPACING_PROBE = "One  two.\n\nThree\t4 \n"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# So that words can be cached, a text is cut before white space and after a word's letters.
+_WORD = re.compile(f"[{_SPACE}]*+(?:[{_LETTERS}]++(?=[\n -~])|[^{_SPACE}]+)|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_SPACING_PROBE = "One  two.\n\nThree,x\t4 five?! it's a1 \n"
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,6 +39,47 @@ _WORD_END = 0x200
 _UNSUPPORTED = "dropout continuing_subword_prefix ignore_merges single_word lstrip rstrip".split()
 
 
+class _Memo(dict):
+    """A function's results, looked up at the speed of a dict, and forgotten when they are many."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> Any:
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        self[key] = value = self._compute(key)
+        return value
+
+
+# The next state for each symbol, and each (token, length) that ends here, longest first.
+State = tuple[_Memo, list[tuple[int, int]]]
+
+
+def suffix_automaton(tokens: dict[str, int]) -> State:
+    """The start of an Aho-Corasick automaton over the tokens, whose states are made on first use.
+
+    A state stands for the longest suffix of what was read that some token begins with.
+    """
+    beginnings = {text[:end] for text in tokens for end in range(len(text) + 1)}
+
+    @cache
+    def state(suffix: str) -> State:
+        endings = (suffix[start:] for start in range(len(suffix)))
+        matches = [(tokens[ending], len(ending)) for ending in endings if ending in tokens]
+        return _Memo(partial(successor, suffix)), matches
+
+    def successor(suffix: str, symbol: str) -> State:
+        suffix += symbol
+        while suffix not in beginnings:
+            suffix = suffix[1:]
+        return state(suffix)
+
+    return state("")
+
+
 class Vocabulary:
     """A byte-level BPE model in the ``tokenizer.json`` format, with or without word ends.
 
@@ -58,8 +101,8 @@ class Vocabulary:
         self._word_end = _WORD_END if model["end_of_word_suffix"] else 0
         self._merge_ranks: dict[tuple[int, int], int] = {}
         self._origins: dict[int, tuple[int, int, int]] = {}
-        self._suffixes = Automaton()
-        self._learn_tokens(model)
+        self._tokens = self._reachable_tokens(model)
+        self._plain_symbols = self._probe_plain_symbols()
 
     def spellings(self) -> tuple[list[bytes | None], bytes]:
         """What each id decodes to, and what goes between two tokens."""
@@ -69,20 +112,22 @@ class Vocabulary:
 
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its ids as little-endian 32-bit integers, with its caches."""
-        compatible = lru_cache(CACHED_PAIRS)(self.compatible)
-        encode_piece = lru_cache(CACHED_WORDS)(lambda piece: self._encode_piece(piece, compatible))
+        compatible = _Memo(lambda pair: self.compatible(*pair))
+        by_piece = _Memo(partial(self._encode_piece, suffix_automaton(self._tokens), compatible))
         longest_first = sorted(self._special, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        @lru_cache(CACHED_WORDS)
-        def encode_word(word: str) -> bytes:
-            return b"".join(map(encode_piece, self._pieces(word)))
+        @_Memo
+        def by_word(word: str) -> bytes:
+            if _PLAIN_WORD.fullmatch(word):
+                return by_piece[word.translate(self._plain_symbols)]
+            return b"".join(map(by_piece.__getitem__, self._pieces(word)))
 
         def encode(text: str) -> bytes:
             return b"".join(
                 pack("<I", self._special[part])
                 if place % 2
-                else b"".join(map(encode_word, _WORD.findall(part)))
+                else b"".join(map(by_word.__getitem__, _WORD.findall(part)))
                 for place, part in enumerate(special.split(text))
             )
 
@@ -106,18 +151,22 @@ class Vocabulary:
                 return True
         return False
 
-    def _encode_piece(self, piece: str, compatible: Callable[[int, int], bool]) -> bytes:
-        symbols = piece[:-1] + chr(ord(piece[-1]) + self._word_end)
-        last_tokens: list[tuple[int, int]] = []
-        for end, match in self._suffixes.iter(symbols):
-            if end == len(last_tokens):
+    def _encode_piece(self, start: State, compatible: _Memo, piece: str) -> bytes:
+        """``last[n]`` is the last token of the first n symbols; its length points back."""
+        successors, _ = start
+        last: list = [None]
+        for symbol in piece[:-1] + chr(ord(piece[-1]) + self._word_end):
+            successors, matches = successors[symbol]
+            for match in matches:
                 token, length = match
-                if length > end or compatible(last_tokens[end - length][0], token):
-                    last_tokens.append(match)
-
-        tokens, end = [], len(symbols) - 1
-        while end >= 0:
-            token, length = last_tokens[end]
+                before = last[-length]
+                if before is None or compatible[before[0], token]:
+                    last.append(match)
+                    break
+
+        tokens, end = [], len(piece)
+        while end:
+            token, length = last[end]
             tokens.append(token)
             end -= length
         return pack(f"<{len(tokens)}I", *reversed(tokens))
@@ -131,8 +180,16 @@ class Vocabulary:
             return bytes(map(_BYTE_OF_SYMBOL.__getitem__, name))
         return name.encode()
 
-    def _learn_tokens(self, model: dict) -> None:
-        """Fill the automaton that reports, at each position, the tokens that end there."""
+    def _probe_plain_symbols(self) -> dict[int, str]:
+        """What a space and each Latin letter become, which spares most words the pre-tokenizer."""
+        symbols = {ord(" "): self._pieces(" a")[0][:-1]}
+        for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256))):
+            (piece,) = self._pieces(f"a{letter}a")
+            symbols[ord(letter)] = piece[1:-1]
+        return symbols
+
+    def _reachable_tokens(self, model: dict) -> dict[str, int]:
+        """Note how each token is made, and return by their symbols those that can occur."""
         ids, symbols = model["vocab"], {}
         for symbol in _BYTE_OF_SYMBOL:
             closing = ids[symbol + (model["end_of_word_suffix"] or "")]
@@ -151,10 +208,7 @@ class Vocabulary:
             if left in symbols and right in symbols and self.compatible(left, right, rank):
                 symbols[token] = symbols[left] + symbols[right]
                 self._origins[token] = (rank, left, right)
-
-        for token, spelled in symbols.items():
-            self._suffixes.add_word(spelled, (token, len(spelled)))
-        self._suffixes.make_automaton()
+        return {spelled: token for token, spelled in symbols.items()}
 
     def _refuse_unsupported(self, spec: dict) -> None:
         model, decoder = spec["model"], spec["decoder"] or {"type": "ByteLevel"}
@@ -166,4 +220,4 @@ class Vocabulary:
             raise ValueError(f"unsupported tokenizer settings: {used or decoder['type']}")
         by_word = [piece for word in _WORD.findall(_SPACING_PROBE) for piece in self._pieces(word)]
         if by_word != self._pieces(_SPACING_PROBE):
-            raise ValueError("the tokenizer must end a piece wherever white space begins")
+            raise ValueError("the tokenizer must end a piece where white space or punctuation begins")
