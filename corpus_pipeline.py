@@ -14,7 +14,7 @@ from touchline.llm.mixing import mix_sources
 from touchline.llm.quality import drop_low_quality
 from touchline.llm.secret_scan import mask_secrets
 from touchline.llm.simhash import drop_near_duplicates
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Generations
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, their number, and a digest of the text they decode to."""
-    vocabulary = jobs.default_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        *encoded.columns,
+    kept = ["doc_id", "lang", "source"]
+    return bpe.round_trip(docs.select(*kept, "text"), jobs.default_vocabulary()).select(
+        *kept,
+        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs, stored = jobs.read_table(spark, sf_dir, "documents"), Generations()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
