@@ -69,6 +69,7 @@ def test_a_change_rewrites_no_bucket_and_a_lookup_reads_one(spark, warehouse, ti
     table = warehouse.keyed_table("numbers", ["group"]).start_from(rows)
     before = table.live_folders()
     assert len(before) > 5 and len(table.read_buckets(rows.where("id = 15")).inputFiles()) == 1
+    assert len(list(Path(table.folder).glob("data-*"))) == 1
     table.upsert(rows.where("id = 11"))
     assert ids(table.read()) == [*range(10), 11, *range(20, 100)]
     assert table.live_folders() == before

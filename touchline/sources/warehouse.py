@@ -136,7 +136,8 @@ class StoredTable:
 
     def _new_data(self) -> OwnFolder:
         data = OwnFolder(self.spark, self.folder, "data")
-        self._unused_since[data] = None
+        # Until it is published it has no readers to wait for.
+        self._unused_since[data] = -math.inf
         return data
 
     def _versions(self) -> list[int]:
@@ -163,8 +164,8 @@ class StoredTable:
         now = time.monotonic()
         for data, since in list(self._unused_since.items()):
             if data.name in in_use:
-                continue
-            if since is None:
+                self._unused_since[data] = None
+            elif since is None:
                 self._unused_since[data] = now
             elif now - since >= GRACE_SECONDS:
                 data.remove()
