@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from touchline.analysis.teams import POINTS_FOR_A_WIN
 from touchline.form.matches import MATCH
-from touchline.operators.joins import lookup
 from touchline.session import parallelism, ship_with_tasks
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import TEAM
