@@ -42,13 +42,13 @@ def test_any_text_gets_the_ids_that_merging_gives(pair, encoder, text):
     assert np.frombuffer(encoder(text), "<u4").tolist() == merged(pair[1], text)
 
 
-def test_tokens_run_together_are_split_as_merging_splits_them(pair):
-    vocabulary, tokenizer = pair
+def test_tokens_run_together_are_split_as_merging_splits_them(pair, encoder):
+    _, tokenizer = pair
     names = sorted(name.removesuffix("</w>").strip("Ġ") for name in tokenizer.get_vocab())
     draw = random.Random(1)
     text = " ".join("".join(draw.choices(names, k=3)) for _ in range(20_000))
     text += " ".join(symbol * count for symbol in "a!-=." for count in range(1, 70))
-    assert np.frombuffer(vocabulary.encoder()(text), "<u4").tolist() == merged(tokenizer, text)
+    assert np.frombuffer(encoder(text), "<u4").tolist() == merged(tokenizer, text)
 
 
 @pytest.mark.parametrize("packed", [False, True])

@@ -220,4 +220,4 @@ class Vocabulary:
             raise ValueError(f"unsupported tokenizer settings: {used or decoder['type']}")
         by_word = [piece for word in _WORD.findall(_SPACING_PROBE) for piece in self._pieces(word)]
         if by_word != self._pieces(_SPACING_PROBE):
-            raise ValueError("the tokenizer must end a piece where white space or punctuation begins")
+            raise ValueError("the tokenizer must split before white space and after a word")
