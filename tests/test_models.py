@@ -3,8 +3,6 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations, product
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -12,12 +10,12 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, duckdb_over, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, write_table
 from touchline.defaults import HOLDOUT_START
 from touchline.form.season import Season
 from touchline.models import adjusted, forecasts, goals, jobs, outlook, results, squad, styles
 from touchline.session import GROUP_ROWS_SETTING
-from touchline.sources.scratch import materialize, shared_folder
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import SEASON_PLAYERS
 from touchline.sql_definitions import definition
 
@@ -121,11 +119,10 @@ def assert_at_the_maximum(matches, factors) -> None:
     assert max(map(abs, slopes.values())) < 1e-5
 
 
-def test_goal_model(spark, awkward_dir, warehouse, played, leagues, either_route):
-    scratch = Path(urlsplit(shared_folder(spark)).path, "touchline")
-    before = set(scratch.iterdir())
-    factors = jobs.team_goal_model(spark, awkward_dir, warehouse.root).collect()
-    assert len(set(scratch.iterdir()) - before) <= 4
+def test_goal_model(spark, awkward_dir, played, leagues, either_route, monkeypatch, tmp_path):
+    monkeypatch.setattr("touchline.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    factors = jobs.team_goal_model(spark, awkward_dir).collect()
+    assert 1 <= len(list(tmp_path.glob("touchline/scratch-*"))) <= 4
     assert {(row.league, row.team): row.matches for row in factors} == {
         (league, team): count
         for league, matches in leagues.items()
@@ -201,7 +198,7 @@ def best_total(candidates: list[tuple]) -> float | None:
     return best.get(tuple(sorted(Counter(squad.QUOTAS).elements())))
 
 
-def test_best_squad_is_optimal(spark):
+def test_best_squad_is_optimal(spark, tmp_path):
     draw = random.Random(0)
     shapes = {"too few teams": (4, 40), "just enough": (5, 50), "tight": (6, 24), "large": (9, 130)}
     rows = []
@@ -219,8 +216,9 @@ def test_best_squad_is_optimal(spark):
     ]
     names = "league player_id team_title positions xg"
     players = frame(spark, SEASON_PLAYERS, names, *rows, *rows[:30], *unfit, games=4, xa=0.0)
+    write_table(tmp_path, SEASON_PLAYERS, rows_of(players))
 
-    found = {row.league: row for row in squad.best_squads(players).collect()}
+    found = {row.league: row for row in jobs.best_squad(spark, str(tmp_path)).collect()}
     assert "too few teams" not in found and "large" in found
     for league, (_, count) in shapes.items():
         candidates = [row for row in rows if row[0] == league]

@@ -92,12 +92,12 @@ def test_chained_orders_of_a_hot_key_scan_a_few_stored_rows(spark, awkward_dir,
 
 
 def test_only_the_logs_of_shortlisted_players_are_sorted(spark, sample_dir):
-    steps = nodes(plan_of(Season(spark, sample_dir).player_form()))
-    assert steps.index("BroadcastHashJoin") < steps.index("WindowGroupLimit")
+    plan = plan_of(Season(spark, sample_dir).player_form())
+    assert plan.index("Join type: LeftSemi") < plan.index(") WindowGroupLimit")
 
 
 def test_the_main_report_starts_few_jobs_of_its_own(spark, larger_sample_dir):
-    """Each shuffle and broadcast counts as one, so this goes by the planner's usual settings."""
+    """Each shuffle and broadcast counts as one, and adaptive execution may add or spare one."""
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     context = spark.sparkContext
     context.setJobGroup("main report", "")
@@ -105,4 +105,4 @@ def test_the_main_report_starts_few_jobs_of_its_own(spark, larger_sample_dir):
         JOBS["fixture_picks"](spark, larger_sample_dir)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < len(context.statusTracker().getJobIdsForGroup("main report")) <= 11
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("main report")) <= 13
