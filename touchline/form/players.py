@@ -79,10 +79,20 @@ def date_order() -> list[Column]:
     return [F.col("day"), -F.col("match_seq")]
 
 
-def newest_entries(logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
-    """The head of each player's log, whatever the leagues and dates in it."""
-    entries = PLAYER_MATCHES.narrow(logs, "match_date", "h_team", "a_team", *MATCH_FIGURES)
-    return top_n_distinct(entries, PLAYER_MATCHES.key, ["player_id"], ["match_seq"], matches)
+def newest_entries(
+    logs: DataFrame, matches: int = FORM_MATCHES, players: DataFrame | None = None
+) -> DataFrame:
+    """The head of each player's log, whatever the leagues and dates in it.
+
+    If only some ``players`` are needed, others' logs are dropped first where that takes no shuffle.
+    """
+    whole = entries = PLAYER_MATCHES.narrow(logs, "match_date", "h_team", "a_team", *MATCH_FIGURES)
+    if players is not None:
+        wanted = players.select("player_id")
+        few = is_small_table(wanted)
+        entries = whole.join(wanted, "player_id", "left_semi") if few else prefilter(whole, wanted)
+    identity = PLAYER_MATCHES.key
+    return top_n_distinct(entries, identity, ["player_id"], ["match_seq"], matches, whole=whole)
 
 
 def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
@@ -105,12 +115,7 @@ def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
 
 
 def recent_matches(shortlist: DataFrame, logs: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
-    """The shortlisted players' newest entries. Others' logs are dropped before they are sorted."""
-    wanted = shortlist.select("player_id")
-    if is_small_table(wanted):
-        entries = newest_entries(logs.join(wanted, "player_id", "left_semi"), matches)
-    else:
-        entries = newest_entries(prefilter(logs, wanted), matches)
+    entries = newest_entries(logs, matches, shortlist)
     return as_recent_matches(shortlist.select(IDENTITY).join(entries, "player_id"), matches)
 
 

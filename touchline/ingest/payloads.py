@@ -7,7 +7,7 @@ then typed and judged in the same expression, so no page is decoded twice.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import any_of, bind
 from touchline.functions.embedded import parse_json, quote_numbers, script_payload, scripts
 from touchline.functions.text import boolean, number, whole_number
+from touchline.session import concurrently
 from touchline.sources.site import DEFAULT_SITE, Site
 
 
@@ -293,7 +294,8 @@ def check_payloads(
 
     page = ["url", "fetch_id", "fetched_at", *keep]
     kinds = sorted({payload.kind for payload in payloads})
-    verdicts = F.struct(*map(_verdict_column, payloads))
+    builders = (partial(_verdict_column, payload) for payload in payloads)
+    verdicts = F.struct(*concurrently(pages.sparkSession, *builders))
     return (
         pages.where(any_of(map(site.is_kind, kinds)))
         .select(*page, F.inline(bind(scripts("html"), expected_scripts)))

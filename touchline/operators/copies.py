@@ -19,24 +19,39 @@ PROBES_PER_TASK = 16
 # About what a row takes in a Parquet file.
 STORED_ROW_BYTES = 16
 
+# What the latest probes found, so that a run which reads a table several times probes it once.
+_findings: dict[tuple[int, int, int], bool] = {}
+_FINDINGS_KEPT = 1024
+
 
 def is_small_table(rows: DataFrame) -> bool:
     """Whether the rows come from one table so small that no group of it is worth looking for."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    if scans.size() != 1:
-        return False
-    stored_bytes = int(str(scans.head().computeStats().sizeInBytes()))
-    return stored_bytes <= STORED_ROW_BYTES * group_rows(rows.sparkSession)
+    size = _stored_bytes(rows)
+    return size is not None and size <= STORED_ROW_BYTES * group_rows(rows.sparkSession)
 
 
 def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """An estimate, which decides only how a result is computed and never what it holds."""
     if is_small_table(rows):
         return False
-    limit = group_rows(rows.sparkSession)
-    probes = min(PROBES_PER_TASK, limit)
-    sizes = rows.select(*keys).sample(fraction=probes / limit, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > probes).isEmpty()
+    keyed, limit = rows.select(*keys), group_rows(rows.sparkSession)
+    question = (keyed.semanticHash(), _stored_bytes(rows), limit)
+    found = _findings.get(question)
+    if found is None:
+        probes = min(PROBES_PER_TASK, limit)
+        sizes = keyed.sample(fraction=probes / limit, seed=0).groupBy(*keys).count()
+        found = not sizes.where(F.col("count") > probes).isEmpty()
+        if len(_findings) >= _FINDINGS_KEPT:
+            _findings.clear()
+        if None not in question:
+            _findings[question] = found
+    return found
+
+
+def _stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the table that the rows come from, if there is just one."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return int(str(scans.head().computeStats().sizeInBytes())) if scans.size() == 1 else None
 
 
 def distinct_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,9 +66,13 @@ def top_n_distinct(
     order: Sequence[ColumnOrName],
     n: int,
     place: str | None = None,
+    whole: DataFrame | None = None,
 ) -> DataFrame:
-    """``top_n`` of the distinct rows. Rows equal in ``identity`` are copies; no others may tie."""
-    if has_oversized_group(rows, identity):
+    """``top_n`` of the distinct rows. Rows equal in ``identity`` are copies; no others may tie.
+
+    If the rows were picked by a join, pass the ``whole`` they come from, which is cheaper to probe.
+    """
+    if has_oversized_group(rows if whole is None else whole, identity):
         return top_n(rows.distinct(), keys, order, n, place)
     column, window = place or "_place", Window.partitionBy(*keys).orderBy(*order)
     first_copy = F.row_number().over(window) == F.rank().over(window)

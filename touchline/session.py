@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
 }
 
 RECOMMENDED_SETTINGS = {
+    # A megabyte of compressed HTML is seconds of work, too much to merge into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
