@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.llm.batches import as_matrix, ranges
-from touchline.llm.groups import Forest, name_groups
+from touchline.llm.groups import Forest, name_groups, salted_lookup
 from touchline.llm.small_world import SmallWorld, paired_products
 from touchline.llm.vectors import is_finite
-from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 
 MIN_COSINE = 0.95
@@ -105,12 +104,14 @@ def near_duplicate_embeddings(
 
     linked = found.select(F.inline("linked"))
     partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
-    members = lookup(rows, distinct.join(partners, "node", "left"), ["vector"], "left").select(
+    counted = distinct.join(partners, "node", "left")
+    members = salted_lookup(rows, counted, "vector", "vec_id").select(
         "vec_id",
         F.coalesce("node", "vec_id").alias("node"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
     )
-    named = name_groups(members, "vec_id", linked.select("node", "root").toDF("a", "b"))
+    links = linked.select("node", "root").toDF("a", "b")
+    named = name_groups(materialize(members), "vec_id", links)
     kept = (F.col("vec_id") == F.col("component_id")).alias("kept")
     vectors = named.select("vec_id", "n_links", "component_id", kept)
     return EmbeddingGroups(vectors, found.drop("linked"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
-from touchline.operators.joins import lookup
+from touchline.session import parallelism
 from touchline.sources.scratch import materialize
 
 
@@ -31,15 +31,23 @@ class Forest:
         return self._nodes[self._root[self._place]]
 
 
+def salted_lookup(members: DataFrame, summary: DataFrame, key: str, member_id: str) -> DataFrame:
+    """A left join onto one row per ``key``, in which a hot key's members go to all tasks.
+
+    A summary row is copied only for the salts that its members have. ``members`` is read twice.
+    """
+    salt = F.pmod(F.xxhash64(member_id), F.lit(parallelism(members.sparkSession)))
+    salted = members.withColumn("salt", salt)
+    copies = salted.select(key, "salt").distinct().join(summary, key)
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
 def name_groups(members: DataFrame, member_id: str, links: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest id among the members that can reach each other.
 
     Members with the same ``node`` are exact copies, and ``links`` (``a``, ``b``) connect nodes.
     """
-    located = materialize(
-        lookup(members, connected_components(links), ["node"], "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
+    located = salted_lookup(members, connected_components(links), "node", member_id)
+    located = materialize(located.withColumn("component", F.coalesce("component", "node")))
     names = located.groupBy("component").agg(F.min(member_id).alias("component_id"))
-    return lookup(located, names, ["component"], "left").drop("component")
+    return salted_lookup(located, names, "component", member_id).drop("component")
