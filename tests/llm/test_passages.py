@@ -56,6 +56,16 @@ def test_passages_are_cut_at_their_true_ends_and_the_first_is_kept(spark):
     assert {row.doc_id: row[1:] for row in result} == expected
 
 
+def test_a_crowd_of_copies_is_cut_like_a_pair(spark):
+    crowd, pair = prose(1, 60), prose(2, 60)
+    shared = {doc_id: crowd for doc_id in range(7, 3000)} | {3: pair, 3000: pair}
+    rows = [(doc_id, f"a{doc_id} {passage} z{doc_id}") for doc_id, passage in shared.items()]
+    expected = {doc_id: f"a{doc_id}  z{doc_id}" for doc_id in shared}
+    expected |= {doc_id: text for doc_id, text in rows if doc_id in (3, 7)}
+    result = remove_repeated_passages(table(spark, rows[::-1]).repartition(5))
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
 def test_odd_rows(spark):
     long, own = prose(1, 80_000), prose(2, 60)
     kept = [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, long), (21, f"{own} {own}")]

@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from touchline.llm.batches import small_slices
 from touchline.llm.columns import utf8
-from touchline.operators.joins import lookup
+from touchline.operators.hot_keys import hot_keys, split_join
 from touchline.sources.scratch import materialize, staged
 
 MIN_WORDS = 50
@@ -144,7 +144,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     # Both joins find the texts under the same key, so they are shuffled only once.
     excerpt = F.substring(utf8(), F.col("start") + 1, F.col("end") - F.col("start"))
     excerpts = (
-        wanted.join(texts, "doc_id")
+        split_join(wanted, texts, ["doc_id"], spread_by="later_id")
         .select(F.col("later_id").alias("doc_id"), excerpt.alias("excerpt"))
         .groupBy("doc_id")
         .agg(F.collect_list("excerpt").alias("excerpts"))
@@ -177,17 +177,24 @@ def _chunk_table(texts: DataFrame, chunker: Chunker) -> DataFrame:
     return as_bytes.mapInArrow(chunk_batches, from_arrow_schema(_CHUNKS))
 
 
+def _with_owners(chunks: DataFrame) -> DataFrame:
+    """Each chunk with its ``owner``: the same chunk in the first document that has it.
+
+    The chunks of a very common digest stay where they are, and their owner is sent to them.
+    """
+    first = F.min(F.struct("doc_id", "start", "end"))
+    hot = F.broadcast(hot_keys(chunks, ["digest"]))
+    common, rare = (chunks.join(hot, "digest", how) for how in ("left_semi", "left_anti"))
+    owners = F.broadcast(common.groupBy("digest").agg(first.alias("owner")))
+    rare = rare.withColumn("owner", first.over(Window.partitionBy("digest")))
+    return rare.unionByName(common.join(owners, "digest"))
+
+
 def _wanted_excerpts(chunks: DataFrame) -> DataFrame:
     """The bytes of each owner (``doc_id``) that a later document has to be compared with."""
-    owners = (
-        chunks.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start", "end")).alias("owner"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-        .select("digest", "owner.*")
-    )
-    uses = chunks.select("digest", F.col("doc_id").alias("later_id"))
     return (
-        lookup(uses, owners, ["digest"])
+        _with_owners(chunks)
+        .select(F.col("doc_id").alias("later_id"), "owner.*")
         .where(F.col("later_id") != F.col("doc_id"))
         .groupBy("later_id", "doc_id", F.floor(F.col("start") / _EXCERPT_BYTES).alias("region"))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
