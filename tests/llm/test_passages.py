@@ -56,6 +56,17 @@ def test_passages_are_cut_at_their_true_ends_and_the_first_is_kept(spark):
     assert {row.doc_id: row[1:] for row in result} == expected
 
 
+def test_short_repeats_side_by_side_are_a_passage_only_the_second_time(spark):
+    rows, expected = [], {}
+    for case in range(0, 200, 5):
+        lines = [prose(case + line, 20) for line in range(3)]
+        holders = [f"{prose(1000 + n, 30)} {line} end{n}" for n, line in enumerate(lines, case)]
+        rows += enumerate([*holders, "\n".join(lines), "\n".join(lines)], case)
+        expected[case + 4] = 60
+    result = remove_repeated_passages(table(spark, rows)).where("removed_words > 0")
+    assert dict(result.select("doc_id", "removed_words").collect()) == expected
+
+
 def test_a_crowd_of_copies_is_cut_like_a_pair(spark):
     crowd, pair = prose(1, 60), prose(2, 60)
     shared = {doc_id: crowd for doc_id in range(7, 3000)} | {3: pair, 3000: pair}

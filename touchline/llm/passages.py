@@ -49,9 +49,7 @@ class Words:
     """A text's words, which are compared without regard to the white space between them."""
 
     def __init__(self, text: bytes):
-        blank = _BLANK[np.frombuffer(text, np.uint8)]
-        edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
-        self.starts, self.ends = edges[::2], edges[1::2]
+        self.starts, self.ends = _runs(~_BLANK[np.frombuffer(text, np.uint8)]).T
         self._spaced = b" ".join(text.split()) + b" "
         self._offsets = np.append(0, np.cumsum(self.ends - self.starts + 1))
 
@@ -87,7 +85,7 @@ class Chunker:
 
     @property
     def longest(self) -> int:
-        return self.min_words // 3
+        return (self.min_words - _GEAR_WORDS - self.shortest) // 2
 
     @property
     def shortest(self) -> int:
@@ -96,14 +94,13 @@ class Chunker:
     def chunks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's first word and the word after its last.
 
-        Of any ``longest`` words in a row, the one with the least hash ends a chunk. A chunk too
-        short to be telling reaches into the next one.
+        Of any ``longest`` words in a row, the one with the least hash is followed by a cut. A chunk
+        reaches a little past the next cut, so that every phrase of ``shortest`` words lies in one.
         """
         windows = sliding_window_view(words.gear_hashes(), self.longest)
         cuts = np.unique(windows.argmin(axis=1) + np.arange(len(windows))) + 1
-        firsts = np.append(0, cuts)
-        stops = np.maximum(np.append(cuts, len(words)), firsts + self.shortest)
-        return firsts[stops <= len(words)], stops[stops <= len(words)]
+        cuts = cuts[cuts + self.shortest <= len(words)]
+        return np.append(0, cuts), np.append(cuts + self.shortest - 1, len(words))
 
     def distinct_chunks(self, doc_id: int, words: Words) -> list[np.ndarray]:
         """Digests, with the bytes around each chunk that a match could extend to unnoticed."""
@@ -115,12 +112,16 @@ class Chunker:
         return [np.full(len(kept), doc_id), digests, starts, ends]
 
     def repeated_runs(self, words: Words, excerpts: list[bytes]) -> np.ndarray:
-        """The long runs of words, as (first, stop), that lie in phrases of the excerpts."""
+        """The long runs of words, as (first, stop), of which the excerpts hold every phrase.
+
+        Short repeats that merely stand side by side are no run: the phrases across them are new.
+        """
         known = np.concatenate([Words(excerpt).phrases(self.shortest) for excerpt in excerpts])
-        found = np.isin(words.phrases(self.shortest), known)
-        covered = np.convolve(np.append(found, False), np.ones(self.shortest, bool))
-        runs = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2)
-        return runs[runs[:, 1] - runs[:, 0] >= self.min_words]
+        runs = _runs(np.isin(words.phrases(self.shortest), known)) + [0, self.shortest - 1]
+        covered = np.zeros(len(words), bool)
+        for first, stop in runs[runs[:, 1] - runs[:, 0] >= self.min_words]:
+            covered[first:stop] = True
+        return _runs(covered)
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -130,6 +131,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     and so does what a document repeats only within itself. Words are separated by ASCII white
     space and compared exactly.
 
+    A run is confirmed phrase by phrase, against the first holder of each chunk. So one that barely
+    reaches ``min_words`` can stay if those holders have only its middle, and a line that an earlier
+    document has twice in a row counts as held however often it is repeated.
+
     Returns one row per row: ``doc_id``, the remaining ``text``, ``removed_words`` and
     ``removed_spans`` (code points of the original text, end exclusive). Other columns are ignored.
     A null text stays null. A row without an id is returned as it is and owns nothing; rows with
@@ -162,6 +167,11 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     return valid.mapInArrow(cut_batches, from_arrow_schema(_RESULT))
 
 
+def _runs(marked: np.ndarray) -> np.ndarray:
+    """The stretches of true values, as rows of (first, stop)."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+
+
 def _chunk_table(texts: DataFrame, chunker: Chunker) -> DataFrame:
     def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
