@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -69,11 +69,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] = COMMANDS, program: str = "touchline"
+) -> argparse.ArgumentParser:
     """Every job is a command, and each of its parameters an option."""
-    parser = argparse.ArgumentParser(prog="touchline", description="Football form analytics.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job) or ""
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("input", help="the folder to read")
@@ -93,6 +95,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--season", default=DEFAULT_SITE.season, help="default: %(default)s")
     elif parameter.name in _OPTIONS:
         command.add_argument(flag, **_OPTIONS[parameter.name])
+    elif parameter.default is None:
+        command.add_argument(flag)
     else:
         read = kind.fromisoformat if kind in (date, datetime) else kind
         command.add_argument(
@@ -100,8 +104,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = COMMANDS,
+    program: str = "touchline",
+) -> None:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job, folder, save_to = (options.pop(name) for name in ("job", "input", "save"))
     if "site" in options:
         options["site"] = Site(options["site"], options.pop("season"))
@@ -112,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("touchline").setLevel(logging.INFO)
     spark = build_session()
     source = Warehouse(spark, folder) if options.pop("ingested", False) else folder
-    result = COMMANDS[job](spark, source, **options)
+    result = jobs[job](spark, source, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
