@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Generations, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,15 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass goes by the nodes themselves instead, which closes a star around its smallest node at once.
     A link from a node to itself is ignored.
     """
-    edges = materialize(_simple(links))
+    remaining = Generations()
+    edges = remaining.advance(_simple(links))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
-            moved = edges.join(merge.withColumnRenamed("node", end), end)
+            moved = lookup(edges, merge.withColumnRenamed("node", end), [end])
             edges = moved.drop(end).withColumnRenamed("component", end)
-        edges = materialize(_simple(edges))
+        edges = remaining.advance(_simple(edges))
 
     # Going backwards, each join involves only the nodes that were left at that pass.
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
