@@ -1,10 +1,12 @@
 from collections import Counter
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.hot_keys import SHARES_PER_TASK, hot_keys, split_join
+from touchline.operators.joins import lookup
 from touchline.session import parallelism
 
 ROWS = 30_000
@@ -18,6 +20,23 @@ def rows(spark) -> DataFrame:
     return spark.range(ROWS).withColumn("key", key)
 
 
+@pytest.fixture
+def default_skew_handling(spark) -> Iterator[None]:
+    """Spark's own choice of which joins to split, at sizes that a small table reaches."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 def test_only_the_hot_key_is_found(spark, rows):
     ((key, shares),) = hot_keys(rows, ["key"]).collect()
     assert key == -1
@@ -38,3 +57,15 @@ def test_a_split_join_deals_the_hot_key_to_many_tasks(spark, rows):
     placed = joined.select("key", F.spark_partition_id()).collect()
     tasks = Counter(task for key, task in placed if key == -1)
     assert len(tasks) >= parallelism(spark) and max(tasks.values()) < tasks.total() / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_splits_the_hot_key_even_before_an_aggregate(rows, default_skew_handling, how):
+    sizes = rows.where("key < 1500").groupBy("key").count()
+    found, plain = lookup(rows, sizes, ["key"], how), rows.join(sizes, "key", how)
+    assert found.columns == plain.columns
+    assert Counter(found.collect()) == Counter(plain.collect())
+
+    totals = found.groupBy("key").sum()
+    totals.collect()
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()

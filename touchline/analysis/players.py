@@ -8,6 +8,7 @@ from touchline.functions.dates import season_of
 from touchline.functions.football import expected_total, per_90, player_role
 from touchline.functions.ordering import comparable, highest_first
 from touchline.operators.copies import distinct_by_group
+from touchline.operators.joins import lookup
 from touchline.operators.ordered import GroupOrder
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER, PLAYER_MATCHES, SEASON_PLAYERS, TEAM, TEAM_ROSTERS
@@ -40,7 +41,7 @@ def per_90_percentiles(players: DataFrame) -> DataFrame:
             .with_sums(levels, {"reached": F.col("count")}, {"peers": F.col("count")})
             .select(*peers, "level", (F.col("reached") / F.col("peers")).alias(name))
         )
-        placed = placed.join(shares, [*peers, "level"])
+        placed = lookup(placed, shares, [*peers, "level"])
     return placed.select(*PLAYER, "player_role", "xtotal_per_90", *scopes)
 
 

@@ -73,7 +73,7 @@ def replay_pick_reports(season: Season, season_start: date) -> Screened:
         ),
     }
     picked = (
-        candidates.join(selected.select(TEAM), TEAM).select(
+        lookup(candidates, selected.select(TEAM), TEAM).select(
             _league().alias("league"), "player_id", "week_start", F.lit(name).alias("report")
         )
         for name, (candidates, selected) in reports.items()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import week_start
 from touchline.models.leagues import PAIRING, League, solve_per_league
+from touchline.operators.joins import lookup
 from touchline.session import ship_with_tasks
 from touchline.sources.scratch import Generations, materialize
 from touchline.sources.tables import TEAM
@@ -73,7 +74,7 @@ def _across_cluster(rows: DataFrame) -> DataFrame:
 def _after_week(ratings: DataFrame, matches: DataFrame) -> DataFrame:
     for side in ("home", "away"):
         before = ratings.select(*TEAM, "rating").toDF("league", f"{side}_team", side)
-        matches = matches.join(before, ["league", f"{side}_team"])
+        matches = lookup(matches, before, ["league", f"{side}_team"])
     gain = _home_gain(*map(F.col, ("home", "away", "meetings", "home_score")))
     both = F.stack(F.lit(2), "home_team", gain, "away_team", -gain).alias("team", "gain")
     gains = matches.select("league", both).groupBy(TEAM).agg(F.sum("gain").alias("gain"))

@@ -13,6 +13,7 @@ from touchline.form.players import FORM_MATCHES, date_order
 from touchline.functions.dates import day_of
 from touchline.functions.football import expected_total
 from touchline.models.training import fit_and_save, report_loss, with_features
+from touchline.operators.joins import lookup
 from touchline.operators.ordered import distinct_in_order
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER_MATCHES
@@ -129,7 +130,7 @@ def _with_past(
     # Only a day's first entry has nothing of that day behind it; the few others take its values.
     first = described.where(~F.col("same_day_before"))
     shared = first.where("same_day_after").select("player_id", "day", *past)
-    others = described.where("same_day_before").select(own).join(shared, ["player_id", "day"])
+    others = lookup(described.where("same_day_before").select(own), shared, ["player_id", "day"])
     return first.select(*own, *past).unionByName(others)
 
 

@@ -176,7 +176,7 @@ def _across_cluster(rows: DataFrame) -> DataFrame:
 
 def _with_summed_terms(fit: DataFrame, sides: DataFrame) -> DataFrame:
     defences = _of_kind(fit, "defence").withColumnRenamed("team", "opponent")
-    sides = sides.join(defences, ["league", "opponent"]).join(_of_kind(fit, "attack"), TEAM)
+    sides = lookup(sides.join(defences, ["league", "opponent"]), _of_kind(fit, "attack"), TEAM)
     summed = {
         name: F.expr(f"base.{name} + if(at_home, home.{name}, 0) + attack.{name} + defence.{name}")
         for name in _STATE

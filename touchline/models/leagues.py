@@ -50,8 +50,8 @@ def solve_per_league(
 
     oversized = materialize(oversized)
     oversized = F.broadcast(oversized) if fits_broadcast(oversized) else oversized
-    ordinary = rows.join(oversized, "league", "left_anti")
-    solved = across_cluster(rows.join(oversized, "league", "left_semi"))
+    ordinary = lookup(rows, oversized, ["league"], "left_anti")
+    solved = across_cluster(lookup(rows, oversized, ["league"], "left_semi"))
     return by_league(ordinary).applyInPandas(in_one_task, schema).unionByName(solved)
 
 

@@ -14,12 +14,14 @@ _ROW_OVERHEAD_BYTES = 32
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join onto ``rows`` a table that was just aggregated by the same keys.
+    """Join a summary onto ``rows``, so that adaptive execution can split a hot key among tasks.
 
-    Adaptive execution splits a hot key among tasks only if both sides of the join come straight
-    from a shuffle. An aggregate would reuse its own partitioning, so it is made to give it up.
+    By default it splits no join that shares its partitioning with the step before or after it.
+    So both sides get a further key, which follows from the first and which no other step knows.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    own_key = F.hash(F.col(keys[0]).cast("string"))
+    rows, summary = (side.withColumn("_own_key", own_key) for side in (rows, summary))
+    return rows.join(summary, [*keys, "_own_key"], how).drop("_own_key")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -8,6 +8,7 @@ from touchline.functions.columns import any_of
 from touchline.functions.football import by_side
 from touchline.functions.text import whole_number
 from touchline.operators.copies import distinct_by_group
+from touchline.operators.joins import lookup
 from touchline.operators.spelling import nearest_spellings
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import (
@@ -59,7 +60,8 @@ def with_corrected_names(fixtures: DataFrame, history: DataFrame) -> DataFrame:
     )
     corrected = fixtures
     for side in ("home_team", "away_team"):
-        joined = corrected.join(corrections.toDF("league", side, "meant"), ["league", side], "left")
+        meant = corrections.toDF("league", side, "meant")
+        joined = lookup(corrected, meant, ["league", side], "left")
         corrected = joined.withColumn(side, F.coalesce("meant", side)).select(fixtures.columns)
     return corrected
 

@@ -81,7 +81,7 @@ def record_against_next_opponent(
     )
     squads = SEASON_PLAYERS.distinct(players, F.col("team_title").alias("team"))
     return (
-        squads.join(next_up, TEAM)
+        lookup(squads, next_up, TEAM)
         .join(records, [*pairing, "player_id"], "left")
         .select(*PLAYER, "team", "opponent", "meetings", *figures, "last_meeting")
         .fillna(0, ["meetings", *figures])

@@ -161,7 +161,7 @@ def clean_sheet_picks(
         player_role().alias("player_role"),
         per_game("minutes_played").alias("minutes_per_game"),
     )
-    return defence.join(safest, TEAM)
+    return lookup(defence, safest, TEAM)
 
 
 def _squad_order() -> list[Column]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.form.season import Season
 from touchline.functions.ordering import highest_first
+from touchline.operators.joins import lookup
 from touchline.operators.ordered import with_place
 from touchline.reports import leaders, picks, teams
 from touchline.sources.scratch import materialize
@@ -30,7 +31,7 @@ def easiest_schedules(spark: SparkSession, data_dir: Source) -> DataFrame:
 def players_in_teams(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The full form of the players in the teams with the easiest schedules."""
     form = Season(spark, data_dir).player_form()
-    return form.join(easiest_schedules(spark, data_dir), TEAM, "left_semi")
+    return lookup(form, easiest_schedules(spark, data_dir), TEAM, "left_semi")
 
 
 def attach_opponents(spark: SparkSession, data_dir: Source) -> DataFrame:
