@@ -96,3 +96,15 @@ def test_url_verdicts(spark, larger_sample_dir):
         assert row.rule == max(fitting, key=len, default=None)
         by_model = "block" if row.block_chance > 0.5 else "allow"
         assert row.verdict == jobs.URL_RULES.get(row.rule, by_model)
+
+
+def test_url_verdicts_learn_from_the_labels_that_are_named(spark, tmp_path):
+    def urls(numbers: range) -> list[tuple[str, bool]]:
+        return [(f"https://{'shop' if n % 2 else 'news'}.test/{n}", n % 2 == 1) for n in numbers]
+
+    unseen = urls(range(400, 440))
+    pages = [(page_id, url) for page_id, (url, _) in enumerate(unseen)]
+    table(spark, pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    table(spark, urls(range(400)), LABELLED).write.parquet(f"{tmp_path}/labelled")
+    judged = jobs.url_verdicts(spark, str(tmp_path), f"{tmp_path}/labelled").orderBy("page_id")
+    assert [row.verdict == "block" for row in judged.collect()] == [label for _, label in unseen]
