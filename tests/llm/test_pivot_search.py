@@ -47,24 +47,40 @@ def test_search_is_exact_with_ties_and_a_crowd_of_copies(spark, width):
     assert sorted(found) == brute_force(vectors, list(range(0, 900, 10)), 7)
 
 
-def test_annuli_beyond_the_bound_are_never_scored(monkeypatch):
-    angles = np.linspace(0, np.pi, 3200)
-    points = (10_000 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
-    radii, lengths = np.linalg.norm(points - points[0], axis=1), np.linalg.norm(points, axis=1)
-    cell = pa.table(
-        {"vec_id": range(3200), "vector": points.tolist(), "radius": radii, "length": lengths}
-    )
-    query = cell.slice(1500, 1).rename_columns(["query_id", "vector", "distance", "length"])
-    scored, products = [], pivot_search._inner_products
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
+    """How many vectors each call for inner products was given."""
+    sizes, products = [], pivot_search._inner_products
     monkeypatch.setattr(
-        pivot_search, "_inner_products", lambda a, b: scored.append(len(b)) or products(a, b)
+        pivot_search, "_inner_products", lambda a, b: sizes.append(len(b)) or products(a, b)
     )
+    return sizes
+
+
+def search_around(pivot: np.ndarray, points: np.ndarray, query_id: int, members: int) -> list[int]:
+    """The five best for one of the points, in a cell that holds the first so many."""
+    radii, lengths = np.linalg.norm(points - pivot, axis=1), np.linalg.norm(points, axis=1)
+    columns = [np.arange(len(points)), points.tolist(), radii, lengths]
+    cell = pa.table(columns, ["vec_id", "vector", "radius", "length"]).slice(0, members)
+    query = pa.table(columns, ["query_id", "vector", "distance", "length"]).slice(query_id, 1)
     found = pivot_search.search_cell(query.append_column("floor", [[-(2**63)]]), cell, 5)
+    return found["vec_id"].to_pylist()
+
+
+def test_annuli_beyond_the_bound_are_never_scored(scored):
+    angles = np.linspace(0, np.pi, 3200)
+    points = (10_000 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
     expected = brute_force(dict(enumerate(points.tolist())), [1500], 5)
-    assert found["vec_id"].to_pylist() == [vec_id for _, _, vec_id, _ in expected]
+    assert search_around(points[0], points, 1500, 3200) == [vec_id for _, _, vec_id, _ in expected]
     assert sum(scored) <= 300
 
 
+def test_a_long_query_skips_the_short_vectors(scored):
+    points = np.outer([*range(3200), 50_000], [3, 4])
+    assert search_around(np.array([-4000, 3000]), points, 3200, 3200) == [*range(3199, 3194, -1)]
+    assert sum(scored) == 100
+
+
 def test_odd_rows(spark):
     usable = {1: [3, 4], 2: [0, 0], 3: [], 4: [-5], 5: [1, 1, 9], 6: [2**31 + 1, 1], 7: [2**62, 3]}
     unusable = [(8, None), (9, [1, None]), (None, [7, 7])]

@@ -171,13 +171,15 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
 def _score_bound(length, distance, inner, outer, longest, larger):
     """The most that a vector with a radius from ``inner`` to ``outer`` can score.
 
-    It follows from 2 q.x = q² + x² - (q - x)². The arguments are arrays or columns, and ``larger``
+    It follows from 2 q.x = q² + x² - (q - x)², or where that is less, as for vectors of very
+    different lengths, from q.x <= |q| |x|. The arguments are arrays or columns, and ``larger``
     picks the greater of two of them.
     """
     gap = larger(inner - distance, distance - outer)
     gap = larger(gap - _SLACK * (distance + outer + length + longest), 0.0)
     bound = ((length * length + longest * longest) * (1 + _SLACK) - gap * gap) / 2
-    return larger(bound, float(_NO_SCORE))
+    parallel = length * longest * (1 + _SLACK)
+    return larger(-larger(-bound, -parallel), float(_NO_SCORE))
 
 
 def _route(
