@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,14 @@ class Rule:
 
     The secret is its ``group``, which must end where the match ends. Matches are taken leftmost
     and without overlap; then those with a secret under ``min_length`` characters are dropped.
+    A span covers just the secret, unless the rule asks for the ``whole_match``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -56,6 +58,8 @@ FORMAT_RULES = (
     Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
+# A report points at a whole assignment, name included, whereas a mask hides only its value.
+REPORT_RULES = tuple(replace(rule, whole_match=True) for rule in BASE_RULES) + FORMAT_RULES
 
 
 def find_secrets(
@@ -142,13 +146,17 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
 
     def located(ends: Column) -> Column:
         return F.transform(
-            F.regexp_extract_all(text, pattern, rule.group),
-            lambda secret, place: F.struct(
-                (ends[place] - F.length(secret)).alias("start"),
+            F.regexp_extract_all(text, pattern, 0 if rule.whole_match else rule.group),
+            lambda covered, place: F.struct(
+                (ends[place] - F.length(covered)).alias("start"),
                 F.lit(number).alias("rule"),
                 ends[place].alias("end"),
             ),
         )
 
-    spans = bind(running(advances, operator.add), located)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    long_enough = F.zip_with(
+        bind(running(advances, operator.add), located),
+        F.regexp_extract_all(text, pattern, rule.group),
+        lambda span, secret: F.when(F.length(secret) >= rule.min_length, span),
+    )
+    return F.filter(long_enough, lambda span: span.isNotNull())
