@@ -199,8 +199,9 @@ def _per_coefficient(sides: DataFrame) -> DataFrame:
 
 
 def _of_kind(fit: DataFrame, kind: str) -> DataFrame:
+    """Joined by merging: a broadcast would take every team through the driver in every step."""
     own = fit.where(F.col("kind") == kind)
-    return own.select(*TEAM, F.struct(*_STATE).alias(kind))
+    return own.select(*TEAM, F.struct(*_STATE).alias(kind)).hint("merge")
 
 
 def _shared(fit: DataFrame) -> DataFrame:
