@@ -3,11 +3,14 @@
 import re
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from touchline.form.season import Season
 from touchline.models import goals
+from touchline.operators import neighbours
 
 
 class Write(NamedTuple):
@@ -35,3 +38,18 @@ def test_goal_model_steps_broadcast_no_teams(spark, awkward_dir, tiny_tasks, wri
         goals.goal_factors(Season(spark, awkward_dir).played_matches())
     steps = "".join(write.plan for write in writes)
     assert set(re.findall(r"(\w+)Join \[league#\d+, (?:team|opponent)#", steps)) == {"SortMerge"}
+
+
+def test_points_that_differ_along_one_axis_visit_few_cells():
+    draw = np.random.default_rng(0)
+    points = draw.random((8192, 5)) * [1e-11, 1e-11, 1e-11, 1e-11, 1.0]
+    visitors, _ = neighbours._Cells.fit(points, 8).reached(points, np.full(len(points), 5e-4))
+    assert len(visitors) < 1.5 * len(points)
+
+
+def test_a_cell_offers_each_visitor_only_its_nearest(monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 300)
+    vectors, ids = np.random.default_rng(0).random((1000, 3)).tolist(), np.arange(1000)
+    points = pa.table({"id": ids, "owner": ids, "vector": vectors, "at": vectors})
+    visitors = points.append_column("radius", pa.repeat(np.inf, 1000))
+    assert set(np.bincount(neighbours._candidates(visitors, points, 5)["id"], None, 1000)) == {5}

@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 
 CELL_POINTS = 4096
 
-# Bounds the boundaries sent to every task (512 kB), and the points they are estimated from.
+# Bounds the boundaries sent to every task (1 MB), and the points they are estimated from.
 MAX_DEPTH = 16
 
 _PROBES_PER_CELL = 32
@@ -35,36 +35,42 @@ _NUDGE = 1e-11
 
 @dataclass(frozen=True)
 class _Cells:
-    """Median cuts along each axis in turn; ``cuts[level][cell]`` divides that cell in two."""
+    """Median cuts: ``cuts[level][cell]`` divides that cell in two along ``axes[level][cell]``.
 
+    A cell is cut where it is widest. A cut along an axis on which its points agree would leave
+    them all within reach of both halves, and double their visits.
+    """
+
+    axes: list[np.ndarray]
     cuts: list[np.ndarray]
 
     @classmethod
     def fit(cls, points: np.ndarray, depth: int) -> "_Cells":
-        cuts, cell = [], np.zeros(len(points), dtype=np.int64)
+        axes, cuts, cell = [], [], np.zeros(len(points), dtype=np.int64)
         for level in range(depth):
-            values = points[:, level % points.shape[1]]
             sizes = np.bincount(cell, minlength=2**level)
+            axes.append(np.argmax([_scatter(along, cell, sizes) for along in points.T], axis=0))
+            values = points[np.arange(len(points)), axes[-1][cell]]
             middles = np.cumsum(sizes) - sizes // 2 - 1
             cuts.append(values[np.lexsort((values, cell))][middles])
             cell = 2 * cell + (values > cuts[-1][cell])
-        return cls(cuts)
+        return cls(axes, cuts)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
-        cell = np.zeros(len(points), dtype=np.int64)
-        for level, cuts in enumerate(self.cuts):
-            cell = 2 * cell + (points[:, level % points.shape[1]] > cuts[cell])
+        point, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        for axes, cuts in zip(self.axes, self.cuts):
+            cell = 2 * cell + (points[point, axes[cell]] > cuts[cell])
         return cell
 
     def reached(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a point's index and a cell that lies within the point's radius."""
         point, gaps = np.arange(len(points)), np.zeros_like(points)
         cell = np.zeros(len(points), dtype=np.int64)
-        for level, cuts in enumerate(self.cuts):
-            axis = level % points.shape[1]
+        for axes, cuts in zip(self.axes, self.cuts):
+            axis = axes[cell]
             offset = points[point, axis] - cuts[cell]
             far_gaps = gaps.copy()
-            far_gaps[:, axis] = offset
+            far_gaps[np.arange(len(point)), axis] = offset
             crosses = np.linalg.norm(far_gaps, axis=1) <= radii[point]
             near = 2 * cell + (offset > 0)
             cell = np.concatenate([near, near[crosses] ^ 1])
@@ -111,12 +117,18 @@ def _fit_cells(points: DataFrame) -> _Cells:
     count = points.count()
     depth = min(_depth(count, min(CELL_POINTS, group_rows(points.sparkSession))), MAX_DEPTH)
     if not depth:
-        return _Cells([])
+        return _Cells([], [])
     wanted = _PROBES_PER_CELL * 2**depth
     probes = points.select("at").sample(fraction=min(1.0, wanted / count), seed=0)
     return _Cells.fit(_matrix(probes.limit(2 * wanted).toArrow()["at"]), depth)
 
 
+def _scatter(values: np.ndarray, cell: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per cell, the summed distances of its values from their mean."""
+    means = np.bincount(cell, values, len(sizes)) / np.maximum(sizes, 1)
+    return np.bincount(cell, np.abs(values - means[cell]), len(sizes))
+
+
 def _depth(points: int, per_cell: int) -> int:
     return math.ceil(math.log2(points / per_cell)) if points > per_cell else 0
 
@@ -139,6 +151,12 @@ def _safe_radii(residents: pa.Table, k: int) -> np.ndarray:
 
 def _candidates(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     """The residents within each visitor's radius that could be among its ``k`` nearest."""
+    starts = range(0, max(len(visitors), 1), _BLOCK_ROWS)
+    blocks = (visitors.slice(start, _BLOCK_ROWS) for start in starts)
+    return pa.concat_tables(_candidates_of_block(block, residents, k) for block in blocks)
+
+
+def _candidates_of_block(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     ours, theirs = np.empty((2, 0), dtype=np.int64)
     distances = np.empty(0)
     if len(visitors) and len(residents):
@@ -150,6 +168,9 @@ def _candidates(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
         ours, theirs = np.concatenate(pairs, axis=1)
         offsets = _matrix(visitors["vector"])[ours] - _matrix(residents["vector"])[theirs]
         distances = np.linalg.norm(offsets, axis=1)
+        order = np.lexsort((distances, ours))
+        nearest = order[np.arange(len(order)) - np.searchsorted(ours[order], ours[order]) < k]
+        ours, theirs, distances = ours[nearest], theirs[nearest], distances[nearest]
     return pa.table(
         {
             "id": visitors["id"].take(ours),
