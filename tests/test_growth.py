@@ -1,6 +1,7 @@
 """What a task holds, and what passes between tasks, must not outgrow the tables."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.tables import write_table
+from touchline.form import jobs as form
 from touchline.form.season import Season
 from touchline.models import goals
 from touchline.operators import neighbours
+from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from touchline.sources import tables
 
 
 class Write(NamedTuple):
@@ -32,6 +37,50 @@ def writes(spark, monkeypatch) -> list[Write]:
     return seen
 
 
+@pytest.fixture
+def short_tasks(spark, tiny_tasks) -> Iterator[None]:
+    spark.conf.set(GROUP_ROWS_SETTING, 50)
+    spark.conf.set(TASK_ROWS_SETTING, 100)
+    yield
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
+@pytest.fixture(scope="module")
+def logs_dir(tmp_path_factory) -> str:
+    """2,400 log entries of 200 shortlisted players."""
+    folder, players = tmp_path_factory.mktemp("logs"), [{"player_id": f"{n}"} for n in range(200)]
+    figures = {"league": "North", "xg": 2.0, "xa": 1.0, "goals": 1, "assists": 0}
+    season = figures | {"player_name": "Ash", "team_title": "A", "games": 12}
+    log = [
+        figures | {"match_seq": n, "match_date": f"2024-12-{21 - n}", "minutes_played": 8 * n}
+        for n in range(12)
+    ]
+    write_table(folder, tables.SEASON_PLAYERS, (player | season for player in players))
+    write_table(folder, tables.PLAYER_MATCHES, (player | row for player in players for row in log))
+    for table in (tables.TEAM_PAST_MATCHES, tables.TEAM_MATCH_DATA):
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        form.rolling_player_form,
+    ],
+)
+def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):
+    context, tag = spark.sparkContext, f"tasks-of-{job.__name__}"
+    context.addJobTag(tag)
+    try:
+        assert job(spark, logs_dir).collect()
+    finally:
+        context.removeJobTag(tag)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = (tracker.getStageInfo(stage) for each in jobs if each for stage in each.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= 20
+
+
 def test_goal_model_steps_broadcast_no_teams(spark, awkward_dir, tiny_tasks, writes, monkeypatch):
     monkeypatch.setattr(goals, "MAX_STEPS", 2)
     with pytest.raises(RuntimeError, match="largest leagues"):

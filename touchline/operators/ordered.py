@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, as_column, fenced
-from touchline.operators.copies import PROBES_PER_TASK, has_oversized_group, is_small_table
+from touchline.operators.copies import (
+    PROBES_PER_TASK,
+    distinct_by_group,
+    estimate_size,
+    is_small_table,
+)
 from touchline.session import group_rows
 from touchline.sources.scratch import materialize
 
@@ -169,9 +174,9 @@ def distinct_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, GroupOrder]:
     """The distinct rows and their order. Unless a group is oversized, both share one shuffle."""
-    fits = not has_oversized_group(rows, keys)
-    distinct = (rows.repartition(*keys) if fits else rows).distinct()
-    return distinct, GroupOrder(distinct, keys, order, known_to_fit=fits)
+    size = estimate_size(rows, keys)
+    distinct = distinct_by_group(rows, keys, size)
+    return distinct, GroupOrder(distinct, keys, order, known_to_fit=not size.oversized)
 
 
 def with_place(
