@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.tables import write_table
 from touchline.form import jobs as form
 from touchline.form.season import Season
 from touchline.models import goals
-from touchline.operators import neighbours
+from touchline.operators import joins, neighbours
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
 
@@ -102,3 +103,11 @@ def test_a_cell_offers_each_visitor_only_its_nearest(monkeypatch):
     points = pa.table({"id": ids, "owner": ids, "vector": vectors, "at": vectors})
     visitors = points.append_column("radius", pa.repeat(np.inf, 1000))
     assert set(np.bincount(neighbours._candidates(visitors, points, 5)["id"], None, 1000)) == {5}
+
+
+def test_keys_too_many_to_broadcast_still_thin_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 200)
+    rows = spark.range(10_000).select(F.col("id").cast("string"))
+    kept = [int(row.id) for row in joins.prefilter(rows, rows.where("id < 1000")).collect()]
+    assert sorted(kept)[:1000] == list(range(1000)) and len(kept) < 2000
