@@ -105,6 +105,12 @@ def test_a_cell_offers_each_visitor_only_its_nearest(monkeypatch):
     assert set(np.bincount(neighbours._candidates(visitors, points, 5)["id"], None, 1000)) == {5}
 
 
+def test_a_new_keyed_table_is_shuffled_only_once(spark, warehouse, tiny_tasks, writes):
+    table = warehouse.keyed_table("numbers", ["id"]).start_from(spark.range(40))
+    assert (len(table.live_folders()), table.read().count()) == (10, 40)
+    assert sum("Exchange" in write.plan for write in writes) == 1
+
+
 def test_keys_too_many_to_broadcast_still_thin_the_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
     monkeypatch.setattr(joins, "SIEVE_WORDS", 200)
