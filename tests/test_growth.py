@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.tables import write_table
+from tests.support.compare import assert_rows
+from tests.support.tables import frame, write_table
+from touchline.analysis import absences
 from touchline.form import jobs as form
 from touchline.form.season import Season
 from touchline.models import goals
@@ -111,6 +114,23 @@ def test_a_new_keyed_table_is_shuffled_only_once(spark, warehouse, tiny_tasks, w
     assert sum("Exchange" in write.plan for write in writes) == 1
 
 
+def test_pairs_of_members_and_matches_are_not_stored(spark, writes):
+    days = [datetime(2024, 8, 1) + timedelta(days=n) for n in range(50)]
+    kickoffs = enumerate(days)
+    dates = frame(spark, tables.TEAM_MATCH_DATES, "match_seq kickoff_at", *kickoffs, team="A")
+    history = dates.withColumns({"xg": F.lit(1.0), "xga": F.lit(2.0)})
+    members = [(n, f"{n}", days[0]) for n in range(40)]
+    spells = frame(spark, tables.PLAYER_SPELLS, "spell_id player_id joined_at", *members, team="A")
+    entries = [(f"{n}", f"{days[n]:%Y-%m-%d}") for n in range(40)]
+    logs = frame(spark, tables.PLAYER_MATCHES, "player_id match_date", *entries)
+    assert_rows(
+        absences.absence_impact(history, dates, spells, logs),
+        "player_id matches_with matches_without missed_in_a_row",
+        *((f"{n}", 1, 49, 49 - n) for n in range(40)),
+    )
+    assert max(write.rows for write in writes) <= 50
+
+
 def test_keys_too_many_to_broadcast_still_thin_the_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
     monkeypatch.setattr(joins, "SIEVE_WORDS", 200)

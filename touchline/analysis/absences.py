@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import day_of
+from touchline.operators.copies import distinct_by_group
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER, TEAM, TEAM_MATCH_DATES, TEAM_PAST_MATCHES
@@ -34,22 +35,25 @@ def club_periods(spells: DataFrame) -> DataFrame:
 def absence_impact(
     history: DataFrame, match_dates: DataFrame, spells: DataFrame, logs: DataFrame
 ) -> DataFrame:
-    """Per team and player, its matches while they belonged to it, split by whether they played."""
+    """Per team and player, its matches while they belonged to it, split by whether they played.
+
+    The pairs of a member and a match far outnumber both, so they are summed in the task that makes
+    them, and are made a second time rather than shuffled or stored.
+    """
     matches = TEAM_PAST_MATCHES.distinct(history, "xg", "xga").join(
         TEAM_MATCH_DATES.distinct(match_dates), list(TEAM_PAST_MATCHES.key)
     )
-    days = logs.select(*PLAYER, day_of("match_date").alias("day")).distinct()
-    members = lookup(club_periods(spells), logs.select("player_id").distinct(), ["player_id"])
-    counted = lookup(members, matches, TEAM).where(_covers(F.col("kickoff_at")))
-    counted = counted.select(*_MEMBER, "match_seq", "xg", "xga", day_of("kickoff_at").alias("day"))
-    counted = lookup(counted, days.withColumn("played", F.lit(True)), days.columns, "left")
-    counted = materialize(counted.fillna({"played": False}))
+    matches, days = materialize(matches), materialize(_days_played(logs))
+    members = materialize(lookup(club_periods(spells), days, ["player_id"], "left_semi"))
+
+    def with_matches(periods: DataFrame) -> DataFrame:
+        return lookup(periods, matches, TEAM).where(_covers(F.col("kickoff_at")))
 
-    last = counted.where("played").groupBy(_MEMBER).agg(F.max("match_seq").alias("last_played"))
-    since = F.isnull("last_played") | (F.col("match_seq") > F.col("last_played"))
+    played = F.coalesce(F.array_contains("days", day_of("kickoff_at")), F.lit(False))
     cases = {"with": F.col("played"), "without": ~F.col("played")}
-    return (
-        lookup(counted, last, _MEMBER, "left")
+    totals = materialize(
+        with_matches(lookup(members, days, PLAYER, "left"))
+        .withColumn("played", played)
         .groupBy(_MEMBER)
         .agg(
             *(F.count_if(holds).alias(f"matches_{case}") for case, holds in cases.items()),
@@ -58,9 +62,29 @@ def absence_impact(
                 for case, holds in cases.items()
                 for figure in ("xg", "xga")
             ),
-            F.count_if(since).alias("missed_in_a_row"),
+            F.max(F.when(F.col("played"), F.col("match_seq"))).alias("last_played"),
+            F.max("match_seq").alias("last_match"),
         )
     )
+    absent = totals.where(F.col("last_match") > F.col("last_played"))
+    missed = (
+        with_matches(lookup(members, absent.select(*_MEMBER, "last_played"), _MEMBER))
+        .where(F.col("match_seq") > F.col("last_played"))
+        .groupBy(_MEMBER)
+        .agg(F.count("*").alias("missed_in_a_row"))
+    )
+    all_or_none = F.when(F.isnull("last_played"), F.col("matches_without")).otherwise(0)
+    return (
+        totals.join(missed, _MEMBER, "left")
+        .withColumn("missed_in_a_row", F.coalesce("missed_in_a_row", all_or_none))
+        .drop("last_played", "last_match")
+    )
+
+
+def _days_played(logs: DataFrame) -> DataFrame:
+    """Each player's ``days`` in each league, as a list that the calendar bounds."""
+    days = distinct_by_group(logs.select(*PLAYER, day_of("match_date").alias("day")), PLAYER)
+    return days.groupBy(PLAYER).agg(F.collect_list("day").alias("days"))
 
 
 def _covers(moment: Column) -> Column:
