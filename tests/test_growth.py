@@ -16,7 +16,7 @@ from tests.support.tables import frame, write_table
 from touchline.analysis import absences
 from touchline.form import jobs as form
 from touchline.form.season import Season
-from touchline.models import goals
+from touchline.models import adjusted, goals
 from touchline.operators import joins, neighbours
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
@@ -93,6 +93,12 @@ def test_goal_model_steps_broadcast_no_teams(spark, awkward_dir, tiny_tasks, wri
     assert set(re.findall(r"(\w+)Join \[league#\d+, (?:team|opponent)#", steps)) == {"SortMerge"}
 
 
+def test_adjustments_broadcast_no_teams(spark, awkward_dir, tiny_tasks, writes):
+    adjusted.adjusted_ratings(Season(spark, awkward_dir).played_matches(), 2)
+    steps = "".join(write.plan for write in writes)
+    assert set(re.findall(r"(\w+)Join \[league#\d+, (?:team|opponent)#", steps)) == {"SortMerge"}
+
+
 def test_points_that_differ_along_one_axis_visit_few_cells():
     draw = np.random.default_rng(0)
     points = draw.random((8192, 5)) * [1e-11, 1e-11, 1e-11, 1e-11, 1.0]

@@ -69,7 +69,8 @@ def _across_cluster(rows: DataFrame, adjustments: int) -> DataFrame:
         *TEAM, *((F.col(name) / F.col("mean") + 1).alias(name) for name in ("made", "conceded"))
     )
     # A team's totals travel with its pairings, which saves a join in every step.
-    stored = materialize(lookup(sides.select(*TEAM, "opponent", "meetings"), totals, TEAM))
+    met = sides.select(*TEAM, "opponent", "meetings")
+    stored = materialize(lookup(met, totals.hint("merge"), TEAM))
 
     states = Generations()
     with partitioned(stored, "league", "opponent") as links:
@@ -78,15 +79,16 @@ def _across_cluster(rows: DataFrame, adjustments: int) -> DataFrame:
             attack = states.advance(_against(links, defence, "made"))
             defence = _against(links, attack, "conceded")
     return attack.withColumnRenamed("rating", "attack").join(
-        defence.select(*TEAM, F.col("rating").alias("defence")), TEAM
+        defence.select(*TEAM, F.col("rating").alias("defence")).hint("merge"), TEAM
     )
 
 
 def _against(links: DataFrame, opposing: DataFrame, total: str) -> DataFrame:
     opponents = opposing.select("league", F.col("team").alias("opponent"), "rating")
     faced = F.sum(F.col("meetings") * F.col("rating"))
+    # A broadcast would take every team's rating through the driver in every step.
     return (
-        links.join(opponents, ["league", "opponent"])
+        links.join(opponents.hint("merge"), ["league", "opponent"])
         .groupBy(TEAM)
         .agg(F.sum("meetings").alias("matches"), (F.max(total) / (faced + 1)).alias("rating"))
     )
