@@ -15,6 +15,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import frame, write_table
 from touchline.analysis import absences
 from touchline.form import jobs as form
+from touchline.form import steps as form_steps
 from touchline.form.season import Season
 from touchline.models import adjusted, goals
 from touchline.operators import joins, neighbours
@@ -70,6 +71,7 @@ def logs_dir(tmp_path_factory) -> str:
     "job",
     [
         form.rolling_player_form,
+        form_steps.recent_player_matches,
     ],
 )
 def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):

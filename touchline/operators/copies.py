@@ -101,8 +101,13 @@ def top_n_distinct(
 
     If the rows were picked by a join, pass the ``whole`` they come from, which is cheaper to probe.
     """
-    if has_oversized_group(rows if whole is None else whole, identity):
-        return top_n(rows.distinct(), keys, order, n, place)
+    whole = rows if whole is None else whole
+    count, oversized = estimate_size(whole, keys)
+    if oversized and has_oversized_group(whole, identity):
+        return top_n(spread(rows.distinct(), identity, count), keys, order, n, place)
+    # Unless the rows are spread first, Spark applies the limit by sorting all that a task has read.
+    # A large group is dealt to all tasks, each of which passes on only its first rows.
+    rows = spread(rows, identity if oversized else keys, count)
     column, window = place or "_place", Window.partitionBy(*keys).orderBy(*order)
     first_copy = F.row_number().over(window) == F.rank().over(window)
     ranked = rows.withColumns({column: F.dense_rank().over(window), "_first_copy": first_copy})
