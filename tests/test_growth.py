@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, write_table
 from touchline.analysis import absences
+from touchline.analysis import jobs as analysis
 from touchline.form import jobs as form
 from touchline.form import steps as form_steps
 from touchline.form.season import Season
@@ -71,6 +72,7 @@ def logs_dir(tmp_path_factory) -> str:
     "job",
     [
         form.rolling_player_form,
+        analysis.form_picks_backtest,
         form_steps.recent_player_matches,
     ],
 )

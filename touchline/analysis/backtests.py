@@ -11,6 +11,7 @@ from touchline.form.rolling import over_team_history
 from touchline.functions.dates import Weeks, day_of, week_start
 from touchline.functions.football import expected_total
 from touchline.functions.ordering import highest_first
+from touchline.operators.copies import estimate_size, spread
 from touchline.operators.ordered import distinct_in_order
 from touchline.operators.top import top_n
 from touchline.reports.leaders import FORM_LEADERS
@@ -77,6 +78,7 @@ def form_leader_returns(logs: DataFrame, weeks: Weeks, leaders: int = FORM_LEADE
         output.alias("output"),
         returns.alias("returns"),
     )
+    count = estimate_size(entries, PLAYER).rows
     entries, by_date = distinct_in_order(entries, PLAYER, date_order())
     # An entry speaks for the Mondays on which it is the player's latest and is still recent.
     mondays = weeks.each(
@@ -92,10 +94,13 @@ def form_leader_returns(logs: DataFrame, weeks: Weeks, leaders: int = FORM_LEADE
         .groupBy(*PLAYER, week_start("day").alias("week_start"))
         .agg(F.sum("returns").alias("returns"))
     )
-    scored = materialize(candidates.join(delivered, [*PLAYER, "week_start"], "left").fillna(0))
+    player_week = [*PLAYER, "week_start"]
+    candidates, delivered = (spread(side, player_week, count) for side in (candidates, delivered))
+    scored = materialize(candidates.join(delivered, player_week, "left").fillna(0))
 
     week = ["league", "week_start"]
-    picks = top_n(scored, week, [highest_first("form"), "player_id"], leaders)
+    best_first = [highest_first("form"), "player_id"]
+    picks = top_n(spread(scored, player_week, count), week, best_first, leaders)
     everyone = scored.groupBy(week).agg(
         F.count("*").alias("candidates"), F.sum("returns").alias("all_returns")
     )
