@@ -19,6 +19,7 @@ from touchline.form import jobs as form
 from touchline.form import steps as form_steps
 from touchline.form.season import Season
 from touchline.models import adjusted, goals
+from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
@@ -71,6 +72,7 @@ def logs_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "job",
     [
+        models.playing_time_model,
         form.rolling_player_form,
         analysis.form_picks_backtest,
         form_steps.recent_player_matches,
