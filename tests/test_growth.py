@@ -73,6 +73,7 @@ def logs_dir(tmp_path_factory) -> str:
     "job",
     [
         models.playing_time_model,
+        models.player_output_forecast,
         form.rolling_player_form,
         analysis.form_picks_backtest,
         form_steps.recent_player_matches,
