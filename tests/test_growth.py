@@ -21,6 +21,7 @@ from touchline.form.season import Season
 from touchline.models import adjusted, goals
 from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
+from touchline.operators.copies import top_n_distinct
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
 
@@ -76,6 +77,7 @@ def logs_dir(tmp_path_factory) -> str:
         models.player_output_forecast,
         form.rolling_player_form,
         analysis.form_picks_backtest,
+        form_steps.match_opponent,
         form_steps.recent_player_matches,
     ],
 )
@@ -92,6 +94,14 @@ def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_ta
     assert max(stage.numTasks for stage in stages if stage) >= 20
 
 
+def test_the_head_of_a_huge_group_is_found_in_shares(spark, short_tasks):
+    rows = spark.range(3000).select(F.lit("hot").alias("key"), (F.col("id") % 1500).alias("seq"))
+    head = top_n_distinct(rows, ["key", "seq"], ["key"], ["seq"], 3, "place")
+    assert sorted(head.collect()) == [("hot", 0, 1), ("hot", 1, 2), ("hot", 2, 3)]
+    plan = head._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\([^)]*seq#", plan)
+
+
 def test_goal_model_steps_broadcast_no_teams(spark, awkward_dir, tiny_tasks, writes, monkeypatch):
     monkeypatch.setattr(goals, "MAX_STEPS", 2)
     with pytest.raises(RuntimeError, match="largest leagues"):
