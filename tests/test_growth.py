@@ -78,6 +78,7 @@ def logs_dir(tmp_path_factory) -> str:
         form.rolling_player_form,
         analysis.form_picks_backtest,
         form_steps.match_opponent,
+        form.player_form,
         form_steps.recent_player_matches,
     ],
 )
