@@ -22,6 +22,7 @@ from touchline.models import adjusted, goals
 from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
 from touchline.operators.copies import top_n_distinct
+from touchline.reports import steps as report_steps
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
 
@@ -80,6 +81,7 @@ def logs_dir(tmp_path_factory) -> str:
         form_steps.match_opponent,
         form.player_form,
         form_steps.recent_player_matches,
+        report_steps.players_by_form,
     ],
 )
 def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):
