@@ -22,9 +22,11 @@ from touchline.models import adjusted, goals
 from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
 from touchline.operators.copies import top_n_distinct
+from touchline.plans import jobs as plans
 from touchline.reports import steps as report_steps
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
+from touchline.sources.warehouse import Warehouse
 
 
 class Write(NamedTuple):
@@ -71,6 +73,13 @@ def logs_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+def reports_of_stored_form(spark, data_dir):
+    stored = Warehouse(spark)
+    plans.run_transformation(spark, data_dir, stored.root)
+    stored.table("player").replace(tables.SEASON_PLAYERS.read(spark, data_dir))
+    return plans.run_reports(spark, stored.root)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -82,6 +91,7 @@ def logs_dir(tmp_path_factory) -> str:
         form.player_form,
         form_steps.recent_player_matches,
         report_steps.players_by_form,
+        reports_of_stored_form,
     ],
 )
 def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):
