@@ -92,6 +92,7 @@ def reports_of_stored_form(spark, data_dir):
         form_steps.recent_player_matches,
         report_steps.players_by_form,
         reports_of_stored_form,
+        plans.run_transformation,
     ],
 )
 def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):
