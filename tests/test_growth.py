@@ -23,6 +23,7 @@ from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
 from touchline.operators.copies import top_n_distinct
 from touchline.plans import jobs as plans
+from touchline.reports import jobs as reports
 from touchline.reports import steps as report_steps
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
@@ -93,6 +94,7 @@ def reports_of_stored_form(spark, data_dir):
         report_steps.players_by_form,
         reports_of_stored_form,
         plans.run_transformation,
+        reports.form_leaders,
     ],
 )
 def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):
