@@ -95,6 +95,7 @@ def reports_of_stored_form(spark, data_dir):
         reports_of_stored_form,
         plans.run_transformation,
         reports.form_leaders,
+        form_steps.player_totals,
     ],
 )
 def test_logs_are_sorted_in_as_many_tasks_as_they_need(spark, logs_dir, short_tasks, job):
