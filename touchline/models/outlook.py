@@ -5,6 +5,9 @@ same results without ever meeting in a task, and a league of any size is simulat
 time. Only each playout's best and worst of those few are then compared across the league.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,22 +76,18 @@ def _sides(odds: DataFrame) -> DataFrame:
 
 def _finishes(teams: DataFrame, sides: DataFrame, playouts: int) -> DataFrame:
     """Per league and playout, the standings that finish ``first`` and ``last``."""
-
-    @F.arrow_udf("binary")
-    def gains(schedules: pa.Array) -> pa.Array:
-        packed = [_gains(matches.as_py(), playouts).tobytes() for matches in schedules]
-        return pa.array(packed, pa.binary())
-
     share = F.pmod("seed", F.floor(F.col("matches_left") / MATCHES_PER_ROW) + 1)
     match = F.when(F.isnotnull("seed"), F.struct("seed", "at_home", "home_below", "away_from"))
-    played_out = (
+    schedules = (
         teams.drop("gain")
         .join(sides, TEAM, "left")
         .groupBy(*_PLACED, "points", share.alias("share"))
         .agg(F.collect_list(match).alias("matches"))
-        .select(*_PLACED, "points", gains("matches").alias("gains"))
+        .select(*_PLACED, "points", "matches")
         .withColumn("few", F.floor(F.col("place") / TEAMS_PER_TASK))
     )
+    schema = schedules.drop("matches").withColumn("gains", F.lit(None).cast("binary")).schema
+    played_out = schedules.mapInArrow(partial(_play_out, playouts=playouts), schema)
     return (
         played_out.repartition(parallelism(teams.sparkSession), "league", "few")
         .groupBy("league", "few")
@@ -98,6 +97,15 @@ def _finishes(teams: DataFrame, sides: DataFrame, playouts: int) -> DataFrame:
     )
 
 
+def _play_out(batches: Iterator[pa.RecordBatch], playouts: int) -> Iterator[pa.RecordBatch]:
+    """Put ``gains`` in place of ``matches``, a few rows at a time, as they take far more room."""
+    for batch in batches:
+        for start in range(0, len(batch), TEAMS_PER_TASK):
+            few = batch.slice(start, TEAMS_PER_TASK)
+            packed = [_gains(matches, playouts).tobytes() for matches in few["matches"].to_pylist()]
+            yield few.drop_columns("matches").append_column("gains", pa.array(packed, pa.binary()))
+
+
 def _gains(matches: list[dict], playouts: int) -> np.ndarray:
     points = np.zeros(playouts, np.int16)
     for match in matches:
