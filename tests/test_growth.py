@@ -133,6 +133,11 @@ def test_adjustments_broadcast_no_teams(spark, awkward_dir, tiny_tasks, writes):
     assert set(re.findall(r"(\w+)Join \[league#\d+, (?:team|opponent)#", steps)) == {"SortMerge"}
 
 
+def test_the_replay_reads_the_teams_in_logs_only_once(spark, awkward_dir, writes):
+    analysis.fixture_picks_backtest(spark, awkward_dir)
+    assert sum("h_team#" in write.plan for write in writes) == 1
+
+
 def test_points_that_differ_along_one_axis_visit_few_cells():
     draw = np.random.default_rng(0)
     points = draw.random((8192, 5)) * [1e-11, 1e-11, 1e-11, 1e-11, 1.0]

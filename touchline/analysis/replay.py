@@ -23,7 +23,8 @@ from touchline.functions.dates import Weeks, day_of, days_since, week_start
 from touchline.functions.football import expected_total
 from touchline.functions.ordering import comparable
 from touchline.functions.text import kickoff_time
-from touchline.operators.joins import lookup
+from touchline.operators.copies import distinct_by_group
+from touchline.operators.joins import lookup, prefilter
 from touchline.operators.ordered import GroupOrder, distinct_in_order
 from touchline.reports import picks
 from touchline.reports.teams import BEST_SQUAD_TEAMS, easiest_schedules, weakest_defences_ahead
@@ -51,17 +52,22 @@ def replay_pick_reports(season: Season, season_start: date) -> Screened:
     weeks = Weeks.completed(season_start, season.as_of.date())
     reach = teams.WEIGHTED_FORM_MATCHES
     history = materialize(dated_history(season.history(), season.fixtures(), reach))
-    entries = _entries(season.logs_since(season_start), "league", "h_team", "a_team").distinct()
-    weekly, active, (plain, by_venue) = concurrently(
+    logs = season.logs_since(season_start)
+
+    def by_player() -> tuple[DataFrame, DataFrame]:
+        entries = distinct_by_group(_entries(logs, "league"), PLAYER)
+        weekly = materialize(_with_standing(_weekly_totals(entries, PLAYER), PLAYER))
+        return weekly, materialize(_active_by_week(weekly, logs, season, weeks))
+
+    (weekly, active), (plain, by_venue) = concurrently(
         season.spark,
-        lambda: materialize(_weekly_totals(entries, PLAYER)),
-        lambda: materialize(_active_by_week(entries, season, weeks)),
+        by_player,
         lambda: _schedules_by_week(history, season.fixtures(), weeks),
     )
 
     named, team = F.isnotnull("player_name"), F.col("team_title").alias("team")
     season_teams = SEASON_PLAYERS.distinct(season.season_players().where(named), team)
-    shortlisted = _standing(weekly, PLAYER, players.on_season_shortlist(), weeks)
+    shortlisted = _mondays(weekly.where("on_season_shortlist"), PLAYER, weeks)
     in_form = _folded(lookup(shortlisted, season_teams, PLAYER))
 
     reports = {
@@ -79,13 +85,16 @@ def replay_pick_reports(season: Season, season_start: date) -> Screened:
         for name, (candidates, selected) in reports.items()
     )
     undated = TEAM_PAST_MATCHES.narrow(history.where(F.isnull("day")), "known")
-    return Screened(_delivered(reduce(DataFrame.union, picked).distinct(), weekly), undated)
+    return Screened(_delivered(materialize(reduce(DataFrame.union, picked)), weekly), undated)
 
 
 def _delivered(picked: DataFrame, weekly: DataFrame) -> DataFrame:
     returns = sum_or_zero("goals") + sum_or_zero("assists")
+    theirs = prefilter(weekly, picked.select(PLAYER).distinct())
     return (
-        picked.join(weekly, _PLAYER_WEEK, "left")
+        picked.repartition(*_PLAYER_WEEK)
+        .distinct()
+        .join(theirs, _PLAYER_WEEK, "left")
         .groupBy("league", "week_start", "report")
         .agg(
             F.count("*").alias("picks"),
@@ -108,32 +117,48 @@ def _weekly_totals(entries: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _standing(weekly: DataFrame, keys: list[str], shortlisted: Column, weeks: Weeks) -> DataFrame:
-    """One row for each Monday on which the totals of the weeks before it made the shortlist."""
+def _with_standing(weekly: DataFrame, keys: list[str]) -> DataFrame:
+    """What each week delivered, and which shortlists the totals up to its end made."""
     # With one row per week, a partition is bounded by the calendar.
     so_far = Window.partitionBy(keys).orderBy("week_start")
     totals = weekly.select(
-        *keys,
-        "week_start",
+        F.struct(*keys, "week_start", "games", *DELIVERED).alias("week"),
         F.lead("week_start").over(so_far).alias("next_week"),
         *(F.sum(name).over(so_far).alias(name) for name in ("games", "xg", "xa")),
     ).withColumn("xtotal", comparable(expected_total()))
+    return totals.select(
+        "week.*",
+        "next_week",
+        players.on_season_shortlist().alias("on_season_shortlist"),
+        players.on_roster_shortlist().alias("on_roster_shortlist"),
+    )
+
+
+def _mondays(standing: DataFrame, keys: list[str], weeks: Weeks) -> DataFrame:
+    """One row for each Monday on which one of these standings was the latest."""
     mondays = weeks.each(after="week_start", through="next_week")
-    return totals.where(shortlisted).select(*keys, mondays.alias("week_start"))
+    return standing.select(*keys, mondays.alias("week_start"))
 
 
-def _active_by_week(entries: DataFrame, season: Season, weeks: Weeks) -> DataFrame:
+def _active_by_week(weekly: DataFrame, logs: DataFrame, season: Season, weeks: Weeks) -> DataFrame:
     """Each Monday's candidates for the squad report, with their recent ``xtotal``.
 
     A player on several of a league's rosters has, at each team, the matches that name it.
+    The others have their ``weekly`` standings in the league.
     """
     rosters = TEAM_ROSTERS.distinct(season.rosters(), "player_name")
     counts = rosters.groupBy(PLAYER).agg(F.count("*").alias("rosters"))
-    members = lookup(rosters.where(F.isnotnull("player_name")), counts, PLAYER)
-    for_the_team = (F.col("rosters") == 1) | F.col("team").isin(F.col("h_team"), F.col("a_team"))
+    named = rosters.where(F.isnotnull("player_name")).drop("player_name")
+    members = materialize(lookup(named, counts, PLAYER))
+    stayed, moved = members.where("rosters = 1"), members.where("rosters > 1")
+
     member = list(TEAM_ROSTERS.key)
-    weekly = _weekly_totals(lookup(entries, members, PLAYER).where(for_the_team), member)
-    shortlisted = _standing(weekly, member, players.on_roster_shortlist(), weeks)
+    entries = prefilter(_entries(logs, "league", "h_team", "a_team"), moved.select(PLAYER))
+    for_the_team = F.col("team").isin(F.col("h_team"), F.col("a_team"))
+    by_team = _weekly_totals(lookup(entries.distinct(), moved, PLAYER).where(for_the_team), member)
+    standings = (lookup(weekly, stayed, PLAYER), _with_standing(by_team, member))
+    listed = (_mondays(each.where("on_roster_shortlist"), member, weeks) for each in standings)
+    shortlisted = materialize(reduce(DataFrame.union, listed))
 
     reach = players.ROSTER_FORM_MATCHES
 
@@ -143,7 +168,7 @@ def _active_by_week(entries: DataFrame, season: Season, weeks: Weeks) -> DataFra
             "next_day": F.lead("day").over(window),
         }
 
-    careers = _entries(season.logs())
+    careers = prefilter(_entries(season.logs()), shortlisted.select("player_id").distinct())
     careers, by_date = distinct_in_order(careers, ["player_id"], players.date_order())
     form = (
         by_date.with_neighbours(careers, reach, recent)

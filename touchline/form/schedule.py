@@ -91,32 +91,27 @@ def next_upcoming_fixtures(
 
 def with_venue_ratings(fixtures: DataFrame, form: DataFrame) -> DataFrame:
     """Rate both sides of each fixture by their averages at their own venue in it."""
-    by_venue = F.struct(
-        *(
-            F.struct(
-                F.col(f"avg_{venue}_def").alias("defence"),
-                F.col(f"avg_{venue}_att").alias("attack"),
-            ).alias(venue)
-            for venue in ("home", "away")
-        )
-    )
-    averages = form.select(*TEAM, by_venue)
-    rated = fixtures
-    for side in ("opponent", "team"):
-        named = averages.toDF("league", side, f"{side}_form")
-        rated = lookup(rated, named, ["league", side], "left")
-
-    at_home, team, opponent = F.col("venue") == "Home", F.col("team_form"), F.col("opponent_form")
-    ours = F.when(at_home, team["home"]).otherwise(team["away"])
-    theirs = F.when(at_home, opponent["away"]).otherwise(opponent["home"])
+    at_home, rated = F.col("venue") == "Home", fixtures
+    for side, venues in (("opponent", ("away", "home")), ("team", ("home", "away"))):
+        averages = {kind: [f"avg_{venue}_{kind}" for venue in venues] for kind in ("def", "att")}
+        figures = [*averages["def"], *averages["att"]]
+        known = F.lit(True).alias(f"{side}_known")
+        named = form.select("league", F.col("team").alias(side), known, *figures)
+        # Choosing at once keeps the other venue's figures out of the next shuffle.
+        chosen = {
+            f"{side}_{kind}": F.when(at_home, F.col(first)).otherwise(F.col(second))
+            for kind, (first, second) in averages.items()
+        }
+        rated = lookup(rated, named, ["league", side], "left").withColumns(chosen).drop(*figures)
+
     return rated.select(
         *fixtures.columns,
-        team.isNotNull().alias("team_known"),
-        opponent.isNotNull().alias("opponent_known"),
-        theirs["defence"].alias("defence_of_team_against"),
-        theirs["attack"].alias("attack_of_team_against"),
-        ours["defence"].alias("defending_rating"),
-        ours["attack"].alias("attacking_rating"),
+        F.isnotnull("team_known").alias("team_known"),
+        F.isnotnull("opponent_known").alias("opponent_known"),
+        F.col("opponent_def").alias("defence_of_team_against"),
+        F.col("opponent_att").alias("attack_of_team_against"),
+        F.col("team_def").alias("defending_rating"),
+        F.col("team_att").alias("attacking_rating"),
     )
 
 
