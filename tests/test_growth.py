@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
@@ -21,12 +21,13 @@ from touchline.form.season import Season
 from touchline.models import adjusted, goals
 from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
-from touchline.operators.copies import top_n_distinct
+from touchline.operators.copies import distinct_by_group, top_n_distinct
 from touchline.plans import jobs as plans
 from touchline.reports import jobs as reports
 from touchline.reports import steps as report_steps
 from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 
@@ -182,3 +183,26 @@ def test_keys_too_many_to_broadcast_still_thin_the_rows(spark, monkeypatch):
     rows = spark.range(10_000).select(F.col("id").cast("string"))
     kept = [int(row.id) for row in joins.prefilter(rows, rows.where("id < 1000")).collect()]
     assert sorted(kept)[:1000] == list(range(1000)) and len(kept) < 2000
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def unsized_shuffles(plan: str) -> list[str]:
+    """The keys of the shuffles whose number of tasks stays the same however many rows there are."""
+    found = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE_REQUIREMENTS", plan)
+    return [re.sub(r"#\d+L?", "", keys) for keys in found]
+
+
+@pytest.fixture
+def lopsided(spark) -> DataFrame:
+    """One group of 1,000 rows, and 100 of ten rows each."""
+    key = F.when(F.col("id") < 1000, 0).otherwise(F.floor(F.col("id") / 10))
+    return materialize(spark.range(2000).select(key.alias("key"), F.col("id").alias("seq")))
+
+
+def test_copies_beside_a_huge_group_are_dropped_in_sized_tasks(lopsided, short_tasks):
+    distinct = distinct_by_group(lopsided.union(lopsided), ["key"])
+    assert unsized_shuffles(plan_of(distinct)) == []
+    assert sorted(distinct.collect()) == sorted(lopsided.collect())

@@ -82,10 +82,20 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(max(tasks, parallelism(rows.sparkSession)), *keys)
 
 
+def spread_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """``spread`` rows for a ``distinct``, unless the copies of just one would overfill a task."""
+    count, oversized = estimate_size(rows, identity)
+    return rows if oversized else spread(rows, identity, count)
+
+
 def distinct_by_group(rows: DataFrame, keys: Sequence[str], size: Size | None = None) -> DataFrame:
     """The distinct rows, if possible left partitioned for an aggregate or a join on ``keys``."""
     count, oversized = size or estimate_size(rows, keys)
-    return (rows if oversized else spread(rows.repartition(*keys), keys, count)).distinct()
+    if not oversized:
+        rows = spread(rows.repartition(*keys), keys, count)
+    elif count > task_rows(rows.sparkSession):
+        rows = spread_copies(rows, rows.columns)
+    return rows.distinct()
 
 
 def top_n_distinct(
