@@ -22,6 +22,7 @@ from touchline.models import adjusted, goals
 from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
 from touchline.operators.copies import distinct_by_group, top_n_distinct
+from touchline.operators.ordered import GroupOrder
 from touchline.plans import jobs as plans
 from touchline.reports import jobs as reports
 from touchline.reports import steps as report_steps
@@ -206,3 +207,15 @@ def test_copies_beside_a_huge_group_are_dropped_in_sized_tasks(lopsided, short_t
     distinct = distinct_by_group(lopsided.union(lopsided), ["key"])
     assert unsized_shuffles(plan_of(distinct)) == []
     assert sorted(distinct.collect()) == sorted(lopsided.collect())
+
+
+def test_slices_are_sorted_in_sized_tasks(lopsided, short_tasks, writes):
+    order = GroupOrder(lopsided, ["key"], ["seq"])
+    numbered = order.numbered(lopsided, "place")
+    traced = order.with_neighbours(numbered, 1, lambda w: {"before": F.lag("place", 1, 0).over(w)})
+    places = [n + 1 if n < 1000 else n % 10 + 1 for n in range(2000)]
+    found = sorted(traced.select("seq", "place", "before").collect())
+    assert found == [(n, place, place - 1) for n, place in enumerate(places)]
+    sorted_after = re.findall(r"Sort \[key#\w+ [^,]*, _slice#[^,]*, seq#.*\n(.*)", writes[-1].plan)
+    assert sum("REPARTITION_BY_NUM" in step for step in sorted_after) >= 1
+    assert unsized_shuffles("\n".join(sorted_after)) == []

@@ -18,6 +18,7 @@ from touchline.operators.copies import (
     distinct_by_group,
     estimate_size,
     is_small_table,
+    spread,
 )
 from touchline.session import group_rows
 from touchline.sources.scratch import materialize
@@ -47,7 +48,7 @@ class GroupOrder:
         self._whole = Window.partitionBy(*keys).orderBy(*order)
         self._within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
         fits = known_to_fit or is_small_table(rows)
-        self._cuts, self._most_cuts = (None, 0) if fits else self._find_cuts(rows)
+        self._cuts, self._most_cuts, self._count = (None, 0, 0) if fits else self._find_cuts(rows)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -93,7 +94,8 @@ class GroupOrder:
         )
         carry = F.col("_carried")
         return (
-            sliced.withColumns(sums(self._within_slice))
+            self._by_slice(sliced)
+            .withColumns(sums(self._within_slice))
             .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
             .withColumns({n: F.col(n) + F.coalesce(carry[n], F.lit(0)) for n in running})
             .withColumns({n: F.coalesce(carry[n], F.col(n)) for n in overall})
@@ -118,11 +120,15 @@ class GroupOrder:
             "_seen_from_seam": near_a_cut(2 * reach),
             "_in_slice": F.struct(*(value.alias(name) for name, value in in_slice.items())),
         }
-        marked = materialize(self._sliced(rows).withColumns(marks).drop(_SLICE, _IS_CUT))
+        sliced = self._by_slice(self._sliced(rows))
+        marked = materialize(sliced.withColumns(marks).drop(_SLICE, _IS_CUT))
         inner = marked.withColumns({name: F.col("_in_slice")[name] for name in in_slice})
         seams = marked.where("_seen_from_seam").withColumns(columns(self._whole)).where("_on_seam")
         return inner.where(~F.col("_on_seam")).unionByName(seams).drop(*marks)
 
+    def _by_slice(self, sliced: DataFrame) -> DataFrame:
+        return spread(sliced, [*self._keys, _SLICE], self._count)
+
     def _position(self) -> Column:
         return F.struct(*(term.alias(f"term{index}") for index, term in enumerate(self._order)))
 
@@ -131,15 +137,17 @@ class GroupOrder:
         draw = F.xxhash64(*self._keys, self._order[-1]) / 2.0**64 + 0.5
         return rows.where(draw <= share)
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cut positions of each oversized group, and a bound on their number."""
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int, int]:
+        """Each oversized group's sorted cuts, a bound on their number, and about how many rows."""
         slice_rows = group_rows(rows.sparkSession)
         stride = min(PROBES_PER_TASK, slice_rows)
         share = stride / slice_rows
         sizes = self._probes(rows, share).groupBy(*self._keys).count()
-        oversized_probes = sizes.where(F.col("count") > stride).agg(F.sum("count")).first()[0]
+        oversized = F.when(F.col("count") > stride, F.col("count"))
+        probes, oversized_probes = sizes.agg(F.sum("count"), F.sum(oversized)).first()
+        count = (probes or 0) * slice_rows // stride
         if not oversized_probes:
-            return None, 0
+            return None, 0, count
 
         wanted_cuts = oversized_probes // stride
         most_cuts = min(wanted_cuts, MAX_CUTS)
@@ -154,7 +162,7 @@ class GroupOrder:
             .groupBy("_group")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
-        return materialize(cuts), most_cuts
+        return materialize(cuts), most_cuts, count
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice by binary search; a group that isn't cut is all slice 0."""
