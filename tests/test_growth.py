@@ -219,3 +219,10 @@ def test_slices_are_sorted_in_sized_tasks(lopsided, short_tasks, writes):
     sorted_after = re.findall(r"Sort \[key#\w+ [^,]*, _slice#[^,]*, seq#.*\n(.*)", writes[-1].plan)
     assert sum("REPARTITION_BY_NUM" in step for step in sorted_after) >= 1
     assert unsized_shuffles("\n".join(sorted_after)) == []
+
+
+def test_heads_beside_a_huge_group_are_found_in_sized_tasks(lopsided, short_tasks):
+    heads = top_n_distinct(lopsided.union(lopsided), ["key", "seq"], ["key"], ["seq"], 3, "place")
+    assert unsized_shuffles(plan_of(heads)) == []
+    expected = [(key, 10 * key + n, n + 1) for key in (0, *range(100, 200)) for n in range(3)]
+    assert sorted(heads.collect()) == expected

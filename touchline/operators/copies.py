@@ -70,7 +70,7 @@ def _stored_bytes(rows: DataFrame) -> int | None:
     return int(str(scans.head().computeStats().sizeInBytes())) if scans.size() == 1 else None
 
 
-def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Deal about ``count`` rows by their keys to as many tasks as they need, if that is several.
 
     Spark would use no more tasks than its setting says, and merge those by their compressed bytes,
@@ -112,13 +112,35 @@ def top_n_distinct(
     If the rows were picked by a join, pass the ``whole`` they come from, which is cheaper to probe.
     """
     whole = rows if whole is None else whole
-    count, oversized = estimate_size(whole, keys)
-    if oversized and has_oversized_group(whole, identity):
-        return top_n(spread(rows.distinct(), identity, count), keys, order, n, place)
-    # Unless the rows are spread first, Spark applies the limit by sorting all that a task has read.
-    # A large group is dealt to all tasks, each of which passes on only its first rows.
-    rows = spread(rows, identity if oversized else keys, count)
+    size = estimate_size(whole, keys)
+    if size.oversized and has_oversized_group(whole, identity):
+        rows = _contenders(rows.distinct(), identity, keys, order, n, size)
+        return top_n(rows, keys, order, n, place)
+    rows = _contenders(rows, identity, keys, order, n, size)
     column, window = place or "_place", Window.partitionBy(*keys).orderBy(*order)
     first_copy = F.row_number().over(window) == F.rank().over(window)
     ranked = rows.withColumns({column: F.dense_rank().over(window), "_first_copy": first_copy})
     return ranked.where((F.col(column) <= n) & F.col("_first_copy")).drop("_place", "_first_copy")
+
+
+def _contenders(
+    rows: DataFrame,
+    identity: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    n: int,
+    size: Size,
+) -> DataFrame:
+    """At least each group's first ``n`` rows and their copies, ``spread`` by group.
+
+    Unless the rows are spread first, Spark applies a limit by sorting all that a task has read.
+    If a group is oversized, groups are dealt into shares, which pass on only their first rows.
+    """
+    count, oversized = size
+    if oversized and count > task_rows(rows.sparkSession):
+        shares = math.ceil(count / group_rows(rows.sparkSession))
+        share = [*keys, F.pmod(F.xxhash64(*identity), F.lit(shares))]
+        place = F.dense_rank().over(Window.partitionBy(*share).orderBy(*order))
+        ranked = spread(rows, share, count).withColumn("_place", place)
+        rows = ranked.where(F.col("_place") <= n).drop("_place")
+    return spread(rows, keys, count)
