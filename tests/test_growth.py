@@ -226,3 +226,9 @@ def test_heads_beside_a_huge_group_are_found_in_sized_tasks(lopsided, short_task
     assert unsized_shuffles(plan_of(heads)) == []
     expected = [(key, 10 * key + n, n + 1) for key in (0, *range(100, 200)) for n in range(3)]
     assert sorted(heads.collect()) == expected
+
+
+def test_every_step_of_player_form_runs_in_sized_tasks(spark, logs_dir, short_tasks, writes):
+    stored = form.player_form(spark, logs_dir)
+    assert unsized_shuffles(writes[-1].plan) == []
+    assert_rows(stored, "player_id xtotal", *((f"{n}", 18.0) for n in range(200)))

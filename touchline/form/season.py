@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.defaults import TABLES_AS_OF
 from touchline.form import matches, players, schedule, teams
+from touchline.operators.copies import spread_copies
 from touchline.sources import tables
 from touchline.sources.screened import Screened
 
@@ -88,7 +89,7 @@ class Season:
         return schedule.screen_schedules(totals).rows
 
     def season_shortlist(self) -> DataFrame:
-        return players.season_shortlist(self.season_players())
+        return players.season_shortlist(spread_copies(self.season_players(), tables.PLAYER))
 
     def roster_totals(self) -> Screened:
         """Ingested rosters are typed already, and have no malformed rows."""
