@@ -22,7 +22,7 @@ from touchline.models import adjusted, goals
 from touchline.models import jobs as models
 from touchline.operators import joins, neighbours
 from touchline.operators.copies import distinct_by_group, top_n_distinct
-from touchline.operators.ordered import GroupOrder
+from touchline.operators.ordered import GroupOrder, with_place
 from touchline.plans import jobs as plans
 from touchline.reports import jobs as reports
 from touchline.reports import steps as report_steps
@@ -232,3 +232,9 @@ def test_every_step_of_player_form_runs_in_sized_tasks(spark, logs_dir, short_ta
     stored = form.player_form(spark, logs_dir)
     assert unsized_shuffles(writes[-1].plan) == []
     assert_rows(stored, "player_id xtotal", *((f"{n}", 18.0) for n in range(200)))
+
+
+def test_small_groups_are_placed_in_sized_tasks(lopsided, short_tasks):
+    placed = with_place(lopsided.where("key > 0"), ["key"], ["seq"])
+    assert unsized_shuffles(plan_of(placed)) == []
+    assert sorted(placed.collect()) == [(n // 10, n, n % 10 + 1) for n in range(1000, 2000)]

@@ -53,7 +53,7 @@ class GroupOrder:
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
         if self._cuts is None:
-            return rows.withColumn(name, F.row_number().over(self._whole))
+            return self._by_group(rows).withColumn(name, F.row_number().over(self._whole))
         return self.with_sums(rows, {name: F.lit(1)}).withColumn(name, F.col(name).cast("int"))
 
     def with_sums(
@@ -74,7 +74,7 @@ class GroupOrder:
             }
 
         if self._cuts is None:
-            return rows.withColumns(sums(self._whole))
+            return self._by_group(rows).withColumns(sums(self._whole))
 
         sliced = materialize(self._sliced(rows))
         group = Window.partitionBy(*self._keys)
@@ -107,7 +107,7 @@ class GroupOrder:
     ) -> DataFrame:
         """Add ``columns(window)``, which may look up to ``reach`` rows back or ahead."""
         if self._cuts is None:
-            return rows.withColumns(columns(self._whole))
+            return self._by_group(rows).withColumns(columns(self._whole))
 
         def near_a_cut(distance: int) -> Column:
             behind = F.lag(_SLICE, distance).over(self._within_slice)
@@ -126,6 +126,9 @@ class GroupOrder:
         seams = marked.where("_seen_from_seam").withColumns(columns(self._whole)).where("_on_seam")
         return inner.where(~F.col("_on_seam")).unionByName(seams).drop(*marks)
 
+    def _by_group(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, self._keys, self._count)
+
     def _by_slice(self, sliced: DataFrame) -> DataFrame:
         return spread(sliced, [*self._keys, _SLICE], self._count)
 
