@@ -238,3 +238,10 @@ def test_small_groups_are_placed_in_sized_tasks(lopsided, short_tasks):
     placed = with_place(lopsided.where("key > 0"), ["key"], ["seq"])
     assert unsized_shuffles(plan_of(placed)) == []
     assert sorted(placed.collect()) == [(n // 10, n, n % 10 + 1) for n in range(1000, 2000)]
+
+
+@pytest.mark.parametrize("job", [reports.per_game_leaders, reports.attacking_leaders])
+def test_season_leaders_are_found_in_sized_tasks(spark, logs_dir, short_tasks, job):
+    best = job(spark, logs_dir, leaders=3)
+    assert unsized_shuffles(plan_of(best)) == []
+    assert_rows(best, "place player_id", (1, "0"), (2, "1"), (3, "10"))

@@ -123,6 +123,23 @@ def top_n_distinct(
     return ranked.where((F.col(column) <= n) & F.col("_first_copy")).drop("_place", "_first_copy")
 
 
+def top_n_spread(
+    rows: DataFrame,
+    identity: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    n: int,
+    place: str | None = None,
+    whole: DataFrame | None = None,
+) -> DataFrame:
+    """``top_n`` in as many tasks as the rows need. ``identity`` shares out an oversized group.
+
+    If the rows are costly, pass a ``whole`` with at least as many in each group, to be probed.
+    """
+    size = estimate_size(rows if whole is None else whole, keys)
+    return top_n(_contenders(rows, identity, keys, order, n, size), keys, order, n, place)
+
+
 def _contenders(
     rows: DataFrame,
     identity: Sequence[str],

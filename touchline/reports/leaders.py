@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.form.players import regular_players
 from touchline.functions.football import GOAL_WEIGHT, attacking_rating, expected_total, per_game
 from touchline.functions.ordering import highest_first
+from touchline.operators.copies import spread_copies, top_n_spread
 from touchline.operators.ordered import with_place
 from touchline.operators.top import top_n
 from touchline.sources.scratch import materialize
@@ -58,7 +59,7 @@ def per_game_rates(players: DataFrame) -> DataFrame:
     """Season totals with output per game (not per 90 minutes)."""
     shown = ("player_name", "games", "minutes_played", "goals", "assists", "xg", "xa")
     return SEASON_PLAYERS.distinct(
-        players,
+        spread_copies(players, PLAYER),
         *shown,
         expected_total().alias("xtotal"),
         per_game(expected_total()).alias("xtotal_per_game"),
@@ -67,21 +68,25 @@ def per_game_rates(players: DataFrame) -> DataFrame:
 
 
 def per_game_leaders(players: DataFrame, leaders: int = PER_GAME_LEADERS) -> DataFrame:
-    return _season_leaders(per_game_rates(regular_players(players)), "xtotal_per_game", leaders)
+    regulars = regular_players(players)
+    return _season_leaders(per_game_rates(regulars), "xtotal_per_game", leaders, regulars)
 
 
 def attacking_ratings(players: DataFrame, goal_weight: float = GOAL_WEIGHT) -> DataFrame:
     who = ("player_name", "positions", "team_title", "games", "minutes_played")
     rating = attacking_rating(goal_weight).alias("attacking_rating")
+    players = spread_copies(players, PLAYER)
     return SEASON_PLAYERS.distinct(players, *who, rating, "xg", "xa", "goals", "assists")
 
 
 def attacking_leaders(
     players: DataFrame, leaders: int = ATTACKING_LEADERS, goal_weight: float = GOAL_WEIGHT
 ) -> DataFrame:
-    return _season_leaders(attacking_ratings(players, goal_weight), "attacking_rating", leaders)
+    rated = attacking_ratings(players, goal_weight)
+    return _season_leaders(rated, "attacking_rating", leaders, players)
 
 
-def _season_leaders(scored: DataFrame, score: str, leaders: int) -> DataFrame:
-    best = top_n(scored, ["league"], [highest_first(score), "player_id"], leaders, "place")
+def _season_leaders(scored: DataFrame, score: str, leaders: int, players: DataFrame) -> DataFrame:
+    order = [highest_first(score), "player_id"]
+    best = top_n_spread(scored, PLAYER, ["league"], order, leaders, "place", players)
     return best.select(*PLAYER, "place", *scored.drop(*PLAYER).columns)
