@@ -16,6 +16,7 @@ from tests.support.tables import frame, write_table
 from touchline.analysis import absences
 from touchline.analysis import jobs as analysis
 from touchline.form import jobs as form
+from touchline.form import schedule
 from touchline.form import steps as form_steps
 from touchline.form.season import Season
 from touchline.models import adjusted, goals
@@ -245,3 +246,15 @@ def test_season_leaders_are_found_in_sized_tasks(spark, logs_dir, short_tasks, j
     best = job(spark, logs_dir, leaders=3)
     assert unsized_shuffles(plan_of(best)) == []
     assert_rows(best, "place player_id", (1, "0"), (2, "1"), (3, "10"))
+
+
+def test_schedules_are_summed_in_sized_tasks(spark, short_tasks):
+    listed = [(f"{n}", seq, f"{(n + seq + 1) % 100}") for n in range(100) for seq in range(8)]
+    names, at_home = "team fixture_seq away_team", {"is_result": False, "side": "h"}
+    fixtures = frame(spark, tables.TEAM_MATCH_DATA, names, *listed, **at_home)
+    rated = [("North", f"{n}", 2.0, 1.0) for n in range(100)]
+    ratings = spark.createDataFrame(rated, [*tables.TEAM, "defending_rating", "attacking_rating"])
+    totals = schedule.schedule_totals(fixtures, ratings)
+    assert "league, team" not in unsized_shuffles(plan_of(totals))
+    expected = ((f"{n}", 12.0) for n in range(100))
+    assert_rows(totals, "team overall_opponent_defending_rating", *expected)

@@ -12,7 +12,7 @@ from touchline.functions.aggregates import list_in_order, strict_sum
 from touchline.functions.dates import Moment, moment
 from touchline.functions.football import fixture_opponent
 from touchline.functions.text import kickoff_time
-from touchline.operators.copies import top_n_distinct
+from touchline.operators.copies import Size, estimate_size, spread, top_n_distinct
 from touchline.operators.joins import lookup
 from touchline.sources.screened import Screened
 from touchline.sources.tables import TEAM, TEAM_MATCH_DATA
@@ -34,9 +34,12 @@ def unplayed_fixtures(fixtures: DataFrame) -> DataFrame:
     return TEAM_MATCH_DATA.narrow(unplayed, "kickoff", "side", opponent)
 
 
-def next_fixtures(fixtures: DataFrame, ahead: int = FIXTURES_AHEAD) -> DataFrame:
-    unplayed = unplayed_fixtures(fixtures)
-    return top_n_distinct(unplayed, TEAM_MATCH_DATA.key, TEAM, kickoff_order(), ahead, "fixture_no")
+def next_fixtures(
+    fixtures: DataFrame, ahead: int = FIXTURES_AHEAD, size: Size | None = None
+) -> DataFrame:
+    """``size`` is that of the unplayed fixtures by team, if it is known already."""
+    unplayed, identity = unplayed_fixtures(fixtures), TEAM_MATCH_DATA.key
+    return top_n_distinct(unplayed, identity, TEAM, kickoff_order(), ahead, "fixture_no", size=size)
 
 
 def with_opponent_ratings(fixtures: DataFrame, form: DataFrame) -> DataFrame:
@@ -54,8 +57,10 @@ def with_opponent_ratings(fixtures: DataFrame, form: DataFrame) -> DataFrame:
 
 def schedule_totals(fixtures: DataFrame, form: DataFrame, ahead: int = FIXTURES_AHEAD) -> DataFrame:
     """Each team's next opponents and their summed ratings, before ``screen_schedules``."""
+    size = estimate_size(unplayed_fixtures(fixtures), TEAM)
+    rated = with_opponent_ratings(next_fixtures(fixtures, ahead, size), form)
     return (
-        with_opponent_ratings(next_fixtures(fixtures, ahead), form)
+        spread(rated, TEAM, size.rows)
         .groupBy(TEAM)
         .agg(
             list_in_order("opponent", "fixture_no").alias("opponents"),

@@ -106,13 +106,14 @@ def top_n_distinct(
     n: int,
     place: str | None = None,
     whole: DataFrame | None = None,
+    size: Size | None = None,
 ) -> DataFrame:
     """``top_n`` of the distinct rows. Rows equal in ``identity`` are copies; no others may tie.
 
     If the rows were picked by a join, pass the ``whole`` they come from, which is cheaper to probe.
     """
     whole = rows if whole is None else whole
-    size = estimate_size(whole, keys)
+    size = size or estimate_size(whole, keys)
     if size.oversized and has_oversized_group(whole, identity):
         rows = _contenders(rows.distinct(), identity, keys, order, n, size)
         return top_n(rows, keys, order, n, place)
