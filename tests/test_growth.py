@@ -258,3 +258,9 @@ def test_schedules_are_summed_in_sized_tasks(spark, short_tasks):
     assert "league, team" not in unsized_shuffles(plan_of(totals))
     expected = ((f"{n}", 12.0) for n in range(100))
     assert_rows(totals, "team overall_opponent_defending_rating", *expected)
+
+
+def test_form_leaders_are_found_in_sized_tasks(spark, logs_dir, short_tasks):
+    best = reports.form_leaders(spark, logs_dir, leaders=3)
+    assert unsized_shuffles(plan_of(best)) == []
+    assert_rows(best, "place player_id xtotal", (1, "0", 18.0), (2, "1", 18.0), (3, "10", 18.0))

@@ -99,7 +99,8 @@ def form_leaders(
 
     A player with a missing figure is placed first, to be looked into rather than overlooked.
     """
-    return boards.form_leaders(Season(spark, data_dir).player_form(), leaders)
+    season = Season(spark, data_dir)
+    return boards.form_leaders(season.player_form(), leaders, season.season_players())
 
 
 def world_form_leaders(

@@ -37,8 +37,11 @@ def form_order() -> list[Column]:
     return [highest_first("xtotal", nulls_first=True), F.col("player_id")]
 
 
-def form_leaders(form: DataFrame, leaders: int = FORM_LEADERS) -> DataFrame:
-    best = top_n(form, ["league"], form_order(), leaders, "place")
+def form_leaders(
+    form: DataFrame, leaders: int = FORM_LEADERS, players: DataFrame | None = None
+) -> DataFrame:
+    """If ``form`` isn't stored, pass the ``players`` it comes from, which are cheaper to probe."""
+    best = top_n_spread(form, PLAYER, ["league"], form_order(), leaders, "place", players)
     return best.select(*PLAYER, "place", *FORM_REPORT_COLUMNS, "team_played_against")
 
 
