@@ -70,7 +70,9 @@ def _stored_bytes(rows: DataFrame) -> int | None:
     return int(str(scans.head().computeStats().sizeInBytes())) if scans.size() == 1 else None
 
 
-def spread(rows: DataFrame, keys: Sequence[ColumnOrName], count: int) -> DataFrame:
+def spread(
+    rows: DataFrame, keys: Sequence[ColumnOrName], count: int, least_tasks: int = 1
+) -> DataFrame:
     """Deal about ``count`` rows by their keys to as many tasks as they need, if that is several.
 
     Spark would use no more tasks than its setting says, and merge those by their compressed bytes,
@@ -79,7 +81,7 @@ def spread(rows: DataFrame, keys: Sequence[ColumnOrName], count: int) -> DataFra
     tasks = math.ceil(count / task_rows(rows.sparkSession))
     if tasks <= 1:
         return rows
-    return rows.repartition(max(tasks, parallelism(rows.sparkSession)), *keys)
+    return rows.repartition(max(tasks, least_tasks, parallelism(rows.sparkSession)), *keys)
 
 
 def spread_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:

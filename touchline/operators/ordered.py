@@ -20,7 +20,7 @@ from touchline.operators.copies import (
     is_small_table,
     spread,
 )
-from touchline.session import group_rows
+from touchline.session import SHUFFLE_SETTING, group_rows
 from touchline.sources.scratch import materialize
 
 # Bounds both tables that are broadcast below. On larger data the slices grow instead.
@@ -130,7 +130,9 @@ class GroupOrder:
         return spread(rows, self._keys, self._count)
 
     def _by_slice(self, sliced: DataFrame) -> DataFrame:
-        return spread(sliced, [*self._keys, _SLICE], self._count)
+        """Slices are large, and would fall unevenly on fewer tasks than a shuffle usually has."""
+        usual = int(sliced.sparkSession.conf.get(SHUFFLE_SETTING))
+        return spread(sliced, [*self._keys, _SLICE], self._count, least_tasks=usual)
 
     def _position(self) -> Column:
         return F.struct(*(term.alias(f"term{index}") for index, term in enumerate(self._order)))
