@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.tables import frame, write_table
+from tests.support.tables import frame, read_rows, write_table
 from touchline.analysis import absences
 from touchline.analysis import jobs as analysis
 from touchline.form import jobs as form
@@ -264,3 +264,13 @@ def test_form_leaders_are_found_in_sized_tasks(spark, logs_dir, short_tasks):
     best = reports.form_leaders(spark, logs_dir, leaders=3)
     assert unsized_shuffles(plan_of(best)) == []
     assert_rows(best, "place player_id xtotal", (1, "0", 18.0), (2, "1", 18.0), (3, "10", 18.0))
+
+
+def test_totals_beside_a_huge_log_are_summed_in_sized_tasks(spark, logs_dir, tmp_path, short_tasks):
+    logs = read_rows(logs_dir, tables.PLAYER_MATCHES)
+    older = [logs[0] | {"match_seq": n, "xg": 9.0} for n in range(12, 1000)]
+    write_table(tmp_path, tables.PLAYER_MATCHES, logs + older)
+    write_table(tmp_path, tables.SEASON_PLAYERS, read_rows(logs_dir, tables.SEASON_PLAYERS))
+    totals = form_steps.player_totals(spark, str(tmp_path))
+    assert unsized_shuffles(plan_of(totals)) == []
+    assert_rows(totals, "player_id xg", *((f"{n}", 12.0) for n in range(200)))
