@@ -18,10 +18,11 @@ from touchline.analysis import jobs as analysis
 from touchline.form import jobs as form
 from touchline.form import schedule
 from touchline.form import steps as form_steps
+from touchline.form.players import newest_entries
 from touchline.form.season import Season
 from touchline.models import adjusted, goals
 from touchline.models import jobs as models
-from touchline.operators import joins, neighbours
+from touchline.operators import copies, joins, neighbours
 from touchline.operators.copies import distinct_by_group, top_n_distinct
 from touchline.operators.ordered import GroupOrder, with_place
 from touchline.plans import jobs as plans
@@ -274,3 +275,46 @@ def test_totals_beside_a_huge_log_are_summed_in_sized_tasks(spark, logs_dir, tmp
     totals = form_steps.player_totals(spark, str(tmp_path))
     assert unsized_shuffles(plan_of(totals)) == []
     assert_rows(totals, "player_id xg", *((f"{n}", 12.0) for n in range(200)))
+
+
+def test_totals_shuffle_only_the_heads_of_unbroken_logs(spark, logs_dir, short_tasks, monkeypatch):
+    shuffled, spread = [], copies.spread
+
+    def watched(rows: DataFrame, *arguments) -> DataFrame:
+        if "match_date" in rows.columns:
+            shuffled.append(rows.count())
+        return spread(rows, *arguments)
+
+    monkeypatch.setattr(copies, "spread", watched)
+    totals = form_steps.player_totals(spark, logs_dir)
+    assert shuffled == [200 * 6]
+    assert_rows(totals, "player_id xg", *((f"{n}", 12.0) for n in range(200)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 2000, 0])
+def test_heads_with_gaps_are_filled_from_the_tail(spark, short_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 20)
+    shapes = [
+        ([0, 1, 2, 3, 4], [0, 1, 2]),
+        ([0, 0, 2, 2, 7, 7, 9], [0, 2, 7]),
+        ([50, 60, 70, 80], [50, 60, 70]),
+        ([None, 1, 3, 4], [None, 1, 3]),
+        ([-2, -1, 0, 1, 5], [-2, -1, 0]),
+        ([1, 900], [1, 900]),
+    ]
+    logs = {f"{n}": shapes[n % len(shapes)] for n in range(180)} | {None: shapes[1]}
+    entries = [(player, seq) for player, (log, _) in logs.items() for seq in log]
+    heads = newest_entries(frame(spark, tables.PLAYER_MATCHES, "player_id match_seq", *entries), 3)
+    expected = [(player, seq) for player, (_, head) in logs.items() for seq in head]
+    assert_rows(heads, "player_id match_seq", *expected)
+
+
+@pytest.mark.parametrize("matches", [64, 70])
+def test_long_heads_are_whole(spark, short_tasks, matches):
+    spark.conf.set(GROUP_ROWS_SETTING, 500)
+    logs = {f"{gap}": [seq for seq in range(80) if seq != gap] for gap in range(0, 80, 3)}
+    entries = [(player, seq) for player, log in logs.items() for seq in log]
+    whole = frame(spark, tables.PLAYER_MATCHES, "player_id match_seq", *entries)
+    expected = [(player, seq) for player, log in logs.items() for seq in log[:matches]]
+    assert_rows(newest_entries(whole, matches), "player_id match_seq", *expected)

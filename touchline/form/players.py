@@ -7,8 +7,10 @@ from touchline.functions.aggregates import list_in_order, strict_sum
 from touchline.functions.dates import Moment, day_of, days_since, moment
 from touchline.functions.football import expected_total, match_opponent, per_game
 from touchline.functions.text import malformed_fields, number
-from touchline.operators.copies import is_small_table, top_n_distinct
+from touchline.operators.copies import estimate_size, is_small_table, spread, top_n_distinct
 from touchline.operators.joins import prefilter
+from touchline.session import parallelism, task_rows
+from touchline.sources.scratch import materialize
 from touchline.sources.screened import Screened
 from touchline.sources.tables import PLAYER, PLAYER_MATCHES, SEASON_PLAYERS, TEAM_ROSTERS
 
@@ -91,8 +93,35 @@ def newest_entries(
         wanted = players.select("player_id")
         few = is_small_table(wanted)
         entries = whole.join(wanted, "player_id", "left_semi") if few else prefilter(whole, wanted)
-    identity = PLAYER_MATCHES.key
-    return top_n_distinct(entries, identity, ["player_id"], ["match_seq"], matches, whole=whole)
+    spark, size = logs.sparkSession, estimate_size(whole, ["player_id"])
+    if not size.oversized and size.rows > task_rows(spark) * parallelism(spark):
+        entries = _without_needless_tails(entries, matches, size.rows)
+    return top_n_distinct(
+        entries, PLAYER_MATCHES.key, ["player_id"], ["match_seq"], matches, whole=whole, size=size
+    )
+
+
+def _without_needless_tails(entries: DataFrame, matches: int, count: int) -> DataFrame:
+    """At least the first ``matches`` positions of each log, and its tail if they have a gap.
+
+    A task that reads logs buffers all it sends to a shuffle of many tasks. So gaps are found from
+    the keys alone, and the other tails are dropped before whole entries are shuffled.
+    """
+    in_tail, log = F.col("match_seq") >= matches, F.xxhash64("player_id")
+    # Positions 64 apart share a bit, which may feign a gap but never hides one.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("match_seq"))
+    has_gap = F.bit_count(F.bit_or(F.when(~in_tail, bit).otherwise(0))) < matches
+    needed_tails = (
+        spread(entries.select(*PLAYER_MATCHES.key), ["player_id"], count)
+        .groupBy("player_id")
+        .agg((has_gap & F.bool_or(in_tail)).alias("needed"))
+        .where("needed")
+        .select(log.alias("_tail"))
+    )
+    # Entries outside a tail get the key 0, which is always wanted.
+    wanted = materialize(needed_tails).union(entries.sparkSession.range(1, numPartitions=1))
+    keyed = entries.withColumn("_tail", F.when(in_tail, log).otherwise(0))
+    return prefilter(keyed, wanted).drop("_tail")
 
 
 def as_recent_matches(rows: DataFrame, matches: int | None) -> DataFrame:
