@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 import numpy as np
@@ -11,20 +11,22 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_same_rows, duckdb_over
 from tests.support.tables import frame, read_rows, write_table
-from touchline.analysis import absences
+from touchline.analysis import absences, backtests
 from touchline.analysis import jobs as analysis
 from touchline.form import jobs as form
 from touchline.form import schedule
 from touchline.form import steps as form_steps
 from touchline.form.players import newest_entries
 from touchline.form.season import Season
+from touchline.functions.dates import Weeks
 from touchline.models import adjusted, goals
 from touchline.models import jobs as models
-from touchline.operators import copies, joins, neighbours
+from touchline.operators import copies, joins, neighbours, shares
 from touchline.operators.copies import distinct_by_group, top_n_distinct
 from touchline.operators.ordered import GroupOrder, with_place
+from touchline.plans import archive
 from touchline.plans import jobs as plans
 from touchline.reports import jobs as reports
 from touchline.reports import steps as report_steps
@@ -32,6 +34,7 @@ from touchline.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from touchline.sources import tables
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
+from touchline.sql_definitions import definition
 
 
 class Write(NamedTuple):
@@ -318,3 +321,55 @@ def test_long_heads_are_whole(spark, short_tasks, matches):
     whole = frame(spark, tables.PLAYER_MATCHES, "player_id match_seq", *entries)
     expected = [(player, seq) for player, log in logs.items() for seq in log[:matches]]
     assert_rows(newest_entries(whole, matches), "player_id match_seq", *expected)
+
+
+def test_only_the_leaders_of_a_share_leave_its_task(spark, logs_dir, tiny_tasks, writes):
+    spark.conf.set(GROUP_ROWS_SETTING, 1000)
+    leagues = F.explode(F.lit(list("ABCDEFGHIJ")))
+    logs = Season(spark, logs_dir).logs().withColumn("league", leagues).toArrow()
+    weeks = Weeks(date(2024, 12, 16), date(2024, 12, 23))
+    assert_rows(
+        backtests.form_leader_returns(spark.createDataFrame(logs), weeks),
+        "week_start candidates picks pick_returns other_returns",
+        *[(weeks.first, 200, 20, 20 * 6.0, 180 * 6.0), (weeks.last, 200, 20, 0.0, 0.0)] * 10,
+    )
+    plan, rows = writes[-1]
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 2)
+    assert "HashAggregate" not in plan and rows == 10 * 2 * 20
+
+
+def test_leagues_cut_into_shares_have_the_same_leaders(spark, awkward_dir, short_tasks):
+    expected = duckdb_over(awkward_dir).sql(definition("form_picks_backtest"))
+    assert_same_rows(analysis.form_picks_backtest(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(("listed", "small_groups_are_cut"), [(2, False), (1, True)])
+def test_large_groups_are_cut_into_shares(
+    lopsided, short_tasks, monkeypatch, listed, small_groups_are_cut
+):
+    monkeypatch.setattr(shares, "MAX_LISTED_GROUPS", listed)
+    rows = lopsided.withColumn("key", F.nullifzero("key"))
+    sizes = shares.with_shares(rows, ["key"], "seq", 2000).groupBy("key", "share").count().collect()
+    assert sum(size for *_, size in sizes) == 2000 and max(size for *_, size in sizes) < 50
+    assert (sum(key is not None for key, *_ in sizes) > 100) == small_groups_are_cut
+
+
+@pytest.mark.parametrize("group_rows", [2, 12, 1000])
+def test_the_form_backtest_copes_with_odd_entries(spark, tiny_tasks, group_rows):
+    spark.conf.set(GROUP_ROWS_SETTING, group_rows)
+    days = [f"2024-12-{day:02d}" for day in (*range(2, 9), 8, *range(9, 16), 15)]
+    owners = [("North", "plain", 1.0), ("North", None, 0.5), (None, "stray", 9.0)]
+    entries = [(*owner, seq, day, 1.0) for owner in owners * 2 for seq, day in enumerate(days)]
+    # One position is used by entries that differ, and one of this player's four games is undated.
+    reused = [(None, 0.0), *((days[0], goals) for goals in (0.0, 1.0, 2.0))]
+    reused += [(days[-1], goals) for goals in (3.0, 4.0, None)]
+    entries += [("North", "reused", 2.0, 0, *entry) for entry in reused]
+    names = "league player_id xg match_seq match_date goals"
+    logs = frame(spark, tables.PLAYER_MATCHES, names, *entries, xa=0.0, assists=0.0)
+    weeks = Weeks(date(2024, 12, 9), date(2024, 12, 16))
+    assert_rows(
+        backtests.form_leader_returns(logs, weeks, leaders=1),
+        "league week_start candidates picks pick_returns other_returns",
+        ("North", weeks.first, 3, 1, 7.0, 8.0),
+        ("North", weeks.last, 3, 1, 0.0, 0.0),
+    )

Rank form leaders where their form is computed

Symptom: form_picks_backtest shuffled 330 MB for 40 MB of match logs.
Evidence: The logs accounted for 91 MB. All 3.7 million weekly candidates then moved three more times (71, 68 and 67 MB), since each league lay scattered over all tasks and the early top-20 limit removed little.
Fix: Deal logs by league, with large leagues cut into shares by player. Sum weekly returns in the form's own sort instead of a join, and pass on only each share's totals and leaders. The list of large leagues is broadcast and holds at most 16,384 rows.
Effect: at 1 GB of input CPU 1282 -> 895 s, shuffle 4.27 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.63 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 406 -> 126 MB; at 6 GB of input CPU 5146 -> 3243 s, shuffle 27.18 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 3.76 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 1332 -> 911 s, shuffle 4.27 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.63 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 406 -> 126 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.form import teams
@@ -11,8 +11,9 @@ from touchline.form.rolling import over_team_history
 from touchline.functions.dates import Weeks, day_of, week_start
 from touchline.functions.football import expected_total
 from touchline.functions.ordering import highest_first
-from touchline.operators.copies import estimate_size, spread
+from touchline.operators.copies import Size, estimate_size, spread
 from touchline.operators.ordered import distinct_in_order
+from touchline.operators.shares import with_shares
 from touchline.operators.top import top_n
 from touchline.reports.leaders import FORM_LEADERS
 from touchline.reports.picks import ACTIVE_DAYS
@@ -22,6 +23,9 @@ from touchline.sources.tables import PLAYER, PLAYER_MATCHES
 TRIED_SPANS = (4, 6, 8, 10)
 TRIED_WEIGHTS = (1.0, teams.VENUE_WEIGHT)
 
+_SHARE = ["league", "share"]
+_LOG = [*_SHARE, "player_id"]
+
 
 def form_settings_errors(
     history: DataFrame, spans: Sequence[int] = TRIED_SPANS, weights: Sequence[float] = TRIED_WEIGHTS
@@ -59,17 +63,9 @@ def form_settings_errors(
 def form_leader_returns(logs: DataFrame, weeks: Weeks, leaders: int = FORM_LEADERS) -> DataFrame:
     """Per league and Monday, that week's goals and assists of the form leaders and of the rest.
 
-    Candidates are the regular, recently active players, judged only by earlier matches.
+    Candidates are the regular, recently active players, judged only by earlier matches. A task
+    takes whole shares of leagues, and passes on only each share's totals and its own leaders.
     """
-
-    def form(window: WindowSpec) -> dict[str, Column]:
-        span = window.rowsBetween(1 - FORM_MATCHES, 0)
-        return {
-            "games": F.count("*").over(span),
-            "form": F.sum("output").over(span),
-            "next_day": F.lead("day").over(window),
-        }
-
     output, returns = expected_total(), F.col("goals") + F.col("assists")
     entries = PLAYER_MATCHES.narrow(
         logs.where(output.isNotNull() & returns.isNotNull()),
@@ -78,37 +74,86 @@ def form_leader_returns(logs: DataFrame, weeks: Weeks, leaders: int = FORM_LEADE
         output.alias("output"),
         returns.alias("returns"),
     )
-    count = estimate_size(entries, PLAYER).rows
-    entries, by_date = distinct_in_order(entries, PLAYER, date_order())
-    # An entry speaks for the Mondays on which it is the player's latest and is still recent.
-    mondays = weeks.each(
-        after="day", through=F.least("next_day", F.date_add("day", ACTIVE_DAYS - 1))
+    size = estimate_size(entries, PLAYER)
+    day, turn = date_order()
+    entries = entries.where(F.isnotnull("league")).select(
+        *PLAYER, turn.alias("turn"), week_start(day).alias("week"), day, "output", "returns"
     )
-    candidates = (
-        by_date.with_neighbours(entries, FORM_MATCHES, form)
-        .where(F.col("games") > REGULAR_GAMES)
-        .select(*PLAYER, mondays.alias("week_start"), "form")
+    entries = with_shares(entries, ["league"], "player_id", size.rows)
+    if size.oversized:
+        entries = _shortened(entries, size.rows)
+    scored = _candidates(entries, weeks, size.rows).withColumns(
+        {"standing": highest_first("form"), "candidates": F.lit(1), "all_returns": F.col("returns")}
     )
-    delivered = (
-        entries.where(F.col("returns") != 0)
-        .groupBy(*PLAYER, week_start("day").alias("week_start"))
-        .agg(F.sum("returns").alias("returns"))
-    )
-    player_week = [*PLAYER, "week_start"]
-    candidates, delivered = (spread(side, player_week, count) for side in (candidates, delivered))
-    scored = materialize(candidates.join(delivered, player_week, "left").fillna(0))
 
     week = ["league", "week_start"]
-    best_first = [highest_first("form"), "player_id"]
-    picks = top_n(spread(scored, player_week, count), week, best_first, leaders)
-    everyone = scored.groupBy(week).agg(
-        F.count("*").alias("candidates"), F.sum("returns").alias("all_returns")
-    )
-    picked = picks.groupBy(week).agg(
-        F.count("*").alias("picks"), F.sum("returns").alias("pick_returns")
+    contenders = materialize(_leaders(scored.drop("form"), [*_SHARE, "week_start"], leaders))
+    picks = _leaders(spread(contenders, week, size.rows), week, leaders)
+    compared = picks.groupBy(week).agg(
+        F.sum("candidates").alias("candidates"),
+        F.sum("all_returns").alias("all_returns"),
+        F.count("*").alias("picks"),
+        F.sum("returns").alias("pick_returns"),
     )
     rest = F.when(
         F.col("candidates") > F.col("picks"), F.col("all_returns") - F.col("pick_returns")
     )
-    compared = everyone.join(picked, week).withColumn("other_returns", rest.otherwise(0.0))
-    return compared.drop("all_returns")
+    return compared.withColumn("other_returns", rest.otherwise(0.0)).drop("all_returns")
+
+
+def _shortened(entries: DataFrame, count: int) -> DataFrame:
+    """All that matters of a log: each week's latest entries, the last with all its returns.
+
+    A crowded week is shortened in parts. ``nth`` keeps entries apart that differed only in returns.
+    """
+    week, keys = [*_LOG, "week"], [*_LOG, "week", "part"]
+    parts = with_shares(entries, week, "turn", count, "part")
+    parts, by_date = distinct_in_order(parts, keys, ["day", "turn"], dealt_by=keys)
+    totals = {"last": F.lit(1), "part_returns": F.col("returns")}
+    later = F.col("last") - F.col("nth")
+    return (
+        by_date.with_sums(parts, {"nth": F.lit(1)}, totals)
+        .where((later < FORM_MATCHES) | F.isnull("week"))
+        .withColumn("returns", F.when(later == 0, F.col("part_returns")))
+        .select(*entries.columns, "nth")
+    )
+
+
+def _candidates(entries: DataFrame, weeks: Weeks, count: int) -> DataFrame:
+    """Each Monday's candidates, with their ``form`` before it and their ``returns`` in its week."""
+
+    def form(window: WindowSpec) -> dict[str, Column]:
+        span = window.rowsBetween(1 - FORM_MATCHES, 0)
+        return {
+            "games": F.count("*").over(span),
+            "form": F.sum("output").over(span),
+            "next_week": F.lead("week").over(window),
+            "next_returns": F.lead("returns").over(window),
+        }
+
+    # With the week leading the order, one sort serves the weekly sums and the form alike.
+    order, size = ["week", "day", "turn"], Size(count, oversized=False)
+    entries, by_date = distinct_in_order(entries, _LOG, order, size, dealt_by=_SHARE)
+    weekly = entries.withColumn("returns", F.sum("returns").over(Window.partitionBy(*_LOG, "week")))
+    # An entry speaks for the Mondays on which it is the player's latest and is still recent.
+    mondays = weeks.each(
+        after="day", through=F.least("next_week", F.date_add("day", ACTIVE_DAYS - 1))
+    )
+    plays = (F.col("next_week") == F.col("week_start")) & F.isnotnull("player_id")
+    return (
+        by_date.with_neighbours(weekly, FORM_MATCHES, form)
+        .where(F.col("games") > REGULAR_GAMES)
+        .withColumn("week_start", mondays)
+        .select(*_LOG, "week_start", "form", F.when(plays, F.col("next_returns")).alias("returns"))
+        .fillna(0, ["form", "returns"])
+    )
+
+
+def _leaders(scored: DataFrame, keys: Sequence[str], leaders: int) -> DataFrame:
+    """Each group's leaders, the first of whom carries its ``candidates`` and ``all_returns``."""
+    best_first, totals = ["standing", "player_id"], ["candidates", "all_returns"]
+    ranking = Window.partitionBy(*keys).orderBy(*best_first)
+    group = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totalled = scored.withColumns({name: F.sum(name).over(group) for name in totals})
+    once = {name: F.when(F.col("place") == 1, F.col(name)) for name in totals}
+    return top_n(totalled, keys, best_first, leaders, "place").withColumns(once).drop("place")

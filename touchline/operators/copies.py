@@ -90,13 +90,21 @@ def spread_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows if oversized else spread(rows, identity, count)
 
 
-def distinct_by_group(rows: DataFrame, keys: Sequence[str], size: Size | None = None) -> DataFrame:
-    """The distinct rows, if possible left partitioned for an aggregate or a join on ``keys``."""
+def distinct_by_group(
+    rows: DataFrame, keys: Sequence[str], size: Size | None = None, sorted_by: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows, if possible left partitioned for an aggregate or a join on ``keys``.
+
+    If they are to be ``sorted_by`` some columns next, that sort drops the copies, not a hash table.
+    """
     count, oversized = size or estimate_size(rows, keys)
     if not oversized:
         rows = spread(rows.repartition(*keys), keys, count)
     elif count > task_rows(rows.sparkSession):
         rows = spread_copies(rows, rows.columns)
+    if sorted_by:
+        others = [name for name in rows.columns if name not in sorted_by]
+        return top_n(rows, [*sorted_by, *others], keys, 1)
     return rows.distinct()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ColumnOrName, as_column, fenced
 from touchline.operators.copies import (
     PROBES_PER_TASK,
+    Size,
     distinct_by_group,
     estimate_size,
     is_small_table,
@@ -184,11 +185,20 @@ class GroupOrder:
 
 
 def distinct_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    size: Size | None = None,
+    dealt_by: Sequence[str] = (),
 ) -> tuple[DataFrame, GroupOrder]:
-    """The distinct rows and their order. Unless a group is oversized, both share one shuffle."""
-    size = estimate_size(rows, keys)
-    distinct = distinct_by_group(rows, keys, size)
+    """The distinct rows and their order. Unless a group is oversized, both share one shuffle.
+
+    That shuffle may be ``dealt_by`` only some of the keys, so that later steps can share it too.
+    To leave those room, both then share one sort as well, for which ``order`` must be column names.
+    """
+    size = size or estimate_size(rows, keys)
+    sorted_by = [*keys, *order] if dealt_by else []
+    distinct = distinct_by_group(rows, dealt_by or keys, size, sorted_by)
     return distinct, GroupOrder(distinct, keys, order, known_to_fit=not size.oversized)
 
 
