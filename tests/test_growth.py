@@ -373,3 +373,59 @@ def test_the_form_backtest_copes_with_odd_entries(spark, tiny_tasks, group_rows)
         ("North", weeks.first, 3, 1, 7.0, 8.0),
         ("North", weeks.last, 3, 1, 0.0, 0.0),
     )
+
+
+def test_absences_are_summed_in_the_tasks_that_pair_them(spark, awkward_dir, short_tasks, writes):
+    spark.conf.set(GROUP_ROWS_SETTING, 100_000)
+    impact = analysis.player_absence_impact(spark, awkward_dir)
+    shuffles = unsized_shuffles(writes[-1].plan + plan_of(impact))
+    assert not [keys for keys in shuffles if "team" in keys]
+    assert_same_rows(impact, duckdb_over(awkward_dir).sql(definition("player_absence_impact")))
+
+
+def test_absences_of_a_huge_team_can_be_split(spark, awkward_dir, tiny_tasks, writes):
+    impact = analysis.player_absence_impact(spark, awkward_dir)
+    assert re.search(r"Join \[league#\d+, team#\d+, _own_key#", writes[-1].plan)
+    assert_same_rows(impact, duckdb_over(awkward_dir).sql(definition("player_absence_impact")))
+
+
+def test_only_overlapping_spells_are_cut_up(spark, monkeypatch):
+    joined = []
+
+    def watched(claims: DataFrame, *arguments) -> DataFrame:
+        joined.extend(row.player_id for row in claims.collect())
+        return joins.lookup(claims, *arguments)
+
+    monkeypatch.setattr(absences, "lookup", watched)
+    june, july, august = (datetime(2024, month, 1) for month in (6, 7, 8))
+    moved = [("moved", "A", june, july), ("moved", "B", july, None)]
+    lent = [("lent", "A", june, None), ("lent", "B", july, august)]
+    names = "player_id team joined_at left_at"
+    periods = absences.club_periods(frame(spark, tables.PLAYER_SPELLS, names, *moved, *lent))
+    stayed = [("lent", "A", june, july), ("lent", "A", august, None)]
+    assert_rows(periods, names, *moved, lent[1], *stayed)
+    assert joined == ["lent", "lent"]
+
+
+@pytest.mark.parametrize("group_rows", [2, 1000])
+def test_absences_cope_with_odd_rows(spark, short_tasks, group_rows):
+    spark.conf.set(GROUP_ROWS_SETTING, group_rows)
+    days = [datetime(2024, 8, day) for day in range(1, 6)]
+    kickoffs = [*enumerate(days[:4]), (0, days[0]), (4, None), (None, days[4])]
+    dates = frame(spark, tables.TEAM_MATCH_DATES, "match_seq kickoff_at", *kickoffs, team="A")
+    figures = [(0, 1.0), (0, 1.0), (1, None), (2, 3.0), (3, 4.0), (3, 8.0), (4, 9.0), (None, 9.0)]
+    history = frame(spark, tables.TEAM_PAST_MATCHES, "match_seq xg", *figures, team="A")
+    stays = [(player, days[0], None) for player in ("abroad", "undated", "unlogged", None)]
+    stays += [("back", days[0], days[2]), ("back", days[3], None), ("back", None, None)]
+    stays += [("never", days[1], days[1]), ("never", days[3], days[0])]
+    spells = frame(spark, tables.PLAYER_SPELLS, "player_id joined_at left_at", *stays * 2, team="A")
+    entries = [(player, "North", "2024-08-01") for player in ("back", "never", "free", None)]
+    entries += [("abroad", None, "2024-08-01"), ("undated", "North", None)]
+    logs = frame(spark, tables.PLAYER_MATCHES, "player_id league match_date", *entries * 100)
+    assert_rows(
+        absences.absence_impact(history, dates, spells, logs),
+        "player_id matches_with matches_without xg_with xg_without missed_in_a_row",
+        ("back", 1, 3, 1.0, 6.0, 3),
+        ("abroad", 0, 5, None, 4.0, 5),
+        ("undated", 0, 5, None, 4.0, 5),
+    )

Share shuffles between the steps of the absence report

Symptom: player_absence_impact shuffled 379 MB for under 60 MB of input.
Evidence: The match logs accounted for only 42 MB. The rest was tables of about 400,000 spells, matches and totals, moved anew for nearly every join and aggregate.
Fix: Move rows only for a step that needs them elsewhere. Days played stay where they are gathered, and totals are summed in the sized tasks of the team join unless a team is oversized. Only overlapping spells and players who dropped out go through the extra joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1192 -> 1315 s, shuffle 4.24 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.54 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 193 -> 137 MB; at 6 GB of input CPU 4153 -> 3533 s, shuffle 25.85 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 9.01 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1193 -> 1177 s, shuffle 4.07 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 193 -> 137 MB.

@@ -1,15 +1,18 @@
 """How teams fare with and without each of their players."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import day_of
-from touchline.operators.copies import distinct_by_group
+from touchline.operators.copies import Size, distinct_by_group, estimate_size, spread
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import PLAYER, TEAM, TEAM_MATCH_DATES, TEAM_PAST_MATCHES
 
 _MEMBER = [*TEAM, "player_id"]
+_PERIOD = ["joined_at", "left_at"]
 
 
 def club_periods(spells: DataFrame) -> DataFrame:
@@ -19,7 +22,19 @@ def club_periods(spells: DataFrame) -> DataFrame:
     """
     # Spells of the same dates are merged first, so the calendar bounds how many a player has.
     claim = F.max(F.struct("joined_at", "spell_id", *TEAM)).alias("claim")
-    claims = materialize(spells.groupBy("player_id", "joined_at", "left_at").agg(claim))
+    by_player = distinct_by_group(spells.where(F.isnotnull("player_id")), ["player_id"])
+    claims = by_player.groupBy("player_id", *_PERIOD).agg(claim)
+    career = Window.partitionBy("player_id")
+    overlaps_next = _covers(F.lead("joined_at").over(career.orderBy("joined_at")))
+    claims = claims.withColumn("overlaps", overlaps_next)
+    claims = materialize(claims.withColumn("overlaps", F.count_if("overlaps").over(career) > 0))
+    undisputed = claims.where(~F.col("overlaps") & _covers(F.col("joined_at"))).drop("overlaps")
+    periods = undisputed.unionByName(_prevailing(claims.where("overlaps")))
+    return periods.select("player_id", "claim.league", "claim.team", *_PERIOD)
+
+
+def _prevailing(claims: DataFrame) -> DataFrame:
+    """Cut careers wherever a claim begins or ends, and give each piece to its strongest claim."""
     moments = claims.select("player_id", F.explode(F.array("joined_at", "left_at")).alias("start"))
     in_time = Window.partitionBy("player_id").orderBy("start")
     periods = moments.dropna().distinct().withColumn("end", F.lead("start").over(in_time))
@@ -27,8 +42,7 @@ def club_periods(spells: DataFrame) -> DataFrame:
         lookup(claims, periods, ["player_id"])
         .where(_covers(F.col("start")))
         .groupBy("player_id", F.col("start").alias("joined_at"), F.col("end").alias("left_at"))
-        .agg(F.max("claim").alias("club"))
-        .select("player_id", "club.league", "club.team", "joined_at", "left_at")
+        .agg(F.max("claim").alias("claim"))
     )
 
 
@@ -40,21 +54,33 @@ def absence_impact(
     The pairs of a member and a match far outnumber both, so they are summed in the task that makes
     them, and are made a second time rather than shuffled or stored.
     """
-    matches = TEAM_PAST_MATCHES.distinct(history, "xg", "xga").join(
-        TEAM_MATCH_DATES.distinct(match_dates), list(TEAM_PAST_MATCHES.key)
+    by_team = [estimate_size(table, TEAM) for table in (history, match_dates, spells)]
+    has_huge_team, log_size = any(size.oversized for size in by_team), estimate_size(logs, PLAYER)
+    count = sum(size.rows for size in (*by_team, log_size))
+
+    def dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One shuffle for all the steps on these keys, unless a team is too large for a task."""
+        return rows if has_huge_team else spread(rows, keys, count)
+
+    # The dates lose their copies a stage earlier, so that a joining task holds less at once.
+    match = list(TEAM_PAST_MATCHES.key)
+    matches = TEAM_PAST_MATCHES.distinct(dealt(history, match), "xg", "xga").join(
+        TEAM_MATCH_DATES.distinct(dealt(match_dates, TEAM)), match
     )
-    matches, days = materialize(matches), materialize(_days_played(logs))
-    members = materialize(lookup(club_periods(spells), days, ["player_id"], "left_semi"))
+    matches = dealt(materialize(matches), TEAM)
+    members = _with_days(club_periods(spells), _days_played(logs, log_size))
 
     def with_matches(periods: DataFrame) -> DataFrame:
-        return lookup(periods, matches, TEAM).where(_covers(F.col("kickoff_at")))
+        pairs = lookup(periods, matches, TEAM) if has_huge_team else periods.join(matches, TEAM)
+        return pairs.where(_covers(F.col("kickoff_at")))
 
+    all_periods = F.collect_list(F.struct(*_PERIOD)).over(Window.partitionBy(_MEMBER))
     played = F.coalesce(F.array_contains("days", day_of("kickoff_at")), F.lit(False))
     cases = {"with": F.col("played"), "without": ~F.col("played")}
     totals = materialize(
-        with_matches(lookup(members, days, PLAYER, "left"))
+        with_matches(dealt(members, TEAM).withColumn("periods", all_periods))
         .withColumn("played", played)
-        .groupBy(_MEMBER)
+        .groupBy(*_MEMBER, "periods")
         .agg(
             *(F.count_if(holds).alias(f"matches_{case}") for case, holds in cases.items()),
             *(
@@ -66,25 +92,34 @@ def absence_impact(
             F.max("match_seq").alias("last_match"),
         )
     )
-    absent = totals.where(F.col("last_match") > F.col("last_played"))
+    # Only those who dropped out are paired again, and they take their totals along.
+    reported = totals.drop("periods", "last_played", "last_match").columns
+    dropped_out = F.isnotnull("last_played") & (F.col("last_match") > F.col("last_played"))
+    absent = totals.where(dropped_out).select(*reported, "last_played", F.inline("periods"))
     missed = (
-        with_matches(lookup(members, absent.select(*_MEMBER, "last_played"), _MEMBER))
+        with_matches(dealt(absent, TEAM))
         .where(F.col("match_seq") > F.col("last_played"))
-        .groupBy(_MEMBER)
+        .groupBy(reported)
         .agg(F.count("*").alias("missed_in_a_row"))
     )
     all_or_none = F.when(F.isnull("last_played"), F.col("matches_without")).otherwise(0)
-    return (
-        totals.join(missed, _MEMBER, "left")
-        .withColumn("missed_in_a_row", F.coalesce("missed_in_a_row", all_or_none))
-        .drop("last_played", "last_match")
-    )
+    others = totals.where(~dropped_out).select(*reported, all_or_none.alias("missed_in_a_row"))
+    return others.unionByName(missed)
 
 
-def _days_played(logs: DataFrame) -> DataFrame:
+def _days_played(logs: DataFrame, size: Size) -> DataFrame:
     """Each player's ``days`` in each league, as a list that the calendar bounds."""
-    days = distinct_by_group(logs.select(*PLAYER, day_of("match_date").alias("day")), PLAYER)
-    return days.groupBy(PLAYER).agg(F.collect_list("day").alias("days"))
+    days = distinct_by_group(logs.select(*PLAYER, day_of("match_date").alias("day")), PLAYER, size)
+    return days.groupBy(PLAYER).agg(F.collect_set("day").alias("days"))
+
+
+def _with_days(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """The periods of players with any log, and their ``days`` in that league if they have some."""
+    # The calendar bounds a player's rows on both sides, so the days can stay where they are.
+    both = materialize(periods.join(days, PLAYER, "full"))
+    logged = both.where(F.isnotnull("days"))
+    logged_elsewhere = lookup(both.where(F.isnull("days")), logged, ["player_id"], "left_semi")
+    return logged.where(F.isnotnull("joined_at")).unionByName(logged_elsewhere)
 
 
 def _covers(moment: Column) -> Column:
